@@ -1,0 +1,74 @@
+"""Keyword search over order notes."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.text import fill_template
+from millrace.operators.reshape import list_elements
+from millrace.operators.search import SearchIndex
+from millrace.sources.raw import Source, read_raw
+from millrace.sources.workspace import output_folder
+
+NOTE_KEYS = ("order_id", "note_no")
+
+# The labelled parts of a note's searchable text.
+TEXT_PARTS = (
+    "Order: {order_id}",
+    "Customer: {customer_name}",
+    "Region: {sales_region}",
+    "Status: {status}",
+    "Priority: {priority}",
+    "Note Type: {note_type}",
+    "Content: {note_content}",
+)
+
+
+def order_notes(spark: SparkSession, source: Source) -> DataFrame:
+    """Return one row per note, with the order fields that describe it."""
+    context = ["order_id", "customer_name", "sales_region", "status", "priority"]
+    return list_elements(read_raw(spark, source, "sales_orders"), "notes", context, "note_no")
+
+
+def note_search_corpus(spark: SparkSession, source: Source) -> DataFrame:
+    """One labelled text per note, with the attributes to filter on. A missing part makes the text null."""
+    text = fill_template(" | ".join(TEXT_PARTS))
+    notes = order_notes(spark, source)
+    return notes.select(*NOTE_KEYS, "note_type", "customer_name", "sales_region", text.alias("combined_text"))
+
+
+def note_index(spark: SparkSession, source: Source, out_dir: str | None = None, rebuild: bool = True) -> SearchIndex:
+    """Return the stored index of the notes that have a text, building it first unless it may be reused."""
+    index = SearchIndex(spark, f"{output_folder(spark, out_dir)}/note_index", NOTE_KEYS)
+    if rebuild or not index.exists():
+        corpus = note_search_corpus(spark, source).withColumnRenamed("combined_text", "text")
+        index.rebuild(corpus.where(F.isnotnull("text")))
+    return index
+
+
+def note_search_index(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the index of all notes and report its statistics per term."""
+    return note_index(spark, source, out_dir).term_statistics()
+
+
+def note_search(
+    spark: SparkSession, source: Source, queries: DataFrame, out_dir: str | None = None, k: int = 3, rebuild: bool = True
+) -> DataFrame:
+    """The ``k`` best notes for each ``query_text`` of a table of queries."""
+    results = note_index(spark, source, out_dir, rebuild).search(queries, k)
+    return results.select("query_text", "result_rank", *NOTE_KEYS, "note_type", "score")
+
+
+def note_search_filtered(
+    spark: SparkSession,
+    source: Source,
+    queries: DataFrame,
+    out_dir: str | None = None,
+    k: int = 5,
+    where: Column | str = "note_type = 'escalation'",
+    rebuild: bool = True,
+) -> DataFrame:
+    """The ``k`` best notes per query and region among those whose attributes meet ``where``."""
+    results = note_index(spark, source, out_dir, rebuild).search(queries, k, where, per=["sales_region"])
+    return results.select("query_text", "sales_region", "result_rank", *NOTE_KEYS, "score")

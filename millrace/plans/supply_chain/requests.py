@@ -1,0 +1,43 @@
+"""The standing requests to the supply-chain metrics model."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators.ranking import top_per_group
+from millrace.plans.supply_chain.model import supply_chain_model
+from millrace.sources.raw import Source
+
+_LINE_METRICS = ("total_revenue", "total_quantity", "avg_unit_price", "avg_discount")
+
+
+def regional_order_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    """Order, line and shipment metrics side by side per region. Lines without an order are left out."""
+    shipping = ("total_fulfillments", "total_shipping_cost", "avg_shipping_cost", "avg_days_to_ship", "on_time_count")
+    model = supply_chain_model(spark, source)
+    return model.query(["sales_region"], ["total_orders", *_LINE_METRICS, *shipping], orphans=False)
+
+
+def revenue_breakdown(spark: SparkSession, source: Source) -> DataFrame:
+    """Line metrics by region, by month, and by category and channel. Each breakdown covers every line."""
+    groupings = {"region": ["sales_region"], "month": ["order_month"], "category_channel": ["category", "channel"]}
+    return supply_chain_model(spark, source).breakdowns(groupings, ["line_count", *_LINE_METRICS])
+
+
+def top_customers(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
+    """The ``k`` customer names with the highest billed revenue."""
+    customers = supply_chain_model(spark, source).query(
+        ["customer_name"], ["total_revenue", "total_orders"], having=F.isnotnull("total_revenue"), orphans=False
+    )
+    best = top_per_group(customers, [], [F.desc("total_revenue"), "customer_name"], k, "customer_rank")
+    return best.select("customer_rank", *customers.columns)
+
+
+def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
+    """On-time rate, days to ship and shipping cost by warehouse, by carrier and by order priority."""
+    punctuality = ("total_fulfillments", "on_time_count", "on_time_pct", "avg_days_to_ship")
+    return supply_chain_model(spark, source).by_each(
+        {"warehouse": "warehouse", "carrier": "carrier", "priority": "priority"},
+        [*punctuality, "avg_shipping_cost", "total_shipping_cost"],
+    )
