@@ -16,7 +16,9 @@ _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of Unicode letters and numbers in the lower-cased text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # A dotted capital I lower-cases to "i" plus a combining mark, which would cut its word in two.
+    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("İ"), F.lit("i")))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def mentions(text: Column | str, keywords: Iterable[str]) -> Column:

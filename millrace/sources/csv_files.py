@@ -19,6 +19,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is NUL, which the reader then drops from any field that also has a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,

@@ -34,7 +34,7 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path``. ``keys`` are the columns that ``upsert`` matches on.
+    """A table at ``path``. ``keys`` are the columns that ``upsert`` matches on; a reader need not know them.
 
     A write that carries a ``label``, such as a stream's batch or a run id, happens at most once.
     """
@@ -56,8 +56,9 @@ class StoredTable:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         rows = self._scan(live)
         if upserts := [write for write in live[1:] if write.kind == "upsert"]:
-            newest = self._scan(upserts).groupBy(self.keys).agg(F.max(_WRITE_NUMBER).alias("_newest"))
-            rows = lookup_join(rows, newest, self.keys, nulls_match=True)
+            keys = rows.schema[_WRITE_NUMBER].metadata["keys"]
+            newest = self._scan(upserts).groupBy(keys).agg(F.max(_WRITE_NUMBER).alias("_newest"))
+            rows = lookup_join(rows, newest, keys, nulls_match=True)
             rows = rows.where(F.col(_WRITE_NUMBER) >= F.coalesce("_newest", F.lit(0))).drop("_newest")
         return rows.drop(_WRITE_NUMBER)
 
@@ -110,13 +111,13 @@ class StoredTable:
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', not {label!r}")
         if self.keys:
-            rows = rows.withColumn(_WRITE_NUMBER, F.lit(number))
-        self._file_schema = rows.schema
+            rows = rows.select("*", F.lit(number).alias(_WRITE_NUMBER, metadata={"keys": self.keys}))
 
         done = [write for write in earlier if label and write.label == label and self._finished(write)]
         if not done:
             done = [_Write(number, kind, label, f"{self.path}/{name}")]
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(done[0].folder)
+        self._file_schema = rows.schema
         return self._scan(done).drop(_WRITE_NUMBER)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:

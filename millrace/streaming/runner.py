@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from millrace.sources.files import child_names
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,7 +25,7 @@ CATCH_UP = Pace()
 def run_stream(writer: DataStreamWriter, folder: str, name: str, pace: Pace) -> None:
     """Run a stream from where its checkpoint in ``folder`` left off."""
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
+    query = writer.option("checkpointLocation", _checkpoint(folder, name)).start()
     try:
         query.awaitTermination()
     finally:
@@ -36,6 +38,13 @@ def run_batches(
     """Call ``apply_batch(rows, label)`` for each micro-batch.
 
     After a stop, the last batch comes again with the same label. A write that carries it happens only once.
+    If no file has arrived yet, an empty batch is applied, so that the stream's tables exist.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, f"{name}-{batch_id}"))
     run_stream(writer, folder, name, pace)
+    if not child_names(stream.sparkSession, f"{_checkpoint(folder, name)}/commits"):
+        apply_batch(stream.sparkSession.createDataFrame([], stream.schema), f"{name}-start")
+
+
+def _checkpoint(folder: str, name: str) -> str:
+    return f"{folder}/checkpoints/{name}"
