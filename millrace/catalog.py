@@ -3,10 +3,10 @@
 from millrace.plans.assistants import evaluation, judging, traces
 from millrace.plans.feed import changes, loads
 from millrace.plans.manufacturing import deliveries, governed, issues, materials, overview, production, tables
-from millrace.plans.notes import keyword, semantic
+from millrace.plans.notes import keyword_search, semantic_search
 from millrace.plans.quality import audits
 from millrace.plans.revenue import accounts, build, health, models, onboarding, reconciliation
-from millrace.plans.supply_chain import csv_load, orders, reports, requests
+from millrace.plans.supply_chain import csv_load, kpis, orders, reports
 from millrace.plans.telemetry import cost, logs
 from millrace.plans.tickets import experiments, learning, replies, routing, scorecards
 from millrace.streaming import orders as order_streams
@@ -54,10 +54,10 @@ AREAS = {
         changes.order_checked_update,
     ),
     "Supply chain": (
-        requests.regional_order_metrics,
-        requests.revenue_breakdown,
-        requests.top_customers,
-        requests.shipping_performance,
+        kpis.regional_order_metrics,
+        kpis.revenue_breakdown,
+        kpis.top_customers,
+        kpis.shipping_performance,
         orders.fulfillment_facts,
         orders.order_counts_with_notes,
         orders.daily_product_grid,
@@ -66,11 +66,11 @@ AREAS = {
         csv_load.supply_chain_csv_load,
     ),
     "Order notes": (
-        keyword.note_search_corpus,
-        keyword.note_search_index,
-        keyword.note_search,
-        keyword.note_search_filtered,
-        semantic.note_search_semantic,
+        keyword_search.note_search_corpus,
+        keyword_search.note_search_index,
+        keyword_search.note_search,
+        keyword_search.note_search_filtered,
+        semantic_search.note_search_semantic,
     ),
     "Manufacturing": (
         tables.plant_data_load,

@@ -1,36 +1,37 @@
 """Strict, typed access to JSON text.
 
-Text is parsed once into a variant. The accessors return null for a missing key and for a value of another
-JSON type; they never convert one type into another. Keys are case-sensitive and may contain dots.
+``reshape.parse_json_objects`` parses text once into a variant. The typed accessors here return null for a missing
+key and for a value of another JSON type. Keys are case-sensitive and may contain dots.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_object_sql(text: str) -> str:
-    """SQL for the variant of a column whose whole text is one JSON object, else null.
+def framed_sql(text: str) -> str:
+    """SQL for the first step of parsing: the variant of ``[<text>, <its hash>]`` if the text is in braces.
 
-    Spark's parser stops after the first value and would accept ``{"a": 1} and more``. The text is therefore
-    parsed as ``[<text>, <its hash>]``, where the hash comes second only if the text was exactly one value.
-    An object that repeats a key is ambiguous and also gives null.
+    Spark's parser stops after the first value and would accept ``{"a": 1} and more``. Inside the frame, the hash
+    comes second only if the text was exactly one value. An object that repeats a key is ambiguous and fails too.
     """
     trimmed = rf"btrim({text}, ' \t\r\n')"
-    return f"""
-        CASE WHEN startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') THEN
-            transform(
-                array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))),
-                framed -> CASE WHEN try_variant_get(framed, '$[1]', 'bigint') = xxhash64({text})
-                               THEN variant_get(framed, '$[0]') END
-            )[0]
-        END"""
-
-
-def json_object(column: str) -> Column:
-    """The variant of the named column if its whole text is one JSON object, else null."""
-    return F.expr(json_object_sql(f"`{column}`"))
+    in_braces = f"startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')"
+    return f"CASE WHEN {in_braces} THEN try_parse_json(concat('[', {text}, ',', hash({text}), ']')) END"
+
+
+def unframed_sql(framed: str, text: str) -> str:
+    """SQL for the second step: the object inside an intact frame, else null."""
+    return f"CASE WHEN try_variant_get({framed}, '$[1]', 'int') = hash({text}) THEN variant_get({framed}, '$[0]') END"
+
+
+def may_hold(text: str, *strings: str) -> Column:
+    """A cheap test ahead of parsing: false only if the JSON text cannot hold any of the strings, even escaped."""
+    return reduce(or_, (F.col(text).contains(string) for string in (*strings, "\\")))
 
 
 def json_path(*keys: str) -> str:

@@ -17,7 +17,7 @@ _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 def tokens(text: Column | str) -> Column:
     """The maximal runs of Unicode letters and numbers in the lower-cased text; none for null."""
     # A dotted capital I lower-cases to "i" plus a combining mark, which would cut its word in two.
-    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("İ"), F.lit("i")))
+    lowered = F.lower(F.replace(plain_text(text), F.lit("İ"), F.lit("i")))
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
@@ -37,14 +37,24 @@ def without_quoted_lines(text: Column | str) -> Column:
     return F.regexp_replace(text, r"(?dm)^>.*\n?", "")
 
 
+def plain_text(value: Column | str) -> Column:
+    """A value as text; null prints as nothing."""
+    return F.coalesce(as_column(value).cast("string"), F.lit(""))
+
+
 def html_text(value: Column | str) -> Column:
     """A value as text that is safe between HTML tags; null prints as nothing."""
-    text = F.coalesce(as_column(value).cast("string"), F.lit(""))
+    text = plain_text(value)
     for sign, entity in _HTML_ENTITIES.items():
         text = F.replace(text, F.lit(sign), F.lit(entity))
     return text
 
 
+def template_fields(template: str) -> list[str]:
+    """The names that a template has in braces."""
+    return list(dict.fromkeys(name for _, name, _, _ in Formatter().parse(template) if name is not None))
+
+
 def fill_template(template: str, render: Callable[[str], Column] = F.col) -> Column:
     """The template with each ``{name}`` replaced by ``render(name)``; null if any of those is null."""
     pieces = []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType, StructField, StructType
 
 from millrace.functions.json_values import json_number, json_string, json_strings, json_value
-from millrace.functions.text import decode, fill_template
+from millrace.functions.text import decode, fill_template, plain_text
 from millrace.operators.reshape import parse_json_objects
 
 Classifier = Callable[[Column], Column]
@@ -45,7 +45,7 @@ def model_classifier(load_model: Callable[[], Model], batch_size: int = 64) -> C
 
 def prompt_from(template: str) -> Column:
     """The template with each ``{column}`` filled in; a null column fills in nothing."""
-    return fill_template(template, lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")))
+    return fill_template(template, plain_text)
 
 
 def classify(rows: DataFrame, classifier: Classifier, template: str, reply: str) -> DataFrame:

@@ -24,20 +24,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # From a column of texts to a column of unit vectors (`array<float>`); null for a text that it cannot place.
 Embedder = Callable[[Column], Column]
 
-# The model's size: at most 32 MB of word vectors, whatever the size of the corpus.
-VOCABULARY = 2**16
+# The model's size: at most 16 MB of word vectors, whatever the size of the corpus.
+VOCABULARY = 2**15
 DIMENSIONS = 64
 
+# A word in a smaller share of the texts is too rare to show in the leading directions.
+MIN_WORD_SHARE = 0.001
+
 
 def fit_embedder(rows: DataFrame, text: str, dimensions: int = DIMENSIONS, passes: int = 3) -> Embedder:
-    """Learn word vectors from the distinct texts of a column, for the commonest words that occur twice or more."""
+    """Learn word vectors from the distinct texts of a column, for its recurring words. Numbers are left out."""
     texts = materialize(rows.select(text).distinct().select(_words(F.col(text)).alias("words")), "words")
     frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    known = frequencies.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    known = known.select("word", F.log((texts.select(F.count("*")).scalar() + 1) / F.col("count"))).toArrow()
+    text_count = texts.count()
+    known = (
+        frequencies.where((F.col("count") >= max(2, MIN_WORD_SHARE * text_count)) & F.col("word").rlike(r"\p{L}"))
+        .orderBy(F.desc("count"), "word")
+        .limit(VOCABULARY)
+        .toArrow()
+    )
     if not known.num_rows:
         return lambda _: F.lit(None).cast("array<float>")
-    vocabulary, idf = known[0].combine_chunks(), known[1].to_numpy()
+    vocabulary, idf = known["word"].combine_chunks(), np.log((text_count + 1) / known["count"].to_numpy())
 
     basis = np.random.default_rng(0).standard_normal((len(idf), min(dimensions, len(idf))))
     for _ in range(passes):
@@ -56,11 +64,14 @@ def fit_embedder(rows: DataFrame, text: str, dimensions: int = DIMENSIONS, passe
             offsets = pa.array(np.arange(len(words) + 1) * basis.shape[1], pa.int32())
             yield pc.if_else(lengths > 1e-9, pa.ListArray.from_arrays(offsets, units), None)
 
-    return lambda column: embed(_words(column))
+    # Marked so that a filter on the vectors does not compute them a second time.
+    embed_once = embed.asNondeterministic()
+    return lambda column: embed_once(_words(column))
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(tokens(text))
+    """Sorted, so that texts with the same words add up to the very same vector."""
+    return F.sort_array(F.array_distinct(tokens(text)))
 
 
 def _times_gram_matrix(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:

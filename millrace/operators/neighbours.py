@@ -1,13 +1,14 @@
-"""Exact nearest neighbours among unit vectors, without comparing every query with every item.
+"""Exact nearest neighbours among unit vectors.
 
-Items are clustered into cells. A sample of real items tells each query how far away its k-th neighbour can be at
-most, and by the triangle inequality it skips every cell that lies wholly beyond that. The sample and the cells
-only decide how much is skipped; they never change the answer.
+Equal vectors are searched once. Items are clustered into cells, and a sample of real items tells each query how
+similar its k-th neighbour is at least. By the triangle inequality the query then skips every cell that lies wholly
+beyond that. How much is skipped depends on how tightly the items cluster; the answer does not.
 """
 
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import top_per_group
+from millrace.session import run_together
 from millrace.sources.workspace import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
@@ -30,46 +33,51 @@ SAMPLE_PER_CELL = 16
 BLOCK_ROWS = 20_000
 
 _PLACES = 6
-_ANGLE_SLACK = 5e-3
+_SIMILARITY_SLACK, _ANGLE_SLACK = 2e-6, 2e-3
 _ROWS_PER_PRODUCT = 256
 
 
-def nearest_items(queries: DataFrame, items: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Return each query's ``k`` most similar items with ``similarity`` (cosine) and ``result_rank``.
+class _Cells(NamedTuple):
+    """What a query needs to choose its cells. An empty cell has an infinitely negative radius."""
 
-    Both inputs have a ``vector``, without which a row takes no part. Their other columns identify a row and come
-    back in the result. Ties at six decimals go to the item that sorts first.
-    """
-    query_keys, item_keys = queries.drop("vector").columns, items.drop("vector").columns
-    queries = materialize(queries, "queries").where(F.isnotnull("vector"))
-    items = materialize(items, "items").where(F.isnotnull("vector"))
+    sample: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
 
-    cell_count = min(MAX_CELLS, math.isqrt(items.count()) + 1)
-    sample = items.orderBy(F.xxhash64(*item_keys)).limit(cell_count * SAMPLE_PER_CELL).select("vector").toArrow()
-    sample = _matrix(sample["vector"])
-    centres = _cluster(sample, cell_count)
-    items = materialize(_with_cells(items, centres), "cells")
-    cells = items.groupBy("cell").agg(F.max("angle").alias("radius"), F.count("*").alias("items")).toArrow()
-    radii, sizes = np.full(len(centres), -np.inf), np.zeros(len(centres), int)
-    radii[cells["cell"].to_numpy()], sizes[cells["cell"].to_numpy()] = cells["radius"], cells["items"]
 
-    item_shards = F.get(F.lit((sizes // block_rows + 1).tolist()).cast("array<int>"), F.col("cell"))
-    query_shards = F.lit(queries.count() // block_rows + 1)
-    visits = _with_cells_to_visit(queries, sample, centres, radii, k)
-    visits = visits.withColumns({"item_shard": _each(item_shards), "query_shard": _one(query_shards, query_keys)})
-    blocks = items.withColumns({"item_shard": _one(item_shards, item_keys), "query_shard": _each(query_shards)})
+def nearest_items(queries: DataFrame, items: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Return each query's ``k`` most similar items with ``similarity`` (cosine) and ``result_rank``.
 
-    def search_block(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by([(key, "ascending") for key in item_keys])
-        query_no, item_no, similarity = _best_matches(_matrix(visitors["vector"]), _matrix(residents["vector"]), k)
-        found = [*visitors.select(query_keys).take(query_no).columns, *residents.select(item_keys).take(item_no).columns]
-        return pa.table([*found, similarity], [*query_keys, *item_keys, "similarity"])
+    Both inputs have a ``vector``; their other columns identify a row and come back in the result. A query that has
+    no vector or finds no item keeps one row of nulls. Ties at six decimals go to the item that sorts first.
+    """
+    item_keys = items.drop("vector").columns
+    digest = F.md5(F.col("vector").cast("string"))
+    items = items.withColumn("_digest", digest).where(F.isnotnull("_digest"))
+    # Equal vectors tie, so only the first k of them can be in any answer.
+    contenders = top_per_group(items, ["_digest"], item_keys, k, "_copy").select(*item_keys, "vector")
+    queries, (placed, cells) = run_together(
+        queries.sparkSession,
+        lambda: materialize(queries.withColumn("_digest", digest), "queries"),
+        lambda: _place_in_cells(materialize(contenders, "items"), item_keys),
+    )
+    asked = queries.where(F.isnotnull("_digest")).select("_digest", "vector").dropDuplicates(["_digest"])
+
+    item_shards = F.get(F.lit((cells.sizes // block_rows + 1).astype(np.int32)), F.col("cell"))
+    query_shards = F.lit(asked.count() // block_rows + 1)
+    visits = _with_cells_to_visit(asked, cells, k).withColumn("item_shard", _each(item_shards))
+    visits = visits.withColumn("query_shard", _one(query_shards, ["_digest"]))
+    blocks = placed.withColumns({"item_shard": _one(item_shards, item_keys), "query_shard": _each(query_shards)})
 
     block = ("cell", "item_shard", "query_shard")
-    columns = [*queries.drop("vector").dtypes, *items.select(*item_keys).dtypes, ("similarity", "double")]
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns)
-    found = visits.groupBy(*block).cogroup(blocks.groupBy(*block)).applyInArrow(search_block, schema)
-    return top_per_group(found, query_keys, [F.desc("similarity"), *item_keys], k, "result_rank")
+    item_columns = ", ".join(f"`{name}` {data_type}" for name, data_type in placed.select(*item_keys).dtypes)
+    found = visits.groupBy(*block).cogroup(blocks.groupBy(*block)).applyInArrow(
+        lambda visitors, residents: _search_block(visitors, residents, item_keys, k),
+        f"{item_columns}, _digest string, similarity double",
+    )
+    best = top_per_group(found, ["_digest"], [F.desc("similarity"), *item_keys], k, "result_rank")
+    return lookup_join(queries.drop("vector"), best, "_digest").drop("_digest")
 
 
 def _one(shards: Column, keys: Sequence[str]) -> Column:
@@ -80,7 +88,12 @@ def _each(shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), shards - 1))
 
 
-def _with_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
+def _place_in_cells(items: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, _Cells]:
+    """Cluster a sample, and add to each item its nearest ``cell`` and the ``angle`` to that cell's centre."""
+    cell_count = min(MAX_CELLS, math.isqrt(items.count()) + 1)
+    drawn = items.orderBy(F.xxhash64(*keys)).limit(cell_count * SAMPLE_PER_CELL)
+    sample = _matrix(drawn.select("vector").toArrow()["vector"])
+    centres = _cluster(sample, cell_count)
     shared = items.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("cell int, angle double")
@@ -91,27 +104,50 @@ def _with_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
                 located = [cosines.argmax(axis=1).astype(np.int32), _angles(cosines.max(axis=1))]
                 yield pa.StructArray.from_arrays(located, ["cell", "angle"])
 
-    return items.withColumn("_home", locate("vector")).select(*items.columns, "_home.*")
+    placed = materialize(items.withColumn("_home", locate("vector")).select(*items.columns, "_home.*"), "cells")
+    radii, sizes = np.full(len(centres), -np.inf), np.zeros(len(centres), int)
+    for cell, radius, size in placed.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
+        radii[cell], sizes[cell] = radius, size
+    return placed, _Cells(sample, centres, radii, sizes)
 
 
-def _with_cells_to_visit(
-    queries: DataFrame, sample: np.ndarray, centres: np.ndarray, radii: np.ndarray, k: int
-) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast((sample, centres, radii))
+def _with_cells_to_visit(queries: DataFrame, cells: _Cells, k: int) -> DataFrame:
+    """Return a row per query and ``cell`` within its reach, with the ``floor`` that a neighbour must reach."""
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(cells))
 
-    @F.arrow_udf("array<int>")
-    def within_reach(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sample, centres, radii = shared.value
+    @F.arrow_udf("floor double, cells array<int>")
+    def plan_visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sample, centres, radii, _ = shared.value
         for batch in batches:
             for vectors in _chunks(_matrix(batch)):
-                if len(sample) < k:
-                    wanted = np.tile(radii >= 0, (len(vectors), 1))
-                else:
-                    reach = _angles(np.partition(vectors @ sample.T, -k, axis=1)[:, [-k]])
-                    wanted = _angles(vectors @ centres.T) - radii <= reach + _ANGLE_SLACK
-                yield pa.array([np.flatnonzero(cells) for cells in wanted], pa.list_(pa.int32()))
-
-    return queries.withColumn("cell", F.explode(within_reach("vector")))
+                known = np.hstack([vectors @ sample.T, np.full((len(vectors), k), -1.0)])
+                floors = np.partition(known, -k, axis=1)[:, -k] - _SIMILARITY_SLACK
+                in_reach = _angles(vectors @ centres.T) - radii <= _angles(floors)[:, None] + _ANGLE_SLACK
+                visited = pa.array([np.flatnonzero(row) for row in in_reach], pa.list_(pa.int32()))
+                yield pa.StructArray.from_arrays([floors, visited], ["floor", "cells"])
+
+    planned = queries.where(F.lit(len(cells.sample) > 0)).withColumn("_plan", plan_visits("vector"))
+    return planned.select(*queries.columns, "_plan.floor", F.explode("_plan.cells").alias("cell"))
+
+
+def _search_block(visitors: pa.Table, residents: pa.Table, item_keys: list[str], k: int) -> pa.Table:
+    """Return each visiting query's best ``k`` items of one block, as far as they reach its floor."""
+    residents = residents.sort_by([(key, "ascending") for key in item_keys])
+    queries, items = _matrix(visitors["vector"]), _matrix(residents["vector"])
+    best, similarity = np.zeros((len(queries), k), int), np.full((len(queries), k), -np.inf)
+    for rows in _chunks(np.arange(len(queries) if len(items) else 0)):
+        cosines, local = (queries[rows] @ items.T).round(_PLACES), np.arange(len(rows))
+        for place in range(k):
+            winners = cosines.argmax(axis=1)
+            best[rows, place], similarity[rows, place] = winners, cosines[local, winners]
+            cosines[local, winners] = -np.inf
+    kept = similarity >= visitors["floor"].to_numpy()[:, None]
+    return (
+        residents.select(item_keys)
+        .take(best[kept])
+        .append_column("_digest", visitors["_digest"].take(np.nonzero(kept)[0]))
+        .append_column("similarity", pa.array(similarity[kept]))
+    )
 
 
 def _cluster(sample: np.ndarray, cell_count: int, passes: int = 5) -> np.ndarray:
@@ -125,27 +161,13 @@ def _cluster(sample: np.ndarray, cell_count: int, passes: int = 5) -> np.ndarray
     return centres
 
 
-def _best_matches(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return query number, item number and similarity of each query's best ``k`` items, earlier items first."""
-    k = min(k, len(items))
-    best, similarity = np.zeros((len(queries), k), int), np.zeros((len(queries), k))
-    for start in range(0, len(queries) if k else 0, _ROWS_PER_PRODUCT):
-        cosines = (queries[start : start + _ROWS_PER_PRODUCT] @ items.T).round(_PLACES)
-        rows = np.arange(len(cosines))
-        for place in range(k):
-            winners = cosines.argmax(axis=1)
-            best[start + rows, place], similarity[start + rows, place] = winners, cosines[rows, winners]
-            cosines[rows, winners] = -np.inf
-    return np.repeat(np.arange(len(queries)), k), best.ravel(), similarity.ravel()
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def _chunks(vectors: np.ndarray) -> list[np.ndarray]:
-    return [vectors[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(vectors), _ROWS_PER_PRODUCT)]
+def _chunks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT)]
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:

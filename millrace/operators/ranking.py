@@ -74,7 +74,7 @@ def paginate(rows: DataFrame, keys: Sequence[str], order: Order, page_size: int)
     return short.unionByName(long.withColumn("page", F.expr(f"int((page - 1) div {page_size} + 1)")))
 
 
-def concat_in_order(text: Column | str, order: Order, separator: str = "") -> Column:
+def concat_in_order(text: str, order: Sequence[str], separator: str = "") -> Column:
     """Aggregate: a page's texts strung together by ascending ``order``."""
-    entries = F.sort_array(F.collect_list(F.struct(F.struct(*order), F.concat(text).alias("text"))))
+    entries = F.sort_array(F.collect_list(F.struct(*order, F.col(text).alias("text"))))
     return F.array_join(entries["text"], separator)

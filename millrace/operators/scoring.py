@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_object_sql, json_path
+from millrace.functions.json_values import framed_sql, json_path, unframed_sql
 
 Weights = Mapping[str, float | Decimal]
 
@@ -40,12 +40,16 @@ def register_score_function(spark: SparkSession, name: str, weights: Weights, ti
         for field, weight in weights.items()
         if weight
     )
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}_of_variants(label VARIANT, reply VARIANT)
-        RETURN named_struct('score', {_score_sql(weights)}, 'feedback', concat_ws(' | ', {verdicts}))""")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(expected STRING, predicted STRING)
-        RETURN {name}_of_variants({json_object_sql("expected")}, {json_object_sql("predicted")})""")
+    result = f"named_struct('score', {_score_sql(weights)}, 'feedback', concat_ws(' | ', {verdicts}))"
+    # Each step is a function of its own, because a function's arguments are computed once.
+    functions = {
+        f"{name}_unframe(framed VARIANT, raw STRING)": unframed_sql("framed", "raw"),
+        f"{name}_parse(raw STRING)": f"{name}_unframe({framed_sql('raw')}, raw)",
+        f"{name}_compare(label VARIANT, reply VARIANT)": result,
+        f"{name}(expected STRING, predicted STRING)": f"{name}_compare({name}_parse(expected), {name}_parse(predicted))",
+    }
+    for signature, body in functions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def _match_sql(field: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
 from millrace.functions.text import first_match
+from millrace.operators.reshape import compute_once
 
 _ERROR_TYPE = "struct<error_code: string, error_column: string, error_message: string>"
 
@@ -116,10 +117,10 @@ def row_as_text(columns: Sequence[str]) -> Column:
 def screen(raw: DataFrame, rules: TableRules, keep: Sequence[str]) -> DataFrame:
     """Return the ``keep`` columns, the typed fields, ``error`` and ``original_row`` for every raw row."""
     texts = {f.name: (F.col(f.name) if f.name in raw.columns else F.lit(f.default)) for f in rules.fields}
-    values = {f.name: f.parse(texts[f.name].cast("string")) for f in rules.fields}
+    values = F.struct(*(f.parse(texts[f.name].cast("string")).alias(f.name) for f in rules.fields))
     unreadable = first_fault(
         Fault(
-            texts[f.name].isNotNull() & values[f.name].isNull(),
+            texts[f.name].isNotNull() & F.col("_values")[f.name].isNull(),
             "CAST",
             f.name,
             f"{f.name} cannot be read as {f.data_type.simpleString()}",
@@ -127,11 +128,8 @@ def screen(raw: DataFrame, rules: TableRules, keep: Sequence[str]) -> DataFrame:
         for f in rules.fields
         if f.data_type != StringType()
     )
-    typed = raw.select(
-        *keep,
-        *(value.alias(name) for name, value in values.items()),
-        unreadable.alias("error"),
-        row_as_text(raw.columns).alias("original_row"),
+    typed = compute_once(raw, "_values", values).select(
+        *keep, "_values.*", unreadable.alias("error"), row_as_text(raw.columns).alias("original_row")
     )
     return typed.withColumn("error", F.coalesce("error", rules.first_violation()))
 

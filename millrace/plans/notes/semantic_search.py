@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.embedding import Embedder, fit_embedder
 from millrace.operators.joins import lookup_join
 from millrace.operators.neighbours import nearest_items
-from millrace.operators.ranking import top_per_group
-from millrace.plans.notes.keyword import NOTE_KEYS, order_notes
+from millrace.plans.notes.keyword_search import NOTE_KEYS, order_notes
 from millrace.sources.raw import Source, read_raw
 
 
@@ -18,21 +17,17 @@ def note_search_semantic(
 ) -> DataFrame:
     """The ``k`` notes closest in meaning to each ``query_text``; by default, to each question put to the assistant.
 
-    Without an ``embedder``, one is learned from the notes. A question that cannot be embedded, because no note
-    uses any of its words, keeps one row without a note.
+    Without an ``embedder``, one is learned from the notes. A question with no word that the embedder knows keeps
+    one row without a note.
     """
     if queries is None:
         queries = read_raw(spark, source, "agent_runs").select(F.col("input_query").alias("query_text"))
-    queries = queries.select("query_text").distinct()
-    notes = order_notes(spark, source).where(F.isnotnull("note_content")).select(*NOTE_KEYS, "note_type", "note_content")
+    notes = order_notes(spark, source).where(F.isnotnull("note_content"))
     embed = embedder or fit_embedder(notes, "note_content")
-
-    # Copies of a text tie, so only the first k of them can ever be returned.
-    contenders = top_per_group(notes, ["note_content"], NOTE_KEYS, k, "copy_no")
     nearest = nearest_items(
-        queries.withColumn("vector", embed(F.col("query_text"))),
-        contenders.select(*NOTE_KEYS, embed(F.col("note_content")).alias("vector")),
+        queries.select("query_text").distinct().withColumn("vector", embed(F.col("query_text"))),
+        notes.select(*NOTE_KEYS, embed(F.col("note_content")).alias("vector")),
         k,
     )
-    answers = queries.join(lookup_join(nearest, notes, NOTE_KEYS, "inner"), "query_text", "left")
+    answers = lookup_join(nearest, notes, NOTE_KEYS)
     return answers.select("query_text", "result_rank", *NOTE_KEYS, "note_type", "note_content", "similarity")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.defaults import AS_OF
 from millrace.functions.lists import count_elements
 from millrace.functions.numbers import or_zero
-from millrace.functions.text import fill_template, html_text
+from millrace.functions.text import fill_template, html_text, plain_text, template_fields
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import concat_in_order, paginate
 from millrace.plans.supply_chain.model import shipped_on_time
@@ -72,37 +72,48 @@ def order_reports(
 
 def render_reports(orders: DataFrame, lines: DataFrame, as_of: datetime, lines_per_page: int) -> DataFrame:
     """Return the report pages of the orders. Values are escaped, and a null one prints as nothing."""
-    lines = lines.where(F.isnotnull("order_id"))
+    lines = lines.where(F.isnotnull("order_id")).select("order_id", "line_item_id", *template_fields(LINE_ROW))
     totals = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("total_amount").alias("total"))
+    page, last_page = F.col("page"), F.greatest(F.ceil(F.col("lines") / lines_per_page), F.lit(1)).cast("int")
     pages = (
-        paginate(lines, ["order_id"], ["line_item_id"], lines_per_page)
-        .groupBy("order_id", "page")
-        .agg(concat_in_order(fill_template(LINE_ROW, html_text), ["line_item_id"]).alias("rows"))
+        orders.join(totals, "order_id", "left")
+        .withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
+        .join(_line_rows(lines, lines_per_page), ["order_id", "page"], "left")
+        .withColumn("total_text", F.format_number("total", 2))
     )
-    page = F.coalesce("page", F.lit(1))
-    total_text = F.format_number("total", 2)
     next_page = F.concat(F.lit('<p><a href="'), _file_name(as_of, page + 1), F.lit('">More lines</a></p>'))
     sections = {
         "lines": _table(LINE_HEADINGS, F.col("rows"), NO_LINES),
-        "more": F.when(page.cast("bigint") * lines_per_page < F.col("lines"), next_page).otherwise(""),
-        "total": F.coalesce(F.concat(F.lit("<p>Order total: $"), total_text, F.lit("</p>")), F.lit("")),
+        "more": F.when(page < last_page, next_page).otherwise(""),
+        "total": plain_text(fill_template("<p>Order total: ${total_text}</p>")),
         "shipments": _table(SHIPMENT_HEADINGS, _shipment_rows(), NO_SHIPMENTS),
         "time": F.lit(f"{as_of:%Y-%m-%d %H:%M:%S}"),
     }
-    return (
-        orders.join(lookup_join(pages, totals, "order_id", "inner"), "order_id", "left")
-        .select(
-            "order_id",
-            _file_name(as_of, page).alias("file_name"),
-            or_zero("lines").alias("line_count"),
-            count_elements("shipments").cast("bigint").alias("shipment_count"),
-            F.coalesce("rows", F.lit(NO_LINES)).alias("line_rows"),
-            total_text.alias("total_text"),
-            F.concat(fill_template(HEADER, html_text), fill_template(BODY, sections.get)).alias("html"),
-        )
+    return pages.select(
+        "order_id",
+        _file_name(as_of, page).alias("file_name"),
+        or_zero("lines").alias("line_count"),
+        count_elements("shipments").cast("bigint").alias("shipment_count"),
+        F.coalesce("rows", F.lit(NO_LINES)).alias("line_rows"),
+        "total_text",
+        F.concat(_html(HEADER, orders), fill_template(BODY, sections.get)).alias("html"),
     )
 
 
+def _line_rows(lines: DataFrame, lines_per_page: int) -> DataFrame:
+    """Return the table ``rows`` of each order's pages. Lines are shuffled before they swell into HTML."""
+    paged = paginate(lines, ["order_id"], ["line_item_id"], lines_per_page).repartition("order_id", "page")
+    rendered = paged.withColumn("row", _html(LINE_ROW, lines))
+    pages = rendered.groupBy("order_id", "page").agg(concat_in_order("row", ["line_item_id"]).alias("rows"))
+    # Spark sizes every text at a few bytes, and would take these long ones for small enough to broadcast.
+    return pages.hint("merge")
+
+
+def _html(template: str, rows: DataFrame) -> Column:
+    types = dict(rows.dtypes)
+    return fill_template(template, lambda name: html_text(name) if types[name] == "string" else plain_text(name))
+
+
 def _file_name(as_of: datetime, page: Column) -> Column:
     suffix = F.when(page > 1, F.concat(F.lit("_"), page.cast("string"))).otherwise("")
     stamp = F.lit(f"_{as_of:%Y-%m-%d_%H_%M}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.defaults import AS_OF
 from millrace.functions.dates import time_literal
-from millrace.functions.json_values import json_members, json_number, json_string
+from millrace.functions.json_values import json_members, json_number, json_string, may_hold
 from millrace.functions.numbers import or_zero, percent, sum_where
 from millrace.functions.text import decode
 from millrace.operators.ranking import top_per_group
@@ -85,9 +85,12 @@ def log_search(
 
 def service_errors(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
     """The ``k`` latest errors and warnings of every service."""
-    trouble = with_severity(read_raw(spark, source, "telemetry_records")).where(F.col("severity").isin(*TROUBLE))
-    trouble = with_origin(trouble).where(F.isnotnull("service_name"))
-    trouble = trouble.select("record_id", "service_name", "logged_at", "severity", F.col("record_value").alias("message"))
+    records = read_raw(spark, source, "telemetry_records").where(may_hold("record_attributes", *TROUBLE))
+    trouble = (
+        with_origin(with_severity(records).where(F.col("severity").isin(*TROUBLE)))
+        .where(F.isnotnull("service_name"))
+        .select("record_id", "service_name", "logged_at", "severity", F.col("record_value").alias("message"))
+    )
     newest = newest_per(trouble, "service_name", k)
     return newest.select("record_id", "service_name", "recency", "logged_at", "severity", "message")
 
@@ -97,8 +100,7 @@ def structured_log_metrics(spark: SparkSession, source: Source, executable_type:
     logs = read_raw(spark, source, "telemetry_records").where(F.col("record_type") == "LOG")
     structured = parse_json_objects(logs, message="record_value").where(F.isnotnull("message"))
     return (
-        with_origin(structured)
-        .where(F.col("executable_type") == executable_type)
+        _from_executable(structured, executable_type)
         .select(
             "record_id",
             "logged_at",
@@ -130,9 +132,13 @@ def log_level_volume(spark: SparkSession, source: Source) -> DataFrame:
 def _recent(spark: SparkSession, source: Source, as_of: datetime, minutes: int, executable_type: str) -> DataFrame:
     logged = F.col("logged_at")
     in_window = (logged > time_literal(as_of - timedelta(minutes=minutes))) & (logged <= time_literal(as_of))
-    records = with_origin(read_raw(spark, source, "telemetry_records").where(in_window))
-    records = with_severity(records.where(F.col("executable_type") == executable_type))
-    return records.withColumnRenamed("record_value", "message")
+    records = _from_executable(read_raw(spark, source, "telemetry_records").where(in_window), executable_type)
+    return with_severity(records).withColumnRenamed("record_value", "message")
+
+
+def _from_executable(records: DataFrame, executable_type: str) -> DataFrame:
+    candidates = records.where(may_hold("resource_attributes", executable_type))
+    return with_origin(candidates).where(F.col("executable_type") == executable_type)
 
 
 def _reaches(rank: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_elements, json_string, json_value
+from millrace.functions.json_values import json_elements, json_string, json_value, may_hold
 from millrace.functions.numbers import ratio
 from millrace.operators.classify import read_replies
 from millrace.operators.reshape import join_lists, list_elements, parse_json_objects
@@ -64,6 +64,7 @@ def enum_adherence(spark: SparkSession, source: Source) -> DataFrame:
 
 def critical_misses(spark: SparkSession, source: Source, include_unanswered: bool = False) -> DataFrame:
     """The replies that gave another priority to a ticket labelled critical; on request also those that gave none."""
-    tests = parse_tests(labelled_replies(spark, source)).where(json_string("label", "priority") == CRITICAL)
+    tests = labelled_replies(spark, source).where(may_hold("expected_output", CRITICAL))
+    tests = parse_tests(tests).where(json_string("label", "priority") == CRITICAL)
     tests = tests.select(*REPLY, json_string("reply", "priority").alias("predicted_priority"))
     return tests.where(F.coalesce(F.col("predicted_priority") != CRITICAL, F.lit(include_unanswered)))

@@ -66,6 +66,7 @@ def model_scorecard(
             _cost_tier(cost_tiers),
         )
         .withColumn("model_rank", F.row_number().over(ranking))
+        .orderBy("model_rank")
     )
 
 

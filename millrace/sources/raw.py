@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.files import path_exists
 from millrace.sources.schemas import RAW_SCHEMAS
 
 # A folder with one `<table>.parquet` file or directory per raw table, or the tables themselves by name.
@@ -21,6 +22,8 @@ def read_raw(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 def stream_raw(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Return a raw table as a stream of the files that land in it."""
+    if not path_exists(spark, f"{folder}/{table}.parquet"):
+        raise FileNotFoundError(f"There is no table {table} in {folder}")
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

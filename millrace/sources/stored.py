@@ -75,8 +75,6 @@ class StoredTable:
 
         Only ``rows`` are written, so the cost follows the size of the change and not that of the table.
         """
-        if not self.keys:
-            raise ValueError(f"The table at {self.path} has no keys to upsert on")
         if sum(write.kind == "upsert" for write in self._live_writes()) >= UPSERTS_BEFORE_COMPACTION:
             self.replace(self.read())
         return self._write(rows, "upsert", label)
@@ -112,6 +110,8 @@ class StoredTable:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', not {label!r}")
         if self.keys:
             rows = rows.select("*", F.lit(number).alias(_WRITE_NUMBER, metadata={"keys": self.keys}))
+        elif "upsert" in {kind, *(write.kind for write in earlier)}:
+            raise ValueError(f"Name the keys of the table at {self.path} to write to it")
 
         done = [write for write in earlier if label and write.label == label and self._finished(write)]
         if not done:

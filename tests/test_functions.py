@@ -8,11 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.functions import dates, json_values, numbers, text
+from millrace.operators.reshape import parse_json_objects
 from millrace.sources.literals import literal_rows
 
 
 def evaluate(spark, expression, values, data_type="string"):
     rows = literal_rows(spark, enumerate(values), f"place int, value {data_type}")
+    if data_type == "string":
+        rows = parse_json_objects(rows, document="value")
     return rows.orderBy("place").select(expression).toArrow()[0].to_pylist()
 
 
@@ -38,7 +41,7 @@ def test_only_a_whole_json_object_is_read(spark):
     # Deliberately damaged text, made up for this test.
     damaged = ['{"a": 1} ok', '{"a": 1}}', '{"a": 1},{"a": 2}', '{"a": 1},1]{}', "{'a': 1}", '{"a": 1,}', '{"a": NaN}']
     other = ['{"a": 1, "a": 2}', '[{"a": 1}]', "1", "null", "", None]
-    parsed = evaluate(spark, F.to_json(json_values.json_object("value")), [' {"a": 1}\n', "{}", *damaged, *other])
+    parsed = evaluate(spark, F.to_json("document"), [' {"a": 1}\n', "{}", *damaged, *other])
     assert parsed == ['{"a":1}', "{}", *[None] * (len(damaged) + len(other))]
 
 
@@ -53,10 +56,15 @@ def test_only_a_whole_json_object_is_read(spark):
 )
 def test_json_accessors_never_convert(spark, accessor, expected):
     documents = [f'{{"a.b": {value}}}' for value in ('"1"', "1.5", "true", '["x", 1, null]', "null")]
-    value = accessor(json_values.json_object("value"), "a.b")
+    value = accessor("document", "a.b")
     assert evaluate(spark, value, [*documents, '{"a": {"b": "1"}}']) == expected
 
 
+def test_the_test_ahead_of_parsing_lets_escapes_through(spark):
+    documents = ['{"a": "ERROR"}', r'{"a": "\u0045RROR"}', '{"a": "INFO"}']
+    assert evaluate(spark, json_values.may_hold("value", "ERROR"), documents) == [True, True, False]
+
+
 def test_hours_ignore_the_session_zone(spark):
     skipped_in_new_york = datetime(2026, 3, 8, 2, 30, 15, 7)
     start = dates.time_literal(datetime(2026, 3, 8, 1, 59))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from millrace.operators import search
 from millrace.operators.embedding import fit_embedder
 from millrace.operators.neighbours import nearest_items
-from millrace.plans.notes import keyword, semantic
+from millrace.plans.notes import keyword_search, semantic_search
 from millrace.sources.literals import literal_rows
 from tests.support import rows_of, source_of
 
@@ -21,22 +21,22 @@ def notes_saying(spark, *texts):
 
 
 def test_a_stored_index_is_reused_until_it_is_rebuilt(spark, out_dir):
-    keyword.note_search_index(spark, notes_saying(spark, "dent", "rust"), out_dir)
+    keyword_search.note_search_index(spark, notes_saying(spark, "dent", "rust"), out_dir)
     edited, query = notes_saying(spark, "rust"), asking(spark, "rust")
-    assert rows_of(keyword.note_search(spark, edited, query, out_dir, rebuild=False), "order_id") == [(1,)]
-    assert rows_of(keyword.note_search(spark, edited, query, out_dir), "order_id") == [(0,)]
+    assert rows_of(keyword_search.note_search(spark, edited, query, out_dir, rebuild=False), "order_id") == [(1,)]
+    assert rows_of(keyword_search.note_search(spark, edited, query, out_dir), "order_id") == [(0,)]
 
 
 def test_the_end_of_a_long_note_is_searchable(spark):
     source = notes_saying(spark, "filler words " * 20_000 + "needle", "hay")
-    assert rows_of(keyword.note_search(spark, source, asking(spark, "needle")), "order_id") == [(0,)]
+    assert rows_of(keyword_search.note_search(spark, source, asking(spark, "needle")), "order_id") == [(0,)]
 
 
 def test_many_query_terms_give_the_same_answer_without_a_pushed_filter(spark, messy_dir, monkeypatch):
-    index, queries = keyword.note_index(spark, messy_dir), asking(spark, "shipping delays", "refund")
-    pushed = rows_of(index.search(queries, 3), "query_text", "result_rank", *keyword.NOTE_KEYS)
+    index, queries = keyword_search.note_index(spark, messy_dir), asking(spark, "shipping delays", "refund")
+    pushed = rows_of(index.search(queries, 3), "query_text", "result_rank", *keyword_search.NOTE_KEYS)
     monkeypatch.setattr(search, "PUSHED_TERMS", 1)
-    assert rows_of(index.search(queries, 3), "query_text", "result_rank", *keyword.NOTE_KEYS) == pushed != []
+    assert rows_of(index.search(queries, 3), "query_text", "result_rank", *keyword_search.NOTE_KEYS) == pushed != []
 
 
 @pytest.mark.parametrize(("items", "block_rows"), [(600, 20_000), (600, 25), (2, 25), (0, 25)])
@@ -59,15 +59,16 @@ def test_nearest_items_equal_brute_force(spark, items, block_rows):
         for rank, item in enumerate(np.argsort(-row, kind="stable")[:3], 1)
     ]
     found = nearest_items(table(queries, "query"), table(stored, "item"), 3, block_rows)
-    assert rows_of(found, "query", "result_rank", "item") == expected
+    unanswered = [(query, None, None) for query in range(-1, 0 if items else len(queries))]
+    assert rows_of(found, "query", "result_rank", "item") == unanswered + expected
 
 
 def test_a_note_is_found_without_sharing_a_word(spark):
     transport = ["truck late", "late delayed", "delayed truck", "truck late delayed"]
     billing = ["invoice wrong", "wrong price", "price invoice", "invoice wrong price"]
     source = notes_saying(spark, "delayed", "price", *transport, *billing, "", None)
-    embedder = fit_embedder(keyword.order_notes(spark, source), "note_content", dimensions=2, passes=8)
-    found = semantic.note_search_semantic(spark, source, asking(spark, "Is the truck late?", "unheard of"), 5, embedder)
+    embedder = fit_embedder(keyword_search.order_notes(spark, source), "note_content", dimensions=2, passes=8)
+    found = semantic_search.note_search_semantic(spark, source, asking(spark, "Is the truck late?", "unheard of"), 5, embedder)
     assert rows_of(found, "query_text", "note_content") == [
         *(("Is the truck late?", text) for text in sorted(["delayed", *transport])),
         ("unheard of", None),
@@ -75,7 +76,7 @@ def test_a_note_is_found_without_sharing_a_word(spark):
 
 
 def test_every_question_is_answered(spark, data_dir):
-    found = semantic.note_search_semantic(spark, data_dir)
+    found = semantic_search.note_search_semantic(spark, data_dir)
     questions = spark.read.parquet(f"{data_dir}/agent_runs.parquet").select("input_query").distinct()
     ranks = dict(rows_of(found.groupBy("query_text").agg(F.sort_array(F.collect_list("result_rank")))))
     assert sorted(ranks) == [text for (text,) in rows_of(questions)]

@@ -41,6 +41,8 @@ def test_any_arrival_order_with_restarts_gives_the_batch_result(spark, tmp_path,
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir, name, table):
+    with pytest.raises(FileNotFoundError, match=table):
+        JOBS[name](spark, str(tmp_path / "raw"), out_dir)
     (tmp_path / "raw" / f"{table}.parquet").mkdir(parents=True)
     nothing = JOBS[name](spark, str(tmp_path / "raw"), out_dir)
     assert nothing.isEmpty()
