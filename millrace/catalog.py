@@ -5,7 +5,7 @@ from millrace.plans.feed import changes, loads
 from millrace.plans.manufacturing import deliveries, governed, issues, materials, overview, production, tables
 from millrace.plans.notes import keyword_search, semantic_search
 from millrace.plans.quality import audits
-from millrace.plans.revenue import accounts, build, health, models, onboarding, reconciliation
+from millrace.plans.revenue import accounts, build, directory, health, models, onboarding, reconciliation
 from millrace.plans.supply_chain import csv_load, kpis, orders, reports
 from millrace.plans.telemetry import cost, logs
 from millrace.plans.tickets import experiments, learning, replies, routing, scorecards
@@ -36,6 +36,8 @@ AREAS = {
         accounts.customers_with_recent_orders,
         accounts.top_deals_per_owner,
         accounts.contact_lookup,
+        directory.contact_directory_search,
+        directory.erp_link_suggestions,
     ),
     "Data quality": (
         audits.row_count_audit,
@@ -60,6 +62,8 @@ AREAS = {
         kpis.shipping_performance,
         orders.fulfillment_facts,
         orders.order_counts_with_notes,
+        orders.open_escalations,
+        orders.category_issue_rates,
         orders.daily_product_grid,
         orders.approx_distinct_metrics,
         reports.order_reports,
@@ -132,6 +136,7 @@ AREAS = {
         logs.recent_logs_and_events,
         logs.log_search,
         logs.service_errors,
+        logs.recent_service_states,
         logs.structured_log_metrics,
         logs.log_level_volume,
     ),

@@ -42,11 +42,12 @@ def register_score_function(spark: SparkSession, name: str, weights: Weights, ti
     )
     result = f"named_struct('score', {_score_sql(weights)}, 'feedback', concat_ws(' | ', {verdicts}))"
     # Each step is a function of its own, because a function's arguments are computed once.
+    parse = f"{name}_parse"
     functions = {
         f"{name}_unframe(framed VARIANT, raw STRING)": unframed_sql("framed", "raw"),
-        f"{name}_parse(raw STRING)": f"{name}_unframe({framed_sql('raw')}, raw)",
+        f"{parse}(raw STRING)": f"{name}_unframe({framed_sql('raw')}, raw)",
         f"{name}_compare(label VARIANT, reply VARIANT)": result,
-        f"{name}(expected STRING, predicted STRING)": f"{name}_compare({name}_parse(expected), {name}_parse(predicted))",
+        f"{name}(expected STRING, predicted STRING)": f"{name}_compare({parse}(expected), {parse}(predicted))",
     }
     for signature, body in functions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

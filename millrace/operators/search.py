@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import tokens
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import top_per_group
-from millrace.operators.reshape import compute_once
+from millrace.operators.reshape import compute_once, stack
 from millrace.session import run_together
 from millrace.sources.stored import StoredTable
+from millrace.sources.workspace import materialize
 
 # BM25: how fast repeats of a term stop counting, and how much a document's length weighs.
 K1, B = 1.2, 0.75
 
-# Up to this many distinct query terms are handed to the Parquet reader as a filter.
-PUSHED_TERMS = 1000
+# Queries with up to this many terms in all are simply scored in full, with the terms pushed into the Parquet scan.
+FEW_TERMS = 200
 
 
 class SearchIndex:
@@ -75,26 +76,53 @@ class SearchIndex:
         ``where`` limits the candidates by their attributes without changing any score. With ``per``, there are
         ``k`` results for every value of those attributes. Ties go to the lower keys.
         """
+        documents = self.documents.read() if where is None else self.documents.read().where(where)
+
+        def best(hits: DataFrame) -> DataFrame:
+            scores = hits.groupBy("query_text", *self.keys).agg(F.sum("gain").alias("score"))
+            if where is not None or per:
+                scores = scores.join(documents.select(*self.keys, *per), self.keys)
+            order = [F.round("score", 9).desc(), *self.keys]
+            return top_per_group(scores, ["query_text", *per], order, k, "result_rank").drop(*per)
+
         terms = queries.select("query_text", F.explode(tokens("query_text")).alias("term")).distinct()
+        first_terms = [row.term for row in terms.take(FEW_TERMS + 1)]
+        if len(first_terms) <= FEW_TERMS:
+            postings = self.postings().where(F.col("term").isin(first_terms))
+            hits = self._hits(self._weighted(terms, postings), postings, ["term"])
+        else:
+            hits = self._hits_of_many_queries(terms, best)
+        return best(hits).join(documents, self.keys)
+
+    def _hits_of_many_queries(self, terms: DataFrame, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Return the hits of only those documents that can make a query's results.
+
+        A document with none of a query's rare terms scores by the common ones alone, so it only has a chance if
+        it leads for those. Queries with the same common terms share that one pass over the long posting lists.
+        """
         postings = self.postings()
-        few_terms = terms.select("term").distinct().take(PUSHED_TERMS + 1)
-        if len(few_terms) <= PUSHED_TERMS:
-            postings = postings.where(F.col("term").isin([row.term for row in few_terms]))
+        terms = materialize(self._weighted(terms, postings), "terms")
+        is_rare = F.col("doc_count") <= F.sqrt(self._corpus().documents)
+
+        phrase = F.array_join(F.sort_array(F.collect_list("term").over(Window.partitionBy("query_text"))), " ")
+        common = terms.where(~is_rare).withColumn("phrase", phrase)
+        shared = common.select(F.col("phrase").alias("query_text"), "term", "idf").distinct()
+        leaders = best(self._hits(shared, postings, ["term"])).select(F.col("query_text").alias("phrase"), *self.keys)
 
+        by_common = common.select("query_text", "phrase").distinct().join(leaders, "phrase")
+        by_rare = terms.where(is_rare).join(postings, "term")
+        candidates = stack(found.select("query_text", *self.keys) for found in (by_common, by_rare)).distinct()
+        return self._hits(candidates.join(terms, "query_text"), postings, ["term", *self.keys])
+
+    def _weighted(self, terms: DataFrame, postings: DataFrame) -> DataFrame:
         weights = postings.groupBy("term").agg(F.count("*").alias("doc_count")).withColumn("idf", self._idf())
-        hits = postings.join(lookup_join(terms, weights, "term", "inner"), "term")
+        return lookup_join(terms, weights, "term", "inner")
+
+    def _hits(self, terms: DataFrame, postings: DataFrame, on: list[str]) -> DataFrame:
+        """Join weighted query terms to their postings, and add what each ``gain`` is worth to a score."""
         repeats, length = F.col("term_count"), F.col("doc_length") / self._corpus().mean_length
         gain = F.col("idf") * (K1 + 1) * repeats / (repeats + K1 * (1 - B + B * length))
-        scores = hits.withColumn("gain", gain).groupBy("query_text", *self.keys).agg(F.sum("gain").alias("score"))
-
-        def best(candidates: DataFrame) -> DataFrame:
-            order = [F.round("score", 9).desc(), *self.keys]
-            return top_per_group(candidates, ["query_text", *per], order, k, "result_rank")
-
-        documents = self.documents.read()
-        if where is None and not per:
-            return best(scores).join(documents, self.keys)
-        return best(scores.join(documents if where is None else documents.where(where), self.keys))
+        return postings.join(terms, on).withColumn("gain", gain)
 
     def _corpus(self) -> Column:
         figures = F.struct(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length"))

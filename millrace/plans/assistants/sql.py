@@ -20,9 +20,11 @@ parsed AS (
     FROM (SELECT DISTINCT * FROM agent_runs)),
 listed AS (
     SELECT *, coalesce(json_type(truth, '$.ground_truth_invocations') = 'ARRAY', false) AS usable,
-           [n FOR n IN json_extract_string(truth, '$.ground_truth_invocations[*].tool_name') IF n IS NOT NULL] AS expected,
+           [n FOR n IN json_extract_string(truth, '$.ground_truth_invocations[*].tool_name') IF n IS NOT NULL]
+               AS expected,
            [c.tool_name FOR c IN made IF c.tool_name IS NOT NULL] AS names,
-           list_distinct({_numbers("agent_output")}) AS stated, flatten([{_numbers("c.tool_output")} FOR c IN made]) AS given
+           list_distinct({_numbers("agent_output")}) AS stated,
+           flatten([{_numbers("c.tool_output")} FOR c IN made]) AS given
     FROM parsed),
 measured AS (
     SELECT *, [n FOR n, i IN names IF list_position(names, n) = i] AS called,
@@ -33,7 +35,8 @@ traces AS (
     SELECT *, (greatest(len(made) - len(expected), 0) + failed_calls)::INT AS waste,
            CASE WHEN called = expected THEN 1.0 WHEN list_has_any(called, expected) THEN 0.5 ELSE 0.0 END AS selection,
            CASE waste WHEN 0 THEN 1.0 WHEN 1 THEN 0.5 ELSE 0.0 END AS efficiency,
-           CASE WHEN grounded_numbers = len(stated) THEN 1.0 WHEN grounded_numbers > 0 THEN 0.5 ELSE 0.0 END AS grounding
+           CASE WHEN grounded_numbers = len(stated) THEN 1.0 WHEN grounded_numbers > 0 THEN 0.5 ELSE 0.0 END
+               AS grounding
     FROM measured)"""
 
 EVAL_DATASET_LOAD = f"""

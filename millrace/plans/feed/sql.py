@@ -82,7 +82,8 @@ SELECT t.feed_id, t.order_id, t.customer_name, t.order_date,
        if(c.feed_id IS NULL, t.status, c.status) AS status, if(c.feed_id IS NULL, 'KEPT', 'UPDATED') AS action
 FROM target t LEFT JOIN changes c ON c.order_id = t.order_id
 UNION ALL
-SELECT feed_id, {_VALUES}, 'INSERTED' FROM changes v WHERE fault IS NULL AND order_id NOT IN (SELECT order_id FROM target)"""
+SELECT feed_id, {_VALUES}, 'INSERTED' FROM changes v
+WHERE fault IS NULL AND order_id NOT IN (SELECT order_id FROM target)"""
 
 ORDER_CHECKED_UPDATE = f"""
 WITH {SCREENED_ORDERS},
@@ -99,7 +100,8 @@ FROM proposed"""
 STRICT_BATCH_INSERT = f"""
 WITH {SCREENED_ORDERS},
 marked AS (SELECT *, fault IS NOT NULL OR coalesce(total_amount < 0, false) AS bad FROM screened)
-SELECT batch_id, count(*) AS row_count, count(*) FILTER (bad) AS bad_rows, min(feed_id) FILTER (bad) AS first_bad_feed_id,
+SELECT batch_id, count(*) AS row_count, count(*) FILTER (bad) AS bad_rows,
+       min(feed_id) FILTER (bad) AS first_bad_feed_id,
        bad_rows = 0 AS committed, if(bad_rows = 0, count(*), 0) AS landed_rows,
        if(bad_rows = 0, coalesce(sum(total_amount), 0), 0) AS landed_amount
 FROM marked GROUP BY batch_id"""
@@ -112,7 +114,8 @@ _SHIPMENT_ERROR = """
 
 SHIPMENT_LOAD_AND_RECOVER = f"""
 WITH typed AS (
-    SELECT feed_id, {_whole("order_id")} AS id, customer_name, {_WEIGHT} AS weight, {_day("ship_date")} AS day, priority,
+    SELECT feed_id, {_whole("order_id")} AS id, customer_name, {_WEIGHT} AS weight,
+           {_day("ship_date")} AS day, priority,
            (id IS NULL) <> (order_id IS NULL) OR (weight IS NULL) <> (weight_kg IS NULL)
                OR (day IS NULL) <> (ship_date IS NULL) AS unreadable
     FROM order_feed),

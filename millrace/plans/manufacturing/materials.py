@@ -62,7 +62,9 @@ def material_shortages(spark: SparkSession, source: Source) -> DataFrame:
         materials_of(read_raw(spark, source, "work_orders"))
         .withColumn("qty_short", F.col("qty_required") - F.col("qty_on_hand"))
         .where(F.col("qty_short") > 0)
-        .select("wo_id", "material_no", "plant_id", "material_name", "qty_short", "expected_resolution", "impact_severity")
+        .select(
+            "wo_id", "material_no", "plant_id", "material_name", "qty_short", "expected_resolution", "impact_severity"
+        )
     )
 
 

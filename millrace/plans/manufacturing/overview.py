@@ -28,7 +28,9 @@ def plant_dashboard(spark: SparkSession, source: Source, as_of: datetime = AS_OF
         recent_production(spark, source, as_of, 7 * weeks)
         .where(F.isnotnull("plant_id"))
         .groupBy("plant_id", "production_date")
-        .agg(F.sum("oee").alias("oee_sum"), F.count("oee").alias("oee_rows"), F.sum("good_units_produced").alias("units"))
+        .agg(
+            F.sum("oee").alias("oee_sum"), F.count("oee").alias("oee_rows"), F.sum("good_units_produced").alias("units")
+        )
         .withColumn("latest_date", F.max("production_date").over(Window.partitionBy("plant_id")))
     )
     age = F.datediff("latest_date", "production_date")

@@ -51,7 +51,8 @@ def line_oee_and_utilization(spark: SparkSession, source: Source, as_of: datetim
         )
         .withColumn("utilization_band", band)
     )
-    ranked = number_rows(lines, ["plant_id"], [F.asc_nulls_last("oee_pct"), F.asc_nulls_last("line_name")], "worst_rank")
+    worst_first = [F.asc_nulls_last("oee_pct"), F.asc_nulls_last("line_name")]
+    ranked = number_rows(lines, ["plant_id"], worst_first, "worst_rank")
     return ranked.withColumn("worst_rank", F.col("worst_rank").cast("int"))
 
 

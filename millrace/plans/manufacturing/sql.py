@@ -91,7 +91,8 @@ FROM tagged GROUP BY 1, 2, 3"""
 ISSUE_METRICS = f"""
 SELECT plant_id, e.issue_type, e.severity, count(*) AS issue_count,
        count(*) FILTER (e.status = 'Open') AS open_issue_count,
-       avg(date_diff('hour', date_trunc('hour', e.created_at), date_trunc('hour', e.resolved_at))) AS avg_resolution_hours
+       avg(date_diff('hour', date_trunc('hour', e.created_at), date_trunc('hour', e.resolved_at)))
+           AS avg_resolution_hours
 FROM {_ISSUES} GROUP BY 1, 2, 3"""
 
 # This reads its viewers from a table `viewers`.
@@ -151,7 +152,8 @@ SELECT plant_id, line_name, production_date, sum(good_units_produced)::BIGINT AS
 FROM daily_production WHERE production_date BETWEEN '2026-06-16' AND '2026-06-30' GROUP BY 1, 2, 3"""
 
 _PUNCTUALITY = """count(*) AS deliveries, count(*) FILTER (e.on_time) AS on_time_count,
-       100 * on_time_count / count(*) AS on_time_pct, 95 AS target_pct, 20 * on_time_count >= 19 * count(*) AS meets_target"""
+       100 * on_time_count / count(*) AS on_time_pct, 95 AS target_pct,
+       20 * on_time_count >= 19 * count(*) AS meets_target"""
 
 ON_TIME_DELIVERY = f"SELECT plant_id, product_name, {_PUNCTUALITY} FROM {_DELIVERIES} GROUP BY 1, 2"
 
@@ -170,14 +172,16 @@ FROM {_DELIVERIES} WHERE NOT e.on_time"""
 OPEN_ISSUE_AGING = f"""
 SELECT wo_id, place AS issue_no, plant_id, production_line, e.issue_id, e.issue_type, e.severity, e.description,
        date_diff('hour', date_trunc('hour', e.created_at), TIMESTAMP '2026-06-30 12:00:00') AS hours_open,
-       row_number() OVER (PARTITION BY plant_id ORDER BY list_position(['High', 'Medium', 'Low'], e.severity) NULLS LAST,
-                          e.created_at NULLS LAST, wo_id, place) AS queue_position
+       row_number() OVER (PARTITION BY plant_id
+                          ORDER BY list_position(['High', 'Medium', 'Low'], e.severity) NULLS LAST,
+                                   e.created_at NULLS LAST, wo_id, place) AS queue_position
 FROM {_ISSUES} WHERE e.status = 'Open'"""
 
 LINE_ISSUE_LOG = f"""
 SELECT wo_id, place AS issue_no, plant_id, production_line, e.issue_id, e.issue_type, e.description, e.severity,
        e.status, e.created_at,
-       row_number() OVER (PARTITION BY plant_id, production_line ORDER BY e.created_at DESC, wo_id, place) AS log_position
+       row_number() OVER (PARTITION BY plant_id, production_line ORDER BY e.created_at DESC, wo_id, place)
+           AS log_position
 FROM {_ISSUES} WHERE e.created_at BETWEEN '2026-06-23 00:00:00' AND '2026-06-30 12:00:00'"""
 
 _DUE = "due_date BETWEEN '2026-07-04' AND '2026-07-11'"

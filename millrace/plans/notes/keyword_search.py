@@ -53,7 +53,12 @@ def note_search_index(spark: SparkSession, source: Source, out_dir: str | None =
 
 
 def note_search(
-    spark: SparkSession, source: Source, queries: DataFrame, out_dir: str | None = None, k: int = 3, rebuild: bool = True
+    spark: SparkSession,
+    source: Source,
+    queries: DataFrame,
+    out_dir: str | None = None,
+    k: int = 3,
+    rebuild: bool = True,
 ) -> DataFrame:
     """The ``k`` best notes for each ``query_text`` of a table of queries."""
     results = note_index(spark, source, out_dir, rebuild).search(queries, k)

@@ -1,6 +1,6 @@
 """Expected results of the note search jobs, in DuckDB SQL."""
 
-from millrace.plans.sql import elements, tokens
+from millrace.plans.sql import bm25_scores, elements, search_rank, tokens
 
 NOTE_SEARCH_CORPUS = f"""
 SELECT order_id, place AS note_no, e.note_type, customer_name, sales_region,
@@ -9,39 +9,25 @@ SELECT order_id, place AS note_no, e.note_type, customer_name, sales_region,
            AS combined_text
 FROM {elements("sales_orders", "notes")}"""
 
-_INDEX = f"""
-corpus AS (
-    SELECT order_id, note_no, note_type, sales_region, {tokens("combined_text")} AS words, len(words) AS doc_length
-    FROM ({NOTE_SEARCH_CORPUS}) WHERE combined_text IS NOT NULL),
-postings AS (
-    SELECT *, count(*) AS tf FROM (SELECT * EXCLUDE (words), unnest(words) AS term FROM corpus) GROUP BY ALL),
-terms AS (
-    SELECT term, count(*) AS doc_count, sum(tf)::BIGINT AS total_count, max(tf) AS max_count,
-           avg(doc_length) AS mean_doc_length,
-           ln(1 + ((SELECT count(*) FROM corpus) - count(*) + 0.5) / (count(*) + 0.5)) AS idf
-    FROM postings GROUP BY term)"""
+_DOCUMENTS = f"SELECT * RENAME (combined_text AS text) FROM ({NOTE_SEARCH_CORPUS}) WHERE combined_text IS NOT NULL"
 
-NOTE_SEARCH_INDEX = f"WITH {_INDEX} FROM terms"
+NOTE_SEARCH_INDEX = f"""
+WITH corpus AS (SELECT order_id, note_no, {tokens("text")} AS words FROM ({_DOCUMENTS})),
+postings AS (
+    SELECT *, count(*) AS tf FROM (SELECT order_id, note_no, len(words) AS size, unnest(words) AS term FROM corpus)
+    GROUP BY ALL)
+SELECT term, count(*) AS doc_count, sum(tf)::BIGINT AS total_count, max(tf) AS max_count, avg(size) AS mean_doc_length,
+       ln(1 + ((SELECT count(*) FROM corpus) - count(*) + 0.5) / (count(*) + 0.5)) AS idf
+FROM postings GROUP BY term"""
 
-# These read their queries from a table `search_queries`.
-_SCORES = f"""{_INDEX},
-asked AS (SELECT DISTINCT query_text, unnest({tokens("query_text")}) AS term FROM search_queries),
-scores AS (
-    SELECT query_text, order_id, note_no, note_type, sales_region,
-           sum(idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * doc_length / (SELECT avg(doc_length) FROM corpus)))) AS score
-    FROM asked JOIN postings USING (term) JOIN terms USING (term) GROUP BY 1, 2, 3, 4, 5)"""
+# The two searches read their queries from a table `search_queries`.
+_SCORES = bm25_scores(_DOCUMENTS, "FROM search_queries")
 
 NOTE_SEARCH = f"""
-WITH {_SCORES}
-SELECT query_text,
-       row_number() OVER (PARTITION BY query_text ORDER BY round(score, 9) DESC, order_id, note_no)::INT AS result_rank,
-       order_id, note_no, note_type, score
-FROM scores QUALIFY result_rank <= 3"""
+SELECT query_text, {search_rank("query_text", "order_id, note_no")}, order_id, note_no, note_type, score
+FROM {_SCORES} QUALIFY result_rank <= 3"""
 
 NOTE_SEARCH_FILTERED = f"""
-WITH {_SCORES}
-SELECT query_text, sales_region,
-       row_number() OVER (PARTITION BY query_text, sales_region ORDER BY round(score, 9) DESC, order_id, note_no)::INT
-           AS result_rank,
+SELECT query_text, sales_region, {search_rank("query_text, sales_region", "order_id, note_no")},
        order_id, note_no, score
-FROM scores WHERE note_type = 'escalation' QUALIFY result_rank <= 5"""
+FROM {_SCORES} WHERE note_type = 'escalation' QUALIFY result_rank <= 5"""

@@ -1,6 +1,6 @@
 """Expected results of the revenue jobs, in DuckDB SQL."""
 
-from millrace.plans.sql import elements, half_up
+from millrace.plans.sql import bm25_scores, elements, half_up, search_rank
 
 CUSTOMER_MASTER = """
 SELECT c.customer_number, c.customer_name, c.customer_name_2, c.street, c.city, c.postal_code, c.country_code,
@@ -90,7 +90,8 @@ crm AS (
     SELECT erp_link, date_trunc('month', close_date)::DATE AS month, count(*) AS deals, sum(amount) AS revenue
     FROM deals WHERE stage_name = 'Closed Won' GROUP BY ALL),
 pairs AS (
-    SELECT coalesce(erp.customer_number, crm.erp_link) AS customer_number, coalesce(erp.month, crm.month) AS revenue_month,
+    SELECT coalesce(erp.customer_number, crm.erp_link) AS customer_number,
+           coalesce(erp.month, crm.month) AS revenue_month,
            erp.currency, erp.company_code, erp.orders, erp.weight, crm.deals,
            erp.revenue AS erp_sum, crm.revenue AS crm_sum,
            coalesce(erp.revenue, 0) AS erp_revenue, coalesce(crm.revenue, 0) AS crm_revenue,
@@ -155,8 +156,10 @@ known AS (FROM quarter WHERE customer_number IS NOT NULL),
 gaps AS (
     SELECT abs(sum(erp_revenue) - any_value(crm_revenue)::DECIMAL(38, 5)) AS gap
     FROM known GROUP BY customer_number, revenue_month HAVING bool_or(flagged)),
-standing AS (SELECT bool_or(flagged) AS off, count(orders) AS erp, count(deals) AS crm FROM known GROUP BY customer_number)
-SELECT count(*) AS customers, count(*) FILTER (NOT off) AS matching_customers, count(*) FILTER (off) AS flagged_customers,
+standing AS (
+    SELECT bool_or(flagged) AS off, count(orders) AS erp, count(deals) AS crm FROM known GROUP BY customer_number)
+SELECT count(*) AS customers, count(*) FILTER (NOT off) AS matching_customers,
+       count(*) FILTER (off) AS flagged_customers,
        count(*) FILTER (crm = 0) AS erp_only_customers, count(*) FILTER (erp = 0) AS crm_only_customers,
        avg((NOT off)::INT) AS match_rate, (SELECT coalesce(sum(gap), 0) FROM gaps) AS unreconciled_amount
 FROM standing"""
@@ -272,7 +275,8 @@ FROM scorecard"""
 
 CUSTOMERS_WITH_RECENT_ORDERS = """
 SELECT c.customer_number, o.order_id, c.customer_name, o.order_date
-FROM erp_customers c LEFT JOIN sales_orders o ON o.customer_number = c.customer_number AND o.order_date >= '2026-01-01'"""
+FROM erp_customers c
+LEFT JOIN sales_orders o ON o.customer_number = c.customer_number AND o.order_date >= '2026-01-01'"""
 
 TOP_DEALS_PER_OWNER = """
 SELECT opportunity_id, owner_name, account_id, stage_name, amount,
@@ -282,3 +286,25 @@ FROM crm_opportunities JOIN crm_accounts USING (account_id) WHERE amount IS NOT
 CONTACT_LOOKUP = f"""
 SELECT account_id, place AS contact_no, account_name, e.contact_id, e.first_name, e.last_name, e.title, e.phone
 FROM {elements("crm_accounts", "contacts")} WHERE e.email = 'buying@cooperative.example'"""
+
+_DIRECTORY = f"""
+SELECT account_id, place AS contact_no, concat_ws(' ', e.first_name, e.last_name) AS display_name, display_name AS text,
+       e.email, e.title, account_name
+FROM {elements("crm_accounts", "contacts")}"""
+
+CONTACT_DIRECTORY_SEARCH = f"""
+SELECT query_text, {search_rank("query_text", "account_id, contact_no")}, account_id, contact_no, display_name, email,
+       title, account_name, score
+FROM {bm25_scores(_DIRECTORY, "SELECT input_query AS query_text FROM agent_runs")}
+WHERE email IS NOT NULL QUALIFY result_rank <= 5"""
+
+_CUSTOMER_NAMES = """
+SELECT customer_number, customer_name, concat_ws(' ', customer_name, customer_name_2) AS text FROM erp_customers"""
+
+ERP_LINK_SUGGESTIONS = f"""
+WITH stray AS (FROM crm_accounts ANTI JOIN erp_customers ON erp_link = customer_number)
+SELECT account_id, account_name, erp_link, {search_rank("account_id", "customer_number")}, customer_number,
+       customer_name, score
+FROM stray JOIN {bm25_scores(_CUSTOMER_NAMES, "SELECT account_name AS query_text FROM stray")}
+  ON query_text = account_name
+QUALIFY result_rank <= 3"""

@@ -31,3 +31,25 @@ def ascii_lower(text: str) -> str:
 def elements(table: str, column: str) -> str:
     """A table's rows once per list element, with the element as ``e`` and its position as ``place``."""
     return f"(SELECT *, unnest({column}) AS e, generate_subscripts({column}, 1)::INT AS place FROM {table})"
+
+
+def bm25_scores(documents: str, queries: str) -> str:
+    """Every document (a ``text`` and other columns) with its ``score`` for each ``query_text`` that it matches."""
+    return f"""(
+    WITH corpus AS (SELECT * EXCLUDE (text), {tokens("text")} AS words, len(words) AS size FROM ({documents})),
+    postings AS (
+        SELECT *, count(*) AS tf FROM (SELECT * EXCLUDE (words), unnest(words) AS term FROM corpus) GROUP BY ALL),
+    terms AS (
+        SELECT term, ln(1 + ((SELECT count(*) FROM corpus) - count(*) + 0.5) / (count(*) + 0.5)) AS idf
+        FROM postings GROUP BY term),
+    asked AS (SELECT DISTINCT query_text, unnest({tokens("query_text")}) AS term FROM ({queries})),
+    hits AS (
+        SELECT * EXCLUDE (term, tf, size, idf),
+               idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * size / (SELECT avg(size) FROM corpus))) AS gain
+        FROM asked JOIN postings USING (term) JOIN terms USING (term))
+    SELECT * EXCLUDE (gain), sum(gain) AS score FROM hits GROUP BY ALL)"""
+
+
+def search_rank(group: str, keys: str) -> str:
+    """The ``result_rank`` of scored documents within a group."""
+    return f"row_number() OVER (PARTITION BY {group} ORDER BY round(score, 9) DESC, {keys})::INT AS result_rank"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_start
 from millrace.functions.lists import count_elements
-from millrace.functions.numbers import MONEY, or_zero
+from millrace.functions.numbers import MONEY, or_zero, percent
 from millrace.functions.text import mentions
 from millrace.operators.joins import lookup_join
-from millrace.operators.reshape import stack
+from millrace.operators.reshape import list_elements, stack
 from millrace.plans.supply_chain.model import shipments_of
 from millrace.sources import master_codes
 from millrace.sources.raw import Source, read_raw
@@ -59,6 +59,38 @@ def order_counts_with_notes(spark: SparkSession, source: Source, keyword: str =
     )
 
 
+def open_escalations(spark: SparkSession, source: Source) -> DataFrame:
+    """The escalation notes that no later note of their order resolves: what needs attention now."""
+    resolved_at = F.transform("notes.note_type", lambda kind, index: F.when(kind == "resolution", index + 1))
+    orders = read_raw(spark, source, "sales_orders").withColumn("last_resolved", F.array_max(resolved_at))
+    order = ("order_id", "customer_name", "sales_rep", "order_date", "status", "priority")
+    return (
+        list_elements(orders, "notes", [*order, "last_resolved"], "note_no")
+        .where((F.col("note_type") == "escalation") & (F.col("note_no") > or_zero("last_resolved")))
+        .select(*order, "note_no", "note_content")
+    )
+
+
+def category_issue_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Per product category: the orders that contain it, those with a reported problem, and those since resolved."""
+    note_types = F.col("notes.note_type")
+    has_problem = F.arrays_overlap(note_types, F.lit(list(PROBLEM_NOTE_TYPES)))
+    orders = read_raw(spark, source, "sales_orders").select(
+        "order_id", has_problem.alias("problem"), F.array_contains(note_types, "resolution").alias("resolution")
+    )
+    contents = read_raw(spark, source, "order_lines").select("order_id", "category").distinct()
+    return (
+        contents.join(orders, "order_id")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("problem").alias("orders_with_issues"),
+            F.count_if(F.col("problem") & F.col("resolution")).alias("resolved_orders"),
+            percent(F.count_if("problem"), F.count("*")).alias("issue_pct"),
+        )
+    )
+
+
 def daily_product_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Sales of every product on every day from the first order to the last, with zero where nothing was sold."""
     orders = read_raw(spark, source, "sales_orders").select("order_id", F.col("order_date").alias("sale_date"))

@@ -11,7 +11,6 @@ from millrace.defaults import AS_OF
 from millrace.functions.lists import count_elements
 from millrace.functions.numbers import or_zero
 from millrace.functions.text import fill_template, html_text, plain_text, template_fields
-from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import concat_in_order, paginate
 from millrace.plans.supply_chain.model import shipped_on_time
 from millrace.sources.documents import write_documents

@@ -70,6 +70,23 @@ SELECT channel, status, count(*) AS total_orders, count(*) FILTER (problem) AS o
        coalesce(sum(amount) FILTER (delayed), 0) AS delayed_revenue
 FROM sales_orders LEFT JOIN noted USING (order_id) LEFT JOIN billed USING (order_id) GROUP BY 1, 2"""
 
+OPEN_ESCALATIONS = f"""
+WITH notes AS {elements("sales_orders", "notes")}
+SELECT order_id, customer_name, sales_rep, order_date, status, priority, place AS note_no, e.note_content
+FROM notes n
+WHERE e.note_type = 'escalation'
+  AND NOT EXISTS (FROM notes r WHERE r.order_id = n.order_id AND r.place > n.place AND r.e.note_type = 'resolution')"""
+
+CATEGORY_ISSUE_RATES = f"""
+WITH noted AS (
+    SELECT order_id, bool_or(e.note_type IN ('issue', 'escalation')) AS problem,
+           bool_or(e.note_type = 'resolution') AS resolution
+    FROM {elements("sales_orders", "notes")} GROUP BY 1)
+SELECT category, count(DISTINCT order_id) AS orders, count(DISTINCT order_id) FILTER (problem) AS orders_with_issues,
+       count(DISTINCT order_id) FILTER (problem AND resolution) AS resolved_orders,
+       100 * orders_with_issues / count(DISTINCT order_id) AS issue_pct
+FROM order_lines JOIN sales_orders USING (order_id) LEFT JOIN noted USING (order_id) GROUP BY 1"""
+
 DAILY_PRODUCT_GRID = """
 WITH grid AS (
     SELECT unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM sales_orders))::DATE

@@ -95,6 +95,17 @@ def service_errors(spark: SparkSession, source: Source, k: int = 20) -> DataFram
     return newest.select("record_id", "service_name", "recency", "logged_at", "severity", "message")
 
 
+def recent_service_states(spark: SparkSession, source: Source, as_of: datetime = AS_OF, k: int = 5) -> DataFrame:
+    """The ``k`` latest lifecycle states of every service: whether its last runs started, finished or failed."""
+    happened = (F.col("record_type") == "EVENT") & (F.col("logged_at") <= time_literal(as_of))
+    states = (
+        with_origin(read_raw(spark, source, "telemetry_records").where(happened))
+        .where(F.isnotnull("service_name"))
+        .select("record_id", "service_name", "container_name", "logged_at", F.col("record_value").alias("state"))
+    )
+    return newest_per(states, "service_name", k)
+
+
 def structured_log_metrics(spark: SparkSession, source: Source, executable_type: str = NOTEBOOK) -> DataFrame:
     """Event names and model metrics from the log messages that are JSON objects; plain text is skipped."""
     logs = read_raw(spark, source, "telemetry_records").where(F.col("record_type") == "LOG")
@@ -116,7 +127,9 @@ def structured_log_metrics(spark: SparkSession, source: Source, executable_type:
 def log_level_volume(spark: SparkSession, source: Source) -> DataFrame:
     """For each level setting, the log rows and message bytes that ingestion would keep: what a level costs."""
     logs = with_severity(read_raw(spark, source, "telemetry_records").where(F.col("record_type") == "LOG"))
-    volumes = logs.groupBy("severity").agg(F.count("*").alias("rows"), F.sum(F.octet_length("record_value")).alias("bytes"))
+    volumes = logs.groupBy("severity").agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length("record_value")).alias("bytes")
+    )
     settings = [
         F.struct(
             F.lit(level[0]).alias("level"),

@@ -44,6 +44,11 @@ WITH {_RECORDS}
 SELECT record_id, service_name, {_recency("service_name")}, logged_at, severity, message FROM records
 WHERE service_name IS NOT NULL AND severity IN ('ERROR', 'WARN', 'WARNING') QUALIFY recency <= 20"""
 
+RECENT_SERVICE_STATES = f"""
+WITH {_RECORDS}
+SELECT record_id, service_name, container_name, logged_at, message AS state, {_recency("service_name")} FROM records
+WHERE record_type = 'EVENT' AND service_name IS NOT NULL AND logged_at <= '2026-06-30 12:00:00' QUALIFY recency <= 5"""
+
 STRUCTURED_LOG_METRICS = f"""
 WITH {_RECORDS},
 logs AS (SELECT *, {json_object("message")} AS body FROM records WHERE record_type = 'LOG' AND from_notebook)
@@ -53,7 +58,8 @@ SELECT record_id, logged_at, {json_string("body", "$.event")} AS event_name, {_m
 FROM logs WHERE body IS NOT NULL"""
 
 LOG_LEVEL_VOLUME = f"""
-WITH levels(level, rank) AS (VALUES ('TRACE', 1), ('DEBUG', 2), ('INFO', 3), ('WARN', 4), ('ERROR', 5), ('CRITICAL', 6)),
+WITH levels(level, rank) AS (VALUES
+    ('TRACE', 1), ('DEBUG', 2), ('INFO', 3), ('WARN', 4), ('ERROR', 5), ('CRITICAL', 6)),
 logs AS (
     SELECT strlen(record_value) AS bytes,
            CASE {ascii_lower(SEVERITY)} WHEN 'trace' THEN 1 WHEN 'debug' THEN 2 WHEN 'info' THEN 3 WHEN 'warn' THEN 4

@@ -58,7 +58,8 @@ def multi_model_evaluation(
         for name, classifier in classifiers.items()
     ]
     asked = labelled_versions(spark, source).withColumn("prompt", prompt_from(template))
-    predictions = asked.withColumn("replies", F.array(*replies)).select(*VERSION, "expected_output", F.inline("replies"))
+    answered = asked.withColumn("replies", F.array(*replies))
+    predictions = answered.select(*VERSION, "expected_output", F.inline("replies"))
     scores = parse_tests(record("experiment_predictions", predictions)).withColumns(
         {"expected_priority": json_string("label", "priority"), "predicted_priority": json_string("reply", "priority")}
     )

@@ -125,6 +125,6 @@ def ticket_cascade(
     )
     verdict = ["ticket_id", "first_priority", "rechecked"]
     rechecks = classify(first_pass.where("rechecked"), strong, template, "reply").select(*verdict, "reply")
-    rechecks = read_replies(StoredTable(spark, f"{folder}/rechecked_tickets").replace(rechecks), "reply", "priority string")
-    settled = stack([first_pass.where(~F.col("rechecked")), rechecks])
+    rechecks = StoredTable(spark, f"{folder}/rechecked_tickets").replace(rechecks)
+    settled = stack([first_pass.where(~F.col("rechecked")), read_replies(rechecks, "reply", "priority string")])
     return settled.select(*verdict, F.col("priority").alias("final_priority"))

@@ -70,35 +70,44 @@ class _CostMonitor:
         self.multiplier = multiplier
 
     def add(self, arrivals: DataFrame, label: str) -> None:
-        check_no = F.floor(hour_number("logged_at") / HOURS_BETWEEN_CHECKS) + 1
-        arrivals = arrivals.withColumn("check_no", check_no)
+        """Take in a batch of readings and judge again every check whose span it changes."""
+        arrivals = arrivals.withColumn("check_no", F.floor(hour_number("logged_at") / HOURS_BETWEEN_CHECKS) + 1)
         first, last = (bound or 0 for bound in arrivals.agg(F.min("check_no"), F.max("check_no")).first())
+        added = self._remember(arrivals, _checks(first, last), label)
+        spans = self._changed_spans(added, _checks(first - self.earlier_checks, last + self.earlier_checks))
+        self._judge(spans, _checks(first, last + self.earlier_checks), label)
+
+    def current_alerts(self) -> DataFrame:
+        """Return the alerts that no late reading has withdrawn."""
+        check_time = hour_start(F.col("check_no") * HOURS_BETWEEN_CHECKS).alias("check_time")
+        standing = self.alerts.read().where("active")
+        return standing.select(
+            "record_id", "warehouse_name", "logged_at", check_time, "credits_used", "average_credits", "multiplier"
+        )
+
+    def _remember(self, arrivals: DataFrame, their_checks: Column, label: str) -> DataFrame:
+        """Store the readings not seen before, and return what they add to the totals."""
         unseen = arrivals.distinct()
         if self.readings.exists():
-            unseen = unseen.join(self.readings.read().where(_checks(first, last)), "record_id", "left_anti")
-        unseen = self.readings.append(unseen, label)
-        added = unseen.groupBy("warehouse_name", "check_no")
-        added = self.totals.append(added.agg(F.sum("credits_used").alias("credits"), F.count("*").alias("rows")), label)
+            unseen = unseen.join(self.readings.read().where(their_checks), "record_id", "left_anti")
+        added = (
+            self.readings.append(unseen, label)
+            .groupBy("warehouse_name", "check_no")
+            .agg(F.sum("credits_used").alias("credits"), F.count("*").alias("rows"))
+        )
+        return self.totals.append(added, label)
 
-        affected = _checks(first, last + self.earlier_checks)
-        spans = self._changed_spans(added, _checks(first - self.earlier_checks, last + self.earlier_checks))
-        span_key = ["warehouse_name", "check_no"]
-        due = lookup_join(self.readings.read().where(affected), spans, span_key, "inner")
+    def _judge(self, spans: DataFrame, affected: Column, label: str) -> None:
+        """Raise or correct the alerts of these spans' checks, and withdraw those that no longer hold."""
+        check = ["warehouse_name", "check_no"]
+        due = lookup_join(self.readings.read().where(affected), spans, check, "inner")
         verdicts = spikes(due, self.multiplier).withColumn("active", F.lit(True))
         if self.alerts.exists():
-            standing = lookup_join(self.alerts.read().where(affected & F.col("active")), spans, span_key, "left_semi")
+            standing = lookup_join(self.alerts.read().where(affected & F.col("active")), spans, check, "left_semi")
             withdrawn = standing.join(verdicts, "record_id", "left_anti").withColumn("active", F.lit(False))
             verdicts = verdicts.unionByName(withdrawn)
         self.alerts.upsert(verdicts, label)
 
-    def current_alerts(self) -> DataFrame:
-        return (
-            self.alerts.read()
-            .where("active")
-            .withColumn("check_time", hour_start(F.col("check_no") * HOURS_BETWEEN_CHECKS))
-            .select("record_id", "warehouse_name", "logged_at", "check_time", "credits_used", "average_credits", "multiplier")
-        )
-
     def _changed_spans(self, added: DataFrame, in_reach: Column) -> DataFrame:
         """Return the totals over the span of each check whose span holds any of the added readings."""
         marks = added.select("warehouse_name", "check_no", F.lit(True).alias("changed"))

@@ -14,7 +14,22 @@ from decimal import Decimal
 
 NOW = datetime(2026, 6, 30, 12)
 
-TEXTS = ["", " ", "a", "A", "ab ", "x<y>&amp;z", 'say "hi", ok', "\\N", "\\\\N", "c:\\", "two\r\nlines\n", "Größe", "ｚ", "🙂"]
+TEXTS = [
+    "",
+    " ",
+    "a",
+    "A",
+    "ab ",
+    "x<y>&amp;z",
+    'say "hi", ok',
+    "\\N",
+    "\\\\N",
+    "c:\\",
+    "two\r\nlines\n",
+    "Größe",
+    "ｚ",
+    "🙂",
+]
 CUSTOMERS = [f"00{number}" for number in range(14)]
 PLANTS = ["P1", "P2", "p1", "", "P9"]
 LINES = ["L1", "L2", "l1", "", "🙂", "ｚ"]
@@ -34,7 +49,15 @@ TICKET_LINES = [
     "…",
     "",
 ]
-NOTES = ["Shipping DELAYS again", "café dock", "urgent refund refund", "damaged packaging; credit", "", "de lay", "½ 梱包"]
+NOTES = [
+    "Shipping DELAYS again",
+    "café dock",
+    "urgent refund refund",
+    "damaged packaging; credit",
+    "",
+    "de lay",
+    "½ 梱包",
+]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -74,7 +97,17 @@ class _Draw(random.Random):
 
     def json_text(self, document: dict, damage: float = 0.2) -> str | None:
         text = json.dumps({key: value for key, value in document.items() if self.random() > 0.08})
-        spoiled = [text[:-3], f"Sure: {text}", f"{text} Done.", f"{text}}}", f"{text},{text}", f"[{text}]", "7", "null", ""]
+        spoiled = [
+            text[:-3],
+            f"Sure: {text}",
+            f"{text} Done.",
+            f"{text}}}",
+            f"{text},{text}",
+            f"[{text}]",
+            "7",
+            "null",
+            "",
+        ]
         return self.mostly([text, f" {text}\n"], [*spoiled, text.replace('"', "'")], damage)
 
 
@@ -146,7 +179,9 @@ def _revenue_tables(draw: _Draw) -> dict[str, list[dict]]:
                 "opportunity_name": draw.pick(TEXTS),
                 "account_id": draw.pick([f"A{account}" for account in range(20, 63)], 0.05),
                 "amount": draw.decimal(*amounts),
-                "stage_name": draw.mostly(["Closed Won"], ["Closed Lost", "closed won", "Proposal", "Negotiation"], 0.4),
+                "stage_name": draw.mostly(
+                    ["Closed Won"], ["Closed Lost", "closed won", "Proposal", "Negotiation"], 0.4
+                ),
                 "close_date": draw.day(*days),
                 "created_date": draw.day(*days),
             }
@@ -199,8 +234,12 @@ def _revenue_tables(draw: _Draw) -> dict[str, list[dict]]:
 def _trade_tables(draw: _Draw) -> dict[str, list[dict]]:
     moments = [datetime(2026, 3, 8, 2, 30), datetime(1999, 12, 31, 23, 59)]
     return {
-        "orders": [{"o_orderkey": key, "o_custkey": draw.pick([1, 2]), "o_orderdate": draw.pick(moments)} for key in range(8)],
-        "part": [{"p_partkey": key, "p_name": draw.pick(TEXTS), "p_retailprice": draw.pick([0.0, 9.5])} for key in range(6)],
+        "orders": [
+            {"o_orderkey": key, "o_custkey": draw.pick([1, 2]), "o_orderdate": draw.pick(moments)} for key in range(8)
+        ],
+        "part": [
+            {"p_partkey": key, "p_name": draw.pick(TEXTS), "p_retailprice": draw.pick([0.0, 9.5])} for key in range(6)
+        ],
         "lineitem": [
             {
                 "l_orderkey": draw.randrange(10),
@@ -238,7 +277,9 @@ def _production_row(draw: _Draw) -> dict:
     plant = draw.pick(PLANTS)
     last_report = {"P2": 9, "P9": 52}.get(plant, -2)
     return {
-        "production_date": NOW.date() - timedelta(days=draw.choice([*range(last_report, last_report + 18), 55, 56, 57])),
+        "production_date": NOW.date() - timedelta(
+            days=draw.choice([*range(last_report, last_report + 18), 55, 56, 57])
+        ),
         "plant_id": plant,
         "line_name": draw.pick(LINES),
         "product_name": draw.pick(TEXTS[:4]),
@@ -301,7 +342,9 @@ def _ticket_versions(draw: _Draw) -> list[dict]:
             "sla_flag": draw.mostly([True, False], ["true", "false", "True", 1], 0.3),
             "Priority": "P4-Low",
             "routing_queue": draw.pick(TEXTS),
-            "escalation_indicators": draw.pick([[], ["safety_incident"], ["safety_incident", 3, None, "x,y"], [None], "no"]),
+            "escalation_indicators": draw.pick(
+                [[], ["safety_incident"], ["safety_incident", 3, None, "x,y"], [None], "no"]
+            ),
         }
         return draw.json_text(fields)
 
@@ -336,12 +379,24 @@ def _trace(draw: _Draw, trace_id: int) -> dict:
 
     def call() -> dict:
         error = draw.pick(["", "timeout"], 0.8)
-        return {"tool_name": draw.pick(TOOLS), "tool_output": prose(), "error_text": error, "duration_ms": draw.pick([0, 40])}
+        return {
+            "tool_name": draw.pick(TOOLS),
+            "tool_output": prose(),
+            "error_text": error,
+            "duration_ms": draw.pick([0, 40]),
+        }
 
     invocations = draw.some(lambda: draw.mostly([{"tool_name": draw.pick(TOOLS[:3])}], [{}, "finder"]), 2)
-    truth = {"ground_truth_invocations": draw.mostly([invocations], ["[]", {}]), "ground_truth_output": draw.pick(['a\n"b"', 5])}
-    instructions = {name: draw.pick(["Be brief.", "", 3], 0.3) for name in draw.sample(["orchestration", "response", "system"], 2)}
-    spec = {"instructions": draw.mostly([instructions], ["text", [1]], 0.3), "retry.policy": {"wait": 1.5, "note": None}}
+    truth = {
+        "ground_truth_invocations": draw.mostly([invocations], ["[]", {}]),
+        "ground_truth_output": draw.pick(['a\n"b"', 5]),
+    }
+    instructions = {
+        name: draw.pick(["Be brief.", "", 3], 0.3) for name in draw.sample(["orchestration", "response", "system"], 2)
+    }
+    spec = {
+        "instructions": draw.mostly([instructions], ["text", [1]], 0.3), "retry.policy": {"wait": 1.5, "note": None}
+    }
     return {
         "trace_id": trace_id,
         "run_name": draw.choice(["baseline", "optimized", "Baseline", ""]),
@@ -367,7 +422,9 @@ def _record(draw: _Draw, record_id: int) -> dict:
         "service.container.name": draw.pick(TEXTS),
         "service": {"name": "nested"},
     }
-    metrics = draw.mostly([{"mse": draw.pick([0.25, 3, 1e-30, "0.5", True]), "r2": draw.pick([-1.5, 0])}], [{}, [1]], 0.3)
+    metrics = draw.mostly(
+        [{"mse": draw.pick([0.25, 3, 1e-30, "0.5", True]), "r2": draw.pick([-1.5, 0])}], [{}, [1]], 0.3
+    )
     message = draw.json_text({"event": draw.pick(["fit", 1]), "metrics": metrics})
     return {
         "record_id": record_id,

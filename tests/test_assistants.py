@@ -15,7 +15,11 @@ TRUTH = json.dumps({"ground_truth_invocations": [{"tool_name": "reader"}], "grou
 
 
 def trace(trace_id, run_name="baseline", answer="It is 7.", **overrides):
-    usual = {"input_query": "How many?", "ground_truth_data": TRUTH, "tool_calls": [{"tool_name": "reader", "tool_output": "7"}]}
+    usual = {
+        "input_query": "How many?",
+        "ground_truth_data": TRUTH,
+        "tool_calls": [{"tool_name": "reader", "tool_output": "7"}],
+    }
     return {"trace_id": trace_id, "run_name": run_name, "agent_output": answer, **usual, **overrides}
 
 
@@ -44,7 +48,9 @@ def test_rescoring_a_run_replaces_only_its_scores(spark, out_dir):
     evaluation.agent_evaluation(spark, source_of(spark, agent_runs=first), out_dir)
     second = source_of(spark, agent_runs=[trace(1, answer="9"), trace(5, "tuned", "7 or 8")])
     report = evaluation.agent_evaluation(spark, second, out_dir, runs=["tuned"]).where("metric = 'groundedness'")
-    assert rows_of(report, "run_name", "traces", "mean_score", "delta") == [("baseline", 1, 1, 0), ("tuned", 1, 0.5, -0.5)]
+    assert rows_of(report, "run_name", "traces", "mean_score", "delta") == [
+        ("baseline", 1, 1, 0), ("tuned", 1, 0.5, -0.5)
+    ]
     assert rows_of(StoredTable(spark, f"{out_dir}/trace_scores").read().where("NOT usable"), "trace_id") == [(4,)]
 
 
@@ -53,10 +59,16 @@ def test_a_supplied_judge_rates_each_trace_once(spark, out_dir):
 
     def rate(prompts):
         asked.add(len(prompts))
-        verdicts = {"good": '{"correctness": 0.9, "logical_consistency": 1}', "wild": '{"correctness": 7}', "odd": "Hm."}
+        verdicts = {
+            "good": '{"correctness": 0.9, "logical_consistency": 1}',
+            "wild": '{"correctness": 7}',
+            "odd": "Hm.",
+        }
         return [verdicts[json.loads(prompt.splitlines()[-1])["answer"]] for prompt in prompts]
 
-    source = source_of(spark, agent_runs=[trace(1, answer="good")] * 2 + [trace(2, answer="wild"), trace(3, answer="odd")])
+    source = source_of(
+        spark, agent_runs=[trace(1, answer="good")] * 2 + [trace(2, answer="wild"), trace(3, answer="odd")]
+    )
     ratings = judging.judged_answer_scores(spark, source, out_dir, model_classifier(lambda: rate))
     assert rows_of(ratings, "trace_id", *judging.CRITERIA) == [(1, 0.9, 1), (2, None, None), (3, None, None)]
     assert asked.value == 3
@@ -75,7 +87,9 @@ def test_the_stand_in_judge_follows_the_evidence(spark):
     ratings = rows_of(judging.judged_answer_scores(spark, source), "trace_id", *judging.CRITERIA)
     assert ratings == [(1, 1, 1), (2, 1, 0.5), (3, 0, 0), (4, 0, 0), (5, None, 1)]
     comparison = judging.judged_run_comparison(spark, source).where("run_name = 'tuned'")
-    assert rows_of(comparison, "metric", "traces", "delta") == [("correctness", 1, -2 / 3), ("logical_consistency", 2, 0)]
+    assert rows_of(comparison, "metric", "traces", "delta") == [
+        ("correctness", 1, -2 / 3), ("logical_consistency", 2, 0)
+    ]
 
 
 def test_every_trace_gets_a_rating(spark, data_dir):

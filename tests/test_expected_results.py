@@ -51,7 +51,13 @@ def test_search_matches_its_sql(spark, data_dir, name):
 
 
 def test_row_access_matches_its_sql(spark, data_dir):
-    others = [("nobody", "VIEWER"), ("root", "SYSADMIN"), ("a@plants.example", "ACCOUNTADMIN"), ("c", None), (None, "VIEWER")]
+    others = [
+        ("nobody", "VIEWER"),
+        ("root", "SYSADMIN"),
+        ("a@plants.example", "ACCOUNTADMIN"),
+        ("c", None),
+        (None, "VIEWER"),
+    ]
     viewers = governed.assigned_viewers(spark, data_dir)
     viewers = viewers.union(literal_rows(spark, others, "user_email string, user_role string"))
     connection = duckdb_over(data_dir).register("viewers", viewers.toArrow())

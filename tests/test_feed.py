@@ -53,7 +53,9 @@ def test_a_row_is_logged_once_with_its_first_fault(spark, table):
         (5, "CHECK", "total_amount"),
     ]
     logged = errors.where("feed_id = 2").first()
-    assert (logged.error_time, logged.original_row["quantity"], logged.original_row["order_id"]) == (AS_OF, "many", None)
+    assert (logged.error_time, logged.original_row["quantity"], logged.original_row["order_id"]) == (
+        AS_OF, "many", None
+    )
 
 
 def test_an_omitted_column_takes_its_default(spark):
@@ -77,7 +79,11 @@ def test_strict_statements_change_nothing(spark, table):
 def test_a_failed_update_keeps_all_old_values(spark, table):
     table.insert(feed(spark, order(1, quantity="3"), order(2, quantity="-1"), order(3, quantity="9" * 9)))
     table.update(F.lit(True), {"total_amount": F.col("total_amount") * F.col("quantity"), "status": F.lit("BILLED")})
-    assert rows_of(table.rows.read(), "feed_id", "total_amount", "status") == [(1, 30, "BILLED"), (2, 10, None), (3, 10, None)]
+    assert rows_of(table.rows.read(), "feed_id", "total_amount", "status") == [
+        (1, 30, "BILLED"),
+        (2, 10, None),
+        (3, 10, None),
+    ]
     assert rows_of(table.errors.read(), "feed_id", "error_code", "original_row.total_amount") == [
         (2, "CHECK", "10.00"),
         (3, "CAST", "10.00"),
@@ -137,5 +143,7 @@ def test_rerunning_the_merge_job_leaves_the_same_values(spark, messy_dir, out_di
     errors = StoredTable(spark, f"{out_dir}/merged_orders_errors")
     logged = rows_of(errors.read(), "feed_id", "statement")
     assert {statement for _, statement in logged} == {"INSERT", "STAGE", "MERGE"}
-    assert rows_of(changes.order_merge_upsert(spark, messy_dir, out_dir).drop("action")) == rows_of(first.drop("action"))
+    assert rows_of(changes.order_merge_upsert(spark, messy_dir, out_dir).drop("action")) == rows_of(
+        first.drop("action")
+    )
     assert rows_of(errors.read(), "feed_id", "statement") == logged

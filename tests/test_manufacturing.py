@@ -12,7 +12,11 @@ CORNERS = [(0.0, 0.0, 0.0, 1), (1.0, 0.0, 0.0, 3), (0.0, 1.0, 0.0, 4), (0.0, 0.0
 
 
 def fit(spark, *days):
-    rows = [{"production_date": date(2026, 1, day), **dict(zip(COLUMNS, row))} for day, rows in enumerate(days, 1) for row in rows]
+    rows = [
+        {"production_date": date(2026, 1, day), **dict(zip(COLUMNS, row))}
+        for day, rows in enumerate(days, 1)
+        for row in rows
+    ]
     return production.linear_regression_eval(spark, source_of(spark, daily_production=rows)).first()
 
 
@@ -51,8 +55,12 @@ def test_regression_logs_under_its_run_id(spark, messy_dir, caplog):
 
 def test_date_and_lines_choose_the_orders_but_not_the_materials(spark):
     short = [{"qty_required": 2, "qty_on_hand": 1}]
-    work_orders = [{"wo_id": line, "production_line": line, "due_date": date(2026, 8, 1), "materials": short} for line in "AB"]
-    check = materials.material_availability_check(spark, source_of(spark, work_orders=work_orders), datetime(2026, 8, 3), ["A"])
+    work_orders = [
+        {"wo_id": line, "production_line": line, "due_date": date(2026, 8, 1), "materials": short} for line in "AB"
+    ]
+    check = materials.material_availability_check(
+        spark, source_of(spark, work_orders=work_orders), datetime(2026, 8, 3), ["A"]
+    )
     assert rows_of(check, "target_date", "orders_due", "orders_at_risk", "shortages") == [(date(2026, 8, 3), 1, 1, 2)]
 
 

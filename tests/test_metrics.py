@@ -14,7 +14,9 @@ from tests.support import assert_matches_sql, duckdb_over, final_plan, rows_of,
 @pytest.fixture(scope="module")
 def model(spark):
     shipments = [{"fulfillment_id": 1, "carrier": "rail"}, {"fulfillment_id": 2, "carrier": "road"}]
-    orders = [{"order_id": 1, "sales_region": "North", "shipments": shipments}, {"order_id": 2, "sales_region": "South"}]
+    orders = [
+        {"order_id": 1, "sales_region": "North", "shipments": shipments}, {"order_id": 2, "sales_region": "South"}
+    ]
     lines = [{"order_id": order_id, "total_amount": Decimal(10)} for order_id in (1, 1, 1, 9, None)]
     return supply_chain_model(spark, source_of(spark, sales_orders=orders, order_lines=lines))
 
@@ -50,8 +52,18 @@ def test_dimensions_are_reached_through_several_parents(spark):
 
     model = MetricsModel(
         regions=table([(1, "North")], "region_id int, region string", dimensions=same_named("region")),
-        shops=table([(7, 1), (8, 2)], "shop int, region_id int", parent=Parent("regions", "region_id"), metrics={"shops": count()}),
-        sales=table([(7, 5), (7, 6), (8, 1)], "shop int, units int", parent=Parent("shops", "shop"), metrics={"sold": total("units")}),
+        shops=table(
+            [(7, 1), (8, 2)],
+            "shop int, region_id int",
+            parent=Parent("regions", "region_id"),
+            metrics={"shops": count()},
+        ),
+        sales=table(
+            [(7, 5), (7, 6), (8, 1)],
+            "shop int, units int",
+            parent=Parent("shops", "shop"),
+            metrics={"sold": total("units")},
+        ),
     )
     assert rows_of(model.query(["region"], ["shops", "sold"])) == [(None, 1, 1), ("North", 1, 11)]
 
@@ -84,7 +96,11 @@ def test_unrelated_tables_line_up_on_a_shared_dimension(spark, messy_dir):
 
 @pytest.mark.parametrize(
     ("user", "role", "plants"),
-    [("a@plants.example", "VIEWER", {"P1", "P2"}), ("nobody", "VIEWER", set()), ("x", "SYSADMIN", {"P1", "P2", "p1", "", "P9"})],
+    [
+        ("a@plants.example", "VIEWER", {"P1", "P2"}),
+        ("nobody", "VIEWER", set()),
+        ("x", "SYSADMIN", {"P1", "P2", "p1", "", "P9"}),
+    ],
 )
 def test_any_plant_job_can_run_on_what_a_user_sees(spark, messy_dir, user, role, plants):
     dashboard = overview.plant_dashboard(spark, governed.visible_tables(spark, messy_dir, user, role))

@@ -66,7 +66,9 @@ def test_pages_are_bounded_and_lose_nothing(skewed):
 
 
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=8).select(F.expr("if(id % 3 = 0, 0, id % 500)").alias("key"), F.md5(F.bin("id")))
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.expr("if(id % 3 = 0, 0, id % 500)").alias("key"), F.md5(F.bin("id"))
+    )
     with settings(spark, MANY_SMALL_TASKS):
         assert "skew=true" in final_plan(lookup_join(rows, rows.groupBy("key").count(), "key"))
 

@@ -32,7 +32,12 @@ def books(spark):
         ],
         crm_accounts=[{"account_id": name, "erp_link": name} for name, _, _ in crm],
         crm_opportunities=[
-            {"account_id": name, "stage_name": "Closed Won", "close_date": date(2026, month, 9), "amount": Decimal(amount)}
+            {
+                "account_id": name,
+                "stage_name": "Closed Won",
+                "close_date": date(2026, month, 9),
+                "amount": Decimal(amount),
+            }
             for name, month, amount in crm
         ],
     )

@@ -32,11 +32,16 @@ def test_the_end_of_a_long_note_is_searchable(spark):
     assert rows_of(keyword_search.note_search(spark, source, asking(spark, "needle")), "order_id") == [(0,)]
 
 
-def test_many_query_terms_give_the_same_answer_without_a_pushed_filter(spark, messy_dir, monkeypatch):
-    index, queries = keyword_search.note_index(spark, messy_dir), asking(spark, "shipping delays", "refund")
-    pushed = rows_of(index.search(queries, 3), "query_text", "result_rank", *keyword_search.NOTE_KEYS)
-    monkeypatch.setattr(search, "PUSHED_TERMS", 1)
-    assert rows_of(index.search(queries, 3), "query_text", "result_rank", *keyword_search.NOTE_KEYS) == pushed != []
+@pytest.mark.parametrize("limits", [{}, {"where": "note_type = 'escalation'", "per": ["sales_region"]}])
+def test_the_shortcut_for_many_queries_changes_no_result(spark, data_dir, monkeypatch, limits):
+    index = keyword_search.note_index(spark, data_dir)
+    queries = spark.read.parquet(f"{data_dir}/agent_runs.parquet").selectExpr("input_query AS query_text")
+
+    def results(few_terms):
+        monkeypatch.setattr(search, "FEW_TERMS", few_terms)
+        return rows_of(index.search(queries, 3, **limits), "query_text", "result_rank", *keyword_search.NOTE_KEYS)
+
+    assert results(few_terms=-1) == results(few_terms=100_000)
 
 
 @pytest.mark.parametrize(("items", "block_rows"), [(600, 20_000), (600, 25), (2, 25), (0, 25)])
@@ -68,7 +73,9 @@ def test_a_note_is_found_without_sharing_a_word(spark):
     billing = ["invoice wrong", "wrong price", "price invoice", "invoice wrong price"]
     source = notes_saying(spark, "delayed", "price", *transport, *billing, "", None)
     embedder = fit_embedder(keyword_search.order_notes(spark, source), "note_content", dimensions=2, passes=8)
-    found = semantic_search.note_search_semantic(spark, source, asking(spark, "Is the truck late?", "unheard of"), 5, embedder)
+    found = semantic_search.note_search_semantic(
+        spark, source, asking(spark, "Is the truck late?", "unheard of"), 5, embedder
+    )
     assert rows_of(found, "query_text", "note_content") == [
         *(("Is the truck late?", text) for text in sorted(["delayed", *transport])),
         ("unheard of", None),

@@ -43,7 +43,9 @@ def test_replace_append_and_upsert(spark, out_dir):
 def test_a_failed_write_leaves_the_old_table(spark, out_dir):
     table = StoredTable(spark, out_dir)
     table.replace(spark.range(3))
-    failing = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")))
+    failing = spark.range(100, numPartitions=4).select(
+        F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop"))
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace(failing.toDF("id"))
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
@@ -125,11 +127,15 @@ def test_csv_load_fails_on_a_bad_or_missing_value(spark, tmp_path, line):
 def test_documents_are_written_raw_and_overwritten(spark, tmp_path):
     folder = tmp_path / "with space"
     for text in ("a much longer first version", 'é\r\n"x"'):
-        write_documents(literal_rows(spark, [("a.html", text), ("b.gz", None)], "n string, t string"), "n", "t", str(folder))
+        write_documents(
+            literal_rows(spark, [("a.html", text), ("b.gz", None)], "n string, t string"), "n", "t", str(folder)
+        )
     assert {file.name: file.read_bytes() for file in folder.iterdir()} == {"a.html": 'é\r\n"x"'.encode(), "b.gz": b""}
 
 
 def test_a_document_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="plain file names"):
-        write_documents(literal_rows(spark, [("../a", "x")], "n string, t string"), "n", "t", str(tmp_path / "documents"))
+        write_documents(
+            literal_rows(spark, [("../a", "x")], "n string, t string"), "n", "t", str(tmp_path / "documents")
+        )
     assert not (tmp_path / "a").exists()

@@ -87,13 +87,18 @@ def test_a_log_record_must_meet_both_levels(spark, tmp_path, out_dir, emit, stor
         for number, severity in enumerate(["DEBUG", "INFO", "LOUD", "warn", "WARNING", "FATAL"])
     ]
     source = write_tables(tmp_path / "raw", {"telemetry_records": records})
-    assert rows_of(telemetry.stream_log_ingest(spark, source, out_dir, emit, store), "record_id") == [(n,) for n in kept]
+    assert rows_of(telemetry.stream_log_ingest(spark, source, out_dir, emit, store), "record_id") == [
+        (n,) for n in kept
+    ]
     assert Path(out_dir, "event_table", "log_date=2026-06-01").is_dir()
 
 
 def test_an_edit_replaces_only_its_own_index_entries(spark, tmp_path, out_dir):
     def deliver(*versions):
-        rows = [{"ticket_id": key, "received_at": NOON + timedelta(hours=hour), "ticket_text": text} for key, hour, text in versions]
+        rows = [
+            {"ticket_id": key, "received_at": NOON + timedelta(hours=hour), "ticket_text": text}
+            for key, hour, text in versions
+        ]
         source = write_tables(tmp_path / "raw", {"support_tickets": rows})
         return rows_of(tickets.stream_index_refresh(spark, source, out_dir), "ticket_id", "term")
 

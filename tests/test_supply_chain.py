@@ -37,7 +37,11 @@ def test_a_report_shows_the_whole_order(spark, out_dir):
         "priority": "rush",
         "channel": "web",
         "sales_rep": "r.ep",
-        "shipments": [{"carrier": "third"}, {"fulfillment_id": 10, "carrier": "second"}, {"fulfillment_id": 9, "carrier": "first"}],
+        "shipments": [
+            {"carrier": "third"},
+            {"fulfillment_id": 10, "carrier": "second"},
+            {"fulfillment_id": 9, "carrier": "first"},
+        ],
     }
     lines = [{"line_item_id": 1, "order_id": 1, "total_amount": Decimal("-1234.5")}]
     source = source_of(spark, sales_orders=[urgent, {"order_id": 2, "customer_name": ""}], order_lines=lines)

@@ -54,7 +54,12 @@ def test_the_nightly_run_classifies_only_new_text(spark, out_dir, echo):
     source = tickets(spark, *history, ("same", 2, "x"), ("edited", 2, "y"), ("fresh", 2, "z"), ("tomorrow", -2, "t"))
     for _ in range(2):
         routed = routing.ticket_routing_incremental(spark, source, out_dir, classifier)
-        assert dict(rows_of(routed, "ticket_id", "action")) == {"same": "KEPT", "quiet": "KEPT", "edited": "CHANGED", "fresh": "NEW"}
+        assert dict(rows_of(routed, "ticket_id", "action")) == {
+            "same": "KEPT",
+            "quiet": "KEPT",
+            "edited": "CHANGED",
+            "fresh": "NEW",
+        }
     assert asked.value == len(history) + 2
 
     next_night = routing.ticket_routing_incremental(spark, source, out_dir, classifier, as_of=AS_OF + timedelta(days=1))
@@ -77,7 +82,9 @@ def test_an_experiment_is_recorded_once_per_run_id(spark, out_dir, echo):
         scores = experiments.multi_model_evaluation(
             spark, source, out_dir, {"echo": classifier}, F.expr("reply:length::int / 4"), run_id=run_id
         )
-        assert rows_of(scores, "model_name", "predicted_priority", "score", "run_mean") == [("echo", "P4-Low", 1.5, 1.5)]
+        assert rows_of(scores, "model_name", "predicted_priority", "score", "run_mean") == [
+            ("echo", "P4-Low", 1.5, 1.5)
+        ]
     assert asked.value == 2
     log = StoredTable(spark, f"{out_dir}/experiment_runs").read()
     assert rows_of(log, "run_id", "run_mean") == [("first", 1.5), ("second", 1.5)]
@@ -92,7 +99,9 @@ def test_the_weighted_score_is_callable_from_sql(spark):
 
 
 def test_weights_and_cost_tiers_are_parameters(spark, sample_dir):
-    for row in scorecards.model_scorecard(spark, sample_dir, weights={"customer_segment": 2}, cost_tiers={"trial": 9}).collect():
+    for row in scorecards.model_scorecard(
+        spark, sample_dir, weights={"customer_segment": 2}, cost_tiers={"trial": 9}
+    ).collect():
         assert (row.composite, row.cost_tier) == (row.segment_acc, 9 if row.model_name == "trial" else 2)
 
 
@@ -156,11 +165,15 @@ def test_the_learned_classifier_answers_with_values_it_was_taught(spark, data_di
             return "unlabelled"
         return "train" if received_at < datetime(2026, 6, 10) else "test"
 
-    latest = {key: (split(received_at, labels), text, labels) for key, received_at, text, labels in versions_in(data_dir)}
+    latest = {
+        key: (split(received_at, labels), text, labels) for key, received_at, text, labels in versions_in(data_dir)
+    }
     predictions = learning.ticket_classifier_learned(spark, data_dir).collect()
     assert {row.ticket_id: row.data_split for row in predictions} == {key: entry[0] for key, entry in latest.items()}
     for field in learning.LABEL_TYPES:
-        assert {row[field] for row in predictions} <= {labels[field] for part, _, labels in latest.values() if part == "train"}
+        assert {row[field] for row in predictions} <= {
+            labels[field] for part, _, labels in latest.values() if part == "train"
+        }
     answers = {(latest[row.ticket_id][1], row[2:]) for row in predictions}
     assert len(answers) == len(dict(answers))
 
