@@ -21,6 +21,7 @@ def patch_documents(
 
     A parent that is missing or no object starts empty, and so does a field to extend that is no string.
     Text that is not a JSON object stays unchanged; the added column ``patched`` tells which is which.
+    A patched document is written anew: its keys are sorted, and a number such as 1.50 is spelled 1.5.
     """
     edits = {tuple(path.split(".")): _setter(text) for path, text in set_fields.items()}
     edits |= {tuple(path.split(".")): _appender(text) for path, text in append_fields.items()}

@@ -85,11 +85,13 @@ def _split_moments(
             F.max(day),
             F.array(*map(F.avg, columns)),
             F.array(*(F.array(*(F.covar_pop(a, b) for b in columns)) for a in columns)),
+            F.array(*(F.max(name) > F.min(name) for name in columns)),
         )
     )
+    # Merging partitions can leave a constant column with a variance just above 0.
     moments = {
-        trains: _Moments(count, last_day, np.array(means), np.array(covariances))
-        for trains, count, last_day, means, covariances in parts.collect()
+        trains: _Moments(count, last_day, np.array(means), np.array(covariances) * np.outer(varies, varies))
+        for trains, count, last_day, means, covariances, varies in parts.collect()
     }
     return moments.get(True), moments.get(False)
 

@@ -43,7 +43,8 @@ def order_error_inspect(
     """Load the feed, then explain each reject from the error table: why, where, and how common that fault is."""
     errors = _load_orders(spark, source, out_dir, as_of).errors.read()
     fault = ["error_code", "error_column"]
-    frequencies = errors.groupBy(*fault).agg(F.count("*").alias("same_errors"))
+    # At most one row per kind of fault and field of the rules.
+    frequencies = F.broadcast(errors.groupBy(*fault).agg(F.count("*").alias("same_errors")))
     original = F.col("original_row")
     shown = ("order_id", "customer_name", "order_date", "total_amount")
     return lookup_join(errors, frequencies, fault, nulls_match=True).select(

@@ -55,6 +55,11 @@ def line_total() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def line_weight() -> Column:
+    """An order line's weight, once its material is joined."""
+    return F.col("quantity") * F.col("gross_weight")
+
+
 def customer_master(spark: SparkSession, source: Source) -> DataFrame:
     """Each ERP customer with its country name, company, decoded codes and linked CRM account.
 
@@ -108,7 +113,7 @@ def order_lines_enriched(spark: SparkSession, source: Source) -> DataFrame:
             "weight_unit",
             decode("material_type", MATERIAL_TYPES, F.col("material_type")).alias("material_type_name"),
             line_total().alias("line_total"),
-            (F.col("quantity") * F.col("gross_weight")).alias("total_weight"),
+            line_weight().alias("total_weight"),
         )
     )
 
@@ -147,12 +152,20 @@ def opportunity_enriched(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_360(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's ERP order history beside its CRM deals, with an engagement status."""
-    return summarize_customers(*_cleaned_models(spark, source))
+    lines, deals = order_lines_enriched(spark, source), opportunity_enriched(spark, source)
+    return summarize_customers(customer_master(spark, source), lines, deals)
 
 
 def revenue_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue per customer from ERP orders beside CRM won deals, with their difference."""
-    return summarize_revenue(*_cleaned_models(spark, source))
+    order_totals = (
+        read_raw(spark, source, "order_lines")
+        .join(master_codes.materials(read_raw(spark, source, "master_codes")), "material_number", "left")
+        .groupBy("order_id")
+        .agg(F.sum(line_total()).alias("line_total"), F.sum(line_weight()).alias("total_weight"))
+    )
+    sales = read_raw(spark, source, "sales_orders").join(order_totals, "order_id")
+    return summarize_revenue(read_raw(spark, source, "erp_customers"), sales, opportunity_enriched(spark, source))
 
 
 def summarize_customers(customers: DataFrame, lines: DataFrame, deals: DataFrame) -> DataFrame:
@@ -198,7 +211,7 @@ def summarize_customers(customers: DataFrame, lines: DataFrame, deals: DataFrame
 
 
 def summarize_revenue(customers: DataFrame, lines: DataFrame, deals: DataFrame) -> DataFrame:
-    """``revenue_summary`` from the three cleaned models."""
+    """``revenue_summary`` from the three cleaned models. The lines may already be summed per order."""
     measures = [F.count_distinct("order_id").alias("erp_orders"), F.sum("total_weight").alias("total_weight")]
     names = customers.select("customer_number", "customer_name").distinct()
     has_erp_value, has_crm_value = F.isnotnull("erp_sum"), F.isnotnull("crm_sum")
@@ -247,10 +260,6 @@ def pair_monthly_revenue(sales: DataFrame, deals: DataFrame, erp_measures: Seque
     )
 
 
-def _cleaned_models(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return customer_master(spark, source), order_lines_enriched(spark, source), opportunity_enriched(spark, source)
-
-
 def _primary_contact() -> Column:
     """An account's contact with the lowest id; null ids come last and ties go to the earlier one."""
     ranked = F.transform(

@@ -37,7 +37,8 @@ def onboarding_check(
     UNLINKED_INVESTIGATE, and the rest is UNLINKED_OK.
     """
     accounts = materialize(_account_statuses(spark, source, as_of, large_revenue, stale_days), "onboarding")
-    sizes = accounts.groupBy("status").agg(F.count("*").alias("status_accounts"))
+    # At most four rows, one per status.
+    sizes = F.broadcast(accounts.groupBy("status").agg(F.count("*").alias("status_accounts")))
     return lookup_join(accounts, sizes, "status").orderBy("urgency", F.desc("won_amount"), "account_id")
 
 

@@ -3,8 +3,10 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.plans.manufacturing import materials, production, tables
+from millrace.sources.raw import read_raw
 from tests.support import assert_matches_sql, duckdb_over, rows_of, source_of
 
 COLUMNS = ("availability_pct", "performance_pct", "quality_pct", "good_units_produced")
@@ -46,6 +48,12 @@ def test_regression_leaves_undetermined_figures_null(spark):
         assert fit(spark, rows * 5, CORNERS[:1])[3:] == (None,) * 6
 
 
+@pytest.mark.parametrize("constant", [0.1, 0.7, 0.9481])
+def test_a_constant_feature_is_noticed_across_partitions(spark, sample_dir, constant):
+    rows = read_raw(spark, sample_dir, "daily_production").withColumn("quality_pct", F.lit(constant)).repartition(7)
+    assert production.linear_regression_eval(spark, {"daily_production": rows}).first()[3:] == (None,) * 6
+
+
 def test_regression_logs_under_its_run_id(spark, messy_dir, caplog):
     with caplog.at_level(logging.INFO, "millrace"):
         production.linear_regression_eval(spark, messy_dir, run_id="nightly-7")
