@@ -2,5 +2,5 @@
 
 from datetime import datetime
 
-# Jobs never read the wall clock, so that a rerun or a backfill gives the same answer. Each takes `as_of`.
+# Batch jobs never read the wall clock, so that a rerun or a backfill gives the same answer. They take `as_of`.
 AS_OF = datetime(2026, 6, 30, 12, 0)

@@ -89,40 +89,37 @@ class SearchIndex:
         first_terms = [row.term for row in terms.take(FEW_TERMS + 1)]
         if len(first_terms) <= FEW_TERMS:
             postings = self.postings().where(F.col("term").isin(first_terms))
-            hits = self._hits(self._weighted(terms, postings), postings, ["term"])
+            results = best(self._hits(self._weighted(terms, postings), postings))
         else:
-            hits = self._hits_of_many_queries(terms, best)
-        return best(hits).join(documents, self.keys)
+            results = self._search_many(terms, best)
+        return lookup_join(results, documents, self.keys, "inner")
 
-    def _hits_of_many_queries(self, terms: DataFrame, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Return the hits of only those documents that can make a query's results.
+    def _search_many(self, terms: DataFrame, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Score only the documents that can make a query's results.
 
         A document with none of a query's rare terms scores by the common ones alone, so it only has a chance if
         it leads for those. Queries with the same common terms share that one pass over the long posting lists.
         """
         postings = self.postings()
-        terms = materialize(self._weighted(terms, postings), "terms")
         is_rare = F.col("doc_count") <= F.sqrt(self._corpus().documents)
 
-        phrase = F.array_join(F.sort_array(F.collect_list("term").over(Window.partitionBy("query_text"))), " ")
-        common = terms.where(~is_rare).withColumn("phrase", phrase)
-        shared = common.select(F.col("phrase").alias("query_text"), "term", "idf").distinct()
-        leaders = best(self._hits(shared, postings, ["term"])).select(F.col("query_text").alias("phrase"), *self.keys)
+        def search_candidates(terms: DataFrame) -> DataFrame:
+            leaders = _once_per_term_set(terms.where(~is_rare), lambda common: best(self._hits(common, postings)))
+            with_rare_term = terms.where(is_rare).join(postings, "term")
+            candidates = stack(found.select("query_text", *self.keys) for found in (leaders, with_rare_term))
+            return best(self._hits(candidates.distinct().join(terms, "query_text"), postings, self.keys))
 
-        by_common = common.select("query_text", "phrase").distinct().join(leaders, "phrase")
-        by_rare = terms.where(is_rare).join(postings, "term")
-        candidates = stack(found.select("query_text", *self.keys) for found in (by_common, by_rare)).distinct()
-        return self._hits(candidates.join(terms, "query_text"), postings, ["term", *self.keys])
+        return _once_per_term_set(materialize(self._weighted(terms, postings), "terms"), search_candidates)
 
     def _weighted(self, terms: DataFrame, postings: DataFrame) -> DataFrame:
         weights = postings.groupBy("term").agg(F.count("*").alias("doc_count")).withColumn("idf", self._idf())
         return lookup_join(terms, weights, "term", "inner")
 
-    def _hits(self, terms: DataFrame, postings: DataFrame, on: list[str]) -> DataFrame:
+    def _hits(self, terms: DataFrame, postings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Join weighted query terms to their postings, and add what each ``gain`` is worth to a score."""
         repeats, length = F.col("term_count"), F.col("doc_length") / self._corpus().mean_length
         gain = F.col("idf") * (K1 + 1) * repeats / (repeats + K1 * (1 - B + B * length))
-        return postings.join(terms, on).withColumn("gain", gain)
+        return postings.join(terms, ["term", *keys]).withColumn("gain", gain)
 
     def _corpus(self) -> Column:
         figures = F.struct(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length"))
@@ -151,3 +148,12 @@ class SearchIndex:
             (F.col("_end") - F.coalesce(F.get(ends, F.col("_run") - 1), F.lit(-1))).cast("bigint").alias("term_count"),
             F.size(words).cast("bigint").alias("doc_length"),
         ).sortWithinPartitions("term")
+
+
+def _once_per_term_set(terms: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search each distinct set of terms once, and give its results to every query that has that set."""
+    all_terms = F.collect_list("term").over(Window.partitionBy("query_text"))
+    terms = terms.withColumn("term_set", F.array_join(F.sort_array(all_terms), " "))
+    results = search(terms.drop("query_text").withColumnRenamed("term_set", "query_text").distinct())
+    results = results.withColumnRenamed("query_text", "term_set")
+    return lookup_join(terms.select("query_text", "term_set").distinct(), results, "term_set", "inner").drop("term_set")

@@ -111,7 +111,8 @@ def first_fault(faults: Iterable[Fault]) -> Column:
 
 def row_as_text(columns: Sequence[str]) -> Column:
     """A row as a map from column name to text. Unlike JSON it keeps null columns."""
-    return F.map_from_arrays(F.lit(list(columns)), F.array(*(F.col(name).cast("string") for name in columns)))
+    entries = ", ".join(f"{name!r}, string(`{name}`)" for name in columns)
+    return F.expr(f"map({entries})")
 
 
 def screen(raw: DataFrame, rules: TableRules, keep: Sequence[str]) -> DataFrame:

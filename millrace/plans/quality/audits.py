@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import data_tests
-from millrace.operators.data_tests import accepted_values, not_null, unique
-from millrace.operators.reshape import list_elements, stack, stack_named
-from millrace.operators.validation import Check, vet_checks
+from millrace.operators.data_tests import ColumnTest, accepted_values, not_null, unique
+from millrace.operators.reshape import list_elements, stack_named
+from millrace.operators.validation import Check, TableRules, vet_checks
 from millrace.sources import master_codes
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.schemas import RAW_SCHEMAS
@@ -27,48 +30,44 @@ SOURCE_TESTS = (
     accepted_values("sales_orders", "priority", ORDER_PRIORITIES, name="priority_accepted"),
 )
 
-PROPOSED_CHECKS = {
-    "order_lines": (
-        Check("positive_price", "unit_price > 0"),
-        Check("nonnegative_quantity", "quantity >= 0"),
-        Check("quantity_limit", "quantity <= 100000"),
-        Check("name_length", "length(product_name) >= 3"),
-        Check("name_not_null", "product_name IS NOT NULL"),
-    ),
-    "sales_orders": (
-        Check("valid_status", f"status IN {ORDER_STATUSES}"),
-        Check("ship_after_order", "order_date < requested_ship_date"),
-    ),
-}
-
-
-def source_schema_tests(spark: SparkSession, source: Source) -> DataFrame:
+LINE_CHECKS = (
+    Check("positive_price", "unit_price > 0"),
+    Check("nonnegative_quantity", "quantity >= 0"),
+    Check("quantity_limit", "quantity <= 100000"),
+    Check("name_length", "length(product_name) >= 3"),
+    Check("name_not_null", "product_name IS NOT NULL"),
+)
+ORDER_CHECKS = (
+    Check("valid_status", f"status IN {ORDER_STATUSES}"),
+    Check("ship_after_order", "order_date < requested_ship_date"),
+)
+PROPOSED_RULES = {"order_lines": TableRules(checks=LINE_CHECKS), "sales_orders": TableRules(checks=ORDER_CHECKS)}
+
+
+def source_schema_tests(spark: SparkSession, source: Source, tests: Sequence[ColumnTest] = SOURCE_TESTS) -> DataFrame:
     """The declared not-null, uniqueness and accepted-value tests of the raw tables."""
-    tables = {name: read_raw(spark, source, name) for name in {test.table for test in SOURCE_TESTS}}
-    return data_tests.run_column_tests(tables, SOURCE_TESTS).select("test_name", "failures", "failing_rows", "passed")
+    tables = {name: read_raw(spark, source, name) for name in {test.table for test in tests}}
+    return data_tests.run_column_tests(tables, tests).select("test_name", "failures", "failing_rows", "passed")
 
 
-def constraint_report(spark: SparkSession, source: Source) -> DataFrame:
-    """How many existing rows break each proposed check, and so whether the table could take it on."""
-    return stack(
-        vet_checks(read_raw(spark, source, table), checks).withColumn("table_name", F.lit(table))
-        for table, checks in PROPOSED_CHECKS.items()
-    ).select("constraint_name", "table_name", "check_clause", "rows_checked", "violations", "unknown_rows", "can_add")
+def constraint_report(
+    spark: SparkSession, source: Source, proposed: Mapping[str, TableRules] = PROPOSED_RULES
+) -> DataFrame:
+    """How many existing rows break each proposed check, and so whether the table could take it on.
+
+    ``TableRules.add_check`` accepts exactly the checks reported with ``can_add``; ``drop_check`` removes one.
+    """
+    vetted = {table: vet_checks(read_raw(spark, source, table), rules.checks) for table, rules in proposed.items()}
+    return stack_named("table_name", **vetted).select(
+        "constraint_name", "table_name", "check_clause", "rows_checked", "violations", "unknown_rows", "can_add"
+    )
 
 
 def relationship_tests(spark: SparkSession, source: Source) -> DataFrame:
     """Foreign keys of the ERP and CRM tables that point to no parent row. Null keys pass."""
-    lines, orders, customers, accounts, deals, codes = (
-        read_raw(spark, source, name)
-        for name in (
-            "order_lines",
-            "sales_orders",
-            "erp_customers",
-            "crm_accounts",
-            "crm_opportunities",
-            "master_codes",
-        )
-    )
+    raw = partial(read_raw, spark, source)
+    lines, orders, customers = raw("order_lines"), raw("sales_orders"), raw("erp_customers")
+    accounts, deals, codes = raw("crm_accounts"), raw("crm_opportunities"), raw("master_codes")
     return stack_named(
         "relationship",
         line_order=data_tests.orphans(lines, "order_id", orders, "order_id"),
@@ -81,12 +80,10 @@ def relationship_tests(spark: SparkSession, source: Source) -> DataFrame:
 
 def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The keys on which three tempting joins would multiply rows, and by how much."""
-    lines, orders, customers, accounts, codes = (
-        read_raw(spark, source, name)
-        for name in ("order_lines", "sales_orders", "erp_customers", "crm_accounts", "master_codes")
-    )
+    raw = partial(read_raw, spark, source)
+    lines, orders, customers = raw("order_lines"), raw("sales_orders"), raw("erp_customers")
+    accounts, companies = raw("crm_accounts"), master_codes.companies(raw("master_codes"))
     shipments = list_elements(orders, "shipments", ["order_id"])
-    companies = master_codes.companies(codes)
     return stack_named(
         "join_name",
         lines_to_shipments=data_tests.join_fanout(lines, "order_id", shipments, "order_id"),

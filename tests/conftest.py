@@ -9,11 +9,19 @@ from millrace.sources.schemas import RAW_SCHEMAS
 from tests.messy_tables import messy_tables
 from tests.support import write_tables
 
+TEST_SETTINGS = {
+    # A zone with daylight saving time shows up any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.driver.memory": "6g",
+    # Sessions share their generated code instead of each compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows up any result that depends on the session's zone.
-    session = build_session(8, {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/New_York"})
+    session = build_session(8, TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.session import run_together
 from millrace.sources.schemas import RAW_SCHEMAS
 
 Rows = Sequence[Mapping[str, object]]
@@ -66,6 +68,19 @@ def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert len(actual) == len(expected)
 
 
+def for_each(spark: SparkSession, check: Callable[[SparkSession, object], None], cases: Iterable[object]) -> None:
+    """Run ``check(session, case)`` for all cases side by side, each with its own views and functions."""
+
+    def check_and_name(case: object) -> None:
+        try:
+            check(spark.newSession(), case)
+        except Exception as failure:
+            failure.add_note(f"in the case {case}")
+            raise
+
+    run_together(spark, *(partial(check_and_name, case) for case in cases))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan that it ended with."""
     frame.collect()

@@ -1,45 +1,24 @@
 """Every job against its DuckDB SQL, on sample, messy and empty tables."""
 
-import importlib
-
 import pytest
 
 from millrace.catalog import JOBS
 from millrace.plans.manufacturing import governed
 from millrace.plans.manufacturing import sql as manufacturing_sql
 from millrace.sources.literals import literal_rows
-from tests.support import assert_matches_sql, duckdb_over
-
-# Where SQL can state only some of a job's columns, it has a name of its own.
-PARTIAL_SQL = {
-    "order_reports": "ORDER_REPORT_PARTS",
-    "supply_chain_csv_load": "FLAT_TABLE_AUDIT",
-    "agent_spec_patch": "PATCHED_INSTRUCTIONS",
-}
-TAKE_A_TABLE = {"note_search", "note_search_filtered", "row_access_metrics"}
-TESTED_WITHOUT_SQL = {
-    "approx_distinct_metrics",
-    "note_search_semantic",
-    "linear_regression_eval",
-    "sampled_evaluation",
-    "keyword_rule_tuning",
-    "ticket_classifier_learned",
-    "judged_answer_scores",
-    "judged_run_comparison",
-}
-
-
-def sql_of(name: str) -> str:
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(importlib.import_module(f"{package}.sql"), PARTIAL_SQL.get(name, name.upper()))
+from tests.expected import TAKE_A_TABLE, TESTED_WITHOUT_SQL, sql_of
+from tests.support import assert_matches_sql, duckdb_over, for_each
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in TAKE_A_TABLE | TESTED_WITHOUT_SQL])
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, duckdb_over(data_dir), sql_of(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+def test_job_matches_its_sql(spark, sample_dir, messy_dir, empty_dir, name):
+    def check(session, folder):
+        result = JOBS[name](session, folder)
+        assert_matches_sql(result, duckdb_over(folder), sql_of(name))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+
+    for_each(spark, check, [sample_dir, messy_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", ["note_search", "note_search_filtered"])

@@ -2,13 +2,15 @@
 
 import inspect
 import itertools
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from millrace.catalog import JOBS
 from millrace.sources.stored import StoredTable
-from tests.support import assert_matches_sql, duckdb_over
-from tests.test_expected_results import TAKE_A_TABLE, TESTED_WITHOUT_SQL, sql_of
+from tests.expected import TAKE_A_TABLE, TESTED_WITHOUT_SQL, sql_of
+from tests.support import assert_matches_sql, duckdb_over, for_each
 
 STORING_JOBS = [
     name
@@ -17,36 +19,33 @@ STORING_JOBS = [
 ]
 
 
-class Stopped(Exception):
-    pass
+@pytest.fixture
+def write_counters(tmp_path, monkeypatch):
+    """Count the writes below each folder ``tmp_path/<n>``, and make the n-th one fail."""
+    counters, write = defaultdict(lambda: itertools.count(1)), StoredTable._write
 
+    def write_or_stop(table, *args, **kwargs):
+        stop_at = int(Path(table.path).relative_to(tmp_path).parts[0])
+        if next(counters[stop_at]) == stop_at:
+            raise RuntimeError("stopped on purpose")
+        return write(table, *args, **kwargs)
 
-def run_until_write(job, number, monkeypatch, *arguments) -> bool:
-    """Run a job whose write with that number fails. Return whether it got that far."""
-    writes, write = itertools.count(1), StoredTable._write
-
-    def write_or_stop(*args, **kwargs):
-        if next(writes) == number:
-            raise Stopped("stopped on purpose")
-        return write(*args, **kwargs)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "_write", write_or_stop)
-        try:
-            job(*arguments)
-        except Exception as failure:
-            assert "stopped on purpose" in str(failure)
-            return True
-    return False
+    monkeypatch.setattr(StoredTable, "_write", write_or_stop)
+    return counters
 
 
 @pytest.mark.parametrize("name", STORING_JOBS)
-def test_a_job_recovers_from_a_stop_at_any_write(spark, messy_dir, tmp_path, monkeypatch, name):
-    for number in itertools.count(1):
-        arguments = (spark, messy_dir, str(tmp_path / f"stop-{number}"))
-        stopped = run_until_write(JOBS[name], number, monkeypatch, *arguments)
+def test_a_job_recovers_from_a_stop_at_any_write(spark, messy_dir, tmp_path, write_counters, name):
+    def run(session, stop_at):
+        return JOBS[name](session, messy_dir, out_dir=str(tmp_path / str(stop_at)))
+
+    def check_rerun(session, stop_at):
+        if stop_at:
+            with pytest.raises(Exception, match="stopped on purpose"):
+                run(session, stop_at)
         # A second complete merge updates the rows that the first one inserted.
-        columns = "* EXCLUDE (action)" if name == "order_merge_upsert" and not stopped else "*"
-        assert_matches_sql(JOBS[name](*arguments), duckdb_over(messy_dir), f"SELECT {columns} FROM ({sql_of(name)})")
-        if not stopped:
-            break
+        columns = "* EXCLUDE (action)" if name == "order_merge_upsert" and not stop_at else "*"
+        assert_matches_sql(run(session, stop_at), duckdb_over(messy_dir), f"SELECT {columns} FROM ({sql_of(name)})")
+
+    run(spark, stop_at=0)
+    for_each(spark, check_rerun, range(next(write_counters[0])))

@@ -12,9 +12,9 @@ from millrace.sources.literals import literal_rows
 from millrace.sources.stored import StoredTable
 from millrace.streaming import telemetry, tickets
 from millrace.streaming.runner import Pace
+from tests.expected import sql_of
 from tests.messy_tables import messy_tables
 from tests.support import assert_matches_sql, duckdb_over, rows_of, write_tables
-from tests.test_expected_results import sql_of
 
 NOON = datetime(2026, 6, 1, 12)
 
