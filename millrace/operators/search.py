@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import tokens
 from millrace.operators.joins import lookup_join
-from millrace.operators.ranking import top_per_group
+from millrace.operators.ranking import latest_per_key, top_per_group
 from millrace.operators.reshape import compute_once, stack
-from millrace.session import run_together
 from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import materialize
 
@@ -23,50 +22,52 @@ FEW_TERMS = 200
 
 
 class SearchIndex:
-    """Two tables under ``path``: ``documents`` (keys, attributes, length) and ``postings`` (terms and counts).
+    """An index stored at ``path``.
 
-    Documents come as rows of the ``keys``, a ``text`` and any further columns, which become attributes.
+    Documents come as rows of the ``keys``, a ``text`` and any further columns, which become attributes. Each is
+    stored as a row with its length and attributes, plus a posting per term. Both kinds share one table, so the
+    text is read once and a write changes them together or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
         self.keys = list(keys)
-        self.documents = StoredTable(spark, f"{path}/documents", keys)
-        self._postings = StoredTable(spark, f"{path}/postings", keys)
+        self._table = StoredTable(spark, path, keys)
 
     def exists(self) -> bool:
         """Tell whether the index has been built."""
-        return self.documents.exists() and self._postings.exists()
+        return self._table.exists()
 
     def rebuild(self, documents: DataFrame) -> None:
         """Make these documents the whole index."""
-        run_together(
-            self.spark,
-            lambda: self._postings.replace(self._postings_of(documents)),
-            lambda: self.documents.replace(self._with_length(documents)),
-        )
+        self._table.replace(self._entries_of(documents))
 
-    def refresh(self, documents: DataFrame, label: str | None = None) -> None:
-        """Add these documents, or replace their entries, and leave all others alone.
+    def refresh(self, documents: DataFrame, version: str, label: str | None = None) -> None:
+        """Index the documents that are new or have a greater ``version`` attribute; leave all others alone."""
+        latest = self._table.lookup(latest_per_key(documents, self.keys, version), [version], F.isnull("term"))
+        newer = latest.where(F.isnull("stored") | (F.col(version) > F.col("stored")[version])).drop("stored")
+        self._table.upsert(self._entries_of(newer), label)
 
-        The postings go first: once ``documents`` shows a version, that version is completely indexed.
-        """
-        self._postings.upsert(self._postings_of(documents), label)
-        self.documents.upsert(self._with_length(documents), label)
+    def documents(self) -> DataFrame:
+        """Return one row per document, with ``doc_length`` and its attributes."""
+        return self._table.read().where(F.isnull("term")).drop("term", "term_count")
 
     def postings(self) -> DataFrame:
-        """Return one row per document and distinct term, with ``term_count`` and ``doc_length``."""
-        return self._postings.read().where(F.isnotnull("term"))
+        """Return one row per document and distinct term."""
+        return self._table.read().where(F.isnotnull("term")).select(*self.keys, "term", "term_count", "doc_length")
 
     def term_statistics(self) -> DataFrame:
         """Return how widely and how often each term occurs."""
-        statistics = self.postings().groupBy("term")
-        return statistics.agg(
-            F.count("*").alias("doc_count"),
-            F.sum("term_count").alias("total_count"),
-            F.max("term_count").alias("max_count"),
-            F.avg("doc_length").alias("mean_doc_length"),
-        ).withColumn("idf", self._idf())
+        return (
+            self.postings()
+            .groupBy("term")
+            .agg(
+                F.count("*").alias("doc_count"),
+                F.sum("term_count").alias("total_count"),
+                F.max("term_count").alias("max_count"),
+                F.avg("doc_length").alias("mean_doc_length"),
+            )
+            .withColumn("idf", self._idf())
+        )
 
     def search(
         self, queries: DataFrame, k: int, where: Column | str | None = None, per: Sequence[str] = ()
@@ -76,7 +77,7 @@ class SearchIndex:
         ``where`` limits the candidates by their attributes without changing any score. With ``per``, there are
         ``k`` results for every value of those attributes. Ties go to the lower keys.
         """
-        documents = self.documents.read() if where is None else self.documents.read().where(where)
+        documents = self.documents() if where is None else self.documents().where(where)
 
         def best(hits: DataFrame) -> DataFrame:
             scores = hits.groupBy("query_text", *self.keys).agg(F.sum("gain").alias("score"))
@@ -123,30 +124,31 @@ class SearchIndex:
 
     def _corpus(self) -> Column:
         figures = F.struct(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length"))
-        return self.documents.read().select(figures).scalar()
+        return self.documents().select(figures).scalar()
 
     def _idf(self) -> Column:
         return F.log(1 + (self._corpus().documents - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5))
 
-    def _with_length(self, documents: DataFrame) -> DataFrame:
-        return documents.withColumn("doc_length", F.size(tokens("text")).cast("bigint")).drop("text")
-
-    def _postings_of(self, documents: DataFrame) -> DataFrame:
+    def _entries_of(self, documents: DataFrame) -> DataFrame:
         """Count each document's terms as runs in its sorted tokens, which needs no shuffle.
 
-        A document without tokens keeps one row with a null term, so that it still replaces earlier entries.
-        Files are sorted by term, which lets a search skip most of their pages.
+        The first run starts after index -1, and that bound gives the document's own row, whose term is null.
+        Files are sorted by term, which lets a reader of a few terms or of the documents skip most pages.
         """
-        ordered = compute_once(documents, "_tokens", F.sort_array(tokens("text")))
-        words, ends = F.col("_tokens"), F.col("_ends")
+        attributes = documents.drop(*self.keys, "text").columns
+        words, bounds, run, end = map(F.col, ("_words", "_bounds", "_run", "_end"))
         run_ends = F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at))
-        runs = ordered.select(*self.keys, words, F.array_compact(run_ends).alias("_ends"))
-        runs = runs.select("*", F.posexplode_outer(ends).alias("_run", "_end"))
+        runs = (
+            compute_once(documents, "_words", F.sort_array(tokens("text")))
+            .withColumn("_bounds", F.array_prepend(F.array_compact(run_ends), -1))
+            .select("*", F.posexplode_outer(bounds).alias("_run", "_end"))
+        )
         return runs.select(
             *self.keys,
-            F.get(words, F.col("_end")).alias("term"),
-            (F.col("_end") - F.coalesce(F.get(ends, F.col("_run") - 1), F.lit(-1))).cast("bigint").alias("term_count"),
+            F.get(words, end).alias("term"),
+            (end - F.get(bounds, run - 1)).cast("bigint").alias("term_count"),
             F.size(words).cast("bigint").alias("doc_length"),
+            *(F.when(run == 0, F.col(name)).alias(name) for name in attributes),
         ).sortWithinPartitions("term")
 
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.operators import data_tests
 from millrace.operators.data_tests import ColumnTest, accepted_values, not_null, unique

@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,12 +21,19 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark's defaults would give a table of a few megabytes to a single core.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on ``cores`` local threads, or on the cluster that spark-submit names."""
     builder = SparkSession.builder.appName("millrace").config(map=SETTINGS)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        builder = builder.master(f"local[{cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

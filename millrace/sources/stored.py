@@ -89,12 +89,12 @@ class StoredTable:
         """Add the rows whose keys the table does not hold yet and return them as stored."""
         return self.append(self.missing(rows, keys))
 
-    def lookup(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add the struct ``stored``: the ``columns`` of the one stored row with the same keys, or null."""
+    def lookup(self, rows: DataFrame, columns: Sequence[str], where: Column | str = "true") -> DataFrame:
+        """Add the struct ``stored``: the ``columns`` of the stored row that has the same keys and meets ``where``."""
         if not self.exists():
             return rows.withColumn("stored", F.when(F.lit(False), F.struct(*columns)))
         # Narrowing the table first spares it a shuffle whenever the rows are few.
-        wanted = lookup_join(self.read(), rows.select(*self.keys), self.keys, "left_semi", nulls_match=True)
+        wanted = lookup_join(self.read().where(where), rows.select(self.keys), self.keys, "left_semi", nulls_match=True)
         wanted = wanted.select(*self.keys, F.struct(*columns).alias("stored"))
         return lookup_join(rows, wanted, self.keys, nulls_match=True)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.classify import Classifier
-from millrace.operators.ranking import latest_per_key
 from millrace.operators.search import SearchIndex
 from millrace.plans.tickets import taxonomy
 from millrace.plans.tickets.routing import RoutedTickets
@@ -50,9 +49,7 @@ def stream_index_refresh(
     index = ticket_index(spark, folder)
 
     def refresh(arrivals: DataFrame, label: str) -> None:
-        latest = index.documents.lookup(latest_per_key(arrivals, ["ticket_id"], "received_at"), ["received_at"])
-        is_newer = F.isnull("stored") | (F.col("received_at") > F.col("stored.received_at"))
-        index.refresh(latest.where(is_newer).drop("stored"), label)
+        index.refresh(arrivals, "received_at", label)
 
     tickets = stream_raw(spark, source, "support_tickets", pace.files_per_batch)
     texts = tickets.select("ticket_id", "received_at", F.col("ticket_text").alias("text"))

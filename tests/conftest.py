@@ -15,7 +15,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     # Sessions share their generated code instead of each compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -104,8 +104,8 @@ def test_an_edit_replaces_only_its_own_index_entries(spark, tmp_path, out_dir):
 
     deliver(("a", 1, "old glue"), ("b", 1, "glue"), ("c", 1, "glue tape"))
     assert deliver(("a", 2, "new"), ("b", 3, None)) == [("a", "new"), ("c", "glue"), ("c", "tape")]
-    last_write = StoredTable(spark, f"{out_dir}/ticket_index/postings").live_folders()[-1]
-    assert rows_of(spark.read.parquet(last_write), "ticket_id") == [("a",), ("b",)]
+    last_write = StoredTable(spark, f"{out_dir}/ticket_index").live_folders()[-1]
+    assert rows_of(spark.read.parquet(last_write), "ticket_id", "term") == [("a", None), ("a", "new"), ("b", None)]
 
     assert deliver(("b", 2, "glue again")) == [("a", "new"), ("c", "glue"), ("c", "tape")]
     found = tickets.ticket_index(spark, out_dir).search(literal_rows(spark, [("glue",)], "query_text string"), 5)
