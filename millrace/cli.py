@@ -22,20 +22,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's own arguments."""
     parser = _parser()
     command = parser.parse_args(argv)
-    if command.action == "list":
-        for area, jobs in AREAS.items():
-            print(f"\n{area}")
-            for job in jobs:
-                print(f"  {job.__name__:<30} {inspect.getdoc(job).splitlines()[0]}")
+    if command.action != "run":
+        print(_listing() if command.action == "list" else _description(JOBS[command.job]))
         return
 
     job = JOBS[command.job]
-    if command.action == "describe":
-        print(inspect.getdoc(job), end="\n\n")
-        for name, parameter in _parameters(job).items():
-            print(f"  {name}" + (" (required)" if parameter.default is parameter.empty else f" = {parameter.default}"))
-        return
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session(command.cores)
@@ -66,6 +57,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _listing() -> str:
+    lines = []
+    for area, jobs in AREAS.items():
+        lines += [area, *(f"  {job.__name__:<30} {inspect.getdoc(job).splitlines()[0]}" for job in jobs), ""]
+    return "\n".join(lines)
+
+
+def _description(job: Callable) -> str:
+    lines = [inspect.getdoc(job), ""]
+    for name, parameter in _parameters(job).items():
+        if parameter.default is parameter.empty:
+            lines.append(f"  {name} (required)")
+        elif callable(parameter.default):
+            lines.append(f"  {name} (a function; pass it from Python)")
+        else:
+            lines.append(f"  {name} = {parameter.default}")
+    return "\n".join(lines)
+
+
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
     """Return the job's parameters after ``spark`` and ``source``."""
     return dict(list(inspect.signature(job).parameters.items())[2:])

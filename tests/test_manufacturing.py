@@ -76,3 +76,9 @@ def test_the_load_exposes_oee_to_sql(spark, messy_dir):
     tables.plant_data_load(spark, messy_dir)
     expected = "SELECT *, availability_pct * performance_pct * quality_pct AS oee FROM daily_production"
     assert_matches_sql(spark.sql("SELECT * FROM production_with_oee"), duckdb_over(messy_dir), expected)
+
+
+def test_a_very_busy_line_continues_in_further_rows(spark):
+    due = [{"wo_id": f"W{number}", "production_line": "L", "due_date": date(2026, 7, 6)} for number in range(5)]
+    listed = materials.material_availability_by_line(spark, source_of(spark, work_orders=due), orders_per_row=2)
+    assert rows_of(listed, "due_orders", "orders_due") == [("W0,W1", 2), ("W2,W3", 2), ("W4", 1)]

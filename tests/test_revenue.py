@@ -108,3 +108,13 @@ def test_an_email_is_only_ever_a_value(spark):
     for email in ("x' OR '1' = '1", "%"):
         assert accounts.contact_lookup(spark, source, email).isEmpty()
     assert rows_of(spark.sql("SELECT contact_no FROM contacts_by_email('other@shop.example')")) == [(2,)]
+
+
+def test_discounts_may_be_percentages(spark):
+    source = source_of(
+        spark,
+        orders=[{"o_orderkey": 1}],
+        part=[{"p_partkey": 1, "p_retailprice": 10.0}],
+        lineitem=[{"l_orderkey": 1, "l_partkey": 1, "l_quantity": 2.0, "l_discount": 25.0}],
+    )
+    assert rows_of(build.net_revenue_fact(spark, source, full_discount=100), "net_revenue") == [(15.0,)]
