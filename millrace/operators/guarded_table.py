@@ -60,8 +60,8 @@ class GuardedTable:
             (F.count("error") == 0).alias("committed"),
         )
         verdicts = StoredTable(self.spark, f"{self.rows.path}_batches").replace(verdicts)
-        passing = self.rows.missing(verdicts.where("committed").select(batch), [batch])
-        self.rows.append(self._newly_loaded(lookup_join(screened, passing, batch, "left_semi", nulls_match=True)))
+        passing = lookup_join(screened, verdicts.where("committed").select(batch), batch, "left_semi", nulls_match=True)
+        self.rows.append_missing(self._newly_loaded(passing), [self.row_id])
         return verdicts
 
     def replay(self, repairs: Mapping[str, Column], where: Column | None = None) -> None:
@@ -98,7 +98,8 @@ class GuardedTable:
 
     def log(self, screened: DataFrame, statement: str) -> None:
         """Add the errors of screened rows to the error table, unless this run has logged them before."""
-        self.errors.append_missing(self._error_rows(screened, statement), [self.row_id, "statement", "error_time"])
+        same_error = [self.row_id, "statement", "error_time", "error_message"]
+        self.errors.append_missing(self._error_rows(screened, statement), same_error)
 
     def _load(self, raw: DataFrame, write: Callable[[DataFrame], DataFrame], strict: bool) -> None:
         screened = screen(raw, self.rules, self._origin)

@@ -25,6 +25,14 @@ def list_elements(
     return elements.select(*keep, *numbered, "_element.*")
 
 
+def narrow_list(rows: DataFrame, column: str, *fields: str) -> DataFrame:
+    """Cut a list of structs down to some fields, so that the others are not read from Parquet.
+
+    Spark does not prune a list's fields by itself once the list passes an ``explode`` or a ``distinct``.
+    """
+    return rows.withColumn(column, F.arrays_zip(*(F.col(f"{column}.{field}").alias(field) for field in fields)))
+
+
 def join_lists(rows: DataFrame, separator: str = ",") -> DataFrame:
     """Turn every list of strings into one text, for a flat report."""
     lists = [name for name, data_type in rows.dtypes if data_type == "array<string>"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import ratio
 from millrace.operators.joins import lookup_join
 from millrace.plans.assistants.rubrics import score_efficiency, score_groundedness, score_tool_selection
-from millrace.plans.assistants.traces import with_ground_truth
+from millrace.plans.assistants.traces import runs_with_calls, with_ground_truth
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import output_folder
@@ -27,20 +27,23 @@ LOW_UP_TO, MEDIUM_UP_TO = 0.33, 0.66
 
 def tool_selection_score(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each trace called the expected tools in the expected order, and what it missed or added."""
-    scored = score_tool_selection(_usable_traces(spark, source)).withColumnRenamed("tool_selection", "score")
+    traces = _usable(runs_with_calls(spark, source, "tool_name"))
+    scored = score_tool_selection(traces).withColumnRenamed("tool_selection", "score")
     return scored.select("trace_id", "run_name", "score", "missing_tools", "extra_tools", "misordered").distinct()
 
 
 def execution_efficiency_score(spark: SparkSession, source: Source) -> DataFrame:
     """Each trace's surplus and failed tool calls, and the time that its tools took."""
-    scored = score_efficiency(_usable_traces(spark, source)).withColumnRenamed("execution_efficiency", "score")
+    traces = _usable(runs_with_calls(spark, source, "error_text", "duration_ms"))
+    scored = score_efficiency(traces).withColumnRenamed("execution_efficiency", "score")
     calls = ("expected_calls", "calls", "failed_calls", "waste")
     return scored.select("trace_id", "run_name", *calls, "score", "duration_ms").distinct()
 
 
 def groundedness_score(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the numbers in each trace's answer appear in what its tools returned."""
-    scored = score_groundedness(read_raw(spark, source, "agent_runs")).withColumnRenamed("groundedness", "score")
+    traces = runs_with_calls(spark, source, "tool_output")
+    scored = score_groundedness(traces).withColumnRenamed("groundedness", "score")
     return scored.select("trace_id", "run_name", "answer_numbers", "grounded_numbers", "score").distinct()
 
 
@@ -106,5 +109,5 @@ def compare_runs(scores: DataFrame, baseline: str) -> DataFrame:
     )
 
 
-def _usable_traces(spark: SparkSession, source: Source) -> DataFrame:
-    return with_ground_truth(read_raw(spark, source, "agent_runs")).where(F.isnotnull("ground_truth"))
+def _usable(traces: DataFrame) -> DataFrame:
+    return with_ground_truth(traces).where(F.isnotnull("ground_truth"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_elements, json_members, json_string, json_value
 from millrace.operators.json_patch import patch_documents
-from millrace.operators.reshape import compute_once, list_elements, parse_json_objects
+from millrace.operators.reshape import compute_once, list_elements, narrow_list, parse_json_objects
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import output_folder
@@ -24,6 +24,11 @@ def read_traces(spark: SparkSession, source: Source, *columns: str) -> DataFrame
     return read_raw(spark, source, "agent_runs").select("trace_id", *columns).distinct()
 
 
+def runs_with_calls(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
+    """Return the recorded rows, repeats included, with only the given fields of their tool calls."""
+    return narrow_list(read_raw(spark, source, "agent_runs"), "tool_calls", *fields)
+
+
 def with_ground_truth(rows: DataFrame) -> DataFrame:
     """Add the struct ``ground_truth`` of expected ``tools``, in order, and expected ``answer``.
 
@@ -53,7 +58,8 @@ def eval_dataset_load(spark: SparkSession, source: Source, out_dir: str | None =
 
 def tool_calls_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """One row per tool call. A trace without calls keeps one row, with nulls for the call."""
-    traces = read_traces(spark, source, "run_name", "tool_calls")
+    runs = runs_with_calls(spark, source, "tool_name", "error_text", "duration_ms")
+    traces = runs.select("trace_id", "run_name", "tool_calls").distinct()
     calls = list_elements(traces, "tool_calls", ["trace_id", "run_name"], "call_no", outer=True)
     failed = F.when(F.isnotnull("call_no"), F.isnotnull("error_text"))
     return calls.select("trace_id", "call_no", "run_name", "tool_name", "duration_ms", failed.alias("failed"))

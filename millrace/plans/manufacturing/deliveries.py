@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.defaults import AS_OF
 from millrace.functions.dates import week_start
 from millrace.functions.numbers import percent
+from millrace.operators.reshape import narrow_list
 from millrace.plans.manufacturing.tables import deliveries_of
 from millrace.sources.raw import Source, read_raw
 
@@ -18,7 +19,7 @@ ON_TIME_TARGET_PCT = 95
 
 def on_time_delivery(spark: SparkSession, source: Source, target_pct: int = ON_TIME_TARGET_PCT) -> DataFrame:
     """The on-time percentage of every plant and product, against the target."""
-    deliveries = deliveries_of(read_raw(spark, source, "work_orders"))
+    deliveries = deliveries_of(narrow_list(read_raw(spark, source, "work_orders"), "deliveries", "on_time"))
     return deliveries.groupBy("plant_id", "product_name").agg(*_punctuality(target_pct))
 
 
@@ -26,7 +27,7 @@ def on_time_weekly_trend(spark: SparkSession, source: Source, target_pct: int =
     """Each plant's on-time percentage per promised week, with the change from its last week with deliveries."""
     earlier = F.lag("on_time_pct").over(Window.partitionBy("plant_id").orderBy("week_start"))
     return (
-        deliveries_of(read_raw(spark, source, "work_orders"))
+        deliveries_of(narrow_list(read_raw(spark, source, "work_orders"), "deliveries", "promise_date", "on_time"))
         .where(F.isnotnull("promise_date"))
         .groupBy("plant_id", week_start("promise_date").alias("week_start"))
         .agg(*_punctuality(target_pct))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ def work_orders_due(
 ) -> DataFrame:
     """The work orders due around next Monday on the chosen lines (all by default), with their shortages."""
     due = read_raw(spark, source, "work_orders").where(_is_due(next_monday(as_of.date()), lines))
-    return due.withColumn("shortages", count_elements("materials", _is_short)).drop("materials", "deliveries", "issues")
+    return due.withColumn("shortages", _count_materials(operator.lt)).drop("materials", "deliveries", "issues")
 
 
 def material_availability_check(
@@ -40,8 +41,8 @@ def material_availability_check(
     """
     target = next_monday(as_of.date())
     due = _is_due(target, lines)
-    materials = F.sum(count_elements("materials"))
-    in_stock = F.sum(count_elements("materials", lambda material: ~_is_short(material)))
+    materials = F.sum(count_elements("materials.qty_required"))
+    in_stock = F.sum(_count_materials(operator.ge))
     return (
         read_raw(spark, source, "work_orders")
         .groupBy("plant_id")
@@ -50,7 +51,7 @@ def material_availability_check(
             F.count_if(due).alias("orders_due"),
             F.count_if(due & ~F.col("material_status").eqNullSafe("Available")).alias("orders_at_risk"),
             materials.alias("materials"),
-            F.sum(count_elements("materials", _is_short)).alias("shortages"),
+            F.sum(_count_materials(operator.lt)).alias("shortages"),
             or_zero(percent(in_stock, materials), "double").alias("available_pct"),
         )
     )
@@ -100,5 +101,9 @@ def _is_due(target: date, lines: Sequence[str] | None) -> Column:
     return in_window if lines is None else in_window & F.col("production_line").isin(list(lines))
 
 
-def _is_short(material: Column) -> Column:
-    return material.qty_on_hand < material.qty_required
+def _count_materials(stock_against_need: Callable[[Column, Column], Column]) -> Column:
+    """A work order's materials for which the comparison holds; one with a missing quantity never counts."""
+    outcomes = F.zip_with(
+        "materials.qty_on_hand", "materials.qty_required", lambda stock, need: stock_against_need(stock, need)
+    )
+    return count_elements(outcomes, lambda holds: holds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import hour_boundaries
 from millrace.operators.metrics import MetricsModel, Table, count, mean, percentage, same_named, total
-from millrace.operators.reshape import list_elements, stack_named
+from millrace.operators.reshape import list_elements, narrow_list, stack_named
 from millrace.sources import master_codes
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import replace_tables
@@ -43,6 +43,8 @@ def issues_of(work_orders: DataFrame) -> DataFrame:
 def manufacturing_model(spark: SparkSession, source: Source) -> MetricsModel:
     """Declare the governed metrics. The three tables line up on plant and production line."""
     work_orders = read_raw(spark, source, "work_orders")
+    issue_dimensions = ("issue_id", "issue_type", "severity", "created_at")
+    issues = issues_of(narrow_list(work_orders, "issues", *issue_dimensions, "status", "resolved_at"))
     return MetricsModel(
         production=Table(
             read_raw(spark, source, "daily_production"),
@@ -69,11 +71,8 @@ def manufacturing_model(spark: SparkSession, source: Source) -> MetricsModel:
             },
         ),
         issues=Table(
-            issues_of(work_orders).withColumn("resolution_hours", hour_boundaries("created_at", "resolved_at")),
-            dimensions={
-                **same_named(*_WORK_ORDER, "issue_id", "issue_type", "severity", "created_at"),
-                "issue_status": "status",
-            },
+            issues.withColumn("resolution_hours", hour_boundaries("created_at", "resolved_at")),
+            dimensions={**same_named(*_WORK_ORDER, *issue_dimensions), "issue_status": "status"},
             metrics={
                 "issue_count": count(),
                 "open_issue_count": count("status = 'Open'"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import data_tests
 from millrace.operators.data_tests import ColumnTest, accepted_values, not_null, unique
-from millrace.operators.reshape import list_elements, stack_named
+from millrace.operators.reshape import list_elements, narrow_list, stack_named
 from millrace.operators.validation import Check, TableRules, vet_checks
 from millrace.sources import master_codes
 from millrace.sources.raw import Source, read_raw
@@ -82,7 +82,7 @@ def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     raw = partial(read_raw, spark, source)
     lines, orders, customers = raw("order_lines"), raw("sales_orders"), raw("erp_customers")
     accounts, companies = raw("crm_accounts"), master_codes.companies(raw("master_codes"))
-    shipments = list_elements(orders, "shipments", ["order_id"])
+    shipments = list_elements(narrow_list(orders, "shipments", "fulfillment_id"), "shipments", ["order_id"])
     return stack_named(
         "join_name",
         lines_to_shipments=data_tests.join_fanout(lines, "order_id", shipments, "order_id"),

@@ -9,7 +9,7 @@ from millrace.operators.json_patch import patch_documents
 from millrace.plans.assistants import evaluation, judging, traces
 from millrace.sources.literals import literal_rows
 from millrace.sources.stored import StoredTable
-from tests.support import duckdb_over, rows_of, source_of
+from tests.support import duckdb_over, final_plan, rows_of, settings, source_of
 
 TRUTH = json.dumps({"ground_truth_invocations": [{"tool_name": "reader"}], "ground_truth_output": "The count."})
 
@@ -97,3 +97,8 @@ def test_every_trace_gets_a_rating(spark, data_dir):
     expected = duckdb_over(data_dir).sql("SELECT DISTINCT trace_id FROM agent_runs ORDER BY 1").fetchall()
     assert [row[:1] for row in ratings] == expected
     assert all(0 <= consistency <= 1 for _, consistency in ratings)
+
+
+def test_tool_outputs_are_not_read_to_score_tool_choice(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        assert "tool_output" not in final_plan(evaluation.tool_selection_score(spark, sample_dir))

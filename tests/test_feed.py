@@ -138,6 +138,19 @@ def test_a_failed_batch_is_reported_and_lands_once_corrected(spark, out_dir):
     assert rows_of(report, "batch_id", "landed_rows", "landed_amount") == [(1, 1, Decimal(10)), (2, 2, Decimal(20))]
 
 
+def test_rows_stored_after_their_batch_landed_are_not_lost(spark, table):
+    table.insert_whole_batches(feed(spark, order(1)), "batch_id")
+    table.insert_whole_batches(feed(spark, order(1), order(2)), "batch_id")
+    assert rows_of(table.rows.read(), "feed_id") == [(1,), (2,)]
+
+
+def test_two_failed_updates_of_one_row_are_both_logged(spark, table):
+    table.insert(feed(spark, order(1)))
+    for amount in (-1, 10**9, -1):
+        table.update(F.lit(True), {"total_amount": F.lit(amount)})
+    assert rows_of(table.errors.read(), "error_code") == [("CAST",), ("CHECK",)]
+
+
 def test_rerunning_the_merge_job_leaves_the_same_values(spark, messy_dir, out_dir):
     first = changes.order_merge_upsert(spark, messy_dir, out_dir)
     errors = StoredTable(spark, f"{out_dir}/merged_orders_errors")
