@@ -20,8 +20,12 @@ BUCKETS = 2**18
 # The weights take 1 MB per class, and every executor gets a copy.
 MAX_CLASSES = 256
 
+# Each class counts as having this many more texts of average wording.
 SMOOTHING = 1.0
 
+# A feature is used if its chi-square against a field lies this many standard deviations above chance.
+SIGNIFICANCE = 6
+
 # Every text has this feature, so its counts are the sizes of the classes.
 _ALWAYS = BUCKETS
 
@@ -94,7 +98,7 @@ def _log_odds(counts: pa.Table, choices: list[np.ndarray]) -> tuple[np.ndarray,
         present = (seen[:, choice] + SMOOTHING * overall) / (size + SMOOTHING)
         # A feature that is spread over the classes as chance would have it only adds noise.
         chi_square = ((seen[:, choice] - size * overall) ** 2 / (size * overall * (1 - overall))).sum(axis=1)
-        telling = chi_square > len(choice) - 1 + 6 * np.sqrt(2 * len(choice))
+        telling = chi_square > len(choice) - 1 + SIGNIFICANCE * np.sqrt(2 * len(choice))
         weights[:-2, choice] = np.log(present / (1 - present)) * telling[:, None]
         weights[-2, choice] = np.log(size) + np.log1p(-present[telling]).sum(axis=0)
 

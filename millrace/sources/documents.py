@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,11 +16,12 @@ from millrace.sources.files import file_system
 def write_documents(rows: DataFrame, name: str, text: str, folder: str) -> None:
     """Write column ``text`` of each row as the raw UTF-8 file ``folder/<name>``.
 
-    Executors write the files. Names must be unique; a retried task or a rerun writes the same files again.
+    Spark's writers choose their own file names, so executors write these through Arrow's file systems. Names must
+    be unique; a retried task or a rerun writes the same files again.
     """
     system, location = file_system(rows.sparkSession, folder)
     system.mkdirs(location)
-    uri = system.makeQualified(location).toUri().toASCIIString()
+    uri = re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
