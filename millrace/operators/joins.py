@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds at least one row in this many, so there are never more hot keys than that.
+HOT_ONE_IN = 50
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -20,17 +23,47 @@ def lookup_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not nulls_match:
-        for key in keys:
-            lookup = lookup.where(F.col(key).isNotNull())
+        keyed = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        lookup = lookup.where(keyed)
+        if how in ("inner", "left_semi"):
+            rows = rows.where(keyed)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``lookup_join`` that spreads the hottest keys itself, whatever Spark's thresholds for splitting are.
+
+    A hot key's rows are dealt out by a hash of ``spread_by``, a column that differs among them, and its lookup
+    rows are repeated for every share. Finding those keys runs one pass over the key column straight away, unless
+    the lookup will be broadcast; so this suits rows that come directly from a table.
+    """
+    hot = [] if _fits_broadcast(lookup) else _hot_keys(rows, key)
+    if not hot:
+        return lookup_join(rows, lookup, key, how)
+    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.when(F.isnull(key) | F.col(key).isin(hot), shares).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup_join(dealt, repeated, [key, "_salt"], how).drop("_salt")
+
+
+def with_children(parents: DataFrame, children: DataFrame, key: str, child_id: str) -> DataFrame:
     """Left join parents to their children, of which one parent may have very many.
 
-    Spark cannot split the right side of a left join, so this is an inner join plus the childless parents.
+    The right side of a left join cannot be split, so this is an inner join plus the childless parents.
     """
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return childless.unionByName(lookup_join(children, parents, key, "inner"), allowMissingColumns=True)
+    return childless.unionByName(salted_join(children, parents, key, child_id), allowMissingColumns=True)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """Estimate the hot keys with a sketch of fixed size. A wrong guess costs only time."""
+    commonest, total = rows.selectExpr(f"approx_top_k(`{key}`, {HOT_ONE_IN})", "count(*)").first()
+    return [value for value, count in commonest if count * HOT_ONE_IN >= total]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup_join, with_children
+from millrace.operators.joins import salted_join, with_children
 from millrace.operators.ranking import top_with_ties
 from millrace.operators.reshape import list_elements
 from millrace.sources.raw import Source, read_raw
@@ -20,6 +20,7 @@ def customers_with_recent_orders(spark: SparkSession, source: Source, since: dat
         read_raw(spark, source, "erp_customers").select("customer_number", "customer_name"),
         recent.select("customer_number", "order_id", "order_date"),
         "customer_number",
+        child_id="order_id",
     ).select("customer_number", "order_id", "customer_name", "order_date")
 
 
@@ -27,7 +28,7 @@ def top_deals_per_owner(spark: SparkSession, source: Source, k: int = 3) -> Data
     """The ``k`` largest deals of each account owner. Ties share a rank and are all kept."""
     owners = read_raw(spark, source, "crm_accounts").select("account_id", "owner_name")
     deals = read_raw(spark, source, "crm_opportunities").where(F.isnotnull("amount"))
-    owned = lookup_join(deals, owners, "account_id", "inner")
+    owned = salted_join(deals, owners, "account_id", "opportunity_id")
     owned = owned.select("opportunity_id", "owner_name", "account_id", "stage_name", "amount")
     return top_with_ties(owned, ["owner_name"], "amount", k, "deal_rank")
 

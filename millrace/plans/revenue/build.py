@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.data_tests import accepted_values, not_null, run_column_tests, unique
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import lookup_join, salted_join
 from millrace.plans.revenue import models
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable, replace_tables
@@ -65,7 +65,8 @@ def net_revenue_fact(
     products = read_raw(spark, source, "part").withColumnRenamed("p_partkey", "part_id")
     line_total = F.col("l_quantity") * F.col("p_retailprice")
     paid_share = 1 - F.coalesce("l_discount", F.lit(0.0)) / full_discount
-    fact = lookup_join(lookup_join(lines, orders, "order_id", "inner"), products, "part_id", "inner").select(
+    priced = salted_join(lines, products, "part_id", "order_id")
+    fact = lookup_join(priced, orders, "order_id", "inner").select(
         "order_id",
         F.col("l_linenumber").alias("line_number"),
         F.col("o_custkey").alias("customer_id"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import month_start
 from millrace.functions.numbers import MONEY, or_zero, sum_where
 from millrace.functions.text import decode
-from millrace.operators.joins import lookup_join, with_children
+from millrace.operators.joins import lookup_join, salted_join, with_children
 from millrace.sources import master_codes
 from millrace.sources.raw import Source, read_raw
 
@@ -72,7 +72,7 @@ def customer_master(spark: SparkSession, source: Source) -> DataFrame:
         F.col("erp_link").alias("customer_number"), *(F.col(name).alias(f"crm_{name}") for name in account_columns)
     )
     return (
-        with_children(read_raw(spark, source, "erp_customers"), accounts, "customer_number")
+        with_children(read_raw(spark, source, "erp_customers"), accounts, "customer_number", "crm_account_id")
         .join(master_codes.countries(codes), "country_code", "left")
         .join(master_codes.companies(codes), "country_code", "left")
         .select(
@@ -102,7 +102,7 @@ def order_lines_enriched(spark: SparkSession, source: Source) -> DataFrame:
     lines = read_raw(spark, source, "order_lines").select(*line_columns)
     headers = read_raw(spark, source, "sales_orders").select("order_id", *header_columns)
     return (
-        lookup_join(lines, headers, "order_id", "inner")
+        salted_join(lines, headers, "order_id", "line_item_id")
         .join(master_codes.materials(read_raw(spark, source, "master_codes")), "material_number", "left")
         .select(
             *line_columns,
@@ -147,7 +147,7 @@ def opportunity_enriched(spark: SparkSession, source: Source) -> DataFrame:
         decode("stage_name", STAGE_CATEGORIES, "EARLY_STAGE").alias("stage_category"),
         F.datediff("close_date", "created_date").alias("days_to_close"),
     )
-    return lookup_join(deals, accounts, "account_id", "inner")
+    return salted_join(deals, accounts, "account_id", "opportunity_id")
 
 
 def customer_360(spark: SparkSession, source: Source) -> DataFrame:
@@ -171,6 +171,7 @@ def revenue_summary(spark: SparkSession, source: Source) -> DataFrame:
 def summarize_customers(customers: DataFrame, lines: DataFrame, deals: DataFrame) -> DataFrame:
     """``customer_360`` from the three cleaned models. All rows of a repeated customer carry the same figures."""
     history = lines.groupBy("customer_number").agg(
+        F.count("*").alias("order_lines"),
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("material_number").alias("unique_materials"),
         F.sum("line_total").alias("order_value"),
@@ -184,7 +185,8 @@ def summarize_customers(customers: DataFrame, lines: DataFrame, deals: DataFrame
         F.avg(F.when(is_won(), F.col("days_to_close"))).alias("avg_days_to_close"),
         sum_where(~F.col("stage_category").isin("WON", "LOST"), "amount").alias("open_amount"),
     )
-    has_orders, has_wins = or_zero("total_orders") > 0, or_zero("won_deals") > 0
+    # Going by lines spares a reader of the status alone the distinct count.
+    has_orders, has_wins = or_zero("order_lines") > 0, or_zero("won_deals") > 0
     engagement = (
         F.when(has_orders & has_wins, ENGAGEMENT[True, True])
         .when(has_orders, ENGAGEMENT[True, False])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_start
 from millrace.functions.numbers import exact, or_zero, ratio, rounded_ratio, sum_where
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import lookup_join, salted_join
 from millrace.plans.revenue.models import LINE_MONEY, is_won, line_total, pair_monthly_revenue
 from millrace.sources.raw import Source, read_raw
 
@@ -86,7 +86,7 @@ def reconciliation_drilldown(
     orders, deals = _period_entries(spark, source, start, end)
     lines = read_raw(spark, source, "order_lines")
     flagged = _variances(orders, lines, deals, threshold).where("flagged").select("customer_number").distinct()
-    erp_entries = lookup_join(lines.drop("currency"), orders, "order_id", "inner").select(
+    erp_entries = salted_join(lines.drop("currency"), orders, "order_id", "line_item_id").select(
         F.lit("ERP").alias("side"),
         F.col("line_item_id").cast("string").alias("entry_id"),
         "customer_number",
@@ -154,7 +154,7 @@ def _period_entries(
     orders = read_raw(spark, source, "sales_orders").where(F.col("order_date").between(start, end))
     deals = read_raw(spark, source, "crm_opportunities").where(is_won() & F.col("close_date").between(start, end))
     links = read_raw(spark, source, "crm_accounts").select("account_id", "erp_link")
-    return orders, lookup_join(deals, links, "account_id", "inner")
+    return orders, salted_join(deals, links, "account_id", "opportunity_id")
 
 
 def _variances(orders: DataFrame, lines: DataFrame, deals: DataFrame, threshold: float) -> DataFrame:

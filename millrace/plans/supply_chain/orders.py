@@ -9,7 +9,7 @@ from millrace.functions.dates import month_start
 from millrace.functions.lists import count_elements
 from millrace.functions.numbers import MONEY, or_zero, percent
 from millrace.functions.text import mentions
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import salted_join
 from millrace.operators.reshape import list_elements, stack
 from millrace.plans.supply_chain.model import shipments_of
 from millrace.sources import master_codes
@@ -100,7 +100,7 @@ def daily_product_grid(spark: SparkSession, source: Source) -> DataFrame:
         F.explode("days").alias("sale_date"), "material_number", F.col("material_description").alias("product_name")
     )
     sales = (
-        lookup_join(read_raw(spark, source, "order_lines"), orders, "order_id", "inner")
+        salted_join(read_raw(spark, source, "order_lines"), orders, "order_id", "line_item_id")
         .groupBy("sale_date", "material_number")
         .agg(F.count("*").alias("line_count"), F.sum("total_amount").alias("total_sales"))
     )
@@ -115,9 +115,9 @@ def approx_distinct_metrics(spark: SparkSession, source: Source) -> DataFrame:
     The lines are sketched once per month; the overall figures come from merging those sketches.
     """
     orders = read_raw(spark, source, "sales_orders").where(F.isnotnull("order_date"))
-    lines = read_raw(spark, source, "order_lines").select("order_id", "category")
+    orders = orders.select("order_id", "order_date", "customer_number")
     months = (
-        lookup_join(lines, orders, "order_id", "inner")
+        salted_join(read_raw(spark, source, "order_lines"), orders, "order_id", "line_item_id")
         .groupBy("category", month_start("order_date").alias("month"))
         .agg(
             F.count("*").alias("lines"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -87,6 +88,12 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the frame's rows that its busiest task produces."""
+    tasks = Counter(rows_of(frame.selectExpr("spark_partition_id()")))
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -7,7 +7,7 @@ from millrace.catalog import JOBS
 from millrace.sources.raw import read_raw
 from millrace.sources.schemas import RAW_SCHEMAS
 from tests.expected import sql_of
-from tests.support import assert_matches_sql, duckdb_over, final_plan, settings
+from tests.support import assert_matches_sql, duckdb_over, final_plan, largest_task_share, settings
 
 # Spark's thresholds, scaled down to the sample tables.
 AS_IF_HUGE = {
@@ -20,23 +20,35 @@ AS_IF_HUGE = {
 }
 
 
+def with_hot_key(spark, folder, table, key):
+    """Return the tables, for Spark and for DuckDB, with one value of the key in a third of the table's rows."""
+    source = {name: read_raw(spark, folder, name) for name in RAW_SCHEMAS}
+    rows = source[table]
+    hot_value = rows.where(F.col(key).cast("string") != "").agg(F.mode(key, deterministic=True)).first()[0]
+    a_third = F.pmod(F.xxhash64(rows.columns[0]), 3) == 0
+    source[table] = rows.withColumn(key, F.when(a_third, hot_value).otherwise(F.col(key))).repartition(8)
+    return source, duckdb_over(folder).register(table, source[table].toArrow())
+
+
 @pytest.mark.parametrize(
     ("name", "table", "key"),
     [
         ("order_lines_enriched", "order_lines", "order_id"),
         ("opportunity_enriched", "crm_opportunities", "account_id"),
         ("customers_with_recent_orders", "sales_orders", "customer_number"),
-        ("account_variance", "crm_accounts", "erp_link"),
     ],
 )
-def test_a_hot_join_key_is_split(spark, sample_dir, name, table, key):
-    source = {raw: read_raw(spark, sample_dir, raw) for raw in RAW_SCHEMAS}
-    rows = source[table]
-    hot_value = rows.agg(F.max(key)).first()[0]
-    a_third = F.pmod(F.xxhash64(rows.columns[0]), 3) == 0
-    source[table] = rows.withColumn(key, F.when(a_third, hot_value).otherwise(F.col(key))).repartition(8)
+def test_a_raw_tables_hot_key_is_spread_without_adaptive_execution(spark, sample_dir, name, table, key):
+    source, connection = with_hot_key(spark, sample_dir, table, key)
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": False}):
+        result = JOBS[name](spark, source)
+        assert largest_task_share(result) < 0.15
+        assert_matches_sql(result, connection, sql_of(name))
 
+
+def test_a_later_joins_hot_key_is_split_by_adaptive_execution(spark, sample_dir):
+    source, connection = with_hot_key(spark, sample_dir, "crm_accounts", "erp_link")
     with settings(spark, AS_IF_HUGE):
-        result = JOBS[name](spark, source)
+        result = JOBS["account_variance"](spark, source)
         assert "skew=true" in final_plan(result)
-        assert_matches_sql(result, duckdb_over(sample_dir).register(table, source[table].toArrow()), sql_of(name))
+        assert_matches_sql(result, connection, sql_of("account_variance"))

@@ -5,9 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators import ranking
-from millrace.operators.joins import lookup_join, with_children
+from millrace.operators.joins import lookup_join, salted_join, with_children
 from millrace.sources.literals import literal_rows
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, largest_task_share, rows_of, settings
 
 MANY_SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -80,6 +80,21 @@ def test_null_keys_match_only_on_request(spark, nulls_match, for_null):
     assert rows_of(joined) == [(None, for_null), ("", 1)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_with_even_tasks(spark, skewed, how):
+    lookup = literal_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, found int")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(skewed, lookup, "key", "id", how)
+        assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how), *joined.columns)
+        assert largest_task_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("kept", ["false", "key IS NULL"])
+def test_a_salted_join_takes_rows_without_any_key(skewed, kept):
+    rows = skewed.where(kept)
+    assert salted_join(rows, skewed.select("key").distinct(), "key", "id", "left").count() == rows.count()
+
+
 def test_with_children_equals_a_left_join(spark, skewed):
     parents = literal_rows(spark, [("hot", 1), ("childless", 2), (None, 3)], "key string, parent int")
-    assert rows_of(with_children(parents, skewed, "key")) == rows_of(parents.join(skewed, "key", "left"))
+    assert rows_of(with_children(parents, skewed, "key", "id")) == rows_of(parents.join(skewed, "key", "left"))
