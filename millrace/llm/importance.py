@@ -18,16 +18,20 @@ from millrace.llm.batches import Words, map_texts, slices, utf8_texts, window_ha
 from millrace.llm.steps import broadcast_if_small, store
 from millrace.operators.ranking import number_rows
 
-BUCKETS = 1 << 16
+BUCKETS = 10_000
+
+# All n-grams of a longer text are scaled to weigh this much together, in the counts and in its own weight.
+# Otherwise a few very long documents would set both models, and length would outweigh quality.
+EXAMPLE_GRAMS = 256
 
 # The target model is smoothed with this many n-grams per bucket, spread as in the raw model.
-PRIOR_WEIGHT = 0.1
+PRIOR_WEIGHT = 1.0
 
 
 def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 0) -> DataFrame:
     """Return each row's ``doc_id``, whether it is ``selected``, its ``log_weight`` and its ``score``.
 
-    The nearest whole number to ``share`` of the rows is selected. ``score`` is the log weight per n-gram: above zero,
+    The nearest whole number to ``share`` of the rows is selected. ``score`` is the mean log ratio: above zero,
     a text is more like the target than like the corpus. The noise depends only on ``doc_id`` and ``seed``.
 
     A text without words, null included, has weight and score zero and is drawn after all others. Ties go to the
@@ -38,19 +42,19 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     model = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batch: pa.RecordBatch) -> dict:
-        text, bucket = _ngrams(batch["text"], len(model.value))
+        text, bucket, mass = _ngrams(batch["text"], len(model.value))
         return {
             "doc_id": batch["doc_id"],
-            "n_grams": np.bincount(text, minlength=len(batch)),
-            "log_weight": np.bincount(text, model.value[bucket], len(batch)),
+            "mass": np.bincount(text, mass, len(batch)),
+            "log_weight": np.bincount(text, mass * model.value[bucket], len(batch)),
         }
 
-    weights = store(map_texts(utf8_texts(docs), weigh, "doc_id long, n_grams long, log_weight double"), "weights")
+    weights = store(map_texts(utf8_texts(docs), weigh, "doc_id long, mass double, log_weight double"), "weights")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / (1 << 52)
-    keyed = weights.withColumn("key", F.when(F.col("n_grams") > 0, F.col("log_weight") - F.log(-F.log(uniform))))
+    keyed = weights.withColumn("key", F.when(F.col("mass") > 0, F.col("log_weight") - F.log(-F.log(uniform))))
     drawn = number_rows(keyed, [], [F.desc("key"), "doc_id"], "draw")
     selected = F.col("draw") <= round(share * weights.count())
-    score = F.col("log_weight") / F.greatest("n_grams", F.lit(1))
+    score = F.col("log_weight") / F.greatest("mass", F.lit(1))
     return drawn.select("doc_id", selected.alias("selected"), "log_weight", score.alias("score"))
 
 
@@ -62,17 +66,17 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, buckets: int = BUCKET
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, buckets), np.int64)
+        raw, target = np.zeros((2, buckets))
         for batch in slices(batches):
-            text, bucket = _ngrams(batch["text"], buckets)
-            raw += np.bincount(bucket, minlength=buckets)
-            target += np.bincount(bucket[batch["wanted"].to_numpy(zero_copy_only=False)[text]], minlength=buckets)
+            text, bucket, mass = _ngrams(batch["text"], buckets)
+            raw += np.bincount(bucket, mass, buckets)
+            target += np.bincount(bucket, mass * batch["wanted"].to_numpy(zero_copy_only=False)[text], buckets)
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
     wanted = store(target_ids.select("doc_id", F.lit(True).alias("wanted")).distinct(), "target")
     marked = utf8_texts(docs).join(broadcast_if_small(wanted), "doc_id", "left").fillna({"wanted": False})
-    counts = marked.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").sum("raw", "target")
+    counts = marked.mapInArrow(count, "bucket long, raw double, target double").groupBy("bucket").sum("raw", "target")
     seen, raw, target = (column.to_numpy() for column in counts.toArrow().columns)
 
     log_ratios, prior = np.zeros(buckets), PRIOR_WEIGHT * buckets
@@ -80,9 +84,10 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, buckets: int = BUCKET
     return log_ratios
 
 
-def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the text and the bucket of every word and word pair. Case and punctuation count: they betray junk."""
+def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the text, bucket and mass of every word and word pair. Case and punctuation count: they betray junk."""
     words = Words(texts)
     hashes, pairs = words.hashes(), np.flatnonzero(words.left > 1)
-    hashes = np.append(hashes, window_hashes(hashes, 2)[pairs])
-    return np.append(words.text, words.text[pairs]), ((hashes >> 32) * buckets >> 32).view(np.int64)
+    hashes, text = np.append(hashes, window_hashes(hashes, 2)[pairs]), np.append(words.text, words.text[pairs])
+    mass = EXAMPLE_GRAMS / np.maximum(np.bincount(text), EXAMPLE_GRAMS)
+    return text, ((hashes >> 32) * buckets >> 32).view(np.int64), mass[text]
