@@ -196,7 +196,8 @@ def _readings(texts: pa.Array, classify: Memo) -> Iterator[_Reading]:
     kind, value = kind[first], np.diff(np.cumsum(value)[last], prepend=np.uint64(0))
     slot = kind != _FIXED
     placeholders = np.array([xxh3_64_intdigest(b"", seed) for seed in range(_UNIT + 1)], np.uint64)
-    yield _Reading(False, np.where(slot, placeholders[kind], value), value, slot, text[first], place[first], place[last])
+    symbol = np.where(slot, placeholders[kind], value)
+    yield _Reading(False, symbol, value, slot, text[first], place[first], place[last])
 
 
 def _classify(word: bytes) -> bytes:

@@ -88,14 +88,15 @@ def scan_licenses(
     )
     scanned = store(scanned, "blocks")
 
-    found = containment_join(scanned.select("row", F.posexplode("blocks").alias("block", "tokens")), templates, threshold)
+    per_block = scanned.select("row", F.posexplode("blocks").alias("block", "tokens"))
+    found = containment_join(per_block, templates, threshold)
     found = found.groupBy("row").agg(F.collect_set(F.struct("block", "label", "containment")).alias("matches"))
     matches = F.coalesce(F.sort_array("matches"), F.array()).alias("matches")
     return scanned.join(found, "row", "left").select("doc_id", "n_words", "mentions", matches)
 
 
 def containment_join(blocks: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
-    """Pair blocks, given by their distinct ``tokens``, with the ``label`` and ``containment`` of each matching template.
+    """Pair blocks of distinct ``tokens`` with the ``label`` and ``containment`` of each template that they match.
 
     What is collected and broadcast is bounded by the templates' own words, so no block is ever shuffled.
     """
@@ -117,7 +118,8 @@ def containment_join(blocks: DataFrame, templates: Mapping[str, str], threshold:
 
     long_enough = F.size("ranked") >= F.col("needed")
     enough_left = F.least(F.size("ranked") - F.col("at"), F.size("template") - F.col("place")) >= F.col("needed")
-    verified = compute_once(candidates.where(long_enough & enough_left), "both", F.array_intersect("ranked", "template"))
+    candidates = candidates.where(long_enough & enough_left)
+    verified = compute_once(candidates, "both", F.array_intersect("ranked", "template"))
     # A pair that shares several prefix words is reported for the first of them.
     verified = verified.where((F.size("both") >= F.col("needed")) & (F.array_min("both") == F.col("token")))
     return verified.select(*blocks.columns, "label", (F.size("both") / F.size("template")).alias("containment"))
@@ -148,8 +150,8 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
 
     def places(phrase: list[str], label: str) -> Column:
         all_there = reduce(Column.__and__, (F.array_contains(words, word) for word in phrase))
-        starts = F.sequence(F.lit(0), F.size(words) - 1)
-        starts = F.filter(starts, lambda i: (words[i] == phrase[0]) & (F.slice(words, i + 1, len(phrase)) == F.lit(phrase)))
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: words[i] == phrase[0])
+        starts = F.filter(starts, lambda i: F.slice(words, i + 1, len(phrase)) == F.lit(phrase))
         found = F.transform(starts, lambda i: F.struct(i.cast("long").alias("word"), F.lit(label).alias("label")))
         return F.when(all_there, found).otherwise(none)
 

@@ -64,7 +64,7 @@ FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id) GROUP BY doc
 QUALITY_RULE_VERDICTS = rf"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 triples AS (
     SELECT doc_id, unnest(range(len(words) - 2)) AS place,

@@ -72,12 +72,13 @@ def judge_urls(
 def probe_filter(rows: DataFrame, entries: DataFrame, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """Add ``possible``: true for every ``canonical_url`` among the entries, and for about one in 200 of the others."""
     blocks = min(entries.count() // URLS_PER_BLOCK + 1, most_blocks)
-    hashes = {"block": F.pmod(F.xxhash64("canonical_url"), F.lit(blocks)), "bits": F.xxhash64("canonical_url", F.lit(1))}
+    url = F.col("canonical_url")
+    hashes = {"block": F.pmod(F.xxhash64(url), F.lit(blocks)), "bits": F.xxhash64(url, F.lit(1))}
     bits = {f"lane_{i}": F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * i}) & 63))") for i in range(LANES)}
 
     bloom = entries.withColumns(hashes).groupBy("block").agg(*(F.bit_or(bit).alias(lane) for lane, bit in bits.items()))
     all_set = reduce(Column.__and__, (F.col(lane).bitwiseAND(bit) != 0 for lane, bit in bits.items()))
-    possible = F.coalesce(F.isnotnull("canonical_url") & all_set, F.lit(False))
+    possible = F.coalesce(url.isNotNull() & all_set, F.lit(False))
     return rows.withColumns(hashes).join(F.broadcast(bloom), "block", "left").select(*rows, possible.alias("possible"))
 
 

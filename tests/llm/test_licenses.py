@@ -29,7 +29,8 @@ def test_the_filters_lose_no_pair(spark, threshold):
         for block, tokens in blocks
         for text, label in templates.items()
     ]
-    pairs = containment_join(literal_rows(spark, blocks, "block int, tokens array<string>"), templates, float(threshold))
+    table = literal_rows(spark, blocks, "block int, tokens array<string>")
+    pairs = containment_join(table, templates, float(threshold))
     expected = sorted((block, label, float(share)) for block, label, share in shares if share >= Fraction(threshold))
     assert rows_of(pairs, "block", "label", "containment") == expected
 

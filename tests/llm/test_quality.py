@@ -38,7 +38,7 @@ def test_measures_worked_out_by_hand(spark):
 def test_each_rule_rejects_its_junk_and_clean_rows_keep_their_columns(spark):
     clean = [(None, prose(20, 50)), (100, prose(21, 80)), (100, prose(21, 80))]
     docs = documents(spark, [*enumerate(JUNK.values()), *clean])
-    assert {estimate.rule: estimate.rejected_share for estimate in estimate_rules(docs, RULES)} == dict.fromkeys(JUNK, 0.1)
+    assert {rule: share for rule, share, _ in estimate_rules(docs, RULES)} == dict.fromkeys(JUNK, 0.1)
     docs = docs.union(documents(spark, enumerate(ODD_TEXTS, 200)))
     assert rows_of(drop_low_quality(docs)) == [(*row, *CLASHING) for row in clean]
 
@@ -71,7 +71,7 @@ def test_resampling_separates_held_out_labels(spark, sample_dir):
     docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     known, held_out = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
     drawn = resample(docs, fit_log_ratios(docs, known.where("quality = 1")), known.agg(F.avg("quality")).first()[0])
-    selected = dict(rows_of(drawn.join(held_out, "doc_id").groupBy("quality").agg(F.avg(F.col("selected").cast("int")))))
+    selected = dict(rows_of(drawn.join(held_out, "doc_id").groupBy("quality").agg(F.expr("avg(int(selected))"))))
     assert selected[1] > 0.95 and selected[0] < 0.15
 
 

@@ -104,7 +104,8 @@ def test_packed_sequences_round_trip_on_odd_rows(spark):
     packed = pack_pieces(cut_pieces(documents(spark, rows), capacity=64).selectExpr("*", "0 AS row", "0 AS offset"), 64)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 64).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
-    assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 64) for row in sequences.values())
+    for row in sequences.values():
+        assert len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 64)
 
     found = Counter()
     for piece in packed.collect():
@@ -118,7 +119,8 @@ def test_the_packing_report_covers_every_id_with_little_padding(spark, sample_di
     rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     ids = {doc_id: [*library(BYTES)(text), 1] for doc_id, text in rows}
     covered, sequences = Counter(), defaultdict(list)
-    for doc_id, start, length, crc, doc_tokens, sequence, offset in rows_of(queries.sequence_packing(spark, sample_dir)):
+    report = queries.sequence_packing(spark, sample_dir)
+    for doc_id, start, length, crc, doc_tokens, sequence, offset in rows_of(report):
         assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
         assert crc == zlib.crc32(struct.pack(f"<{length}I", *ids[doc_id][start : start + length]))
         covered[doc_id] += length
