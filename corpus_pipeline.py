@@ -41,7 +41,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null texts stay; rows that share an id, or lack one, go together."""
+    """Drop the documents that hold a benchmark item.
+
+    Null texts stay. Rows that share an id, or lack one, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
