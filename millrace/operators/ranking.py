@@ -1,4 +1,4 @@
-"""Ordering within groups, without ever sending a whole group to one task."""
+"""Ordering within groups. No ranking sends a whole group to one task."""
 
 from __future__ import annotations
 
@@ -60,21 +60,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(position))
 
 
-def paginate(rows: DataFrame, keys: Sequence[str], order: Order, page_size: int) -> DataFrame:
-    """Add ``page``, from 1, so that no page of a group has more than ``page_size`` rows.
-
-    Use it before gathering a group into one value. Only groups that overflow a page are sorted.
-    """
-    overflowing = rows.groupBy(*keys).count().where(F.col("count") > page_size).select(*keys)
-    if overflowing.isEmpty():
-        return rows.withColumn("page", F.lit(1))
-    overflowing = materialize(overflowing, "overflowing")
-    short = lookup_join(rows, overflowing, keys, "left_anti", nulls_match=True).withColumn("page", F.lit(1))
-    long = number_rows(lookup_join(rows, overflowing, keys, "left_semi", nulls_match=True), keys, order, "page")
-    return short.unionByName(long.withColumn("page", F.expr(f"int((page - 1) div {page_size} + 1)")))
-
-
 def concat_in_order(text: str, order: Sequence[str], separator: str = "") -> Column:
-    """Aggregate: a page's texts strung together by ascending ``order``."""
+    """Aggregate: a group's texts strung together by ``order``, then by text. Spark limits one value to 2 GB."""
     entries = F.sort_array(F.collect_list(F.struct(*order, F.col(text).alias("text"))))
     return F.array_join(entries["text"], separator)

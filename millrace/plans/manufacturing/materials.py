@@ -13,16 +13,13 @@ from millrace.defaults import AS_OF
 from millrace.functions.dates import next_monday
 from millrace.functions.lists import count_elements
 from millrace.functions.numbers import or_zero, percent
-from millrace.operators.ranking import concat_in_order, paginate
+from millrace.operators.ranking import concat_in_order
 from millrace.plans.manufacturing.tables import materials_of
 from millrace.sources.raw import Source, read_raw
 
 # A work order counts as due from this long before the target Monday through this long after it.
 DUE_BEFORE, DUE_AFTER = timedelta(days=2), timedelta(days=5)
 
-# A list of orders is one value that one task has to hold.
-ORDERS_PER_ROW = 5_000_000
-
 
 def work_orders_due(
     spark: SparkSession, source: Source, as_of: datetime = AS_OF, lines: Sequence[str] | None = None
@@ -69,30 +66,19 @@ def material_shortages(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def material_availability_by_line(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, orders_per_row: int = ORDERS_PER_ROW
-) -> DataFrame:
-    """Each line's orders due around next Monday, and the share whose material is available.
-
-    A line with more than ``orders_per_row`` such orders continues in further rows, each with its own figures.
-    """
-    line, schedule = ["plant_id", "production_line"], ["due_date", "wo_id"]
-    due = (
-        read_raw(spark, source, "work_orders")
-        .where(_is_due(next_monday(as_of.date()), None) & F.isnotnull("production_line"))
-        .select(*line, *schedule, "material_status")
-    )
+def material_availability_by_line(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Each line's orders due around next Monday, and the share whose material is available."""
     available = F.count_if(F.col("material_status").contains("Available"))
     return (
-        paginate(due, line, schedule, orders_per_row)
-        .groupBy(*line, "page")
+        read_raw(spark, source, "work_orders")
+        .where(_is_due(next_monday(as_of.date()), None) & F.isnotnull("production_line"))
+        .groupBy("plant_id", "production_line")
         .agg(
             F.count("*").alias("orders_due"),
-            concat_in_order("wo_id", schedule, ",").alias("due_orders"),
+            concat_in_order("wo_id", ["due_date"], ",").alias("due_orders"),
             available.alias("orders_available"),
             percent(available, F.count("*")).alias("availability_pct"),
         )
-        .drop("page")
     )
 
 

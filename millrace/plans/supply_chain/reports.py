@@ -11,16 +11,13 @@ from millrace.defaults import AS_OF
 from millrace.functions.lists import count_elements
 from millrace.functions.numbers import or_zero
 from millrace.functions.text import fill_template, html_text, plain_text, template_fields
-from millrace.operators.ranking import concat_in_order, paginate
+from millrace.operators.ranking import concat_in_order
 from millrace.plans.supply_chain.model import shipped_on_time
 from millrace.sources.documents import write_documents
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import output_folder
 
-# A document is one value that one task has to hold; this many lines make about 130 MB.
-LINES_PER_PAGE = 1_000_000
-
 # The orders that get chased by hand, and so need their report as a file.
 URGENT_BACKORDERS = "status = 'backordered' AND priority = 'rush'"
 
@@ -44,7 +41,7 @@ HEADER = (
     "<dt>Priority</dt><dd>{priority}</dd><dt>Channel</dt><dd>{channel}</dd>"
     "<dt>Sales rep</dt><dd>{sales_rep}</dd></dl>"
 )
-BODY = "<h2>Lines</h2>{lines}{more}{total}<h2>Shipments</h2>{shipments}<footer>As of {time}</footer></body></html>"
+BODY = "<h2>Lines</h2>{lines}{total}<h2>Shipments</h2>{shipments}<footer>As of {time}</footer></body></html>"
 
 
 def order_reports(
@@ -53,15 +50,11 @@ def order_reports(
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
     export_where: str | None = URGENT_BACKORDERS,
-    lines_per_page: int = LINES_PER_PAGE,
 ) -> DataFrame:
-    """Store every order's report under a file name, and write files for the orders that meet ``export_where``.
-
-    An order too long for one document continues in further rows, with file names that end in the page number.
-    """
+    """Store every order's report under a file name, and write files for the orders that meet ``export_where``."""
     folder = output_folder(spark, out_dir)
     orders = read_raw(spark, source, "sales_orders")
-    rendered = render_reports(orders, read_raw(spark, source, "order_lines"), as_of, lines_per_page)
+    rendered = render_reports(orders, read_raw(spark, source, "order_lines"), as_of)
     reports = StoredTable(spark, f"{folder}/order_reports").replace(rendered)
     if export_where:
         chosen = reports.join(orders.where(export_where).select("order_id"), "order_id", "left_semi")
@@ -69,28 +62,18 @@ def order_reports(
     return reports
 
 
-def render_reports(orders: DataFrame, lines: DataFrame, as_of: datetime, lines_per_page: int) -> DataFrame:
-    """Return the report pages of the orders. Values are escaped, and a null one prints as nothing."""
-    lines = lines.where(F.isnotnull("order_id")).select("order_id", "line_item_id", *template_fields(LINE_ROW))
-    totals = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("total_amount").alias("total"))
-    page, last_page = F.col("page"), F.greatest(F.ceil(F.col("lines") / lines_per_page), F.lit(1)).cast("int")
-    pages = (
-        orders.join(totals, "order_id", "left")
-        .withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
-        .join(_line_rows(lines, lines_per_page), ["order_id", "page"], "left")
-        .withColumn("total_text", F.format_number("total", 2))
-    )
-    next_page = F.concat(F.lit('<p><a href="'), _file_name(as_of, page + 1), F.lit('">More lines</a></p>'))
+def render_reports(orders: DataFrame, lines: DataFrame, as_of: datetime) -> DataFrame:
+    """Return one report per order. Values are escaped, and a null one prints as nothing."""
+    filled = orders.join(_line_rows(lines), "order_id", "left").withColumn("total_text", F.format_number("total", 2))
     sections = {
         "lines": _table(LINE_HEADINGS, F.col("rows"), NO_LINES),
-        "more": F.when(page < last_page, next_page).otherwise(""),
         "total": plain_text(fill_template("<p>Order total: ${total_text}</p>")),
         "shipments": _table(SHIPMENT_HEADINGS, _shipment_rows(), NO_SHIPMENTS),
         "time": F.lit(f"{as_of:%Y-%m-%d %H:%M:%S}"),
     }
-    return pages.select(
+    return filled.select(
         "order_id",
-        _file_name(as_of, page).alias("file_name"),
+        fill_template(f"ORDER_{{order_id}}_{as_of:%Y-%m-%d_%H_%M}.html").alias("file_name"),
         or_zero("lines").alias("line_count"),
         count_elements("shipments").cast("bigint").alias("shipment_count"),
         F.coalesce("rows", F.lit(NO_LINES)).alias("line_rows"),
@@ -99,13 +82,17 @@ def render_reports(orders: DataFrame, lines: DataFrame, as_of: datetime, lines_p
     )
 
 
-def _line_rows(lines: DataFrame, lines_per_page: int) -> DataFrame:
-    """Return the table ``rows`` of each order's pages. Lines are shuffled before they swell into HTML."""
-    paged = paginate(lines, ["order_id"], ["line_item_id"], lines_per_page).repartition("order_id", "page")
-    rendered = paged.withColumn("row", _html(LINE_ROW, lines))
-    pages = rendered.groupBy("order_id", "page").agg(concat_in_order("row", ["line_item_id"]).alias("rows"))
+def _line_rows(lines: DataFrame) -> DataFrame:
+    """Return each order's ``lines``, ``total`` and table ``rows``. Lines are shuffled before they swell into HTML."""
+    lines = lines.where(F.isnotnull("order_id")).select("order_id", "line_item_id", *template_fields(LINE_ROW))
+    rendered = lines.repartition("order_id").withColumn("row", _html(LINE_ROW, lines))
+    per_order = rendered.groupBy("order_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("total_amount").alias("total"),
+        concat_in_order("row", ["line_item_id"]).alias("rows"),
+    )
     # Spark sizes every text at a few bytes, and would take these long ones for small enough to broadcast.
-    return pages.hint("merge")
+    return per_order.hint("merge")
 
 
 def _html(template: str, rows: DataFrame) -> Column:
@@ -113,12 +100,6 @@ def _html(template: str, rows: DataFrame) -> Column:
     return fill_template(template, lambda name: html_text(name) if types[name] == "string" else plain_text(name))
 
 
-def _file_name(as_of: datetime, page: Column) -> Column:
-    suffix = F.when(page > 1, F.concat(F.lit("_"), page.cast("string"))).otherwise("")
-    stamp = F.lit(f"_{as_of:%Y-%m-%d_%H_%M}")
-    return F.concat(F.lit("ORDER_"), F.col("order_id").cast("string"), stamp, suffix, F.lit(".html"))
-
-
 def _table(headings: tuple[str, ...], rows: Column, fallback: str) -> Column:
     head = "".join(f"<th>{heading}</th>" for heading in headings)
     return F.coalesce(F.concat(F.lit(f"<table><tr>{head}</tr>"), rows, F.lit("</table>")), F.lit(fallback))

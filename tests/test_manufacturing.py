@@ -78,7 +78,14 @@ def test_the_load_exposes_oee_to_sql(spark, messy_dir):
     assert_matches_sql(spark.sql("SELECT * FROM production_with_oee"), duckdb_over(messy_dir), expected)
 
 
-def test_a_very_busy_line_continues_in_further_rows(spark):
-    due = [{"wo_id": f"W{number}", "production_line": "L", "due_date": date(2026, 7, 6)} for number in range(5)]
-    listed = materials.material_availability_by_line(spark, source_of(spark, work_orders=due), orders_per_row=2)
-    assert rows_of(listed, "due_orders", "orders_due") == [("W0,W1", 2), ("W2,W3", 2), ("W4", 1)]
+def test_a_very_busy_line_is_one_row_with_the_figures_of_all_its_orders(spark):
+    due = spark.range(200_000, numPartitions=8).selectExpr(
+        "format_string('W%06d', id) AS wo_id",
+        "'P' AS plant_id",
+        "'L' AS production_line",
+        "DATE '2026-07-06' AS due_date",
+        "if(id < 50000, 'Available', 'Shortage') AS material_status",
+    )
+    [line] = materials.material_availability_by_line(spark, {"work_orders": due}).collect()
+    assert (line.orders_due, line.orders_available, line.availability_pct) == (200_000, 50_000, 25)
+    assert line.due_orders.split(",") == [f"W{number:06d}" for number in range(200_000)]

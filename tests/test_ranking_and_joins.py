@@ -60,11 +60,6 @@ def test_top_with_ties_equals_rank(skewed, k):
     assert rows_of(ranking.top_with_ties(skewed, ["key"], "value", k, "position")) == rows_of(expected)
 
 
-def test_pages_are_bounded_and_lose_nothing(skewed):
-    expected = by_window(skewed, F.row_number(), "id").withColumn("position", F.expr("(position - 1) div 150 + 1"))
-    assert rows_of(ranking.paginate(skewed, ["key"], ["id"], 150)) == rows_of(expected)
-
-
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).select(
         F.expr("if(id % 3 = 0, 0, id % 500)").alias("key"), F.md5(F.bin("id"))
