@@ -1,59 +1,135 @@
-"""Edits of named text fields in JSON documents that leave everything else as it is."""
+"""Edits of named text fields in JSON documents that leave everything else as it is.
 
-from __future__ import annotations
+Spark's JSON functions write numbers anew and can change long ones. Here only the objects on the way to an edited
+field are taken apart, on Arrow batches, and every other value keeps its very text.
+"""
 
-from collections.abc import Callable, Mapping
+import json
+import re
+import sys
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
-from millrace.functions.json_values import json_members, json_string, json_value
-from millrace.operators.reshape import parse_json_objects
+from millrace.operators.joins import lookup_join
 
-# Per path of keys, a function from the old value to the new text.
-_Edits = Mapping[tuple[str, ...], Callable[[Column], Column]]
+# Tasks carry this module's helpers with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_EDITS = "array<struct<path: array<string>, text: string, appends: boolean>>"
+_SPACE = " \t\r\n"
+_PUNCTUATION = re.compile(f"[{_SPACE}:,]*")
 
 
 def patch_documents(
     rows: DataFrame, column: str, set_fields: Mapping[str, str], append_fields: Mapping[str, str]
 ) -> DataFrame:
-    """Set or extend text fields, named by dotted paths, in the JSON documents of a column.
+    """Set or extend the same text fields, named by dotted paths, in all JSON documents of a column.
 
     A parent that is missing or no object starts empty, and so does a field to extend that is no string.
     Text that is not a JSON object stays unchanged; the added column ``patched`` tells which is which.
-    A patched document is written anew: its keys are sorted, and a number such as 1.50 is spelled 1.5.
     """
-    edits = {tuple(path.split(".")): _setter(text) for path, text in set_fields.items()}
-    edits |= {tuple(path.split(".")): _appender(text) for path, text in append_fields.items()}
-    nested = any(path[:depth] in edits for path in edits for depth in range(len(path)))
-    if nested or len(edits) < len(set_fields) + len(append_fields):
+    edits = [
+        {"path": path.split("."), "text": text, "appends": appends}
+        for fields, appends in ((set_fields, False), (append_fields, True))
+        for path, text in fields.items()
+    ]
+    paths = [edit["path"] for edit in edits]
+    if sum(inner[: len(outer)] == outer for outer in paths for inner in paths) > len(paths):
         raise ValueError("A field can be patched only once, and not together with a field inside it")
+    return _edited(rows, column, F.from_json(F.lit(json.dumps(edits)), _EDITS))
+
+
+def apply_changes(rows: DataFrame, column: str, changes: DataFrame, key: str) -> DataFrame:
+    """Apply to each document its own changes by ascending ``change_no``; otherwise like ``patch_documents``.
+
+    A change has the document's ``key``, a ``path`` of literal keys, a ``text``, and whether it ``appends`` or replaces.
+    A null text is empty, and a change without a whole path does nothing. The added ``changes`` counts a document's
+    changes; one without any is not ``patched``.
+    """
+    edits = F.sort_array(F.collect_list(F.struct("change_no", "path", "text", "appends"))).alias("_edits")
+    paired = lookup_join(rows, changes.groupBy(key).agg(edits), key)
+    counted = paired.withColumn("changes", F.coalesce(F.array_size("_edits"), F.lit(0)))
+    return _edited(counted, column, F.col("_edits")).drop("_edits")
+
+
+def text_members(document: Column | str, *keys: str) -> Column:
+    """The object under the keys of a valid JSON object, as a map in which values other than strings are null."""
+
+    def read(text: str) -> dict[bytes, bytes | None]:
+        for key in keys:
+            text = _members(text).get(key, "")
+        return {_utf8(name): _utf8(_string(value)) for name, value in _members(text).items()}
+
+    @F.arrow_udf(MapType(StringType(), StringType()))
+    def read_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and read(text) for text in texts.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    return read_all(document)
+
+
+def _edited(rows: DataFrame, column: str, edits: Column) -> DataFrame:
+    @F.arrow_udf(StringType())
+    def patch_all(texts: pa.Array, edits: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), edits.to_pylist())
+        return pa.array([_patch(text, own) if own and _is_object(text) else None for text, own in pairs], pa.string())
+
+    edited = rows.withColumn("_new", patch_all(column, edits))
+    return edited.withColumns({"patched": F.isnotnull("_new"), column: F.coalesce("_new", column)}).drop("_new")
+
+
+def _patch(document: str, edits: Sequence[Mapping]) -> str:
+    """In the tree, an opened object is a dict, an edited field the list of its parts, and any other value its text."""
+    tree = _members(document)
+    for edit in edits:
+        if not edit["path"] or None in edit["path"]:
+            continue
+        *parents, field = edit["path"]
+        node = tree
+        for key in parents:
+            if not isinstance(child := node.get(key), dict):
+                node[key] = _members(child) if isinstance(child, str) else {}
+            node = node[key]
+        old = node.get(field) if edit["appends"] else None
+        if not isinstance(old, list):
+            node[field] = [_string(old) or ""] if isinstance(old, str) else []
+        node[field].append(edit["text"] or "")
+    return _written(tree)
+
+
+def _written(node: dict | list | str) -> str:
+    if isinstance(node, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_written(value)}" for key, value in node.items()) + "}"
+    return json.dumps("".join(node)) if isinstance(node, list) else node
+
 
-    parsed = parse_json_objects(rows, _document=column)
-    readable = F.isnotnull("_document")
-    patched = F.to_json(_patched_members(F.col("_document"), edits)) if edits else F.col(column)
-    return parsed.withColumns(
-        {"patched": readable, column: F.when(readable, patched).otherwise(F.col(column))}
-    ).drop("_document")
+def _is_object(text: str | None) -> bool:
+    try:
+        # NaN and Infinity are not JSON, and int refuses them.
+        return isinstance(json.loads(text or "", parse_int=len, parse_constant=int), dict)
+    except (ValueError, RecursionError):
+        return False
 
 
-def _setter(text: str) -> Callable[[Column], Column]:
-    return lambda old: F.lit(text)
+def _members(value: str) -> dict[str, str]:
+    """Return the text of each member of a valid JSON value, or none if it is no object. A repeated key's last wins."""
+    value, members = value.lstrip(_SPACE), {}
+    decode, end = json.JSONDecoder(parse_int=len).raw_decode, 1
+    while value.startswith("{") and value[start := _PUNCTUATION.match(value, end).end()] != "}":
+        key, end = decode(value, start)
+        _, end = decode(value, start := _PUNCTUATION.match(value, end).end())
+        members[key] = value[start:end]
+    return members
 
 
-def _appender(text: str) -> Callable[[Column], Column]:
-    return lambda old: F.concat(F.coalesce(json_string(old), F.lit("")), F.lit(text))
+def _string(value: str) -> str | None:
+    return json.loads(value) if value.startswith('"') else None
 
 
-def _patched_members(node: Column, edits: _Edits) -> Column:
-    changed = {}
-    for key in dict.fromkeys(path[0] for path in edits):
-        old = json_value(node, key)
-        below = {path[1:]: edit for path, edit in edits.items() if path[0] == key}
-        if () in below:
-            changed[key] = below[()](old).cast("variant")
-        else:
-            changed[key] = F.to_variant_object(_patched_members(old, below))
-    members = F.coalesce(json_members(node), F.create_map().cast("map<string,variant>"))
-    untouched = F.map_filter(members, lambda key, _: ~key.isin(*changed))
-    return F.map_concat(untouched, F.map_from_arrays(F.lit(list(changed)), F.array(*changed.values())))
+def _utf8(text: str | None) -> bytes | None:
+    """JSON can spell half of a surrogate pair, which no column can hold."""
+    return None if text is None else text.encode(errors="backslashreplace")

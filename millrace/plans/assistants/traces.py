@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_elements, json_members, json_string, json_value
-from millrace.operators.json_patch import patch_documents
+from millrace.functions.json_values import json_elements, json_string, json_value
+from millrace.operators.json_patch import apply_changes, patch_documents, text_members
 from millrace.operators.reshape import compute_once, list_elements, narrow_list, parse_json_objects
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
@@ -73,15 +73,38 @@ def agent_spec_patch(
     append_fields: Mapping[str, str] = APPEND_FIELDS,
 ) -> DataFrame:
     """Change named fields in every trace's JSON settings, store the documents, and read the instructions back."""
-    specs = read_traces(spark, source, "agent_spec").withColumnRenamed("agent_spec", "patched_spec")
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/patched_specs")
-    stored = table.replace(patch_documents(specs, "patched_spec", set_fields, append_fields))
-    return parse_json_objects(stored, spec="patched_spec").select(
+    patched = patch_documents(_specs(spark, source), "patched_spec", set_fields, append_fields)
+    report = patched.withColumn("instructions", _patched_members("instructions")).select(
         "trace_id",
         "patched",
         "patched_spec",
-        json_string("spec", "instructions", "orchestration").alias("orchestration"),
-        json_string("spec", "instructions", "response").alias("response"),
-        json_string("spec", "instructions", "system").alias("system_text"),
-        F.array_join(F.sort_array(F.map_keys(json_members("spec"))), ",").alias("top_keys"),
+        "instructions.orchestration",
+        "instructions.response",
+        F.col("instructions.system").alias("system_text"),
+        F.array_join(F.sort_array(F.map_keys(_patched_members())), ",").alias("top_keys"),
     )
+    return StoredTable(spark, f"{output_folder(spark, out_dir)}/patched_specs").replace(report)
+
+
+def agent_change_log_apply(
+    spark: SparkSession, source: Source, changes: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Apply to each trace's JSON settings its own instruction changes in order, and store the documents.
+
+    A change has ``trace_id``, ``change_no``, the instruction's ``field``, a ``text``, and whether it ``appends``.
+    """
+    located = changes.withColumn("path", F.array(F.lit("instructions"), "field"))
+    texts = F.map_entries(F.map_filter(_patched_members("instructions"), lambda _, text: text.isNotNull()))
+    listed = F.transform(F.sort_array(texts), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    report = apply_changes(_specs(spark, source), "patched_spec", located, "trace_id").select(
+        "trace_id", "changes", "patched", "patched_spec", F.array_join(listed, "|").alias("instructions_text")
+    )
+    return StoredTable(spark, f"{output_folder(spark, out_dir)}/changed_specs").replace(report)
+
+
+def _specs(spark: SparkSession, source: Source) -> DataFrame:
+    return read_traces(spark, source, "agent_spec").withColumnRenamed("agent_spec", "patched_spec")
+
+
+def _patched_members(*keys: str) -> Column:
+    return text_members(F.when(F.col("patched"), F.col("patched_spec")), *keys)
