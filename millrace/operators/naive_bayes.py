@@ -1,13 +1,15 @@
 """A text classifier for several label fields at once: naive Bayes on the presence of words and word pairs.
 
 Training is one aggregation of whole-number counts, so the model does not depend on partitioning or row order.
-Features are hashed into a fixed number of buckets, which bounds the model however much text there is.
+It holds only the pairs of feature and class that occur in its examples, so labels may have any number of values.
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from millrace.operators.classify import Classifier
 
 BUCKETS = 2**18
 
-# The weights take 1 MB per class, and every executor gets a copy.
-MAX_CLASSES = 256
+# At most this many examples are learned from, which bounds the model that every executor gets.
+MAX_EXAMPLES = 50_000
 
 # Each class counts as having this many more texts of average wording.
 SMOOTHING = 1.0
@@ -30,15 +32,23 @@ SIGNIFICANCE = 6
 _ALWAYS = BUCKETS
 
 
-def train(examples: DataFrame, text: Column, labels: Mapping[str, Column]) -> DataFrame:
-    """Return the model: per ``field``, ``value`` (as JSON) and ``feature``, the number of ``texts`` with it."""
+def train(
+    examples: DataFrame, text: Column, labels: Mapping[str, Column], max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Return the model: per ``field``, ``value`` (as JSON) and ``feature``, the number of ``texts`` with it.
+
+    Of more than ``max_examples`` rows, those with the lowest hashes are used: a uniform and repeatable sample.
+    """
     classes = [
         F.struct(F.lit(field).alias("field"), F.to_json(value.cast("variant")).alias("value"))
         for field, value in labels.items()
     ]
     return (
-        examples.select(F.array(*classes).alias("classes"), _features(text).alias("features"))
-        .select("classes", F.explode("features").alias("feature"))
+        examples.select(F.xxhash64("*").alias("lot"), text.alias("text"), F.array(*classes).alias("classes"))
+        .orderBy("lot")
+        .limit(max_examples)
+        .repartition("lot")
+        .select("classes", F.explode(_features(F.col("text"))).alias("feature"))
         .select(F.inline("classes"), "feature")
         .groupBy("field", "value", "feature")
         .agg(F.count("*").alias("texts"))
@@ -47,29 +57,36 @@ def train(examples: DataFrame, text: Column, labels: Mapping[str, Column]) -> Da
 
 def load_classifier(model: DataFrame) -> Classifier:
     """Return a classifier that answers with each field's likeliest value; ties go to the lowest value."""
-    sizes = model.where(F.col("feature") == _ALWAYS).select("field", "value")
-    classes = sorted(sizes.take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"The labels have over {MAX_CLASSES} distinct values; they look like free text")
+    classes = sorted(model.where(F.col("feature") == _ALWAYS).select("field", "value", "texts").collect())
     if not classes:
         return lambda text: F.lit("{}")
 
-    members = [f'"{field}":{value}' for field, value in classes]
-    member = F.format_string('"%s":%s', "field", "value")
-    counts = model.select("feature", (F.array_position(F.lit(members), member) - 1).alias("class"), "texts").toArrow()
-    fields = np.array([field for field, _ in classes])
-    choices = [np.flatnonzero(fields == field) for field in np.unique(fields)]
-    shared = model.sparkSession.sparkContext.broadcast(_log_odds(counts, choices))
+    members = [f'"{field}":{value}' for field, value, _ in classes]
+    counts = model.select("feature", F.format_string('"%s":%s', "field", "value").alias("member"), "texts")
+    counts = counts.where(F.col("feature") != _ALWAYS).orderBy("feature", "member").toArrow()
+    _, first_classes, field_of = np.unique([row.field for row in classes], return_index=True, return_inverse=True)
+    weights = _sparse_weights(
+        counts["feature"].to_numpy(),
+        pc.index_in(counts["member"], pa.array(members)).to_numpy(),
+        counts["texts"].to_numpy(),
+        np.array([row.texts for row in classes]),
+        field_of,
+    )
+    shared = model.sparkSession.sparkContext.broadcast((members, [*first_classes, len(classes)], field_of, *weights))
 
     @F.arrow_udf("string")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        row_of, weights = shared.value
-        for features in batches:
-            rows = row_of[features.flatten().to_numpy()]
-            starts = features.offsets.to_numpy()[:-1] - features.offsets[0].as_py()
-            scores = np.stack([np.add.reduceat(column[rows], starts, dtype=np.float64) for column in weights.T], 1)
-            picks = zip(*(choice[scores[:, choice].argmax(axis=1)] for choice in choices))
-            yield pa.array(["{" + ",".join(members[index] for index in pick) + "}" for pick in picks], pa.string())
+        members, field_bounds, field_of, base, unseen, telling, bounds, class_of, gain = shared.value
+
+        def answer(features: np.ndarray) -> str:
+            lengths = bounds[features + 1] - bounds[features]
+            entries = np.repeat(bounds[features + 1] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            scores = base + unseen * telling[features].sum(axis=0)[field_of]
+            scores += np.bincount(class_of[entries], gain[entries], len(scores))
+            return "{" + ",".join(members[a + scores[a:b].argmax()] for a, b in pairwise(field_bounds)) + "}"
+
+        for batch in batches:
+            yield pa.array(map(answer, batch.to_numpy(zero_copy_only=False)), pa.string())
 
     return lambda text: predict(_features(text))
 
@@ -84,24 +101,29 @@ def _features(text: Column) -> Column:
     return bind(tokens(text), hashed)
 
 
-def _log_odds(counts: pa.Table, choices: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Return each bucket's row in the weights, and the weights that a text's features add up per class."""
-    features, rows = np.unique(counts["feature"].to_numpy(), return_inverse=True)
-    seen = np.zeros((len(features), sum(map(len, choices))))
-    seen[rows, counts["class"].to_numpy()] = counts["texts"].to_numpy()
-    seen, sizes = seen[:-1], seen[-1]
-
-    weights = np.zeros((len(features) + 1, len(sizes)), np.float32)
-    for choice in choices:
-        size = sizes[choice]
-        overall = (seen[:, choice].sum(axis=1, keepdims=True) + 0.5) / (size.sum() + 1)
-        present = (seen[:, choice] + SMOOTHING * overall) / (size + SMOOTHING)
-        # A feature that is spread over the classes as chance would have it only adds noise.
-        chi_square = ((seen[:, choice] - size * overall) ** 2 / (size * overall * (1 - overall))).sum(axis=1)
-        telling = chi_square > len(choice) - 1 + SIGNIFICANCE * np.sqrt(2 * len(choice))
-        weights[:-2, choice] = np.log(present / (1 - present)) * telling[:, None]
-        weights[-2, choice] = np.log(size) + np.log1p(-present[telling]).sum(axis=0)
-
-    row_of = np.full(BUCKETS + 1, len(features), np.int32)
-    row_of[features] = np.arange(len(features))
-    return row_of, weights
+def _sparse_weights(
+    feature: np.ndarray, class_of: np.ndarray, seen: np.ndarray, sizes: np.ndarray, field_of: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Turn the counts, sorted by feature, into the parts of a class's log likelihood.
+
+    They are its base, its weight for a telling feature that it never had, which features are telling for which
+    field, and the entries (bounds per feature, class, gain) for the features that it did have.
+    """
+    fields = field_of.max() + 1
+    examples, size, cell = sizes.sum() / fields, sizes[class_of], feature * fields + field_of[class_of]
+
+    def per_cell(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cell, values, (BUCKETS + 1) * fields)
+
+    # A feature that is spread over the classes as chance would have it only adds noise.
+    overall = (per_cell(seen) + 0.5) / (examples + 1)
+    spread = per_cell(seen**2 / size) - 2 * overall * per_cell(seen) + examples * overall**2
+    chi_square, choices = (spread / (overall * (1 - overall))).reshape(-1, fields), np.bincount(field_of)
+    telling = chi_square > choices - 1 + SIGNIFICANCE * np.sqrt(2 * choices)
+
+    used = telling.ravel()[cell]
+    absent = np.log1p(-seen / (size + SMOOTHING))[used]
+    gain = np.log1p(seen / (SMOOTHING * overall[cell]))[used] - absent
+    base = np.log(sizes) + np.bincount(class_of[used], absent, len(sizes))
+    bounds = np.searchsorted(feature[used], np.arange(BUCKETS + 2))
+    return base, -np.log(sizes + SMOOTHING), telling, bounds, class_of[used], gain

@@ -42,11 +42,14 @@ def multi_model_evaluation(
     metric: Column | None = None,
     template: str = taxonomy.TEMPLATE,
     run_id: str | None = None,
+    sample_size: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Run several classifiers over the labelled tickets in one scan, score every prediction, and log the run.
 
     ``metric`` is an expression on the variants ``label`` and ``reply``, or on the texts ``expected_output`` and
-    ``predicted``. By default it is 1 for the right priority and else 0.
+    ``predicted``. By default it is 1 for the right priority and else 0. With a ``sample_size``, the classifiers are
+    asked only about that many tickets, which are the same for the same ``seed``.
     """
     folder, run_id = output_folder(spark, out_dir), run_id or uuid.uuid4().hex
 
@@ -57,8 +60,11 @@ def multi_model_evaluation(
         F.struct(F.lit(name).alias("model_name"), classifier(F.col("prompt")).alias("predicted"))
         for name, classifier in classifiers.items()
     ]
-    asked = labelled_versions(spark, source).withColumn("prompt", prompt_from(template))
-    answered = asked.withColumn("replies", F.array(*replies))
+    asked = labelled_versions(spark, source)
+    if sample_size is not None:
+        asked = top_per_group(asked, [], [F.xxhash64(F.lit(seed), *VERSION), *VERSION], sample_size, "draw")
+        asked = asked.repartition(spark.sparkContext.defaultParallelism)
+    answered = asked.withColumn("prompt", prompt_from(template)).withColumn("replies", F.array(*replies))
     predictions = answered.select(*VERSION, "expected_output", F.inline("replies"))
     scores = parse_tests(record("experiment_predictions", predictions)).withColumns(
         {"expected_priority": json_string("label", "priority"), "predicted_priority": json_string("reply", "priority")}

@@ -49,11 +49,16 @@ def stored_classifier(spark: SparkSession, out_dir: str) -> Classifier:
 
 
 def ticket_classifier_learned(
-    spark: SparkSession, source: Source, out_dir: str | None = None, test_from: datetime = datetime(2026, 6, 10)
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    test_from: datetime = datetime(2026, 6, 10),
+    max_examples: int = naive_bayes.MAX_EXAMPLES,
 ) -> DataFrame:
     """Learn the five labelled fields from the tickets received before ``test_from``, and classify all tickets.
 
-    Stores the model, the predictions, and the accuracy per field on the later labelled tickets.
+    The model is fitted on a sample of at most ``max_examples`` labelled tickets. It is stored, as are the predictions
+    and the accuracy per field on the later labelled tickets.
     """
     folder = output_folder(spark, out_dir)
     labels = {
@@ -70,7 +75,8 @@ def ticket_classifier_learned(
     )
 
     expected = {field: F.col("expected")[field] for field in LABEL_TYPES}
-    model = naive_bayes.train(tickets.where(F.col("data_split") == "train"), F.col("ticket_text"), expected)
+    examples = tickets.where(F.col("data_split") == "train").select("ticket_id", "ticket_text", "expected")
+    model = naive_bayes.train(examples, F.col("ticket_text"), expected, max_examples)
     classifier = naive_bayes.load_classifier(_model_table(spark, folder).replace(model))
 
     replies = classify(tickets, classifier, TEMPLATE, "reply").select("ticket_id", "data_split", "expected", "reply")

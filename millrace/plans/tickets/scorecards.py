@@ -6,7 +6,7 @@ reply included, is a miss. After one aggregation the reports work on a row per m
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from millrace.plans.tickets.replies import REPLY, labelled_replies, parse_tests
 from millrace.plans.tickets.taxonomy import CRITICAL
 from millrace.sources.raw import Source
 from millrace.sources.stored import StoredTable
-from millrace.sources.workspace import output_folder
+from millrace.sources.workspace import materialize, output_folder
 
 # What a right answer in each labelled field is worth to the business.
 WEIGHTS = {"priority": 0.4, "division": 0.3, "issue_type": 0.2, "sla_flag": 0.1, "customer_segment": 0.0}
@@ -129,16 +129,22 @@ def version_comparison(
     )
 
 
-def field_accuracy_matrix(spark: SparkSession, source: Source, models: Sequence[str] = tuple(COST_TIERS)) -> DataFrame:
-    """A row per labelled field and a column per model, holding the accuracy: where each model is weak."""
-    return (
-        _matches_per_model(labelled_replies(spark, source))
-        .unpivot(["model_name", "tests"], list(ACCURACY_COLUMNS), "field", "matches")
-        .withColumn("accuracy", _share(F.col("matches"), F.col("tests")))
-        .groupBy("field")
-        .pivot("model_name", list(models))
-        .max("accuracy")
-    )
+def field_accuracy_matrix(spark: SparkSession, source: Source) -> DataFrame:
+    """A row per labelled field and a column per tested model, holding the accuracy: where each model is weak.
+
+    Models stand in name order, and then the one without a name as ``unnamed``. Column names must differ by more than
+    case, so a name that is taken gets underscores appended.
+    """
+    matches = materialize(_matches_per_model(labelled_replies(spark, source)), "matches")
+    accuracy, columns, taken = _share(F.col("matches"), F.col("tests")), [], {"field"}
+    models = [model for (model,) in matches.select("model_name").orderBy(F.asc_nulls_last("model_name")).collect()]
+    for name in ("unnamed" if model is None else model for model in models):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(name)
+    per_field = matches.unpivot(["model_name", "tests"], list(ACCURACY_COLUMNS), "field", "matches")
+    return per_field.groupBy("field").pivot("model_name", models).agg(F.max(accuracy)).toDF("field", *columns)
 
 
 def _matches_per_model(tests: DataFrame) -> DataFrame:

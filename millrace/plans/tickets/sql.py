@@ -1,7 +1,7 @@
 """Expected results of the ticket jobs, in DuckDB SQL."""
 
 from millrace.plans.sql import ascii_lower, elements, half_up, json_object, json_string
-from millrace.plans.tickets.taxonomy import ALLOWED_VALUES, ESCALATION_KEYWORDS
+from millrace.plans.tickets.taxonomy import ALLOWED_IN_FULL, ALLOWED_VALUES, ESCALATION_KEYWORDS
 
 
 def _priority(text: str) -> str:
@@ -185,9 +185,29 @@ FROM weights w
 LEFT JOIN accuracies v1 ON v1.field = w.field AND v1.model_name = 'premium_v1'
 LEFT JOIN accuracies v2 ON v2.field = w.field AND v2.model_name = 'premium_v2'"""
 
-_MODELS = ("budget_a", "budget_b", "midrange", "premium_v1", "premium_v2", "flagship")
-
-FIELD_ACCURACY_MATRIX = f"""
+FIELD_ACCURACIES = f"""
 WITH {_ACCURACIES}
-SELECT field, {", ".join(f"max(accuracy) FILTER (model_name = '{model}') AS {model}" for model in _MODELS)}
-FROM accuracies GROUP BY 1"""
+SELECT field, list(accuracy ORDER BY model_name NULLS LAST) FROM accuracies GROUP BY 1 ORDER BY 1"""
+
+_IN_FULL = " AND ".join(
+    f"regexp_full_match({json_string('reply', f'$.{field}')}, '{ALLOWED_IN_FULL.get(field, '.*')}', 's')"
+    for field in _TEXT_FIELDS
+    if field not in ALLOWED_VALUES
+)
+
+TICKET_FULL_CLASSIFICATION = f"""
+WITH {_REPLIES},
+latest AS (SELECT ticket_id, max(received_at) AS received_at FROM support_tickets GROUP BY 1),
+first_valid AS (
+    FROM replies
+    WHERE reply_no <= 3 AND {_IN_FULL} AND json_type(reply, '$.sla_flag') = 'BOOLEAN'
+        AND len([v FOR v IN [{_ADHERES}] IF v]) = {len(ALLOWED_VALUES)} AND {_HAS_INDICATORS}
+        AND len({_INDICATORS}) = len([v FOR v IN {_INDICATORS} IF (v ->> '$') IN {tuple(ESCALATION_KEYWORDS)}])
+    QUALIFY reply_no = min(reply_no) OVER (PARTITION BY ticket_id, received_at))
+SELECT ticket_id, reply IS NOT NULL AS accepted, coalesce(reply_no, 3) AS attempts,
+       {", ".join(f"reply ->> '{field}' AS {field}" for field in _TEXT_FIELDS[:-1])},
+       (reply ->> 'sla_flag')::BOOLEAN AS sla_flag,
+       CASE WHEN accepted THEN coalesce(array_to_string([v ->> '$' FOR v IN {_INDICATORS}], ','), '') END
+           AS escalation_indicators,
+       reply ->> 'suggested_response_template' AS suggested_response_template
+FROM latest LEFT JOIN first_valid USING (ticket_id, received_at)"""

@@ -52,6 +52,17 @@ ESCALATION_KEYWORDS = {
     "contractual_risk": "penalty",
 }
 
+# What a full classification is held to; queues and reply templates are given as patterns.
+ALLOWED_IN_FULL = {
+    **ALLOWED_VALUES,
+    "escalation_indicators": tuple(ESCALATION_KEYWORDS),
+    "routing_queue": "(IAT|SI|EE|HC|TE|CON)-(AppEng|QA|TechServ|Regulatory|Sales|Warranty|Logistics)-.+",
+    "suggested_response_template": (
+        "ACK-(P1-DEFECT|P1-SAFETY|P2-QUALITY|P2-REGULATORY|SPEC-REQUEST|SAMPLE-REQUEST|RMA|WARRANTY|APPENG|GENERAL"
+        "|PRICING)"
+    ),
+}
+
 # Keyword rules; the first match wins.
 PRIORITY_KEYWORDS = {CRITICAL: ("halted", "injur"), HIGH: ("regulator", "executive", "penalty"), LOW: ("catalog",)}
 QUEUE_KEYWORDS = {"QA": ("defect",), "Warranty": ("warranty",), "Logistics": ("shipment",), "Sales": ("price",)}
