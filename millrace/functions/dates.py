@@ -19,6 +19,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def from_time(moment: Column | str, since: datetime | None) -> Column:
+    """True from ``since`` on; always true without one."""
+    return F.lit(True) if since is None else as_column(moment) >= time_literal(since)
+
+
 def time_text(moment: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``."""
     return F.substring_index(as_column(moment).cast("string"), ".", 1)

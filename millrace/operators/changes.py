@@ -1,6 +1,6 @@
 """Updates and merges under a table's rules, as functions from its current rows to its next ones.
 
-Both return every row with an ``error`` and an ``original_row``, as ``validation.screen`` does. A row whose
+Both return rows with an ``error`` and an ``original_row``, as ``validation.screen`` does. A row whose
 change fails keeps its old values.
 """
 
@@ -61,15 +61,12 @@ def merge_rows(
 ) -> DataFrame:
     """Merge changes, at most one per key, into a target whose keys may repeat.
 
-    Matching target rows take the change's ``columns``; other changes are inserted whole. ``action`` is KEPT,
-    UPDATED or INSERTED, or null for an insert that failed. A full outer join could not split a hot key, so
-    updates and inserts are found by a join each.
+    Matching target rows take the change's ``columns``; other changes are inserted whole. Only those rows are
+    returned. ``action`` is UPDATED or INSERTED; it is KEPT for an update that failed, and null for such an insert.
+    A full outer join could not split a hot key, so updates and inserts are found by a join each.
     """
-    new_values = changes.select(*keys, F.struct(*columns).alias("_change"))
-    change = F.col("_change")
-    updated = update_rows(
-        lookup_join(target, new_values, keys), rules, change.isNotNull(), {name: change[name] for name in columns}
-    )
+    matched = lookup_join(target, changes.select(*keys, F.struct(*columns).alias("_change")), keys, "inner")
+    updated = update_rows(matched, rules, F.lit(True), {name: F.col("_change")[name] for name in columns})
     inserted = changes.join(target.select(*keys).distinct(), list(keys), "left_anti").withColumns(
         {"original_row": row_as_text(changes.columns), "error": rules.first_violation()}
     )

@@ -14,6 +14,7 @@ from millrace.operators.joins import lookup_join
 from millrace.operators.validation import RuleViolation, TableRules, accepted, rejected, require_no_errors, screen
 from millrace.session import run_together
 from millrace.sources.stored import StoredTable
+from millrace.sources.workspace import cached, materialize
 
 
 class GuardedTable:
@@ -48,20 +49,22 @@ class GuardedTable:
     def insert_whole_batches(self, raw: DataFrame, batch: str) -> DataFrame:
         """Add each batch completely, or not at all if it has a bad row. ``batch`` must be a carried column.
 
-        Returns a verdict per batch with its first bad row and the reason, also stored as ``<path>_batches``.
+        Rows that have landed are not looked at again, so rows that follow their batch are an insert of their own.
+        Returns a verdict per insert with its first bad row and the reason, also stored as ``<path>_batches``.
         """
-        screened = screen(raw, self.rules, self._origin)
         problem = F.when(F.isnotnull("error"), F.struct(self.row_id, "error.error_message"))
-        verdicts = screened.groupBy(batch).agg(
-            F.count("*").alias("row_count"),
-            F.count("error").alias("bad_rows"),
-            F.min(problem)[self.row_id].alias("first_bad_row"),
-            F.min(problem)["error_message"].alias("reason"),
-            (F.count("error") == 0).alias("committed"),
-        )
-        verdicts = StoredTable(self.spark, f"{self.rows.path}_batches").replace(verdicts)
-        passing = lookup_join(screened, verdicts.where("committed").select(batch), batch, "left_semi", nulls_match=True)
-        self.rows.append_missing(self._newly_loaded(passing), [self.row_id])
+        pending = screen(self.rows.missing(raw, [self.row_id]), self.rules, self._origin)
+        with cached(pending.drop("original_row")) as screened:
+            verdicts = screened.groupBy(batch).agg(
+                F.count("*").alias("row_count"),
+                F.count("error").alias("bad_rows"),
+                F.min(problem)[self.row_id].alias("first_bad_row"),
+                F.min(problem)["error_message"].alias("reason"),
+                (F.count("error") == 0).alias("committed"),
+            )
+            verdicts = StoredTable(self.spark, f"{self.rows.path}_batches").replace(verdicts)
+            passed = verdicts.where("committed").select(batch)
+            self.rows.append(self._newly_loaded(lookup_join(screened, passed, batch, "left_semi", nulls_match=True)))
         return verdicts
 
     def replay(self, repairs: Mapping[str, Column], where: Column | None = None) -> None:
@@ -86,7 +89,7 @@ class GuardedTable:
     def update(self, where: Column, assignments: Mapping[str, Column | Quotient], strict: bool = False) -> DataFrame:
         """Assign new values; a row whose update fails is logged and kept. Returns ``update_rows``' result."""
         updated = update_rows(self.rows.read(), self.rules, where, assignments)
-        self._commit(updated, "UPDATE", strict)
+        self._commit(updated, updated, "UPDATE", strict)
         return updated
 
     def merge(self, changes: DataFrame, keys: Sequence[str], columns: Sequence[str], strict: bool = False) -> None:
@@ -94,7 +97,10 @@ class GuardedTable:
         keyed = changes.dropna(subset=list(keys))
         if repeated := keyed.groupBy(*keys).count().where(F.col("count") > 1).first():
             raise RuleViolation(f"Several changes have the same key: {repeated.asDict()}")
-        self._commit(merge_rows(self.rows.read(), changes, self.rules, keys, columns), "MERGE", strict)
+        target = self.rows.read()
+        touched = materialize(_without_spare_originals(merge_rows(target, changes, self.rules, keys, columns)), "merge")
+        untouched = target.join(touched, self.row_id, "left_anti").withColumn("action", F.lit("KEPT"))
+        self._commit(touched, self._as_stored(untouched).union(self._as_stored(touched)), "MERGE", strict)
 
     def log(self, screened: DataFrame, statement: str) -> None:
         """Add the errors of screened rows to the error table, unless this run has logged them before."""
@@ -102,21 +108,21 @@ class GuardedTable:
         self.errors.append_missing(self._error_rows(screened, statement), same_error)
 
     def _load(self, raw: DataFrame, write: Callable[[DataFrame], DataFrame], strict: bool) -> None:
-        screened = screen(raw, self.rules, self._origin)
-        if strict:
-            require_no_errors(screened)
-        run_together(
-            self.spark,
-            lambda: write(self._newly_loaded(screened)),
-            lambda: self.errors.append_missing(self._error_rows(screened, "INSERT"), [self.row_id, "statement"]),
-        )
-
-    def _commit(self, changed: DataFrame, statement: str, strict: bool) -> None:
+        with cached(_without_spare_originals(screen(raw, self.rules, self._origin))) as screened:
+            if strict:
+                require_no_errors(screened)
+            run_together(
+                self.spark,
+                lambda: write(self._newly_loaded(screened)),
+                lambda: self.errors.append_missing(self._error_rows(screened, "INSERT"), [self.row_id, "statement"]),
+            )
+
+    def _commit(self, touched: DataFrame, new_state: DataFrame, statement: str, strict: bool) -> None:
         if strict:
-            require_no_errors(changed)
+            require_no_errors(touched)
         # Errors are logged first, because they cannot be found again once the table has moved on.
-        self.log(changed, statement)
-        self.rows.replace(self._as_stored(changed.where(F.isnotnull("action"))))
+        self.log(touched, statement)
+        self.rows.replace(self._as_stored(new_state.where(F.isnotnull("action"))))
 
     def _error_rows(self, screened: DataFrame, statement: str) -> DataFrame:
         stamp = {"statement": F.lit(statement), "error_time": time_literal(self.as_of)}
@@ -128,3 +134,8 @@ class GuardedTable:
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._origin, *self.rules.names, "action", "first_error")
+
+
+def _without_spare_originals(screened: DataFrame) -> DataFrame:
+    """Only the error table needs a row's original text."""
+    return screened.withColumn("original_row", F.when(F.isnotnull("error"), F.col("original_row")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import tokens
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import lookup_join, salted_join
 from millrace.operators.ranking import latest_per_key, top_per_group
 from millrace.operators.reshape import compute_once, stack
 from millrace.sources.stored import StoredTable
@@ -27,33 +27,34 @@ class SearchIndex:
     Documents come as rows of the ``keys``, a ``text`` and any further columns, which become attributes. Each is
     stored as a row with its length and attributes, plus a posting per term. Both kinds share one table, so the
     text is read once and a write changes them together or not at all.
+
+    With a ``version`` column, an edited document's entries are simply appended: only its greatest version is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: str | None = None):
         self.keys = list(keys)
-        self._table = StoredTable(spark, path, keys)
+        self.version = version
+        self.table = StoredTable(spark, path)
 
     def exists(self) -> bool:
         """Tell whether the index has been built."""
-        return self._table.exists()
+        return self.table.exists()
 
     def rebuild(self, documents: DataFrame) -> None:
         """Make these documents the whole index."""
-        self._table.replace(self._entries_of(documents))
-
-    def refresh(self, documents: DataFrame, version: str, label: str | None = None) -> None:
-        """Index the documents that are new or have a greater ``version`` attribute; leave all others alone."""
-        latest = self._table.lookup(latest_per_key(documents, self.keys, version), [version], F.isnull("term"))
-        newer = latest.where(F.isnull("stored") | (F.col(version) > F.col("stored")[version])).drop("stored")
-        self._table.upsert(self._entries_of(newer), label)
+        self.table.replace(self.entries_of(documents))
 
     def documents(self) -> DataFrame:
         """Return one row per document, with ``doc_length`` and its attributes."""
-        return self._table.read().where(F.isnull("term")).drop("term", "term_count")
+        stored = self.table.read().where(F.isnull("term")).drop("term", "term_count")
+        return latest_per_key(stored, self.keys, self.version) if self.version else stored
 
     def postings(self) -> DataFrame:
         """Return one row per document and distinct term."""
-        return self._table.read().where(F.isnotnull("term")).select(*self.keys, "term", "term_count", "doc_length")
+        stored = self.table.read().where(F.isnotnull("term"))
+        if self.version:
+            stored = stored.join(self.documents(), [*self.keys, self.version], "left_semi")
+        return stored.select(*self.keys, "term", "term_count", "doc_length")
 
     def term_statistics(self) -> DataFrame:
         """Return how widely and how often each term occurs."""
@@ -90,11 +91,36 @@ class SearchIndex:
         first_terms = [row.term for row in terms.take(FEW_TERMS + 1)]
         if len(first_terms) <= FEW_TERMS:
             postings = self.postings().where(F.col("term").isin(first_terms))
-            results = best(self._hits(self._weighted(terms, postings), postings))
+            results = best(self._gains(postings.join(self._weighted(terms, postings), "term")))
         else:
             results = self._search_many(terms, best)
         return lookup_join(results, documents, self.keys, "inner")
 
+    def entries_of(self, documents: DataFrame) -> DataFrame:
+        """Return the rows to store. Terms are counted as runs in a document's sorted tokens, which needs no shuffle.
+
+        The first run starts after index -1, and that bound gives the document's own row, whose term is null.
+        Files are sorted by term, which lets a reader of a few terms or of the documents skip most pages.
+        """
+        identity = self.keys
+        if self.version:
+            documents, identity = latest_per_key(documents, self.keys, self.version), [*self.keys, self.version]
+        attributes = documents.drop(*identity, "text").columns
+        words, bounds, run, end = map(F.col, ("_words", "_bounds", "_run", "_end"))
+        run_ends = F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at))
+        runs = (
+            compute_once(documents, "_words", F.sort_array(tokens("text")))
+            .withColumn("_bounds", F.array_prepend(F.array_compact(run_ends), -1))
+            .select("*", F.posexplode_outer(bounds).alias("_run", "_end"))
+        )
+        return runs.select(
+            *identity,
+            F.get(words, end).alias("term"),
+            (end - F.get(bounds, run - 1)).cast("bigint").alias("term_count"),
+            F.size(words).cast("bigint").alias("doc_length"),
+            *(F.when(run == 0, F.col(name)).alias(name) for name in attributes),
+        ).sortWithinPartitions("term")
+
     def _search_many(self, terms: DataFrame, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Score only the documents that can make a query's results.
 
@@ -104,11 +130,15 @@ class SearchIndex:
         postings = self.postings()
         is_rare = F.col("doc_count") <= F.sqrt(self._corpus().documents)
 
+        def search_common(terms: DataFrame) -> DataFrame:
+            return best(self._gains(salted_join(postings, terms, "term", self.keys[0])))
+
         def search_candidates(terms: DataFrame) -> DataFrame:
-            leaders = _once_per_term_set(terms.where(~is_rare), lambda common: best(self._hits(common, postings)))
+            leaders = _once_per_term_set(terms.where(~is_rare), search_common)
             with_rare_term = terms.where(is_rare).join(postings, "term")
             candidates = stack(found.select("query_text", *self.keys) for found in (leaders, with_rare_term))
-            return best(self._hits(candidates.distinct().join(terms, "query_text"), postings, self.keys))
+            wanted = candidates.distinct().join(terms, "query_text")
+            return best(self._gains(postings.join(wanted, ["term", *self.keys])))
 
         return _once_per_term_set(materialize(self._weighted(terms, postings), "terms"), search_candidates)
 
@@ -116,11 +146,11 @@ class SearchIndex:
         weights = postings.groupBy("term").agg(F.count("*").alias("doc_count")).withColumn("idf", self._idf())
         return lookup_join(terms, weights, "term", "inner")
 
-    def _hits(self, terms: DataFrame, postings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Join weighted query terms to their postings, and add what each ``gain`` is worth to a score."""
+    def _gains(self, hits: DataFrame) -> DataFrame:
+        """Add to postings that met a weighted query term what each ``gain`` is worth to a score."""
         repeats, length = F.col("term_count"), F.col("doc_length") / self._corpus().mean_length
         gain = F.col("idf") * (K1 + 1) * repeats / (repeats + K1 * (1 - B + B * length))
-        return postings.join(terms, ["term", *keys]).withColumn("gain", gain)
+        return hits.withColumn("gain", gain)
 
     def _corpus(self) -> Column:
         figures = F.struct(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length"))
@@ -129,28 +159,6 @@ class SearchIndex:
     def _idf(self) -> Column:
         return F.log(1 + (self._corpus().documents - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5))
 
-    def _entries_of(self, documents: DataFrame) -> DataFrame:
-        """Count each document's terms as runs in its sorted tokens, which needs no shuffle.
-
-        The first run starts after index -1, and that bound gives the document's own row, whose term is null.
-        Files are sorted by term, which lets a reader of a few terms or of the documents skip most pages.
-        """
-        attributes = documents.drop(*self.keys, "text").columns
-        words, bounds, run, end = map(F.col, ("_words", "_bounds", "_run", "_end"))
-        run_ends = F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at))
-        runs = (
-            compute_once(documents, "_words", F.sort_array(tokens("text")))
-            .withColumn("_bounds", F.array_prepend(F.array_compact(run_ends), -1))
-            .select("*", F.posexplode_outer(bounds).alias("_run", "_end"))
-        )
-        return runs.select(
-            *self.keys,
-            F.get(words, end).alias("term"),
-            (end - F.get(bounds, run - 1)).cast("bigint").alias("term_count"),
-            F.size(words).cast("bigint").alias("doc_length"),
-            *(F.when(run == 0, F.col(name)).alias(name) for name in attributes),
-        ).sortWithinPartitions("term")
-
 
 def _once_per_term_set(terms: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search each distinct set of terms once, and give its results to every query that has that set."""

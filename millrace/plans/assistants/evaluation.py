@@ -17,7 +17,7 @@ from millrace.plans.assistants.rubrics import score_efficiency, score_groundedne
 from millrace.plans.assistants.traces import runs_with_calls, with_ground_truth
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
-from millrace.sources.workspace import output_folder
+from millrace.sources.workspace import materialize, output_folder
 
 METRICS = ("tool_selection", "execution_efficiency", "groundedness")
 
@@ -69,10 +69,18 @@ def agent_evaluation(
         usable.alias("usable"),
         *(F.when(usable, F.col(metric)).alias(metric) for metric in METRICS),
     )
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/trace_scores", ["run_name"])
-    table.upsert(scores.distinct())
-    stored = table.read().where("usable").unpivot(["run_name", "input_query"], list(METRICS), "metric", "score")
-    return compare_runs(stored, baseline)
+    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/trace_scores")
+    stored = replace_runs(table, scores.distinct(), traces).where("usable")
+    return compare_runs(stored.unpivot(["run_name", "input_query"], list(METRICS), "metric", "score"), baseline)
+
+
+def replace_runs(table: StoredTable, scores: DataFrame, traces: DataFrame) -> DataFrame:
+    """Put the scores in place of all that is stored for the traces' runs, and return the whole table."""
+    if table.exists():
+        # Once stored, the few names are measured and broadcast, so no run's scores are sent to one task.
+        rescored = materialize(traces.select("run_name").distinct(), "runs")
+        scores = scores.unionByName(table.read().join(rescored, "run_name", "left_anti"))
+    return table.replace(scores)
 
 
 def compare_runs(scores: DataFrame, baseline: str) -> DataFrame:

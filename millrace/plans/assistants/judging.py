@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import bind
-from millrace.functions.lists import count_elements, or_empty
+from millrace.functions.lists import or_empty
 from millrace.functions.text import tokens
 from millrace.operators.classify import Classifier, classify, read_replies
-from millrace.plans.assistants.evaluation import compare_runs
+from millrace.plans.assistants.evaluation import compare_runs, replace_runs
 from millrace.plans.assistants.rubrics import numbers_in
 from millrace.plans.assistants.traces import read_traces, with_ground_truth
 from millrace.sources.raw import Source
@@ -40,28 +40,34 @@ _CASE_SCHEMA = """
 
 
 def evidence_judge(prompt: Column) -> Column:
-    """Stand-in judge.
+    """Stand-in judge. An answer's claims are its numbers or, if it has none, its words of four letters or more.
 
-    Correctness is the better of two shares: the expected answer's words that the answer has, and the expected
-    tools that ran without error. Consistency is the share of the answer's numbers that a successful call
-    returned. A missing answer scores 0 on both.
+    Correctness is the better of two shares: the expected answer's claims that the answer makes, and the answer's
+    claims that an expected tool returned, scaled by how many of those tools ran. Consistency is the share of its claims
+    found in the question or in any successful call. An answer that claims nothing scores 0 on both.
     """
 
     def share_found(wanted: Column, found: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(wanted, found)), F.size(F.array_distinct(wanted)))
+        share = F.try_divide(F.size(F.array_intersect(wanted, found)), F.size(F.array_distinct(wanted)))
+        return F.coalesce(share, F.lit(0.0))
+
+    def claims(text: Column) -> Column:
+        words = F.filter(tokens(text), lambda word: F.length(word) >= 4)
+        return bind(numbers_in(text), lambda numbers: F.when(F.size(numbers) > 0, numbers).otherwise(words))
+
+    def backed(text: Column, *evidence: Column) -> Column:
+        known = bind(F.concat_ws("\n", *evidence), lambda joined: F.concat(numbers_in(joined), _without_digits(joined)))
+        return bind(claims(text), lambda made: share_found(made, known))
 
     def rate(case: Column) -> Column:
-        answered = F.size(tokens(case.answer)) > 0
         succeeded = F.filter(or_empty(case.tool_calls), lambda call: call.error_text.isNull())
-        wording = share_found(tokens(case.expected_answer), tokens(case.answer))
-        restraint = (count_elements(case.tool_calls) == 0).cast("double")
-        sources = F.coalesce(share_found(case.expected_tools, succeeded.tool_name), restraint)
-        support = share_found(numbers_in(case.answer), numbers_in(F.array_join(succeeded.tool_output, "\n")))
-        correctness = F.when(case.expected_tools.isNotNull(), F.greatest(wording, sources) * answered.cast("int"))
+        expected = F.filter(succeeded, lambda call: F.array_contains(case.expected_tools, call.tool_name))
+        sourced = backed(case.answer, expected.tool_output) * share_found(case.expected_tools, expected.tool_name)
+        correctness = F.greatest(backed(case.expected_answer, case.answer), sourced)
         return F.struct(
-            correctness.alias("correctness"),
-            (F.coalesce(support, F.lit(1.0)) * answered.cast("int")).alias("logical_consistency"),
-            F.when(answered, "Rated by fixed rules on the evidence.").otherwise("No answer.").alias("explanation"),
+            F.when(case.expected_tools.isNotNull(), correctness).alias("correctness"),
+            backed(case.answer, case.question, succeeded.tool_output).alias("logical_consistency"),
+            F.lit("Rated by fixed rules on the evidence.").alias("explanation"),
         )
 
     return F.to_json(bind(F.from_json(F.substring_index(prompt, "\n", -1), _CASE_SCHEMA), rate))
@@ -99,9 +105,8 @@ def judged_answer_scores(
         "explanation",
         "reply",
     )
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/judged_scores", ["run_name"])
-    table.upsert(ratings)
-    return table.read().drop("reply")
+    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/judged_scores")
+    return replace_runs(table, ratings, traces).drop("reply")
 
 
 def judged_run_comparison(
@@ -115,3 +120,8 @@ def judged_run_comparison(
     """Judge the named runs (all by default), then compare each stored run's ratings with the baseline's."""
     ratings = judged_answer_scores(spark, source, out_dir, judge, runs=runs)
     return compare_runs(ratings.unpivot(["run_name", "input_query"], list(CRITERIA), "metric", "score"), baseline)
+
+
+def _without_digits(text: Column) -> Column:
+    """The words of a text. Its tokens of digits are mere parts of numbers, such as the 5 of 12.5."""
+    return F.filter(tokens(text), lambda word: ~word.rlike("[0-9]"))

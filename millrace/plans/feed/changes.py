@@ -11,13 +11,14 @@ from millrace.defaults import AS_OF
 from millrace.functions.dates import time_literal
 from millrace.operators.changes import Quotient
 from millrace.operators.ranking import latest_per_key
+from millrace.operators.reshape import stack
 from millrace.operators.validation import accepted, screen
 from millrace.plans.feed.loads import feed_table
 from millrace.plans.feed.rules import CHECKED_ORDER_RULES, ORDER_RULES, RESTATED_COLUMNS
 from millrace.session import run_together
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
-from millrace.sources.workspace import output_folder
+from millrace.sources.workspace import cached, output_folder
 
 
 def order_merge_upsert(
@@ -31,6 +32,7 @@ def order_merge_upsert(
 
     Each order's newest readable row is staged. It restates the amount and status of a known order, even if it
     is otherwise incomplete, and else is inserted. The first run loads the earlier feed as the table's start.
+    Later runs take up only the feed rows that no run has dealt with, and of those none that a merged one outdates.
     """
     folder = output_folder(spark, out_dir)
     feed = read_raw(spark, source, "order_feed")
@@ -39,14 +41,21 @@ def order_merge_upsert(
     if not (table.rows.exists() and table.errors.exists()):
         table.insert(feed.where(~is_change))
 
-    arrivals = screen(feed.where(is_change), ORDER_RULES.for_changes(["order_id"]), ["feed_id", "batch_id"])
-    newest = latest_per_key(accepted(arrivals), ["order_id"], "feed_id")
-    staged, _ = run_together(
-        spark,
-        lambda: StoredTable(spark, f"{folder}/staged_order_changes").replace(newest),
-        lambda: table.log(arrivals, "STAGE"),
-    )
-    table.merge(staged, ["order_id"], RESTATED_COLUMNS)
+    dealt_with = StoredTable(spark, f"{folder}/merged_feed_rows")
+    fresh = dealt_with.missing(feed.where(is_change), ["feed_id"])
+    with cached(screen(fresh, ORDER_RULES.for_changes(["order_id"]), ["feed_id", "batch_id"])) as arrivals:
+        contenders = accepted(arrivals).withColumn("fresh", F.lit(True))
+        if dealt_with.exists():
+            contenders = stack([contenders, dealt_with.read().join(contenders, "order_id", "left_semi")])
+        newest = latest_per_key(contenders, ["order_id"], "feed_id").where("fresh").drop("fresh")
+        staged, _ = run_together(
+            spark,
+            lambda: StoredTable(spark, f"{folder}/staged_order_changes").replace(newest),
+            lambda: table.log(arrivals, "STAGE"),
+        )
+        table.merge(staged, ["order_id"], RESTATED_COLUMNS)
+        # This comes last: after a stop before it, the same changes are merged again and leave the same values.
+        dealt_with.append(arrivals.select("feed_id", F.when(F.isnull("error"), F.col("order_id")).alias("order_id")))
     return table.rows.read().select("feed_id", *ORDER_RULES.names, "action")
 
 

@@ -89,16 +89,19 @@ def shipment_load_and_recover(
 def strict_batch_insert(
     spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Insert each delivered batch all or nothing, and report per batch what was found and what landed."""
+    """Insert each delivered batch all or nothing, and report per batch what was found and what landed.
+
+    Rows that follow a landed batch are an insert of their own. If that fails, it is reported in a row of its own.
+    """
     table = feed_table(spark, output_folder(spark, out_dir), "strict_orders", CHECKED_ORDER_RULES, as_of)
     verdicts = table.insert_whole_batches(read_raw(spark, source, "order_feed"), "batch_id")
     landed = table.rows.read().groupBy("batch_id").agg(F.count("*").alias("rows"), F.sum("total_amount").alias("sum"))
-    return verdicts.join(landed, "batch_id", "left").select(
+    return stack([landed, verdicts.where("NOT committed")]).select(
         "batch_id",
-        "row_count",
-        "bad_rows",
+        F.coalesce("rows", "row_count").alias("row_count"),
+        or_zero("bad_rows").alias("bad_rows"),
         F.col("first_bad_row").alias("first_bad_feed_id"),
-        "committed",
+        F.isnotnull("rows").alias("committed"),
         or_zero("rows").alias("landed_rows"),
         or_zero("sum", MONEY).alias("landed_amount"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.defaults import AS_OF
-from millrace.functions.dates import time_literal, time_text
+from millrace.functions.dates import from_time, time_literal, time_text
 from millrace.functions.numbers import exact, ratio
 from millrace.operators.joins import lookup_join
 from millrace.plans.telemetry.logs import newest_per
@@ -27,17 +27,14 @@ def usage_readings(records: DataFrame) -> DataFrame:
     return metered.select("record_id", "warehouse_name", "logged_at", "credits_used")
 
 
-def spikes(readings: DataFrame, multiplier: float) -> DataFrame:
-    """Keep the readings strictly above ``multiplier`` times their span's mean, and add that mean and their ratio.
+def with_verdicts(readings: DataFrame, multiplier: float) -> DataFrame:
+    """Add the span's mean, each reading's ratio to it, and whether that is a ``spike``: strictly above ``multiplier``.
 
     The span comes as ``span_credits`` and ``span_readings``. Multiplying out keeps the comparison exact.
     """
     credits, average = F.col("credits_used"), ratio("span_credits", "span_readings")
-    return (
-        readings.where(credits * F.col("span_readings") > F.col("span_credits") * exact(multiplier))
-        .withColumns({"average_credits": average, "multiplier": ratio(credits, average)})
-        .drop("span_credits", "span_readings")
-    )
+    spike = credits * F.col("span_readings") > F.col("span_credits") * exact(multiplier)
+    return readings.withColumns({"average_credits": average, "multiplier": ratio(credits, average), "spike": spike})
 
 
 def cost_spike_alerts(
@@ -58,7 +55,7 @@ def cost_spike_alerts(
         F.sum("credits_used").alias("span_credits"), F.count("*").alias("span_readings")
     )
     credits = F.col("credits_used").cast("string")
-    alerts = spikes(lookup_join(readings, spans, "warehouse_name", "inner"), multiplier).select(
+    alerts = with_verdicts(lookup_join(readings, spans, "warehouse_name", "inner"), multiplier).where("spike").select(
         "record_id",
         F.concat(F.lit("cost-spike-"), F.col("record_id").cast("string")).alias("alert_id"),
         "warehouse_name",
@@ -78,13 +75,18 @@ def cost_spike_alerts(
 def mark_alerts_sent(spark: SparkSession, out_dir: str, delivered: DataFrame) -> None:
     """Set the sent flag of the stored alerts whose ``alert_id`` is among the delivered ones."""
     table = _alerts_table(spark, out_dir)
-    sent = table.read().join(delivered, "alert_id", "left_semi").withColumn("alert_sent", F.lit(True))
-    table.upsert(sent.select(*table.read().columns))
+    marked = lookup_join(table.read(), delivered.select("alert_id", F.lit(True).alias("sent")).distinct(), "alert_id")
+    table.replace(marked.withColumn("alert_sent", F.coalesce("sent", "alert_sent")).drop("sent"))
 
 
-def recent_metering(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
-    """The ``k`` latest hourly usage readings of every service type."""
-    metered = read_raw(spark, source, "telemetry_records").where(F.col("record_type") == "METERING")
+def recent_metering(
+    spark: SparkSession, source: Source, k: int = 20, service_type: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """The ``k`` latest hourly usage readings of one service type or of each, optionally only from ``since`` on."""
+    wanted = (F.col("record_type") == "METERING") & from_time("logged_at", since)
+    if service_type is not None:
+        wanted &= F.col("service_type") == service_type
+    metered = read_raw(spark, source, "telemetry_records").where(wanted)
     metered = metered.select("record_id", "service_type", "logged_at", "warehouse_name", "credits_used")
     return newest_per(metered, "service_type", k).select(
         "record_id",
@@ -98,4 +100,4 @@ def recent_metering(spark: SparkSession, source: Source, k: int = 20) -> DataFra
 
 
 def _alerts_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/cost_alerts", ["alert_id"])
+    return StoredTable(spark, f"{folder}/cost_alerts")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.defaults import AS_OF
-from millrace.functions.dates import time_literal
+from millrace.functions.dates import from_time, time_literal
 from millrace.functions.json_values import json_members, json_number, json_string, may_hold
 from millrace.functions.numbers import or_zero, percent, sum_where
 from millrace.functions.text import decode
@@ -95,12 +95,24 @@ def service_errors(spark: SparkSession, source: Source, k: int = 20) -> DataFram
     return newest.select("record_id", "service_name", "recency", "logged_at", "severity", "message")
 
 
-def recent_service_states(spark: SparkSession, source: Source, as_of: datetime = AS_OF, k: int = 5) -> DataFrame:
-    """The ``k`` latest lifecycle states of every service: whether its last runs started, finished or failed."""
+def recent_service_states(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = AS_OF,
+    k: int = 5,
+    service_name: str | None = None,
+    since: datetime | None = None,
+) -> DataFrame:
+    """The ``k`` latest lifecycle states of one service or of each, optionally only from ``since`` on."""
     happened = (F.col("record_type") == "EVENT") & (F.col("logged_at") <= time_literal(as_of))
+    events = read_raw(spark, source, "telemetry_records").where(happened & from_time("logged_at", since))
+    named = F.isnotnull("service_name")
+    if service_name is not None:
+        events = events.where(may_hold("resource_attributes", service_name))
+        named = F.col("service_name") == service_name
     states = (
-        with_origin(read_raw(spark, source, "telemetry_records").where(happened))
-        .where(F.isnotnull("service_name"))
+        with_origin(events)
+        .where(named)
         .select("record_id", "service_name", "container_name", "logged_at", F.col("record_value").alias("state"))
     )
     return newest_per(states, "service_name", k)

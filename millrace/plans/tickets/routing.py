@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.defaults import AS_OF
 from millrace.functions.dates import time_literal
 from millrace.operators.classify import Classifier, classify, read_replies
-from millrace.operators.ranking import latest_per_key
-from millrace.operators.reshape import join_lists, stack
+from millrace.operators.joins import lookup_join
+from millrace.operators.ranking import latest_per_key, top_per_group
+from millrace.operators.reshape import join_lists, parse_json_objects, stack
 from millrace.plans.tickets import taxonomy
 from millrace.sources.raw import Source, read_raw
 from millrace.sources.stored import StoredTable
@@ -20,36 +21,47 @@ from millrace.sources.workspace import output_folder
 
 
 class RoutedTickets:
-    """The stored table of one classification per ticket, and the classifier that fills it."""
+    """The stored classifications, of which each ticket's latest counts, and the classifier that makes them."""
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier, template: str):
-        self.table = StoredTable(spark, f"{folder}/routed_tickets", ["ticket_id"])
+        self.table = StoredTable(spark, f"{folder}/routed_tickets")
         self.classifier = classifier
         self.template = template
 
-    def route(
-        self, versions: DataFrame, as_of: datetime, label: str | None = None, skip_same_text: bool = False
-    ) -> None:
-        """Classify and store each ticket's latest version, unless the table has it or a later one already."""
-        latest = latest_per_key(versions, ["ticket_id"], "received_at")
-        known = self.table.lookup(latest, ["received_at", "ticket_text"])
-        is_new = F.isnull("stored.received_at")
-        is_changed = F.col("received_at") > F.col("stored.received_at")
-        if skip_same_text:
-            is_changed &= ~F.col("ticket_text").eqNullSafe(F.col("stored.ticket_text"))
-        routed = classify(known.where(is_new | is_changed), self.classifier, self.template, "classification").select(
+    def route(self, versions: DataFrame, as_of: datetime, skip_same_text: bool = False) -> None:
+        """Classify and store each ticket's latest version, unless it has a readable reply or is outdated."""
+        due, action = latest_per_key(versions, ["ticket_id"], "received_at"), F.lit("NEW")
+        if self.table.exists():
+            stored = F.struct("received_at", "ticket_text", "readable").alias("stored")
+            known = lookup_join(due, self._current().select("ticket_id", stored), "ticket_id")
+            is_new = F.isnull("stored.received_at")
+            is_changed = F.col("received_at") > F.col("stored.received_at")
+            if skip_same_text:
+                is_changed &= ~F.col("ticket_text").eqNullSafe(F.col("stored.ticket_text"))
+            is_unanswered = (F.col("received_at") >= F.col("stored.received_at")) & ~F.col("stored.readable")
+            due, action = known.where(is_new | is_changed | is_unanswered), F.when(is_new, "NEW").otherwise("CHANGED")
+        self.table.append(self.classified(due, as_of, action))
+
+    def classified(self, tickets: DataFrame, as_of: datetime, action: Column) -> DataFrame:
+        """Ask the classifier about each row, and return the rows to store."""
+        replies = classify(tickets, self.classifier, self.template, "classification")
+        return parse_json_objects(replies, _reply="classification").select(
             "ticket_id",
             "received_at",
             "ticket_text",
             "classification",
+            F.isnotnull("_reply").alias("readable"),
             time_literal(as_of).alias("classified_at"),
-            F.when(is_new, "NEW").otherwise("CHANGED").alias("action"),
+            action.alias("action"),
         )
-        self.table.upsert(routed, label)
 
     def read(self, schema: StructType | str = taxonomy.ROUTING_SCHEMA) -> DataFrame:
-        """Return the table with the classification's fields as typed columns."""
-        return read_replies(self.table.read(), "classification", schema)
+        """Return one row per ticket, with the classification's fields as typed columns."""
+        return read_replies(self._current(), "classification", schema)
+
+    def _current(self) -> DataFrame:
+        newest_first = [F.desc("received_at"), F.desc("readable"), F.desc("classified_at")]
+        return top_per_group(self.table.read(), ["ticket_id"], newest_first, 1, "_place").drop("_place")
 
 
 def ticket_routing(

@@ -74,6 +74,15 @@ RAW_SCHEMAS = {
         record_id bigint, logged_at timestamp_ntz, ingested_at timestamp_ntz, record_type string,
         record_attributes string, resource_attributes string, record_value string, warehouse_name string,
         service_type string, credits_used decimal(18,6)""",
+    # Runs of scheduled jobs; rows with the same run_id are copies.
+    "task_runs": """
+        run_id bigint, task_name string, state string, error_message string, scheduled_time timestamp_ntz,
+        completed_time timestamp_ntz""",
+    # What staff asked of the order notes; one row per question_id. Questions for one thing share a need_code.
+    "note_questions": """
+        question_id bigint, asked_at timestamp_ntz, question_text string, question_kind string, need_code string""",
+    # People's verdicts on notes that they read for a question; they may repeat and contradict each other.
+    "note_marks": "question_id bigint, order_id bigint, note_no bigint, relevant boolean",
     # The order, line and product tables behind the net revenue fact. Orders and products have unique keys.
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,

@@ -13,17 +13,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.joins import lookup_join
 from millrace.session import run_together
 from millrace.sources.files import child_names, path_exists
 
-UPSERTS_BEFORE_COMPACTION = 64
-
-_FOLDER_NAME = re.compile(r"(\d+)-(replace|append|upsert)(?:-([\w.-]+))?", re.ASCII)
-_WRITE_NUMBER = "_write_number"
+_FOLDER_NAME = re.compile(r"(\d+)-(replace|append)(?:-([\w.-]+))?", re.ASCII)
 
 
 class _Write(NamedTuple):
@@ -34,33 +30,23 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path``. ``keys`` are the columns that ``upsert`` matches on; a reader need not know them.
-
-    A write that carries a ``label``, such as a stream's batch or a run id, happens at most once.
-    """
+    """A table at ``path``. A write that carries a ``label``, such as a stream's batch or a run id, happens once."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
         self._file_schema: StructType | None = None
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
-        return bool(self._live_writes())
+        return any(map(self._finished, reversed(self._writes())))
 
     def read(self) -> DataFrame:
         """Return the current rows. Later writes do not change the returned DataFrame."""
-        live = self._live_writes()
+        live = self.live_folders()
         if not live:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        rows = self._scan(live)
-        if upserts := [write for write in live[1:] if write.kind == "upsert"]:
-            keys = rows.schema[_WRITE_NUMBER].metadata["keys"]
-            newest = self._scan(upserts).groupBy(keys).agg(F.max(_WRITE_NUMBER).alias("_newest"))
-            rows = lookup_join(rows, newest, keys, nulls_match=True)
-            rows = rows.where(F.col(_WRITE_NUMBER) >= F.coalesce("_newest", F.lit(0))).drop("_newest")
-        return rows.drop(_WRITE_NUMBER)
+        return self._scan(live)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -70,15 +56,6 @@ class StoredTable:
         """Add ``rows`` and return them as stored."""
         return self._write(rows, "append", label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with the same keys and return them as stored.
-
-        Only ``rows`` are written, so the cost follows the size of the change and not that of the table.
-        """
-        if sum(write.kind == "upsert" for write in self._live_writes()) >= UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read())
-        return self._write(rows, "upsert", label)
-
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return those of ``rows`` whose keys the table does not hold yet."""
         if not self.exists():
@@ -89,41 +66,35 @@ class StoredTable:
         """Add the rows whose keys the table does not hold yet and return them as stored."""
         return self.append(self.missing(rows, keys))
 
-    def lookup(self, rows: DataFrame, columns: Sequence[str], where: Column | str = "true") -> DataFrame:
-        """Add the struct ``stored``: the ``columns`` of the stored row that has the same keys and meets ``where``."""
-        if not self.exists():
-            return rows.withColumn("stored", F.when(F.lit(False), F.struct(*columns)))
-        # Narrowing the table first spares it a shuffle whenever the rows are few.
-        wanted = lookup_join(self.read().where(where), rows.select(self.keys), self.keys, "left_semi", nulls_match=True)
-        wanted = wanted.select(*self.keys, F.struct(*columns).alias("stored"))
-        return lookup_join(rows, wanted, self.keys, nulls_match=True)
-
     def live_folders(self) -> list[str]:
         """Return the folders that ``read`` needs. A retention policy may remove the table's other ones."""
-        return [write.folder for write in self._live_writes()]
+        live = []
+        for write in filter(self._finished, reversed(self._writes())):
+            live.append(write.folder)
+            if write.kind == "replace":
+                break
+        return live[::-1]
+
+    def folder_of(self, label: str) -> str | None:
+        """Return the folder of the finished write with this label, if there is one."""
+        return next((write.folder for write in self._writes() if write.label == label and self._finished(write)), None)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
-        earlier = self._writes()
-        number = earlier[-1].number + 1 if earlier else 1
+        number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:08d}-{kind}" + ("" if label is None else f"-{label}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-        if self.keys:
-            rows = rows.select("*", F.lit(number).alias(_WRITE_NUMBER, metadata={"keys": self.keys}))
-        elif "upsert" in {kind, *(write.kind for write in earlier)}:
-            raise ValueError(f"Name the keys of the table at {self.path} to write to it")
-
-        done = [write for write in earlier if label and write.label == label and self._finished(write)]
-        if not done:
-            done = [_Write(number, kind, label, f"{self.path}/{name}")]
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(done[0].folder)
+        folder = label and self.folder_of(label)
+        if not folder:
+            folder = f"{self.path}/{name}"
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._file_schema = rows.schema
-        return self._scan(done).drop(_WRITE_NUMBER)
+        return self._scan([folder])
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if self._file_schema is None:
-            self._file_schema = self.spark.read.parquet(writes[-1].folder).schema
-        return self.spark.read.schema(self._file_schema).parquet(*(write.folder for write in writes))
+            self._file_schema = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._file_schema).parquet(*folders)
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
@@ -132,14 +103,6 @@ class StoredTable:
     def _finished(self, write: _Write) -> bool:
         return path_exists(self.spark, f"{write.folder}/_SUCCESS")
 
-    def _live_writes(self) -> list[_Write]:
-        live = []
-        for write in filter(self._finished, reversed(self._writes())):
-            live.append(write)
-            if write.kind == "replace":
-                break
-        return live[::-1]
-
 
 def replace_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Replace independent tables in one folder side by side, and return them as stored."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.ranking import latest_per_key
 from millrace.operators.validation import accepted, rejected, screen
 from millrace.plans.feed.rules import ORDER_RULES, RESTATED_COLUMNS
 from millrace.session import run_together
 from millrace.sources.raw import stream_raw
 from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import output_folder
-from millrace.streaming.runner import CATCH_UP, Pace, run_batches
+from millrace.streaming.runner import CATCH_UP, Pace, append_batches
 
 
 def stream_order_merge(
@@ -20,40 +21,39 @@ def stream_order_merge(
     """Validate the feed as it arrives, log its bad rows, and keep one row per order.
 
     An order keeps what its first valid row said, and takes amount and status from its last. First and last go
-    by ``feed_id``, not by arrival.
+    by ``feed_id``, not by arrival. Spark's state store holds the orders, so a batch touches only those it names.
     """
     folder = output_folder(spark, out_dir)
-    orders = StoredTable(spark, f"{folder}/live_orders", ["order_id"])
+    origin = ["feed_id", "batch_id"]
+    screened = screen(stream_raw(spark, source, "order_feed", pace.files_per_batch), ORDER_RULES, origin)
+    refused = rejected(screened, origin).withColumn("error_time", F.localtimestamp())
     errors = StoredTable(spark, f"{folder}/live_orders_errors")
+    run_together(
+        spark,
+        lambda: append_batches(_merged(accepted(screened)), _order_states(spark, folder), folder, "order_merge", pace),
+        lambda: append_batches(refused, errors, folder, "order_errors", pace),
+    )
+    return live_orders(spark, folder)
+
+
+def live_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Return the orders that ``stream_order_merge`` maintains: the last stored state of each."""
+    return latest_per_key(_order_states(spark, out_dir).read(), ["order_id"], "versions")
+
+
+def _order_states(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/live_orders")
+
 
-    def merge(arrivals: DataFrame, label: str) -> None:
-        screened = screen(arrivals, ORDER_RULES, ["feed_id", "batch_id"])
-        histories = accepted(screened).select(
-            *ORDER_RULES.names,
-            F.col("feed_id").alias("first_feed_id"),
-            F.col("feed_id").alias("last_feed_id"),
-            F.lit(1).alias("versions"),
-        )
-        if orders.exists():
-            touched = histories.select("order_id").distinct()
-            histories = histories.unionByName(orders.read().join(touched, "order_id", "left_semi"))
-        refused = rejected(screened, ["feed_id", "batch_id"]).withColumn("error_time", F.localtimestamp())
-        run_together(spark, lambda: orders.upsert(_combine(histories), label), lambda: errors.append(refused, label))
-
-    run_batches(stream_raw(spark, source, "order_feed", pace.files_per_batch), merge, folder, "order_merge", pace)
-    return orders.read()
-
-
-def _combine(histories: DataFrame) -> DataFrame:
-    """Fold any partial histories of an order into one. The order of folding does not matter."""
+def _merged(rows: DataFrame) -> DataFrame:
     values = [
-        (F.max_by(name, "last_feed_id") if name in RESTATED_COLUMNS else F.min_by(name, "first_feed_id")).alias(name)
+        (F.max_by if name in RESTATED_COLUMNS else F.min_by)(name, "feed_id").alias(name)
         for name in ORDER_RULES.names
         if name != "order_id"
     ]
-    return histories.groupBy("order_id").agg(
+    return rows.groupBy("order_id").agg(
         *values,
-        F.min("first_feed_id").alias("first_feed_id"),
-        F.max("last_feed_id").alias("last_feed_id"),
-        F.sum("versions").alias("versions"),
+        F.min("feed_id").alias("first_feed_id"),
+        F.max("feed_id").alias("last_feed_id"),
+        F.count("*").alias("versions"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.sources.files import child_names
+from millrace.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,34 @@ def run_batches(
     """Call ``apply_batch(rows, label)`` for each micro-batch.
 
     After a stop, the last batch comes again with the same label. A write that carries it happens only once.
-    If no file has arrived yet, an empty batch is applied, so that the stream's tables exist.
+    An aggregate gives the keys that the batch changed. If no file has arrived yet, an empty batch is applied, so that
+    the stream's tables exist.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, f"{name}-{batch_id}"))
-    run_stream(writer, folder, name, pace)
+    run_stream(writer.outputMode("update"), folder, name, pace)
     if not child_names(stream.sparkSession, f"{_checkpoint(folder, name)}/commits"):
         apply_batch(stream.sparkSession.createDataFrame([], stream.schema), f"{name}-start")
 
 
+def append_batches(
+    stream: DataFrame,
+    table: StoredTable,
+    folder: str,
+    name: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append each prepared micro-batch to a table exactly once, without ever reading the table."""
+
+    def append(rows: DataFrame, label: str) -> None:
+        if table.folder_of(label):
+            # The rows are stored, but Spark's state moves on only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(prepare(rows), label)
+
+    run_batches(stream, append, folder, name, pace)
+
+
 def _checkpoint(folder: str, name: str) -> str:
     return f"{folder}/checkpoints/{name}"

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import hour_number, hour_start
 from millrace.operators.joins import lookup_join
-from millrace.plans.telemetry.cost import SPAN_DAYS, SPIKE_MULTIPLIER, spikes, usage_readings
+from millrace.operators.ranking import latest_per_key
+from millrace.operators.reshape import stack
+from millrace.plans.telemetry.cost import SPAN_DAYS, SPIKE_MULTIPLIER, usage_readings, with_verdicts
 from millrace.plans.telemetry.logs import gate_by_level
+from millrace.sources.dated import DatedTable
 from millrace.sources.raw import stream_raw
-from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import output_folder
 from millrace.streaming.runner import CATCH_UP, Pace, run_batches, run_stream
 
 HOURS_BETWEEN_CHECKS = 6
 
+_CHECK = ["warehouse_name", "check_no"]
+_CHECK_SCHEMA = "warehouse_name string, check_no bigint, log_date date"
+_READING_SCHEMA = f"record_id bigint, logged_at timestamp_ntz, credits_used decimal(18,6), {_CHECK_SCHEMA}"
+_TOTAL_SCHEMA = f"rows bigint, credits decimal(28,6), {_CHECK_SCHEMA}"
+_VERDICT_SCHEMA = f"spike boolean, span_readings bigint, average_credits double, multiplier double, {_READING_SCHEMA}"
+
 
 def stream_log_ingest(
     spark: SparkSession,
@@ -51,86 +62,67 @@ def stream_cost_alerts(
     folder = output_folder(spark, out_dir)
     monitor = _CostMonitor(spark, folder, days, multiplier)
     readings = usage_readings(stream_raw(spark, source, "telemetry_records", pace.files_per_batch))
-    run_batches(readings, monitor.add, folder, "cost_alerts", pace)
+    run_batches(readings, lambda arrivals, _: monitor.add(arrivals), folder, "cost_alerts", pace)
     return monitor.current_alerts()
 
 
 class _CostMonitor:
-    """The stored readings, their totals per warehouse and check, and the alerts.
+    """The readings, their totals per warehouse and check, and the verdicts on them, each arranged by date.
 
-    Checks are numbered in ``check_no``. Means come from the totals, so a batch rereads only the readings of the
-    checks that it affects, and never a whole span of them.
+    A batch reads only the dates that it affects; for punctual readings that is their own day, and the totals of the
+    span before it. Totals and verdicts say how many readings they rest on, and the one with the most counts. A batch
+    that is repeated after a stop therefore only adds rows that change nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int, multiplier: float):
-        self.readings = StoredTable(spark, f"{folder}/usage_readings")
-        self.totals = StoredTable(spark, f"{folder}/usage_totals")
-        self.alerts = StoredTable(spark, f"{folder}/live_cost_alerts", ["record_id"])
-        self.earlier_checks = days * 24 // HOURS_BETWEEN_CHECKS - 1
+        self.readings = DatedTable(spark, f"{folder}/usage_readings", _READING_SCHEMA)
+        self.totals = DatedTable(spark, f"{folder}/usage_totals", _TOTAL_SCHEMA)
+        self.verdicts = DatedTable(spark, f"{folder}/live_cost_alerts", _VERDICT_SCHEMA)
+        self.days = days
         self.multiplier = multiplier
 
-    def add(self, arrivals: DataFrame, label: str) -> None:
+    def add(self, arrivals: DataFrame) -> None:
         """Take in a batch of readings and judge again every check whose span it changes."""
-        arrivals = arrivals.withColumn("check_no", F.floor(hour_number("logged_at") / HOURS_BETWEEN_CHECKS) + 1)
-        first, last = (bound or 0 for bound in arrivals.agg(F.min("check_no"), F.max("check_no")).first())
-        added = self._remember(arrivals, _checks(first, last), label)
-        spans = self._changed_spans(added, _checks(first - self.earlier_checks, last + self.earlier_checks))
-        self._judge(spans, _checks(first, last + self.earlier_checks), label)
+        check_no = F.floor(hour_number("logged_at") / HOURS_BETWEEN_CHECKS) + 1
+        arrivals = arrivals.withColumns({"check_no": check_no, "log_date": F.col("logged_at").cast("date")})
+        dates = {day for (day,) in arrivals.select("log_date").distinct().collect()}
+        self.readings.append(arrivals)
+
+        per_check = self.readings.read(dates).distinct().groupBy(*_CHECK, "log_date")
+        self.totals.append(per_check.agg(F.count("*").alias("rows"), F.sum("credits_used").alias("credits")))
+        spans = self._changed_spans(arrivals, _around(dates, self.days, self.days))
+        self._judge(spans, _around(dates, 0, self.days))
 
     def current_alerts(self) -> DataFrame:
         """Return the alerts that no late reading has withdrawn."""
         check_time = hour_start(F.col("check_no") * HOURS_BETWEEN_CHECKS).alias("check_time")
-        standing = self.alerts.read().where("active")
+        standing = latest_per_key(self.verdicts.read(), ["record_id"], "span_readings").where("spike")
         return standing.select(
             "record_id", "warehouse_name", "logged_at", check_time, "credits_used", "average_credits", "multiplier"
         )
 
-    def _remember(self, arrivals: DataFrame, their_checks: Column, label: str) -> DataFrame:
-        """Store the readings not seen before, and return what they add to the totals."""
-        unseen = arrivals.distinct()
-        if self.readings.exists():
-            unseen = unseen.join(self.readings.read().where(their_checks), "record_id", "left_anti")
-        added = (
-            self.readings.append(unseen, label)
-            .groupBy("warehouse_name", "check_no")
-            .agg(F.sum("credits_used").alias("credits"), F.count("*").alias("rows"))
-        )
-        return self.totals.append(added, label)
-
-    def _judge(self, spans: DataFrame, affected: Column, label: str) -> None:
-        """Raise or correct the alerts of these spans' checks, and withdraw those that no longer hold."""
-        check = ["warehouse_name", "check_no"]
-        due = lookup_join(self.readings.read().where(affected), spans, check, "inner")
-        verdicts = spikes(due, self.multiplier).withColumn("active", F.lit(True))
-        if self.alerts.exists():
-            standing = lookup_join(self.alerts.read().where(affected & F.col("active")), spans, check, "left_semi")
-            withdrawn = standing.join(verdicts, "record_id", "left_anti").withColumn("active", F.lit(False))
-            verdicts = verdicts.unionByName(withdrawn)
-        self.alerts.upsert(verdicts, label)
-
-    def _changed_spans(self, added: DataFrame, in_reach: Column) -> DataFrame:
-        """Return the totals over the span of each check whose span holds any of the added readings."""
-        marks = added.select("warehouse_name", "check_no", F.lit(True).alias("changed"))
-        checks = (
-            self.totals.read()
-            .where(in_reach)
-            .unionByName(marks, allowMissingColumns=True)
-            .groupBy("warehouse_name", "check_no")
-            .agg(F.sum("credits").alias("credits"), F.sum("rows").alias("rows"), F.count("changed").alias("changes"))
-        )
-        span = Window.partitionBy("warehouse_name").orderBy("check_no").rangeBetween(-self.earlier_checks, 0)
-        return (
-            checks.select(
-                "warehouse_name",
-                "check_no",
-                F.sum("credits").over(span).cast("decimal(30,6)").alias("span_credits"),
-                F.sum("rows").over(span).alias("span_readings"),
-                F.sum("changes").over(span).alias("changes"),
-            )
-            .where(F.col("changes") > 0)
-            .drop("changes")
+    def _changed_spans(self, arrivals: DataFrame, in_reach: set[date]) -> DataFrame:
+        """Return the totals over the span of each check whose span holds any of the arrivals."""
+        marks = arrivals.select(*_CHECK, F.lit(True).alias("changed"))
+        checks = stack([self.totals.read(in_reach), marks]).groupBy(_CHECK)
+        checks = checks.agg(F.max(F.struct("rows", "credits")).alias("total"), F.count("changed").alias("changes"))
+        earlier_checks = self.days * 24 // HOURS_BETWEEN_CHECKS - 1
+        span = Window.partitionBy("warehouse_name").orderBy("check_no").rangeBetween(-earlier_checks, 0)
+        spans = checks.select(
+            *_CHECK,
+            F.sum("total.credits").over(span).cast("decimal(30,6)").alias("span_credits"),
+            F.sum("total.rows").over(span).alias("span_readings"),
+            F.sum("changes").over(span).alias("changes"),
         )
+        return spans.where(F.col("changes") > 0)
+
+    def _judge(self, spans: DataFrame, affected: set[date]) -> None:
+        """Store a verdict on each reading of these spans' checks that is a spike or once was one."""
+        due = lookup_join(self.readings.read(affected), spans, _CHECK, "inner")
+        alerted = self.verdicts.read(affected).select("record_id", F.lit(True).alias("alerted")).distinct()
+        judged = lookup_join(with_verdicts(due, self.multiplier), alerted, "record_id")
+        self.verdicts.append(judged.where("spike OR alerted").distinct())
 
 
-def _checks(first: int, last: int) -> Column:
-    return F.col("check_no").between(first, last)
+def _around(dates: Iterable[date], before: int, after: int) -> set[date]:
+    return {day + timedelta(days=offset) for day in dates for offset in range(-before, after + 1)}

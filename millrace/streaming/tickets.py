@@ -1,4 +1,8 @@
-"""Streams over support tickets: routing, and a search index."""
+"""Streams over support tickets: routing, and a search index.
+
+Spark's state store remembers which versions have been seen. A batch appends what follows from its unseen ones and
+reads nothing that is stored; readers take each ticket's greatest version, so one that comes late never wins.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.classify import Classifier
+from millrace.operators.ranking import latest_per_key
 from millrace.operators.search import SearchIndex
 from millrace.plans.tickets import taxonomy
 from millrace.plans.tickets.routing import RoutedTickets
 from millrace.sources.raw import stream_raw
 from millrace.sources.workspace import output_folder
-from millrace.streaming.runner import CATCH_UP, Pace, run_batches
+from millrace.streaming.runner import CATCH_UP, Pace, append_batches
 
 
 def stream_ticket_routing(
@@ -24,34 +29,35 @@ def stream_ticket_routing(
     template: str = taxonomy.TEMPLATE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Classify tickets as they arrive and keep the routed table current. Outdated versions cost no model call."""
+    """Classify tickets as they arrive and keep the routed table current. Repeated rows cost no model call."""
     folder = output_folder(spark, out_dir)
     routed = RoutedTickets(spark, folder, classifier, template)
 
-    def route(arrivals: DataFrame, label: str) -> None:
-        routed.route(arrivals, datetime.now(UTC).replace(tzinfo=None), label)
+    def route(arrivals: DataFrame) -> DataFrame:
+        latest = latest_per_key(arrivals, ["ticket_id"], "received_at")
+        return routed.classified(latest, datetime.now(UTC).replace(tzinfo=None), F.lit("ARRIVED"))
 
-    tickets = stream_raw(spark, source, "support_tickets", pace.files_per_batch)
-    run_batches(tickets.drop("expected_output", "model_replies"), route, folder, "ticket_routing", pace)
+    tickets = _unseen_versions(spark, source, pace)
+    append_batches(tickets, routed.table, folder, "ticket_routing", pace, route)
     return routed.read().select("ticket_id", "received_at", "priority", "routing_queue", "sla_flag")
 
 
 def ticket_index(spark: SparkSession, out_dir: str) -> SearchIndex:
     """Return the index that ``stream_index_refresh`` maintains, for searching."""
-    return SearchIndex(spark, f"{out_dir}/ticket_index", ["ticket_id"])
+    return SearchIndex(spark, f"{out_dir}/ticket_index", ["ticket_id"], version="received_at")
 
 
 def stream_index_refresh(
     spark: SparkSession, source: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a search index of each ticket's latest text current, rewriting only new and edited tickets."""
+    """Keep a search index of each ticket's latest text current, writing only new and edited tickets."""
     folder = output_folder(spark, out_dir)
     index = ticket_index(spark, folder)
+    texts = _unseen_versions(spark, source, pace).select("ticket_id", "received_at", F.col("ticket_text").alias("text"))
+    append_batches(texts, index.table, folder, "ticket_index", pace, index.entries_of)
+    return index.postings()
 
-    def refresh(arrivals: DataFrame, label: str) -> None:
-        index.refresh(arrivals, "received_at", label)
 
+def _unseen_versions(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     tickets = stream_raw(spark, source, "support_tickets", pace.files_per_batch)
-    texts = tickets.select("ticket_id", "received_at", F.col("ticket_text").alias("text"))
-    run_batches(texts, refresh, folder, "ticket_index", pace)
-    return index.postings()
+    return tickets.drop("expected_output", "model_replies").dropDuplicates(["ticket_id", "received_at"])

@@ -1,13 +1,16 @@
 """The questions, answers and judge replies here are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators.classify import model_classifier
 from millrace.operators.json_patch import patch_documents
 from millrace.plans.assistants import evaluation, judging, traces
 from millrace.sources.literals import literal_rows
+from millrace.sources.raw import read_raw
 from millrace.sources.stored import StoredTable
 from tests.support import duckdb_over, final_plan, rows_of, settings, source_of
 
@@ -43,6 +46,35 @@ def test_a_patch_creates_parents_at_any_depth(spark):
         patch_documents(documents, "spec", {"a": "x"}, {"a.b": "y"})
 
 
+def test_untouched_values_keep_their_very_text(spark):
+    kept = f'[1e400, 0.{"1234" * 11}, 1.50, -0, {"9" * 5000}, {{"a": 1, "a": "\\ud800"}}]'
+    specs = [f'{{"limits": {kept}, "instructions": {{"system": "Größe"}} }}', '{"a": NaN}', "{} {}", "[]", None]
+    source = source_of(spark, agent_runs=[trace(key, agent_spec=spec) for key, spec in enumerate(specs)])
+    first, *others = traces.agent_spec_patch(spark, source).orderBy("trace_id").collect()
+    assert kept in first.patched_spec and (first.system_text, first.top_keys) == ("Größe", "instructions,limits")
+    assert [(row.patched, row.patched_spec, row.top_keys) for row in others] == [(False, s, None) for s in specs[1:]]
+
+
+def test_each_document_gets_its_own_changes_in_order(spark):
+    spec = '{"rate": 1e400, "instructions": {"a.b": "old", "n": 3, "z": null}}'
+    specs = [spec, spec, spec, '{"instructions": 7}', "{"]
+    source = source_of(spark, agent_runs=[trace(key, agent_spec=text) for key, text in enumerate(specs)] * 2)
+    log = [(0, 2, "a.b", "+", True), (0, 1, "a.b", "new", False), (1, 1, "a.b", "!", True), (1, 2, "n", "x", True)]
+    log += [(3, 1, "", None, False), (3, 2, None, "lost", True), (4, 1, "a", "b", True), (9, 1, "a", "b", True)]
+    log = literal_rows(spark, log, "trace_id long, change_no int, field string, text string, appends boolean")
+    changed = traces.agent_change_log_apply(spark, source, log)
+    assert rows_of(changed.drop("patched_spec")) == [
+        (0, 2, True, "a.b=new+"),
+        (1, 2, True, "a.b=old!|n=x"),
+        (2, 0, False, None),
+        (3, 2, True, "="),
+        (4, 1, False, None),
+    ]
+    documents = dict(rows_of(changed, "trace_id", "patched_spec"))
+    expected = {"rate": Decimal("1e400"), "instructions": {"a.b": "new+", "n": 3, "z": None}}
+    assert json.loads(documents[0], parse_float=Decimal) == expected and (documents[2], documents[4]) == (spec, "{")
+
+
 def test_rescoring_a_run_replaces_only_its_scores(spark, out_dir):
     first = [trace(1), trace(2, "tuned"), trace(3, "tuned"), trace(4, ground_truth_data="{")]
     evaluation.agent_evaluation(spark, source_of(spark, agent_runs=first), out_dir)
@@ -82,16 +114,27 @@ def test_the_stand_in_judge_follows_the_evidence(spark):
         trace(3, answer=None),
         trace(4, "tuned", tool_calls=failed),
         trace(5, "tuned", ground_truth_data=None),
+        trace(6, "other", answer="banana"),
+        trace(7, "other", answer="The count is many."),
     ]
     source = source_of(spark, agent_runs=runs)
     ratings = rows_of(judging.judged_answer_scores(spark, source), "trace_id", *judging.CRITERIA)
-    assert ratings == [(1, 1, 1), (2, 1, 0.5), (3, 0, 0), (4, 0, 0), (5, None, 1)]
+    assert ratings == [(1, 1, 1), (2, 0.5, 0.5), (3, 0, 0), (4, 0, 0), (5, None, 1), (6, 0, 0), (7, 1, 0.5)]
     comparison = judging.judged_run_comparison(spark, source).where("run_name = 'tuned'")
     assert rows_of(comparison, "metric", "traces", "delta") == [
-        ("correctness", 1, -2 / 3), ("logical_consistency", 2, 0)
+        ("correctness", 1, -0.5), ("logical_consistency", 2, 0)
     ]
 
 
+def test_nonsense_scores_far_below_the_recorded_answers_with_the_same_calls(spark, sample_dir):
+    recorded = read_raw(spark, sample_dir, "agent_runs")
+    real, nonsense = (
+        judging.judged_answer_scores(spark, {"agent_runs": runs}).groupBy().avg(*judging.CRITERIA).first()
+        for runs in (recorded, recorded.withColumn("agent_output", F.lit("banana")))
+    )
+    assert min(real) > 0.3 and nonsense == (0, 0)
+
+
 def test_every_trace_gets_a_rating(spark, data_dir):
     ratings = rows_of(judging.judged_answer_scores(spark, data_dir), "trace_id", "logical_consistency")
     expected = duckdb_over(data_dir).sql("SELECT DISTINCT trace_id FROM agent_runs ORDER BY 1").fetchall()

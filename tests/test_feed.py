@@ -144,6 +144,24 @@ def test_rows_stored_after_their_batch_landed_are_not_lost(spark, table):
     assert rows_of(table.rows.read(), "feed_id") == [(1,), (2,)]
 
 
+def test_a_bad_row_after_its_batch_landed_is_an_insert_of_its_own(spark, out_dir):
+    loads.strict_batch_insert(spark, source_of(spark, order_feed=[order(1)]), out_dir)
+    late = source_of(spark, order_feed=[order(1), order(2), order(3, quantity="many")])
+    assert rows_of(loads.strict_batch_insert(spark, late, out_dir)) == [
+        (1, 1, 0, None, True, 1, Decimal(10)),
+        (1, 2, 1, 3, False, 0, Decimal(0)),
+    ]
+
+
+def test_a_later_merge_stages_only_changes_that_are_news(spark, out_dir):
+    merged = [order(10, order_id="1"), order(20, order_id="2")]
+    changes.order_merge_upsert(spark, source_of(spark, order_feed=merged), out_dir)
+    outdated, newer = order(5, order_id="1", total_amount="5"), order(30, order_id="2", total_amount="30")
+    table = changes.order_merge_upsert(spark, source_of(spark, order_feed=[*merged, outdated, newer]), out_dir)
+    assert rows_of(table, "order_id", "total_amount", "action") == [(1, 10, "KEPT"), (2, 30, "UPDATED")]
+    assert rows_of(StoredTable(spark, f"{out_dir}/staged_order_changes").read(), "feed_id") == [(30,)]
+
+
 def test_two_failed_updates_of_one_row_are_both_logged(spark, table):
     table.insert(feed(spark, order(1)))
     for amount in (-1, 10**9, -1):

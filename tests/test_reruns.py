@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from millrace.catalog import JOBS
+from millrace.sources.dated import DatedTable
 from millrace.sources.stored import StoredTable
 from tests.expected import TAKE_A_TABLE, TESTED_WITHOUT_SQL, sql_of
 from tests.support import assert_matches_sql, duckdb_over, for_each
@@ -22,15 +23,19 @@ STORING_JOBS = [
 @pytest.fixture
 def write_counters(tmp_path, monkeypatch):
     """Count the writes below each folder ``tmp_path/<n>``, and make the n-th one fail."""
-    counters, write = defaultdict(lambda: itertools.count(1)), StoredTable._write
+    counters = defaultdict(lambda: itertools.count(1))
 
-    def write_or_stop(table, *args, **kwargs):
-        stop_at = int(Path(table.path).relative_to(tmp_path).parts[0])
-        if next(counters[stop_at]) == stop_at:
-            raise RuntimeError("stopped on purpose")
-        return write(table, *args, **kwargs)
+    def stopping(write):
+        def write_or_stop(table, *args, **kwargs):
+            stop_at = int(Path(table.path).relative_to(tmp_path).parts[0])
+            if next(counters[stop_at]) == stop_at:
+                raise RuntimeError("stopped on purpose")
+            return write(table, *args, **kwargs)
 
-    monkeypatch.setattr(StoredTable, "_write", write_or_stop)
+        return write_or_stop
+
+    monkeypatch.setattr(StoredTable, "_write", stopping(StoredTable._write))
+    monkeypatch.setattr(DatedTable, "append", stopping(DatedTable.append))
     return counters
 
 
@@ -43,9 +48,10 @@ def test_a_job_recovers_from_a_stop_at_any_write(spark, messy_dir, tmp_path, wri
         if stop_at:
             with pytest.raises(Exception, match="stopped on purpose"):
                 run(session, stop_at)
-        # A second complete merge updates the rows that the first one inserted.
-        columns = "* EXCLUDE (action)" if name == "order_merge_upsert" and not stop_at else "*"
+        # Once a merge is stored, the actions tell what the next one did.
+        columns = "* EXCLUDE (action)" if name == "order_merge_upsert" and stop_at in (0, writes) else "*"
         assert_matches_sql(run(session, stop_at), duckdb_over(messy_dir), f"SELECT {columns} FROM ({sql_of(name)})")
 
     run(spark, stop_at=0)
-    for_each(spark, check_rerun, range(next(write_counters[0])))
+    writes = next(write_counters[0]) - 1
+    for_each(spark, check_rerun, range(writes + 1))

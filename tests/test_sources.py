@@ -10,8 +10,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.sources import stored
 from millrace.sources.csv_files import read_csv, write_csv
+from millrace.sources.dated import DatedTable
 from millrace.sources.documents import write_documents
 from millrace.sources.files import list_files
 from millrace.sources.literals import literal_rows
@@ -24,19 +24,16 @@ def pairs(spark, *rows):
     return literal_rows(spark, rows, "key string, value int")
 
 
-def test_replace_append_and_upsert(spark, out_dir):
-    table = StoredTable(spark, out_dir, ["key"])
+def test_replace_and_append(spark, out_dir):
+    table = StoredTable(spark, out_dir)
     assert not table.exists()
     table.replace(pairs(spark, ("gone", 0)))
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
     before = table.read()
-    table.upsert(pairs(spark, ("a", 5), (None, 6), ("c", 7), ("c", 8)))
     table.append(pairs(spark, ("a", 9)))
     table.append_missing(pairs(spark, ("b", 10), (None, 11), ("d", 12)), ["key"])
 
-    expected = [(None, 6), ("a", 5), ("a", 9), ("b", 3), ("c", 7), ("c", 8), ("d", 12)]
-    assert rows_of(StoredTable(spark, out_dir, ["key"]).read()) == expected
-    assert rows_of(StoredTable(spark, out_dir).read()) == expected
+    assert rows_of(StoredTable(spark, out_dir).read()) == [(None, 4), ("a", 1), ("a", 2), ("a", 9), ("b", 3), ("d", 12)]
     assert before.count() == 4
 
 
@@ -61,13 +58,12 @@ def test_a_labelled_write_happens_once(spark, out_dir):
         table.append(pairs(spark), "../elsewhere")
 
 
-def test_upserts_are_compacted_without_forgetting_labels(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(stored, "UPSERTS_BEFORE_COMPACTION", 2)
-    table = StoredTable(spark, out_dir, ["key"])
-    for number in (1, 2, 3, 4, 5, 1):
-        table.upsert(pairs(spark, ("last", number), (f"k{number}", number)), f"batch-{number}")
-    assert len(table.live_folders()) <= 3
-    assert rows_of(table.read()) == [*((f"k{number}", number) for number in range(1, 6)), ("last", 5)]
+def test_a_dated_table_opens_only_the_dates_asked_for(spark, out_dir):
+    table, days = DatedTable(spark, out_dir, "value int, day date"), [date(2026, 6, day) for day in (1, 2, 3)]
+    assert table.read().isEmpty()
+    table.append(literal_rows(spark, zip(days, (1, 2)), "day date, value int"))
+    assert rows_of(table.read()) == [(1, days[0]), (2, days[1])]
+    assert rows_of(table.read(days[1:])) == [(2, days[1])] and len(table.read(days[1:]).inputFiles()) == 1
 
 
 def test_scratch_space_is_in_the_shared_folder(spark, tmp_path):

@@ -52,6 +52,27 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir, name
     assert_matches_sql(result, duckdb_over(source), sql_of(name))
 
 
+@pytest.mark.parametrize("name", ["stream_ticket_routing", "stream_index_refresh", "stream_order_merge"])
+def test_a_batch_reads_no_stored_rows_and_may_stop_after_its_write(spark, tmp_path, out_dir, monkeypatch, name):
+    table, append, read = STREAMED_TABLES[name], StoredTable.append, StoredTable.read
+    rows = messy_tables(seed=4)[table]
+
+    def append_and_stop(*arguments):
+        append(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    def read_between_runs(stored):
+        assert not spark.streams.active
+        return read(stored)
+
+    monkeypatch.setattr(StoredTable, "read", read_between_runs)
+    with monkeypatch.context() as stopping, pytest.raises(Exception, match="stopped on purpose"):
+        stopping.setattr(StoredTable, "append", append_and_stop)
+        JOBS[name](spark, write_tables(tmp_path / "raw", {table: rows[::2]}), out_dir)
+    source = write_tables(tmp_path / "raw", {table: rows[1::2]})
+    assert_matches_sql(JOBS[name](spark, source, out_dir), duckdb_over(source), sql_of(name))
+
+
 def test_late_readings_withdraw_and_raise_alerts(spark, tmp_path, out_dir):
     def deliver(*readings):
         records = [

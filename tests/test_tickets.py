@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.defaults import AS_OF
 from millrace.operators.classify import model_classifier
-from millrace.plans.tickets import experiments, learning, replies, routing, scorecards, sql
+from millrace.plans.tickets import classification, experiments, learning, replies, routing, scorecards, sql
 from millrace.sources.raw import read_raw
 from millrace.sources.stored import StoredTable
 from tests.support import duckdb_over, rows_of, source_of
@@ -48,6 +48,94 @@ def test_a_supplied_model_sees_each_ticket_once(spark, out_dir, echo):
     assert asked.value == 2
 
 
+def test_an_unreadable_routing_is_asked_for_again(spark, out_dir, echo):
+    classifier, asked = echo
+    source = tickets(spark, ("a", 1, "{}"), ("b", 1, "cut off"))
+    routing.ticket_routing(spark, source, out_dir, classifier=lambda prompt: prompt)
+    routed = routing.ticket_routing(spark, source, out_dir, classifier)
+    assert rows_of(routed, "ticket_id", "priority") == [("a", None), ("b", "cut off")] and asked.value == 1
+
+
+FULL_REPLY = {
+    "division": "Consumer",
+    "issue_type": "Sample Request",
+    "priority": "P4-Low",
+    "priority_reasoning": "",
+    "routing_queue": "CON-Sales-\n",
+    "product_family": "tape",
+    "customer_segment": "OEM",
+    "sla_flag": False,
+    "escalation_indicators": ["safety_incident", "contractual_risk"],
+    "suggested_response_template": "ACK-RMA",
+}
+
+
+def test_only_replies_that_keep_to_every_rule_are_accepted(spark, out_dir):
+    faults = [
+        ("priority", "p4-low"),
+        ("sla_flag", "false"),
+        ("product_family", 7),
+        ("routing_queue", "CON-Sales-"),
+        ("suggested_response_template", "ACK-RMA\n"),
+        ("escalation_indicators", ["safety_incident", None]),
+        ("escalation_indicators", None),
+    ]
+    first = [None, "Sure: {}", *(json.dumps({**FULL_REPLY, field: value}) for field, value in faults)]
+    good = {"predicted": json.dumps({**FULL_REPLY, "extra": 1})}
+    rows = [
+        {"ticket_id": str(key), "received_at": AS_OF, "model_replies": [{"predicted": reply}, good]}
+        for key, reply in enumerate(first)
+    ]
+    classified = classification.ticket_full_classification(spark, source_of(spark, support_tickets=rows), out_dir)
+    fields = {**FULL_REPLY, "escalation_indicators": "safety_incident,contractual_risk"}.values()
+    assert rows_of(classified) == [(row["ticket_id"], True, 2, *fields) for row in rows]
+    reasons = [reason for _, reason in rows_of(classification.replies_set_aside(spark, out_dir), "ticket_id", "reason")]
+    assert reasons == ["no reply", "not a JSON object", *(f"{field} is missing or not allowed" for field, _ in faults)]
+
+
+def test_a_model_that_fails_once_is_asked_again_on_the_next_run(spark, out_dir):
+    asked, source = spark.sparkContext.accumulator(0), tickets(spark, ("a", 1, "easy"), ("b", 1, "hard"))
+    reply = json.dumps(FULL_REPLY)
+
+    def run(fails_on):
+        def answer(prompts):
+            asked.add(len(prompts))
+            return [None if prompt == fails_on else reply for prompt in prompts]
+
+        model = model_classifier(lambda: answer)
+        result = classification.ticket_full_classification(spark, source, out_dir, model, runs=1)
+        return rows_of(result, "ticket_id", "accepted", "attempts", "priority"), asked.value
+
+    assert run(fails_on="hard") == ([("a", True, 1, "P4-Low"), ("b", False, 1, None)], 2)
+    assert run(fails_on="easy") == run(fails_on="hard") == ([("a", True, 1, "P4-Low"), ("b", True, 2, "P4-Low")], 3)
+
+
+def test_only_a_sample_is_predicted_on_request(spark, echo):
+    classifier, asked = echo
+    labelled = {"received_at": AS_OF, "ticket_text": "P4-Low", "expected_output": '{"priority": "P4-Low"}'}
+    source = source_of(spark, support_tickets=[{**labelled, "ticket_id": str(key)} for key in range(30)])
+    first, again = (
+        rows_of(experiments.multi_model_evaluation(spark, source, classifiers={"echo": classifier}, sample_size=4))
+        for _ in range(2)
+    )
+    assert first == again and [row[-2:] for row in first] == [(1, 1.0)] * 4 and asked.value == 8
+
+
+def test_the_accuracy_matrix_has_a_column_for_every_model(spark):
+    answers = {"trial": "P4-Low", "Trial": "P1", "v2.1": "P4-Low", None: "P1", "field": "P4-Low"}
+    given = [{"model_name": model, "predicted": json.dumps({"priority": value})} for model, value in answers.items()]
+    ticket = {"ticket_id": "a", "received_at": AS_OF, "expected_output": '{"priority": "P4-Low"}'}
+    ticket["model_replies"] = given
+    matrix = scorecards.field_accuracy_matrix(spark, source_of(spark, support_tickets=[ticket]))
+    expected = {"field": "priority", "Trial": 0, "field_": 1, "trial_": 1, "v2.1": 1, "unnamed": 0}
+    assert matrix.where("field = 'priority'").first().asDict() == expected
+
+
+def test_the_accuracy_matrix_matches_its_sql(spark, data_dir):
+    matrix = [(field, accuracies) for field, *accuracies in rows_of(scorecards.field_accuracy_matrix(spark, data_dir))]
+    assert matrix == duckdb_over(data_dir).sql(sql.FIELD_ACCURACIES).fetchall()
+
+
 def test_the_nightly_run_classifies_only_new_text(spark, out_dir, echo):
     classifier, asked = echo
     history = [("same", 30, "x"), ("edited", 30, "x"), ("quiet", 30, "x")]
@@ -197,3 +285,18 @@ def test_the_learned_classifier_beats_the_commonest_value_and_can_route(spark, s
 def test_nothing_is_predicted_without_training_tickets(spark):
     learned = learning.ticket_classifier_learned(spark, tickets(spark, ("a", 1, "halted")))
     assert rows_of(learned) == [("a", "unlabelled", None, None, None, None, None)]
+
+
+def test_labels_may_have_hundreds_of_values(spark):
+    rows = [
+        {
+            "ticket_id": f"{value}-{copy}",
+            "received_at": datetime(2026, 6, 1 if copy else 20),
+            "ticket_text": f"about part{value}",
+            "expected_output": json.dumps({**FULL_REPLY, "division": str(value)}),
+        }
+        for value in range(300)
+        for copy in range(6)
+    ]
+    learned = learning.ticket_classifier_learned(spark, source_of(spark, support_tickets=rows))
+    assert dict(rows_of(learned, "ticket_id", "division")) == {row["ticket_id"]: row["ticket_id"][:-2] for row in rows}
