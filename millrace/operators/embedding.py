@@ -3,6 +3,9 @@
 Words that occur in the same texts get nearby vectors, so two texts can be close without sharing a word. The word
 vectors span the leading singular directions of the tf-idf matrix, found by subspace iteration (Halko, Martinsson
 and Tropp, 2011): a few passes over the texts, each of which returns a matrix of fixed size.
+
+Every word counts. Words are hashed into a fixed number of buckets, and a word's vector is as long as the word is
+rare, however faintly it shows in the leading directions.
 """
 
 import sys
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import tokens
+from millrace.sources.literals import literal_rows
 from millrace.sources.workspace import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
@@ -24,66 +28,66 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # From a column of texts to a column of unit vectors (`array<float>`); null for a text that it cannot place.
 Embedder = Callable[[Column], Column]
 
-# The model's size: at most 16 MB of word vectors, whatever the size of the corpus.
-VOCABULARY = 2**15
+# The model's size: at most 32 MB of word vectors, whatever the size of the corpus.
+BUCKETS = 2**17
 DIMENSIONS = 64
 
-# A word in a smaller share of the texts is too rare to show in the leading directions.
-MIN_WORD_SHARE = 0.001
-
-
-def fit_embedder(rows: DataFrame, text: str, dimensions: int = DIMENSIONS, passes: int = 3) -> Embedder:
-    """Learn word vectors from the distinct texts of a column, for its recurring words. Numbers are left out."""
-    texts = materialize(rows.select(text).distinct().select(_words(F.col(text)).alias("words")), "words")
-    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    text_count = texts.count()
-    known = (
-        frequencies.where((F.col("count") >= max(2, MIN_WORD_SHARE * text_count)) & F.col("word").rlike(r"\p{L}"))
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY)
-        .toArrow()
-    )
-    if not known.num_rows:
-        return lambda _: F.lit(None).cast("array<float>")
-    vocabulary, idf = known["word"].combine_chunks(), np.log((text_count + 1) / known["count"].to_numpy())
+# A word that shows in no leading direction points where this small random part of its vector does.
+_OWN_PART = 0.01
+
 
-    basis = np.random.default_rng(0).standard_normal((len(idf), min(dimensions, len(idf))))
+def fit_word_vectors(rows: DataFrame, text: str, dimensions: int = DIMENSIONS, passes: int = 3) -> DataFrame:
+    """Learn a ``vector`` for every ``bucket`` that a word in the distinct texts of a column falls into."""
+    texts = materialize(rows.select(text).distinct().select(_buckets(F.col(text)).alias("words")), "words")
+    seen = texts.select(F.explode("words").alias("bucket")).groupBy("bucket").count().toArrow().sort_by("bucket")
+    if not seen.num_rows:
+        return literal_rows(rows.sparkSession, [], "bucket int, vector array<float>")
+    buckets, idf = seen["bucket"].combine_chunks(), np.log((texts.count() + 1) / seen["count"].to_numpy())
+
+    basis = start = np.random.default_rng(0).standard_normal((len(idf), min(dimensions, len(idf))))
     for _ in range(passes):
-        directions, strengths, _ = np.linalg.svd(_times_gram_matrix(texts, vocabulary, idf, basis), full_matrices=False)
-        basis = directions[:, strengths > 1e-9 * strengths[0]]
-    model = rows.sparkSession.sparkContext.broadcast((vocabulary, idf, basis))
+        directions, strengths, _ = np.linalg.svd(_times_gram_matrix(texts, buckets, idf, basis), full_matrices=False)
+        basis = directions * (strengths > 1e-9 * strengths[0])
+    vectors = _unit(basis + _OWN_PART * _unit(start)) * idf[:, None]
+    return rows.sparkSession.createDataFrame(pa.table({"bucket": buckets, "vector": _lists(vectors)}))
+
+
+def load_embedder(word_vectors: DataFrame) -> Embedder:
+    """Return the embedder that adds up the vectors of a text's words."""
+    stored = word_vectors.toArrow()
+    if not stored.num_rows:
+        return lambda _: F.lit(None).cast("array<float>")
+    matrix = pc.list_flatten(stored["vector"]).to_numpy().reshape(stored.num_rows, -1)
+    model = word_vectors.sparkSession.sparkContext.broadcast((stored["bucket"].combine_chunks(), matrix))
 
     @F.arrow_udf("array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, idf, basis = model.value
+        buckets, matrix = model.value
         for words in batches:
-            text_no, word_no, weight = _tf_idf(words, vocabulary, idf)
-            vectors = _sparse_product(text_no, word_no, weight, basis, len(words))
-            lengths = np.linalg.norm(vectors, axis=1)
-            units = pa.array((vectors / np.maximum(lengths, 1e-9)[:, None]).ravel(), pa.float32())
-            offsets = pa.array(np.arange(len(words) + 1) * basis.shape[1], pa.int32())
-            yield pc.if_else(lengths > 1e-9, pa.ListArray.from_arrays(offsets, units), None)
+            sums = _sparse_product(*_occurrences(words, buckets), 1.0, matrix, len(words))
+            yield pc.if_else(sums.any(axis=1), _lists(_unit(sums)), None)
 
     # Marked so that a filter on the vectors does not compute them a second time.
     embed_once = embed.asNondeterministic()
-    return lambda column: embed_once(_words(column))
+    return lambda column: embed_once(_buckets(column))
 
 
-def _words(text: Column) -> Column:
+def _buckets(text: Column) -> Column:
     """Sorted, so that texts with the same words add up to the very same vector."""
-    return F.sort_array(F.array_distinct(tokens(text)))
+    return F.sort_array(F.array_distinct(F.transform(tokens(text), lambda word: F.pmod(F.hash(word), BUCKETS))))
 
 
-def _times_gram_matrix(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _times_gram_matrix(texts: DataFrame, buckets: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Return ``A.T @ A @ basis`` for the tf-idf matrix ``A``: each task adds up its texts, Spark the tasks."""
-    model = texts.sparkSession.sparkContext.broadcast((vocabulary, idf, basis))
+    model = texts.sparkSession.sparkContext.broadcast((buckets, idf, basis))
     axes = [f"axis_{index}" for index in range(basis.shape[1])]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, idf, basis = model.value
+        buckets, idf, basis = model.value
         product = np.zeros_like(basis)
         for batch in batches:
-            text_no, word_no, weight = _tf_idf(batch["words"], vocabulary, idf)
+            text_no, word_no = _occurrences(batch["words"], buckets)
+            weight = idf[word_no] / np.sqrt(np.bincount(text_no, idf[word_no] ** 2))[text_no]
             projected = _sparse_product(text_no, word_no, weight, basis, batch.num_rows)
             product += _sparse_product(word_no, text_no, weight, projected, len(basis))
         used = np.flatnonzero(product.any(axis=1))
@@ -96,17 +100,23 @@ def _times_gram_matrix(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray,
     return product
 
 
-def _tf_idf(words: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the row, column and value of each entry of a batch's tf-idf matrix, whose rows have length 1."""
-    found = pc.index_in(pc.list_flatten(words).cast(vocabulary.type), vocabulary)
-    text_no = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
-    word_no = found.drop_null().to_numpy()
-    lengths = np.sqrt(np.bincount(text_no, idf[word_no] ** 2, len(words)))
-    return text_no, word_no, idf[word_no] / lengths[text_no]
+def _occurrences(words: pa.Array, buckets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the text, and the place among the known buckets, of each word that has one."""
+    found = pc.index_in(pc.list_flatten(words), buckets)
+    return pc.list_parent_indices(words).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def _lists(vectors: np.ndarray) -> pa.Array:
+    offsets = pa.array(np.arange(len(vectors) + 1) * vectors.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(vectors.ravel(), pa.float32()))
 
 
 def _sparse_product(
-    row_no: np.ndarray, column_no: np.ndarray, value: np.ndarray, dense: np.ndarray, rows: int
+    row_no: np.ndarray, column_no: np.ndarray, value: np.ndarray | float, dense: np.ndarray, rows: int
 ) -> np.ndarray:
     columns = [np.bincount(row_no, value * axis[column_no], rows) for axis in np.ascontiguousarray(dense.T)]
     return np.column_stack(columns)

@@ -1,164 +1,186 @@
-"""Exact nearest neighbours among unit vectors.
+"""A stored index for finding the nearest neighbours among unit vectors.
 
-Equal vectors are searched once. Items are clustered into cells, and a sample of real items tells each query how
-similar its k-th neighbour is at least. By the triangle inequality the query then skips every cell that lies wholly
-beyond that. How much is skipped depends on how tightly the items cluster; the answer does not.
+Vectors are clustered twice: into regions, whose centres every executor knows, and inside each region into small
+cells. A query visits a fixed number of regions and a fixed number of cells in each, so it is compared with about as
+many items in a large index as in a small one. Every item is indexed, and equal vectors are searched once.
 """
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import top_per_group
-from millrace.session import run_together
+from millrace.sources.files import path_exists
+from millrace.sources.literals import literal_rows
 from millrace.sources.workspace import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# These two bound the sample, which every executor gets, at 65,536 vectors.
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 16
+# These two bound the sample from which the regions are learned at 262,144 vectors.
+MAX_REGIONS = 2048
+SAMPLE_PER_REGION = 128
 
-# A crowded cell is split, so that a task meets about this many items and at most about as many queries.
-BLOCK_ROWS = 20_000
+CELL_ROWS = 16
+
+# A crowded region is split, so that a task meets about this many items and at most about as many queries.
+BLOCK_ROWS = 50_000
+
+# A query visits this many regions, and in the n-th nearest of them 3 * probes / n cells.
+PROBES = 24
 
 _PLACES = 6
-_SIMILARITY_SLACK, _ANGLE_SLACK = 2e-6, 2e-3
-_ROWS_PER_PRODUCT = 256
-
-
-class _Cells(NamedTuple):
-    """What a query needs to choose its cells. An empty cell has an infinitely negative radius."""
-
-    sample: np.ndarray
-    centres: np.ndarray
-    radii: np.ndarray
-    sizes: np.ndarray
-
-
-def nearest_items(queries: DataFrame, items: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Return each query's ``k`` most similar items with ``similarity`` (cosine) and ``result_rank``.
-
-    Both inputs have a ``vector``; their other columns identify a row and come back in the result. A query that has
-    no vector or finds no item keeps one row of nulls. Ties at six decimals go to the item that sorts first.
-    """
-    item_keys = items.drop("vector").columns
-    digest = F.md5(F.col("vector").cast("string"))
-    items = items.withColumn("_digest", digest).where(F.isnotnull("_digest"))
-    # Equal vectors tie, so only the first k of them can be in any answer.
-    contenders = top_per_group(items, ["_digest"], item_keys, k, "_copy").select(*item_keys, "vector")
-    queries, (placed, cells) = run_together(
-        queries.sparkSession,
-        lambda: materialize(queries.withColumn("_digest", digest), "queries"),
-        lambda: _place_in_cells(materialize(contenders, "items"), item_keys),
-    )
-    asked = queries.where(F.isnotnull("_digest")).select("_digest", "vector").dropDuplicates(["_digest"])
-
-    item_shards = F.get(F.lit((cells.sizes // block_rows + 1).astype(np.int32)), F.col("cell"))
-    query_shards = F.lit(asked.count() // block_rows + 1)
-    visits = _with_cells_to_visit(asked, cells, k).withColumn("item_shard", _each(item_shards))
-    visits = visits.withColumn("query_shard", _one(query_shards, ["_digest"]))
-    blocks = placed.withColumns({"item_shard": _one(item_shards, item_keys), "query_shard": _each(query_shards)})
-
-    block = ("cell", "item_shard", "query_shard")
-    item_columns = ", ".join(f"`{name}` {data_type}" for name, data_type in placed.select(*item_keys).dtypes)
-    found = visits.groupBy(*block).cogroup(blocks.groupBy(*block)).applyInArrow(
-        lambda visitors, residents: _search_block(visitors, residents, item_keys, k),
-        f"{item_columns}, _digest string, similarity double",
-    )
-    best = top_per_group(found, ["_digest"], [F.desc("similarity"), *item_keys], k, "result_rank")
-    return lookup_join(queries.drop("vector"), best, "_digest").drop("_digest")
-
-
-def _one(shards: Column, keys: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*keys), shards)
-
-
-def _each(shards: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), shards - 1))
-
-
-def _place_in_cells(items: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, _Cells]:
-    """Cluster a sample, and add to each item its nearest ``cell`` and the ``angle`` to that cell's centre."""
-    cell_count = min(MAX_CELLS, math.isqrt(items.count()) + 1)
-    drawn = items.orderBy(F.xxhash64(*keys)).limit(cell_count * SAMPLE_PER_CELL)
-    sample = _matrix(drawn.select("vector").toArrow()["vector"])
-    centres = _cluster(sample, cell_count)
-    shared = items.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("cell int, angle double")
-    def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for vectors in _chunks(_matrix(batch)):
-                cosines = vectors @ shared.value.T
-                located = [cosines.argmax(axis=1).astype(np.int32), _angles(cosines.max(axis=1))]
-                yield pa.StructArray.from_arrays(located, ["cell", "angle"])
+_ROWS_PER_PRODUCT = 1024
+
+
+class VectorIndex:
+    """The index in ``folder``. ``compared`` counts the pairs of query and item that its searches have scored."""
+
+    def __init__(self, spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS):
+        self.spark = spark
+        self.folder = folder
+        self.block_rows = block_rows
+        self.compared = spark.sparkContext.accumulator(0)
+
+    def exists(self) -> bool:
+        """Tell whether a build has finished."""
+        return path_exists(self.spark, f"{self.folder}/cells/_SUCCESS")
+
+    def build(self, items: DataFrame) -> None:
+        """Index, in a folder that has no index yet, all items that have a ``vector``. Their other columns are keys."""
+        items.where(F.isnotnull("vector")).withColumn("_digest", _digest()).write.parquet(f"{self.folder}/items")
+        vectors = self._read("items").select("_digest", "vector").dropDuplicates(["_digest"])
+        count = vectors.select("_digest").count()
+        regions = min(MAX_REGIONS, math.isqrt(count // CELL_ROWS) + 1)
+        sample = _matrix(vectors.orderBy("_digest").limit(regions * SAMPLE_PER_REGION).toArrow()["vector"])
+        centres, homes = _cluster(sample, regions)
+        blocks = np.bincount(homes) * count // max(len(sample) * self.block_rows, 1) + 1
+        layout = zip(range(regions), centres.tolist(), blocks.tolist())
+        layout = literal_rows(self.spark, layout, "region int, centre array<float>, blocks int")
+        layout.coalesce(1).write.parquet(f"{self.folder}/regions")
+
+        def split(block: pa.Table) -> pa.Table:
+            block = block.sort_by("_digest")
+            return block.append_column("cell", [_cluster(_matrix(block["vector"]), len(block) // CELL_ROWS + 1)[1]])
+
+        placed = vectors.withColumn("region", _nearest_regions(self.spark, centres, 1)[0])
+        placed = placed.withColumn("block", _one_of(blocks))
+        cells = placed.groupBy("region", "block").applyInArrow(split, f"{placed.schema.toDDL()}, cell bigint")
+        cells.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/cells")
+
+    def search(self, queries: DataFrame, k: int, probes: int = PROBES) -> DataFrame:
+        """Return each query's ``k`` most similar items with ``similarity`` (cosine) and ``result_rank``.
+
+        More ``probes`` miss fewer neighbours. The queries' columns other than ``vector`` come back in the result, and
+        a query that has no vector or finds no item keeps one row of nulls. Equal vectors rank by their items' keys.
+        """
+        layout = self._read("regions").toArrow().sort_by("region")
+        queries = materialize(queries.withColumn("_digest", _digest()), "queries")
+        asked = queries.where(F.isnotnull("vector")).select("_digest", "vector").dropDuplicates(["_digest"])
+        nearest = _nearest_regions(self.spark, _matrix(layout["centre"]), probes)
+        visits = asked.select("*", F.posexplode(nearest).alias("nearness", "region"))
 
-    placed = materialize(items.withColumn("_home", locate("vector")).select(*items.columns, "_home.*"), "cells")
-    radii, sizes = np.full(len(centres), -np.inf), np.zeros(len(centres), int)
-    for cell, radius, size in placed.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
-        radii[cell], sizes[cell] = radius, size
-    return placed, _Cells(sample, centres, radii, sizes)
+        shards = np.ones(len(layout), int)
+        if queries.count() > self.block_rows:
+            for region, visitors in visits.groupBy("region").count().collect():
+                shards[region] += visitors // self.block_rows
+        visits = visits.withColumns({"block": _each_of(layout["blocks"].to_numpy()), "shard": _one_of(shards)})
+        cells = self._read("cells").withColumn("shard", _each_of(shards))
+        compared = self.compared
 
+        def search_block(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            found, pairs = _search_block(visitors, residents, k, 3 * probes)
+            compared.add(pairs)
+            return found
 
-def _with_cells_to_visit(queries: DataFrame, cells: _Cells, k: int) -> DataFrame:
-    """Return a row per query and ``cell`` within its reach, with the ``floor`` that a neighbour must reach."""
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(cells))
+        task = ("region", "block", "shard")
+        found = visits.groupBy(*task).cogroup(cells.groupBy(*task))
+        found = found.applyInArrow(search_block, "_query bigint, _digest bigint, similarity double")
+        found = top_per_group(found, ["_query"], [F.desc("similarity"), "_digest"], k, "result_rank")
 
-    @F.arrow_udf("floor double, cells array<int>")
-    def plan_visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sample, centres, radii, _ = shared.value
+        items = self._read("items").drop("vector")
+        keys = items.drop("_digest").columns
+        contenders = top_per_group(items, ["_digest"], keys, k, "_copy").drop("_copy")
+        found = lookup_join(found, contenders, "_digest", "inner").drop("_digest")
+        best = top_per_group(found, ["_query"], [F.desc("similarity"), *keys], k, "result_rank")
+        return lookup_join(queries.withColumnRenamed("_digest", "_query"), best, "_query").drop("_query", "vector")
+
+    def _read(self, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{part}")
+
+
+def _digest() -> Column:
+    return F.when(F.isnotnull("vector"), F.xxhash64("vector"))
+
+
+def _per_region(counts: np.ndarray) -> Column:
+    return F.get(F.from_json(F.lit(str(counts.tolist())), "array<int>"), F.col("region"))
+
+
+def _one_of(parts: np.ndarray) -> Column:
+    return F.pmod(F.hash("_digest"), _per_region(parts))
+
+
+def _each_of(parts: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0), _per_region(parts) - 1))
+
+
+def _nearest_regions(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
+    if not len(centres):
+        return F.lit(None).cast("array<int>")
+    shared = spark.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<int>")
+    def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for vectors in _chunks(_matrix(batch)):
-                known = np.hstack([vectors @ sample.T, np.full((len(vectors), k), -1.0)])
-                floors = np.partition(known, -k, axis=1)[:, -k] - _SIMILARITY_SLACK
-                in_reach = _angles(vectors @ centres.T) - radii <= _angles(floors)[:, None] + _ANGLE_SLACK
-                visited = pa.array([np.flatnonzero(row) for row in in_reach], pa.list_(pa.int32()))
-                yield pa.StructArray.from_arrays([floors, visited], ["floor", "cells"])
+                yield pa.array(list(np.argsort(-vectors @ shared.value.T)[:, :count].astype(np.int32)))
 
-    planned = queries.where(F.lit(len(cells.sample) > 0)).withColumn("_plan", plan_visits("vector"))
-    return planned.select(*queries.columns, "_plan.floor", F.explode("_plan.cells").alias("cell"))
+    return locate("vector")
 
 
-def _search_block(visitors: pa.Table, residents: pa.Table, item_keys: list[str], k: int) -> pa.Table:
-    """Return each visiting query's best ``k`` items of one block, as far as they reach its floor."""
-    residents = residents.sort_by([(key, "ascending") for key in item_keys])
+def _search_block(visitors: pa.Table, residents: pa.Table, k: int, most_cells: int) -> tuple[pa.Table, int]:
+    """Return each visiting query's best ``k`` items in its nearest cells of one block, and the pairs scored."""
+    residents = residents.sort_by([("cell", "ascending"), ("_digest", "ascending")])
     queries, items = _matrix(visitors["vector"]), _matrix(residents["vector"])
-    best, similarity = np.zeros((len(queries), k), int), np.full((len(queries), k), -np.inf)
-    for rows in _chunks(np.arange(len(queries) if len(items) else 0)):
-        cosines, local = (queries[rows] @ items.T).round(_PLACES), np.arange(len(rows))
-        for place in range(k):
-            winners = cosines.argmax(axis=1)
-            best[rows, place], similarity[rows, place] = winners, cosines[local, winners]
-            cosines[local, winners] = -np.inf
-    kept = similarity >= visitors["floor"].to_numpy()[:, None]
-    return (
-        residents.select(item_keys)
-        .take(best[kept])
-        .append_column("_digest", visitors["_digest"].take(np.nonzero(kept)[0]))
-        .append_column("similarity", pa.array(similarity[kept]))
-    )
-
-
-def _cluster(sample: np.ndarray, cell_count: int, passes: int = 5) -> np.ndarray:
-    """Spherical k-means, started from the first vectors of the sample."""
-    centres = sample[:cell_count]
-    for _ in range(passes if len(sample) else 0):
-        homes = np.concatenate([(vectors @ centres.T).argmax(axis=1) for vectors in _chunks(sample)])
-        sums = centres * 1e-6
-        np.add.at(sums, homes, sample)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
+    best, similarity, pairs = np.zeros((len(queries), k), int), np.full((len(queries), k), -np.inf), 0
+    if len(queries) and len(items):
+        starts = np.unique(residents["cell"].to_numpy(), return_index=True)[1]
+        centres = _unit(np.add.reduceat(items, starts))
+        chosen = np.vstack([np.int32(np.argsort(-some @ centres.T)[:, :most_cells]) for some in _chunks(queries)])
+        allowance = most_cells / (visitors["nearness"].to_numpy() + 1)
+        guest, place = np.nonzero(np.arange(chosen.shape[1]) < allowance[:, None])
+        cell = chosen[guest, place]
+        guests = np.split(guest[np.argsort(cell)], np.cumsum(np.bincount(cell)))
+        for rows, members in zip(guests, np.split(np.arange(len(items)), starts[1:])):
+            cosines = np.hstack([similarity[rows], (queries[rows] @ items[members].T).round(_PLACES)])
+            contenders = np.hstack([best[rows], np.tile(members, (len(rows), 1))])
+            winners = np.argsort(-cosines, kind="stable")[:, :k]
+            similarity[rows], best[rows] = (np.take_along_axis(values, winners, 1) for values in (cosines, contenders))
+            pairs += len(rows) * len(members)
+    kept = np.isfinite(similarity)
+    found = visitors["_digest"].take(np.nonzero(kept)[0]), residents["_digest"].take(best[kept]), similarity[kept]
+    return pa.table(found, ["_query", "_digest", "similarity"]), pairs
+
+
+def _cluster(vectors: np.ndarray, count: int, passes: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means, started from the first vectors. Returns the centres that have members, and each vector's."""
+    centres, homes = vectors[:count], np.zeros(0, int)
+    for _ in range(passes if len(vectors) else 0):
+        homes = np.concatenate([(some @ centres.T).argmax(axis=1) for some in _chunks(vectors)])
+        occupied, homes = np.unique(homes, return_inverse=True)
+        sums = np.zeros((len(occupied), vectors.shape[1]))
+        np.add.at(sums, homes, vectors)
+        centres = _unit(sums)
+    return centres, homes
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -170,5 +192,5 @@ def _chunks(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT)]
 
 
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(cosines.clip(-1, 1))
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)

@@ -1,33 +1,107 @@
-"""Search of order notes by meaning."""
+"""Search of order notes by meaning, and how well it answers the questions that staff really ask."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.embedding import Embedder, fit_embedder
+from millrace.functions.dates import from_time
+from millrace.functions.numbers import or_zero
+from millrace.operators.embedding import DIMENSIONS, Embedder, fit_word_vectors, load_embedder
 from millrace.operators.joins import lookup_join
-from millrace.operators.neighbours import nearest_items
+from millrace.operators.neighbours import PROBES, VectorIndex
 from millrace.plans.notes.keyword_search import NOTE_KEYS, order_notes
+from millrace.sources.files import child_names
 from millrace.sources.raw import Source, read_raw
+from millrace.sources.workspace import materialize, output_folder
 
 
 def note_search_semantic(
-    spark: SparkSession, source: Source, queries: DataFrame | None = None, k: int = 3, embedder: Embedder | None = None
+    spark: SparkSession,
+    source: Source,
+    queries: DataFrame | None = None,
+    k: int = 3,
+    embedder: Embedder | None = None,
+    out_dir: str | None = None,
+    rebuild: bool = True,
+    examples: DataFrame | None = None,
+    dimensions: int = DIMENSIONS,
+    probes: int = PROBES,
 ) -> DataFrame:
     """The ``k`` notes closest in meaning to each ``query_text``; by default, to each question put to the assistant.
 
-    Without an ``embedder``, one is learned from the notes. A question with no word that the embedder knows keeps
-    one row without a note.
+    Without an ``embedder``, one is learned from the notes and from the ``text`` of any ``examples``, and is stored with
+    the index. Without ``rebuild``, the last index in ``out_dir`` is used; pass the embedder that it was built with.
+    A question with no word that the embedder knows keeps one row without a note.
     """
     if queries is None:
         queries = read_raw(spark, source, "agent_runs").select(F.col("input_query").alias("query_text"))
     notes = order_notes(spark, source).where(F.isnotnull("note_content"))
-    embed = embedder or fit_embedder(notes, "note_content")
-    nearest = nearest_items(
-        queries.select("query_text").distinct().withColumn("vector", embed(F.col("query_text"))),
-        notes.select(*NOTE_KEYS, embed(F.col("note_content")).alias("vector")),
-        k,
-    )
-    answers = lookup_join(nearest, notes, NOTE_KEYS)
+
+    builds = f"{output_folder(spark, out_dir)}/note_vectors"
+    numbers = sorted((int(name) for name in child_names(spark, builds) if name.isdigit()), reverse=True)
+    stored = (VectorIndex(spark, f"{builds}/{number}") for number in ([] if rebuild else numbers))
+    index = next(filter(VectorIndex.exists, stored), VectorIndex(spark, f"{builds}/{max(numbers, default=0) + 1}"))
+    if embedder is None:
+        if not index.exists():
+            texts = notes.select(F.col("note_content").alias("text"))
+            texts = texts if examples is None else texts.union(examples.select("text"))
+            fit_word_vectors(texts, "text", dimensions).write.parquet(f"{index.folder}/words")
+        embedder = load_embedder(spark.read.parquet(f"{index.folder}/words"))
+    if not index.exists():
+        index.build(notes.select(*NOTE_KEYS, embedder(F.col("note_content")).alias("vector")))
+
+    asked = queries.select("query_text").distinct().withColumn("vector", embedder(F.col("query_text")))
+    nearest = materialize(index.search(asked, k, probes), "nearest")
+    answers = nearest.join(notes, list(NOTE_KEYS))
+    answers = answers.unionByName(nearest.where(F.isnull("result_rank")), allowMissingColumns=True)
     return answers.select("query_text", "result_rank", *NOTE_KEYS, "note_type", "note_content", "similarity")
+
+
+def note_search_quality(
+    spark: SparkSession,
+    source: Source,
+    test_from: datetime = datetime(2026, 6, 16),
+    k: int = 3,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """Teach the search by meaning with staff's earlier questions, and score it per kind on those from ``test_from`` on.
+
+    A question counts if it has a text and some note is known to meet its need: most verdicts on that note, over all
+    questions with the need, call it relevant. ``hit_rate`` is the share with such a note among the ``k`` results.
+    Not every good note has been marked, so the figures are lower bounds.
+    """
+    questions = read_raw(spark, source, "note_questions")
+    marks = lookup_join(read_raw(spark, source, "note_marks").distinct(), questions, "question_id", "inner")
+    is_test = from_time("asked_at", test_from)
+    good = materialize(_mostly_relevant(marks, "need_code"), "relevant")
+    tests = lookup_join(questions.where(is_test), good.select("need_code").distinct(), "need_code", "left_semi")
+    tests = tests.withColumnRenamed("question_text", "query_text").where(F.isnotnull("query_text"))
+
+    examples = answered_questions(marks.where(~is_test), order_notes(spark, source))
+    results = note_search_semantic(spark, source, tests, k, examples=examples, dimensions=dimensions)
+    judged = lookup_join(lookup_join(tests, results, "query_text"), good, ["need_code", *NOTE_KEYS])
+    first_hit = F.min(F.when(F.col("relevant"), F.col("result_rank"))).alias("first_hit")
+    return (
+        judged.groupBy("question_kind", "question_id")
+        .agg(first_hit)
+        .groupBy("question_kind")
+        .agg(
+            F.count("*").alias("questions"),
+            (F.count("first_hit") / F.count("*")).alias("hit_rate"),
+            F.avg(or_zero(1 / F.col("first_hit"), "double")).alias("mean_reciprocal_rank"),
+        )
+    )
+
+
+def answered_questions(marks: DataFrame, notes: DataFrame) -> DataFrame:
+    """Return each ``question_text`` and a note that answers it as one ``text``, which ties their words together."""
+    pairs = lookup_join(_mostly_relevant(marks, "question_text"), notes, NOTE_KEYS, "inner")
+    return pairs.select(F.concat_ws(" ", "question_text", "note_content").alias("text"))
+
+
+def _mostly_relevant(marks: DataFrame, asked_for: str) -> DataFrame:
+    relevant = (F.avg(F.col("relevant").cast("int")) > 0.5).alias("relevant")
+    return marks.dropna(subset=asked_for).groupBy(asked_for, *NOTE_KEYS).agg(relevant).where("relevant")

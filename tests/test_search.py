@@ -1,13 +1,17 @@
+from datetime import datetime
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import search
-from millrace.operators.embedding import fit_embedder
-from millrace.operators.neighbours import nearest_items
+from millrace.operators.embedding import fit_word_vectors, load_embedder
+from millrace.operators.neighbours import VectorIndex
 from millrace.plans.notes import keyword_search, semantic_search
 from millrace.sources.literals import literal_rows
-from tests.support import rows_of, source_of
+from millrace.sources.raw import read_raw
+from tests.support import for_each, rows_of, source_of
 
 
 def asking(spark, *texts):
@@ -44,18 +48,19 @@ def test_the_shortcut_for_many_queries_changes_no_result(spark, data_dir, monkey
     assert results(few_terms=-1) == results(few_terms=100_000)
 
 
-@pytest.mark.parametrize(("items", "block_rows"), [(600, 20_000), (600, 25), (2, 25), (0, 25)])
-def test_nearest_items_equal_brute_force(spark, items, block_rows):
-    random = np.random.default_rng(0)
+def unit_vectors(count, seed):
+    random = np.random.default_rng(seed)
+    vectors = np.eye(8)[random.integers(8, size=count)] + 0.3 * random.standard_normal((count, 8))
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
 
-    def unit_vectors(count):
-        vectors = np.eye(8)[random.integers(8, size=count)] + 0.3 * random.standard_normal((count, 8))
-        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+def vector_table(spark, vectors, key):
+    return literal_rows(spark, [*enumerate(vectors.tolist()), (-1, None)], f"{key} int, vector array<float>")
 
-    def table(vectors, key):
-        return literal_rows(spark, [*enumerate(vectors.tolist()), (-1, None)], f"{key} int, vector array<float>")
 
-    queries, stored = unit_vectors(60), unit_vectors(items)
+@pytest.mark.parametrize(("items", "block_rows"), [(600, 20_000), (600, 25), (2, 25), (0, 25)])
+def test_a_search_that_visits_every_cell_equals_brute_force(spark, out_dir, items, block_rows):
+    queries, stored = unit_vectors(60, seed=0), unit_vectors(items, seed=1)
     stored[::3] = queries[0]
     cosines = (queries.astype(float) @ stored.astype(float).T).round(6)
     expected = [
@@ -63,16 +68,70 @@ def test_nearest_items_equal_brute_force(spark, items, block_rows):
         for query, row in enumerate(cosines)
         for rank, item in enumerate(np.argsort(-row, kind="stable")[:3], 1)
     ]
-    found = nearest_items(table(queries, "query"), table(stored, "item"), 3, block_rows)
+    index = VectorIndex(spark, out_dir, block_rows)
+    index.build(vector_table(spark, stored, "item"))
+    found = index.search(vector_table(spark, queries, "query"), 3, probes=100)
     unanswered = [(query, None, None) for query in range(-1, 0 if items else len(queries))]
     assert rows_of(found, "query", "result_rank", "item") == unanswered + expected
 
 
+def test_a_query_meets_no_more_items_in_a_larger_index(spark, tmp_path):
+    def compared(items):
+        index = VectorIndex(spark, str(tmp_path / str(items)))
+        index.build(vector_table(spark, unit_vectors(items, seed=1), "item"))
+        index.search(vector_table(spark, unit_vectors(50, seed=0), "query"), 3, probes=4).collect()
+        return index.compared.value
+
+    assert 0 < compared(40_000) < 1.3 * compared(4_000)
+
+
+def test_the_stored_note_index_has_high_recall_and_finds_rare_words(spark, large_sample_dir, out_dir):
+    rare = notes_saying(spark, "zyxxo quorvat 918273")["sales_orders"].withColumn("order_id", F.lit(-1).cast("long"))
+    source = {name: read_raw(spark, large_sample_dir, name) for name in ("sales_orders", "agent_runs")}
+    source["sales_orders"] = source["sales_orders"].union(rare)
+    found = semantic_search.note_search_semantic(spark, source, out_dir=out_dir).dropna(subset="similarity")
+
+    embed = load_embedder(spark.read.parquet(f"{out_dir}/note_vectors/1/words"))
+    notes = keyword_search.order_notes(spark, source).select(embed(F.col("note_content")).alias("vector")).dropna()
+    notes = np.stack(notes.toPandas().vector)
+    asked = found.groupBy("query_text").agg(F.collect_list("similarity")).withColumn("vector", embed("query_text"))
+    recalled = [scores >= np.partition(notes @ vector, -3)[-3] - 1e-5 for _, scores, vector in asked.toPandas().values]
+    assert np.mean(recalled) >= 0.9
+
+    question = asking(spark, "Quorvat, zyxxo: 918273?")
+    reused = semantic_search.note_search_semantic(spark, source, question, 1, out_dir=out_dir, rebuild=False)
+    assert rows_of(reused, "order_id", "similarity") == [(-1, 1.0)]
+    assert [build.name for build in Path(out_dir, "note_vectors").iterdir()] == ["1"]
+
+
+def test_marked_questions_teach_the_search_other_words(spark):
+    asked = [("lorry", "a", 1), ("bill", "b", 1), ("Lorry?", "a", 20), ("bill", "a", 20), ("bill", "unmarked", 20)]
+    questions = [
+        {"question_id": key, "question_text": text, "need_code": need, "asked_at": datetime(2026, 6, day)}
+        for key, (text, need, day) in enumerate(asked)
+    ]
+    verdicts = [(0, 0, True), (1, 1, True), (1, 0, False)]
+    marks = [{"question_id": key, "order_id": order, "note_no": 1, "relevant": good} for key, order, good in verdicts]
+    source = source_of(spark, note_questions=questions, note_marks=marks)
+    source["sales_orders"] = notes_saying(spark, "truck late", "invoice wrong")["sales_orders"]
+    assert rows_of(semantic_search.note_search_quality(spark, source, k=1, dimensions=2)) == [(None, 2, 0.5, 0.5)]
+
+
+def test_most_held_out_questions_get_a_relevant_note(spark, sample_dir, messy_dir, empty_dir):
+    def check(session, folder):
+        hit_rates = dict(rows_of(semantic_search.note_search_quality(session, folder), "question_kind", "hit_rate"))
+        assert all(0 <= rate <= 1 for rate in hit_rates.values())
+        assert folder != sample_dir or min(hit_rates["quoted"], hit_rates["reworded"]) > 0.5
+
+    for_each(spark, check, [sample_dir, messy_dir, empty_dir])
+
+
 def test_a_note_is_found_without_sharing_a_word(spark):
     transport = ["truck late", "late delayed", "delayed truck", "truck late delayed"]
     billing = ["invoice wrong", "wrong price", "price invoice", "invoice wrong price"]
     source = notes_saying(spark, "delayed", "price", *transport, *billing, "", None)
-    embedder = fit_embedder(keyword_search.order_notes(spark, source), "note_content", dimensions=2, passes=8)
+    notes = keyword_search.order_notes(spark, source)
+    embedder = load_embedder(fit_word_vectors(notes, "note_content", dimensions=2, passes=8))
     found = semantic_search.note_search_semantic(
         spark, source, asking(spark, "Is the truck late?", "unheard of"), 5, embedder
     )
