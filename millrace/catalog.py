@@ -5,10 +5,10 @@ from millrace.plans.feed import changes, loads
 from millrace.plans.manufacturing import deliveries, governed, issues, materials, overview, production, tables
 from millrace.plans.notes import keyword_search, semantic_search
 from millrace.plans.quality import audits
-from millrace.plans.revenue import accounts, build, directory, health, models, onboarding, reconciliation
-from millrace.plans.supply_chain import csv_load, kpis, orders, reports
-from millrace.plans.telemetry import cost, logs
-from millrace.plans.tickets import experiments, learning, replies, routing, scorecards
+from millrace.plans.revenue import accounts, build, directory, fulfillment, health, models, onboarding, reconciliation
+from millrace.plans.supply_chain import csv_load, delays, kpis, orders, reports
+from millrace.plans.telemetry import cost, logs, tasks
+from millrace.plans.tickets import classification, experiments, learning, replies, routing, scorecards
 from millrace.streaming import orders as order_streams
 from millrace.streaming import telemetry as telemetry_streams
 from millrace.streaming import tickets as ticket_streams
@@ -38,6 +38,7 @@ AREAS = {
         accounts.contact_lookup,
         directory.contact_directory_search,
         directory.erp_link_suggestions,
+        fulfillment.deal_fulfillment_tracking,
     ),
     "Data quality": (
         audits.row_count_audit,
@@ -64,6 +65,7 @@ AREAS = {
         orders.order_counts_with_notes,
         orders.open_escalations,
         orders.category_issue_rates,
+        delays.delay_reasons_and_resolutions,
         orders.daily_product_grid,
         orders.approx_distinct_metrics,
         reports.order_reports,
@@ -75,6 +77,7 @@ AREAS = {
         keyword_search.note_search,
         keyword_search.note_search_filtered,
         semantic_search.note_search_semantic,
+        semantic_search.note_search_quality,
     ),
     "Manufacturing": (
         tables.plant_data_load,
@@ -106,6 +109,7 @@ AREAS = {
         routing.ticket_routing_incremental,
         routing.routing_distribution,
         routing.ticket_cascade,
+        classification.ticket_full_classification,
         replies.model_reply_parse,
         replies.enum_adherence,
         replies.critical_misses,
@@ -129,6 +133,7 @@ AREAS = {
         traces.eval_dataset_load,
         traces.tool_calls_flatten,
         traces.agent_spec_patch,
+        traces.agent_change_log_apply,
     ),
     "Telemetry": (
         cost.cost_spike_alerts,
@@ -139,6 +144,7 @@ AREAS = {
         logs.recent_service_states,
         logs.structured_log_metrics,
         logs.log_level_volume,
+        tasks.task_run_history,
     ),
     "Streams": (
         ticket_streams.stream_ticket_routing,

@@ -308,3 +308,16 @@ SELECT account_id, account_name, erp_link, {search_rank("account_id", "customer_
 FROM stray JOIN {bm25_scores(_CUSTOMER_NAMES, "SELECT account_name AS query_text FROM stray")}
   ON query_text = account_name
 QUALIFY result_rank <= 3"""
+
+DEAL_FULFILLMENT_TRACKING = """
+SELECT opportunity_id, stage_name, amount, close_date, c.customer_number, order_id, order_date,
+       (order_date - close_date)::INT AS days_to_order,
+       list_min([s.ship_date FOR s IN shipments IF s.ship_date <= DATE '2026-06-30']) AS first_ship_date,
+       CASE WHEN c.customer_number IS NULL THEN 'UNLINKED' WHEN order_id IS NULL THEN 'NO_ORDER'
+            WHEN first_ship_date IS NULL THEN 'ORDERED' ELSE 'SHIPPED' END AS progress,
+       coalesce(stage_name = 'Closed Won' AND order_id IS NULL, false) AS fulfillment_risk
+FROM crm_opportunities LEFT JOIN crm_accounts USING (account_id)
+LEFT JOIN erp_customers c ON c.customer_number = erp_link
+LEFT JOIN (FROM sales_orders WHERE order_date <= '2026-06-30' AND status IS DISTINCT FROM 'cancelled') o
+    ON o.customer_number = c.customer_number AND order_date >= close_date
+QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY order_date, order_id) = 1"""

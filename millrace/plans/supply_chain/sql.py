@@ -148,3 +148,26 @@ SELECT '{name}' AS table_name, count(*) AS row_count, {_sum_of_cells(rows, _IS_N
 FROM ({rows})"""
     for name, rows, amount in _CSV_TABLES
 )
+
+DELAY_REASONS_AND_RESOLUTIONS = f"""
+WITH noted AS (
+    SELECT order_id, status, place, e.*, {ascii_lower("e.note_content")} AS folded
+    FROM {elements("sales_orders", "notes")}),
+delays AS (
+    SELECT d.*, a.note_content AS answer,
+           CASE WHEN d.folded LIKE '%weather%' THEN 'weather' WHEN d.folded LIKE '%supplier%' THEN 'supplier'
+                WHEN regexp_matches(d.folded, 'carrier|driver') THEN 'carrier'
+                WHEN regexp_matches(d.folded, 'congestion|hub') THEN 'congestion' ELSE 'other' END AS reason,
+           CASE WHEN a.place IS NULL THEN 'unresolved' WHEN a.folded LIKE '%refund%' THEN 'refund'
+                WHEN regexp_matches(a.folded, 'replacement|fresh') THEN 'replacement'
+                WHEN a.folded LIKE '%credit%' THEN 'credit' WHEN a.folded LIKE '%recount%' THEN 'recount'
+                ELSE 'other' END AS resolution
+    FROM noted d LEFT JOIN noted a ON a.order_id = d.order_id AND a.place > d.place AND a.note_type = 'resolution'
+    WHERE d.note_type IN ('issue', 'escalation') AND d.folded LIKE '%delay%'
+    QUALIFY row_number() OVER (PARTITION BY d.order_id, d.place ORDER BY a.place) = 1)
+SELECT reason, resolution, count(*) AS delay_notes, count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) FILTER (status = 'backordered') AS backordered_orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY reason) AS share_of_reason,
+       first(note_content ORDER BY order_id, place) AS example_delay,
+       first(answer ORDER BY order_id, place) AS example_resolution
+FROM delays GROUP BY reason, resolution"""

@@ -83,3 +83,9 @@ SELECT record_id, 'cost-spike-' || record_id AS alert_id, warehouse_name, logged
 FROM readings WHERE logged_at BETWEEN '2026-05-31 12:00:00' AND '2026-06-30 12:00:00'
 WINDOW warehouse AS (PARTITION BY warehouse_name)
 QUALIFY credits_used * count(*) OVER warehouse > 2 * sum(credits_used) OVER warehouse"""
+
+TASK_RUN_HISTORY = """
+SELECT run_id, task_name,
+       row_number() OVER (PARTITION BY task_name ORDER BY scheduled_time DESC, run_id DESC)::INT AS recency,
+       state, error_message, scheduled_time, completed_time
+FROM (SELECT DISTINCT * FROM task_runs) WHERE scheduled_time >= '2026-06-30 11:50:00' QUALIFY recency <= 5"""

@@ -10,10 +10,12 @@ PARTIAL_SQL = {
     "supply_chain_csv_load": "FLAT_TABLE_AUDIT",
     "agent_spec_patch": "PATCHED_INSTRUCTIONS",
 }
-TAKE_A_TABLE = {"note_search", "note_search_filtered", "row_access_metrics"}
+TAKE_A_TABLE = {"note_search", "note_search_filtered", "row_access_metrics", "agent_change_log_apply"}
 TESTED_WITHOUT_SQL = {
     "approx_distinct_metrics",
     "note_search_semantic",
+    "note_search_quality",
+    "field_accuracy_matrix",
     "linear_regression_eval",
     "sampled_evaluation",
     "keyword_rule_tuning",

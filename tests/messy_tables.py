@@ -71,6 +71,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "support_tickets": draw.with_copies(_ticket_versions(draw)),
         "agent_runs": draw.with_copies([_trace(draw, trace_id) for trace_id in range(250)]),
         "telemetry_records": draw.with_copies([_record(draw, record_id) for record_id in range(2500)]),
+        "task_runs": draw.with_copies([_task_run(draw, run_id) for run_id in range(80)]),
+        **_question_tables(draw),
     }
 
 
@@ -438,3 +440,37 @@ def _record(draw: _Draw, record_id: int) -> dict:
         "service_type": draw.pick(["compute", ""]),
         "credits_used": draw.mostly(map(Decimal, ["0", "1", "0.000001"]), map(Decimal, ["2", "9.5", "-3"]), 0.3),
     }
+
+
+def _task_run(draw: _Draw, run_id: int) -> dict:
+    return {
+        "run_id": run_id,
+        "task_name": draw.pick(["load", "Load", ""]),
+        "state": draw.pick(["FAILED", "succeeded"]),
+        "error_message": draw.pick(TEXTS),
+        "scheduled_time": draw.pick(NOW - timedelta(minutes=age) for age in (-5, 0, 10, 10, 10.001, 900)),
+        "completed_time": draw.pick([NOW]),
+    }
+
+
+def _question_tables(draw: _Draw) -> dict[str, list[dict]]:
+    questions = [
+        {
+            "question_id": question_id,
+            "asked_at": draw.pick([NOW, NOW - timedelta(days=30)]),
+            "question_text": draw.pick(NOTES + TEXTS),
+            "question_kind": draw.pick(["quoted", "reworded"]),
+            "need_code": draw.pick("abc"),
+        }
+        for question_id in range(40)
+    ]
+    marks = [
+        {
+            "question_id": draw.randrange(45),
+            "order_id": draw.pick(range(30)),
+            "note_no": draw.pick(range(3)),
+            "relevant": draw.pick([True, False]),
+        }
+        for _ in range(200)
+    ]
+    return {"note_questions": questions, "note_marks": draw.with_copies(marks)}

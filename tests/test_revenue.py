@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from millrace.plans.revenue import accounts, build, health, onboarding, reconciliation, sql
+from millrace.plans.revenue import accounts, build, fulfillment, health, onboarding, reconciliation, sql
 from millrace.sources.stored import StoredTable
 from tests.support import assert_matches_sql, duckdb_over, rows_of, source_of
 
@@ -118,3 +118,37 @@ def test_discounts_may_be_percentages(spark):
         lineitem=[{"l_orderkey": 1, "l_partkey": 1, "l_quantity": 2.0, "l_discount": 25.0}],
     )
     assert rows_of(build.net_revenue_fact(spark, source, full_discount=100), "net_revenue") == [(15.0,)]
+
+
+def test_a_deal_is_followed_to_the_next_order_that_stands(spark):
+    def order(order_id, day, status=None, ships_on=()):
+        shipments = [{"ship_date": shipped} for shipped in ships_on]
+        placed = {"order_id": order_id, "customer_number": "C", "order_date": date(2026, 6, day)}
+        return {**placed, "status": status, "shipments": shipments}
+
+    won = {"stage_name": "Closed Won"}
+    closed = [("a", "A", 1), ("b", "A", 5), ("c", "A", 6), ("d", "A", 21), ("e", "A", None), ("f", "B", 1)]
+    source = source_of(
+        spark,
+        erp_customers=[{"customer_number": "C"}],
+        crm_accounts=[{"account_id": "A", "erp_link": "C"}, {"account_id": "B", "erp_link": "c"}],
+        crm_opportunities=[
+            {"opportunity_id": key, "account_id": account, "close_date": day and date(2026, 6, day), **won}
+            for key, account, day in closed
+        ],
+        sales_orders=[
+            order(1, 2, "cancelled"),
+            order(4, 5),
+            order(3, 5, ships_on=[None, date(2026, 6, 9), date(2026, 6, 4)]),
+            order(2, 20, ships_on=[date(2026, 7, 1)]),
+        ],
+    )
+    tracked = fulfillment.deal_fulfillment_tracking(spark, source)
+    assert rows_of(tracked, "opportunity_id", "order_id", "days_to_order", "progress", "fulfillment_risk") == [
+        ("a", 3, 4, "SHIPPED", False),
+        ("b", 3, 0, "SHIPPED", False),
+        ("c", 2, 14, "ORDERED", False),
+        ("d", None, None, "NO_ORDER", True),
+        ("e", None, None, "NO_ORDER", True),
+        ("f", None, None, "UNLINKED", True),
+    ]

@@ -3,9 +3,11 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from millrace.plans.supply_chain import csv_load, orders, reports, sql
+from millrace.defaults import AS_OF
+from millrace.plans.supply_chain import csv_load, delays, orders, reports, sql
+from millrace.sources.raw import read_raw
 from millrace.sources.stored import StoredTable
-from tests.support import duckdb_over, rows_of, source_of
+from tests.support import duckdb_over, final_plan, rows_of, source_of
 
 
 def test_loaded_csv_tables_equal_the_exported_ones(spark, data_dir, out_dir):
@@ -55,11 +57,34 @@ def test_a_report_shows_the_whole_order(spark, out_dir):
     assert files == {"ORDER_1_2026-06-30_12_00.html": full.html}
 
 
-def test_a_very_long_order_continues_on_further_pages(spark):
-    lines = [{"line_item_id": number, "order_id": 1, "product_name": f"p{number}"} for number in range(7, 0, -1)]
+def test_a_very_long_order_is_one_report(spark):
+    lines = [{"line_item_id": -n, "order_id": 1, "product_name": f"p{n}", "total_amount": 1} for n in range(50_000)]
     source = source_of(spark, sales_orders=[{"order_id": 1, "customer_name": "Acme"}], order_lines=lines)
-    whole = reports.order_reports(spark, source, export_where=None).first()
-    pages = reports.order_reports(spark, source, export_where=None, lines_per_page=3).orderBy("file_name").collect()
-    assert "".join(page.line_rows for page in pages) == whole.line_rows
-    assert [page.line_count for page in pages] == [7, 7, 7]
-    assert [re.findall('href="(.*?)"', page.html) for page in pages] == [[pages[1].file_name], [pages[2].file_name], []]
+    [report] = reports.order_reports(spark, source, export_where=None).collect()
+    assert (report.line_count, report.total_text) == (50_000, "50,000.00")
+    assert re.findall("<td>p([0-9]+)", report.line_rows) == [str(n) for n in reversed(range(50_000))]
+
+
+def test_reports_scan_and_shuffle_each_table_once(spark, sample_dir):
+    tables = (read_raw(spark, sample_dir, name) for name in ("sales_orders", "order_lines"))
+    plan = final_plan(reports.render_reports(*tables, AS_OF))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (2, 2)
+
+
+def test_each_delay_is_answered_by_the_next_resolution(spark):
+    def order(order_id, status, *notes):
+        listed = [{"note_type": kind, "note_content": content} for kind, content in notes]
+        return {"order_id": order_id, "status": status, "notes": listed}
+
+    weather, hub = ("issue", "DELAY: weather at the hub"), ("escalation", "Hub delay")
+    noted = [
+        order(1, "shipped", ("resolution", "refund"), weather, hub, ("resolution", "Fresh one, credit"), hub),
+        order(2, "backordered", ("issue", "weather delay"), weather, ("resolution", "replacement")),
+        order(3, None, ("update", "delay"), ("issue", None), ("issue", "delayed"), ("resolution", None)),
+    ]
+    assert rows_of(delays.delay_reasons_and_resolutions(spark, source_of(spark, sales_orders=noted))) == [
+        ("congestion", "replacement", 1, 1, 0, 0.5, "Hub delay", "Fresh one, credit"),
+        ("congestion", "unresolved", 1, 1, 0, 0.5, "Hub delay", None),
+        ("other", "other", 1, 1, 0, 1.0, "delayed", None),
+        ("weather", "replacement", 3, 2, 1, 1.0, "DELAY: weather at the hub", "Fresh one, credit"),
+    ]

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from millrace.defaults import AS_OF
-from millrace.plans.telemetry import cost, logs
+from millrace.plans.telemetry import cost, logs, tasks
 from tests.support import final_plan, rows_of, settings, source_of
 
 
@@ -56,3 +56,41 @@ def test_a_log_search_filters_and_prunes_in_the_scan(spark, sample_dir):
     pushed, columns = plan.split("PushedFilters")[1].split("ReadSchema")
     assert "GreaterThan(logged_at" in pushed and "StringContains(record_value" in pushed
     assert "credits_used" not in columns and "ingested_at" not in columns
+
+
+def test_histories_can_be_limited_to_a_name_and_a_start(spark):
+    entries = [(0, "etl", 0), (1, "etl", 2), (2, "etl", 3), (3, "etl2", 1)]
+    records = [
+        {
+            "record_id": key + first_id,
+            "record_type": kind,
+            "logged_at": AS_OF - timedelta(hours=age),
+            "service_type": name,
+            "resource_attributes": f'{{"service.name": "{name}"}}',
+        }
+        for key, name, age in entries
+        for kind, first_id in (("EVENT", 0), ("METERING", 10))
+    ]
+    runs = [
+        {"run_id": key, "task_name": name, "scheduled_time": AS_OF - timedelta(hours=age)} for key, name, age in entries
+    ]
+    source, since = source_of(spark, telemetry_records=records, task_runs=runs), AS_OF - timedelta(hours=2)
+    states = logs.recent_service_states(spark, source, service_name="etl", since=since)
+    assert rows_of(states, "record_id", "recency") == [(0, 1), (1, 2)]
+    readings = cost.recent_metering(spark, source, service_type="etl", since=since)
+    assert rows_of(readings, "record_id", "recency") == [(10, 1), (11, 2)]
+    assert rows_of(tasks.task_run_history(spark, source, since, "etl"), "run_id", "recency") == [(0, 1), (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (tasks.task_run_history, "task_name"),
+        (cost.recent_metering, "service_type"),
+        (logs.recent_service_states, "service_name"),
+    ],
+)
+def test_history_filters_reach_the_scan(spark, sample_dir, job, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000, "spark.sql.adaptive.enabled": False}):
+        pushed = final_plan(job(spark, sample_dir, since=AS_OF, **{name: "etl"})).split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(" in pushed and ",etl)" in pushed
