@@ -65,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     pieces = store(pieces, "pieces")
     items = pieces.select("row", "piece.length", F.xxhash64("piece.doc_id", "piece.start").alias("lot"))
 
-    runs = _runs(minimum_slack_plan(histogram(items, "length"), capacity))
+    runs = list(_runs(minimum_slack_plan(histogram(items, "length"), capacity)))
     dealt = deal(items, "length", ["lot", "row"], runs, "first_sequence long, first_offset long, per_sequence long")
     places = dealt.selectExpr(
         "row",

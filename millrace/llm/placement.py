@@ -7,7 +7,7 @@ the number of sizes and bins, not that of items, and the items themselves never
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +22,22 @@ def histogram(items: DataFrame, size: str) -> dict[int, int]:
     return dict(items.groupBy(size).count().collect())
 
 
-def deal(items: DataFrame, size: str, order: Sequence[str], runs: Iterable[tuple], targets: str) -> DataFrame:
+def deal(items: DataFrame, size: str, order: Sequence[str], runs: Sequence[tuple], targets: str) -> DataFrame:
     """Deal the items of each size, in ``order``, to that size's runs.
 
     A run is a size, a number of items, and then the values of the columns that ``targets`` declares. Each item gets
-    those columns and ``turn``, its place in its run from 0.
+    those columns and ``turn``, its place in its run from 0. Items meet runs by stretches of ranks as long as an
+    average run, so an item is tried against few runs even if its size has very many.
     """
+    stride = sum(run[1] for run in runs) // max(len(runs), 1) + 1
     dealt, plan = Counter(), []
     for run_size, count, *target in runs:
-        plan.append((run_size, dealt[run_size] + 1, dealt[run_size] + count, *target))
-        dealt[run_size] += count
-    table = literal_rows(items.sparkSession, plan, f"run_size long, first long, last long, {targets}")
+        first, last = dealt[run_size] + 1, dealt[run_size] + count
+        plan += [(run_size, stretch, first, last, *target) for stretch in range(first // stride, last // stride + 1)]
+        dealt[run_size] = last
+    table = literal_rows(items.sparkSession, plan, f"{size} long, stretch long, first long, last long, {targets}")
     table = F.broadcast(table) if len(plan) <= BROADCAST_ENTRIES else table
 
-    in_run = (F.col(size) == F.col("run_size")) & F.col("rank").between(F.col("first"), F.col("last"))
-    placed = number_rows(items, [size], order, "rank").join(table, in_run)
-    return placed.withColumn("turn", F.col("rank") - F.col("first")).drop("run_size", "first", "last", "rank")
+    ranked = number_rows(items, [size], order, "rank").withColumn("stretch", F.expr(f"rank div {stride}"))
+    placed = ranked.join(table, [size, "stretch"]).where(F.col("rank").between(F.col("first"), F.col("last")))
+    return placed.withColumn("turn", F.col("rank") - F.col("first")).drop("stretch", "first", "last", "rank")
