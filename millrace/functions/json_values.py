@@ -9,15 +9,20 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session's JSON parser take the last value of a repeated key, instead of refusing the valid text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def framed_sql(text: str) -> str:
     """SQL for the first step of parsing: the variant of ``[<text>, <its hash>]`` if the text is in braces.
 
     Spark's parser stops after the first value and would accept ``{"a": 1} and more``. Inside the frame, the hash
-    comes second only if the text was exactly one value. An object that repeats a key is ambiguous and fails too.
+    comes second only if the text was exactly one value.
     """
     trimmed = rf"btrim({text}, ' \t\r\n')"
     in_braces = f"startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')"

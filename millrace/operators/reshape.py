@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import framed_sql, unframed_sql
+from millrace.functions.json_values import accept_repeated_keys, framed_sql, unframed_sql
 
 
 def list_elements(
@@ -50,6 +50,7 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def parse_json_objects(rows: DataFrame, **text_columns: str) -> DataFrame:
     """Add one variant column per ``name=text_column``; null where the text is not exactly one JSON object."""
+    accept_repeated_keys(rows.sparkSession)
     for name, column in text_columns.items():
         rows = compute_once(rows, name, F.expr(framed_sql(f"`{column}`")))
         rows = compute_once(rows, name, F.expr(unframed_sql(f"`{name}`", f"`{column}`")))

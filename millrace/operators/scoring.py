@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import framed_sql, json_path, unframed_sql
+from millrace.functions.json_values import accept_repeated_keys, framed_sql, json_path, unframed_sql
 
 Weights = Mapping[str, float | Decimal]
 
@@ -49,6 +49,7 @@ def register_score_function(spark: SparkSession, name: str, weights: Weights, ti
         f"{name}_compare(label VARIANT, reply VARIANT)": result,
         f"{name}(expected STRING, predicted STRING)": f"{name}_compare({parse}(expected), {parse}(predicted))",
     }
+    accept_repeated_keys(spark)
     for signature, body in functions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 

@@ -40,9 +40,9 @@ def test_rounded_ratio_is_exact(spark, pairs):
 def test_only_a_whole_json_object_is_read(spark):
     # Deliberately damaged text, made up for this test.
     damaged = ['{"a": 1} ok', '{"a": 1}}', '{"a": 1},{"a": 2}', '{"a": 1},1]{}', "{'a': 1}", '{"a": 1,}', '{"a": NaN}']
-    other = ['{"a": 1, "a": 2}', '[{"a": 1}]', "1", "null", "", None]
-    parsed = evaluate(spark, F.to_json("document"), [' {"a": 1}\n', "{}", *damaged, *other])
-    assert parsed == ['{"a":1}', "{}", *[None] * (len(damaged) + len(other))]
+    other = ['[{"a": 1}]', "1", "null", "", None]
+    parsed = evaluate(spark, F.to_json("document"), [' {"a": 1}\n', "{}", '{"a": 1, "a": 2}', *damaged, *other])
+    assert parsed == ['{"a":1}', "{}", '{"a":2}', *[None] * (len(damaged) + len(other))]
 
 
 @pytest.mark.parametrize(
