@@ -16,6 +16,7 @@ from millrace.functions.numbers import exact, or_zero, ratio, rounded_ratio, sum
 from millrace.operators.joins import lookup_join, salted_join
 from millrace.plans.revenue.models import LINE_MONEY, is_won, line_total, pair_monthly_revenue
 from millrace.sources.raw import Source, read_raw
+from millrace.sources.workspace import materialize
 
 PERIOD_START, PERIOD_END = date(2026, 1, 1), date(2026, 3, 31)
 THRESHOLD_PCT = 10.0
@@ -34,10 +35,13 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """Both systems' revenue per customer and month with the variance flagged, largest variance first."""
     orders, deals = _period_entries(spark, source, start, end)
+    lines = read_raw(spark, source, "order_lines")
     if customer is not None:
         orders, deals = orders.where(F.col("customer_number") == customer), deals.where(F.col("erp_link") == customer)
+        # Once stored, a few order ids are measured and broadcast, and other customers' lines are never shuffled.
+        lines = lines.join(materialize(orders.select("order_id"), "orders"), "order_id", "left_semi")
     return (
-        _variances(orders, read_raw(spark, source, "order_lines"), deals, threshold)
+        _variances(orders, lines, deals, threshold)
         .select(*_GRAIN, "erp_revenue", "crm_revenue", "revenue_variance", "variance_pct", "flagged")
         .orderBy(F.abs("revenue_variance").desc(), *_GRAIN)
     )
