@@ -6,13 +6,14 @@ Between two junctions lies a nonbranching path, which any walk takes whole or no
 earlier is therefore decided once per path, on the words that stand at the path's coordinates in the source.
 
 Most windows occur once. Minimizers rule those out beforehand at about a seventh of a row per word, and never
-rule out a window that repeats.
+rule out a window that repeats. Of equal walks, such as copies of a document, only the earliest enters the graph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
-from hashlib import sha256
+from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ from millrace.operators.reshape import compute_once
 
 WINDOW = 20
 
+_SPAN = "doc_id long, start int, stop int, digest binary"
+
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove every word that lies in a window whose words also start earlier in the corpus.
@@ -71,9 +74,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 2:
         raise ValueError("A window needs at least two words")
-    paths = store(_compacted_paths(_walks(utf8_texts(docs), window), window), "paths")
-    earliest = paths.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("at.*")
-    return store(_merged(paths.join(earliest, ["doc_id", "start"], "left_anti")), "repeats")
+    walks = _walks(utf8_texts(docs), window)
+    paths = store(_compacted_paths(store(_earliest(walks), "originals"), window), "paths")
+    spans = paths.unionByName(walks.drop("text"))
+    return store(_merged(spans.join(_earliest(spans), ["doc_id", "start", "stop"], "left_anti")), "repeats")
 
 
 def _with_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -86,14 +90,14 @@ def _with_repeats(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _walks(texts: DataFrame, window: int) -> DataFrame:
-    """Return the stretches of text (``doc_id``, first word ``start``, ``text``) whose windows may repeat."""
+    """Return the stretches whose windows may repeat, with their coordinates, ``text`` and its ``digest``."""
     runs = map_texts(texts, partial(_minimizer_runs, window), "minimizer long, doc_id long, start int, windows int")
     runs = store(runs, "minimizers")
     shared = store(runs.groupBy("minimizer").agg(F.count("*").alias("uses")).where("uses > 1"), "shared")
     suspects = balanced_join(runs, shared, "minimizer", ["doc_id", "start"], "left_semi")
     suspects = store(_merged(suspects.withColumn("stop", F.col("start") + F.col("windows"))), "suspects")
     located = texts.join(broadcast_if_small(suspects, F.size("spans")), "doc_id")
-    return store(map_texts(located, partial(_stretches, window), "doc_id long, start int, text binary"), "walks")
+    return store(map_texts(located, partial(_stretches, window), f"{_SPAN}, text binary"), "walks")
 
 
 def _compacted_paths(walks: DataFrame, window: int) -> DataFrame:
@@ -104,7 +108,12 @@ def _compacted_paths(walks: DataFrame, window: int) -> DataFrame:
     cuts = balanced_join(visits.drop("edges"), junctions, "node", ["doc_id", "start", "step"], "left_semi")
     cuts = cuts.groupBy("doc_id", "start").agg(F.collect_list("step").alias("cuts"))
     walks = walks.join(cuts, ["doc_id", "start"], "left")
-    return map_texts(walks, partial(_paths, window), "doc_id long, start int, stop int, digest binary")
+    return map_texts(walks, partial(_paths, window), _SPAN)
+
+
+def _earliest(spans: DataFrame) -> DataFrame:
+    """Return the first of the spans with each ``digest``. Every task keeps only its own first before the shuffle."""
+    return spans.groupBy("digest").agg(F.min(F.struct(*spans.drop("digest").columns)).alias("first")).select("first.*")
 
 
 def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
@@ -131,14 +140,12 @@ def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
 
 
 def _stretches(window: int, batch: pa.RecordBatch) -> dict:
-    found = {"doc_id": [], "start": [], "text": []}
+    found = []
     for doc in batch.to_pylist():
         words = doc["text"].split()
         for span in doc["spans"]:
-            found["doc_id"].append(doc["doc_id"])
-            found["start"].append(span["start"])
-            found["text"].append(b" ".join(words[span["start"] : span["stop"] + window - 1]))
-    return found
+            found.append((doc["doc_id"], span["start"], words[span["start"] : span["stop"] + window - 1]))
+    return _described(found)
 
 
 def _visits(window: int, batch: pa.RecordBatch) -> dict:
@@ -159,15 +166,22 @@ def _visits(window: int, batch: pa.RecordBatch) -> dict:
 
 
 def _paths(window: int, batch: pa.RecordBatch) -> dict:
-    found = {"doc_id": [], "start": [], "stop": [], "digest": []}
-    for walk in batch.to_pylist():
+    def pieces(walk: dict) -> Iterator[tuple[int, int, list[bytes]]]:
         words = walk["text"].split()
         for first, last in pairwise(sorted({0, *(walk["cuts"] or ()), len(words) - window + 1})):
-            found["doc_id"].append(walk["doc_id"])
-            found["start"].append(walk["start"] + first)
-            found["stop"].append(walk["start"] + last + window - 1)
-            found["digest"].append(sha256(b" ".join(words[first : last + window - 1])).digest())
-    return found
+            yield walk["doc_id"], walk["start"] + first, words[first : last + window - 1]
+
+    return _described(piece for walk in batch.to_pylist() for piece in pieces(walk))
+
+
+def _described(spans: Iterable[tuple[int, int, list[bytes]]]) -> dict:
+    columns = {"doc_id": [], "start": [], "stop": [], "text": []}
+    for doc_id, start, words in spans:
+        columns["doc_id"].append(doc_id)
+        columns["start"].append(start)
+        columns["stop"].append(start + len(words))
+        columns["text"].append(b" ".join(words))
+    return columns | {"digest": [blake2b(text, digest_size=16).digest() for text in columns["text"]]}
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
