@@ -13,15 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Return every ``node`` of the links (``a``, ``b``) with a ``root`` that exactly its component shares.
 
     Each pass merges every node into the neighbour, or itself, with the least hash and rewrites the links between the
-    merged nodes. The hash changes from pass to pass, so even a long chain is gone after logarithmically many.
-    Neighbours are only ever aggregated, never gathered, and the links of a hub are spread over tasks.
+    merged nodes. A hub is gone after two passes, and as the hash is drawn anew after every third, a long chain is
+    after logarithmically many. Neighbours are only aggregated, never gathered, and a hub's links are spread over tasks.
     """
     merges = []
     links = _simplified(links)
     while not links.isEmpty():
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         choices = ends.select("node", F.explode(F.array("a", "b")).alias("choice"))
-        root = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges)))).alias("root")
+        root = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges) // 3))).alias("root")
         uses = F.count_if(F.col("node") == F.col("choice")).alias("uses")
         merge = store(choices.groupBy("node").agg(root, uses), "merges")
         for end in ("a", "b"):

@@ -81,9 +81,12 @@ def hamming_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: in
     too few of them to be crowded.
     """
     bucket_size = max(bucket_size, 1 << (radius + 1))
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found, crowded = [], fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     while True:
-        entries = crowded.mapInArrow(partial(_under_finer_masks, radius), "fingerprint long, mask long")
+        # Every row is about to become one per mask, so a scan's partitions would be far too large.
+        spread = crowded.repartition(partitions, "fingerprint")
+        entries = spread.mapInArrow(partial(_under_finer_masks, radius), "fingerprint long, mask long")
         entries = entries.withColumn("bits", _masked_bits())
         overfull = entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_size).select(_BUCKET)
         overfull = store(overfull, "overfull")
