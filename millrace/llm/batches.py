@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part holds about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        filled = (np.cumsum(lengths, dtype=np.int64) - lengths) // SLICE_BYTES
         for start, stop in pairwise([*run_starts(filled), len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -60,11 +61,14 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: obje
 
 
 class Memo:
-    """Remembers what ``compute`` returned for short byte strings; it starts over when it is full."""
+    """Remembers what ``compute`` returned for short byte strings.
+
+    When it is full it forgets the newest entries: frequent keys turn up early, and the room for new ones stays.
+    """
 
     LONGEST_KEY = 48
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int = 600_000):
         self.compute = compute
         self.capacity = capacity
         self.known: dict[bytes, object] = {}
@@ -76,7 +80,7 @@ class Memo:
         for place, result in zip(missed, self.compute(keys[missed].tolist()), strict=True):
             results[place] = result
             if len(self.known) >= self.capacity:
-                self.known.clear()
+                self.known = dict(islice(self.known.items(), self.capacity * 3 // 4))
             if len(keys[place]) <= self.LONGEST_KEY:
                 self.known[keys[place]] = result
         return results

@@ -1,8 +1,8 @@
 """BPE tokenizers applied pre-token by pre-token, so that the result for each distinct one can be reused.
 
-A pre-token is a word with the white space before it. Neither a SentencePiece BPE model nor a byte-level one merges
-across such a bound, so the ids of a text are those of its pre-tokens in order. A tokenizer for which that does not
-hold is refused when it is loaded.
+A pre-token is a word with the white space before it; a line feed before a word, and a stop or comma after one, stand
+alone. Neither a SentencePiece BPE model nor a byte-level one merges across such a bound, so the ids of a text are those
+of its pre-tokens in order. A tokenizer for which that does not hold is refused when it is loaded.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ _WIDE_SPACE_TAILS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE
 # The protocol buffer field normalizer_spec.add_dummy_prefix = false. After a model, it overrides the model's own.
 _NO_SPACE_IN_FRONT = b"\x1a\x02\x18\x00"
 
+# A token with this inside would span two pre-tokens.
+_BOUND = re.compile("[^\\s▁][ ▁\n]|\n[A-Za-z]|[A-Za-z][.,]")
+
 _PRETOKENS_PER_CALL = 4096
 
 
@@ -40,7 +43,7 @@ class PieceEncoder:
         probe = " A  ﬁ\t\n"
         unchanged = self.processor.normalize(probe) == probe.replace(" ", "▁")
         pieces = self.processor.id_to_piece(list(range(len(self.processor))))
-        if not unchanged or "<0x0A>" not in pieces or any(map(re.compile("[^\\s▁][▁\n]").search, pieces)):
+        if not unchanged or "<0x0A>" not in pieces or any(map(_BOUND.search, pieces)):
             raise ValueError("The model must fall back on bytes, and neither normalize text nor merge across words")
 
     def encode(self, pretokens: list[bytes]) -> Iterator[list[int]]:
@@ -58,8 +61,11 @@ class ByteEncoder:
         settings = json.loads(model)
         splitter = settings["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        spaced = any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in settings["added_tokens"])
-        if not plain or splitter["add_prefix_space"] or settings["normalizer"] or spaced:
+        odd_specials = any(
+            token["lstrip"] or token["rstrip"] or token["content"].strip().isalpha() or _BOUND.search(token["content"])
+            for token in settings["added_tokens"]
+        )
+        if not plain or splitter["add_prefix_space"] or settings["normalizer"] or odd_specials:
             raise ValueError("The tokenizer must be byte-level, and neither normalize text nor merge across words")
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.no_truncation()
@@ -67,8 +73,13 @@ class ByteEncoder:
 
     def encode(self, pretokens: list[bytes]) -> Iterator[list[int]]:
         """Return the ids of each pre-token."""
+        merge = self.tokenizer.model.tokenize
         for value in pretokens:
-            yield self.tokenizer.encode(value.decode(errors="replace"), add_special_tokens=False).ids
+            if value.removeprefix(b" ").isalpha():
+                # A plain word needs no splitting, and its bytes stand for themselves except that a space is "Ġ".
+                yield [token.id for token in merge(value.decode().replace(" ", "Ġ"))]
+            else:
+                yield self.tokenizer.encode(value.decode(errors="replace"), add_special_tokens=False).ids
 
 
 Encoder = PieceEncoder | ByteEncoder
@@ -94,6 +105,9 @@ def split_pretokens(texts: pa.Array, prefix: bytes) -> tuple[pa.Array, np.ndarra
     after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
     tails = data[after_wide - 2].astype(np.uint16) << 8 | data[after_wide - 1]
     cuts[after_wide[np.isin(tails, _WIDE_SPACE_TAILS)]] = False
+    letter = (data | 0x20) - ord("a") < 26
+    cuts[1:-1] |= cuts[:-2] & (data[:-1] == 0x0A) & letter[1:]
+    cuts[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     return *distinct(cut_bytes(data, cuts)), np.searchsorted(cuts, bounds)

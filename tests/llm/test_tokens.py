@@ -22,7 +22,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import final_plan, rows_of
 
 PIECES, BYTES = "piece_bpe_32k.model", "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0\u2003\u2028\u3000\u2581.;'1éàß漢🙂", "  ", "the", "'s", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0\u2003\u2028\u3000\u2581.,;'1Aéàß漢🙂", "  ", "the", "'s", "<|endoftext|>", "<s>"]
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=4)
 
 
