@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.steps import balanced_join, store
-from millrace.operators.joins import lookup_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = merges.pop() if merges else links.toDF("node", "root")
     for merge in reversed(merges):
-        followed = lookup_join(merge, roots.toDF("root", "final"), "root")
+        followed = balanced_join(merge, roots.toDF("root", "final"), "root", ["node"], "left")
         roots = followed.select("node", F.coalesce("final", "root").alias("root"))
     return roots
 

@@ -22,8 +22,8 @@ from xxhash import xxh3_64_intdigest
 
 from millrace.llm.batches import Memo, Words, map_texts, per_worker, run_starts, utf8_texts, window_hashes
 from millrace.llm.documents import without_ids
-from millrace.llm.steps import BROADCAST_ENTRIES, store
-from millrace.operators.joins import lookup_join, salted_join
+from millrace.llm.steps import BROADCAST_ENTRIES, balanced_join, store
+from millrace.operators.joins import lookup_join
 
 WINDOW = 13
 SHORTEST_ITEM = 6
@@ -105,7 +105,7 @@ def benchmark_matches(
     if size <= BROADCAST_ENTRIES:
         matches = suspects.join(F.broadcast(known), "template")
     else:
-        matches = salted_join(store(suspects, "suspects"), known, "template", "doc_id")
+        matches = balanced_join(store(suspects, "suspects"), known, "template", ["doc_id", "start"])
     return matches.where("slots = item_slots").select("doc_id", "start", "stop", "item_id", "verbatim")
 
 

@@ -46,21 +46,21 @@ def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> Data
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a stored lookup that has one row per key, whose ``uses`` counts the rows with that key.
+    """Join rows, whose keys may be very uneven, to a lookup with few rows per key.
 
     A key with more rows than an average partition is dealt into shares of that size by a hash of ``spread_by``,
-    and its lookup row is repeated for each share. There are fewer such keys than partitions, which bounds the
-    broadcast list of them.
+    and its lookup rows are repeated for each share. There are fewer such keys than partitions, which bounds the
+    broadcast list of them. The rows are counted by key first, unless a stored lookup has those counts as ``uses``.
     """
+    counts = lookup if "uses" in lookup.columns else rows.groupBy(key).agg(F.count("*").alias("uses"))
+    total, most = counts.agg(F.sum("uses"), F.max("uses")).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, most = lookup.agg(F.sum("uses"), F.max("uses")).first()
-    share = max((total or 0) // partitions + 1, LEAST_SHARE)
+    share, lookup = max((total or 0) // partitions + 1, LEAST_SHARE), lookup.drop("uses")
     if (most or 0) <= share:
-        return rows.join(lookup.drop("uses"), key, how)
-
-    shares = F.ceil(F.col("uses") / share).cast("int")
-    hot = lookup.where(F.col("uses") > share).select(key, shares.alias("_shares"))
-    salt = F.pmod(F.hash(*spread_by), F.coalesce("_shares", F.lit(1)))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_shares")
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("uses")
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+        return rows.join(lookup, key, how)
+
+    hot = counts.where(F.col("uses") > share).select(key, F.ceil(F.col("uses") / share).cast("int").alias("_shares"))
+    rows, lookup = (side.join(F.broadcast(hot), key, "left").fillna({"_shares": 1}) for side in (rows, lookup))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), "_shares"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt", "_shares")
