@@ -45,12 +45,11 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view per raw table in the folder."""
+    """An in-process DuckDB with a view per table in the folder."""
     connection = duckdb.connect()
-    for name in RAW_SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        if files := [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]:
+            connection.read_parquet(files).create_view(path.stem)
     return connection
 
 
