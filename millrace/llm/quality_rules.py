@@ -69,7 +69,10 @@ def quality_report(
 def drop_low_quality(
     docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_documents: int = SAMPLE_DOCUMENTS
 ) -> DataFrame:
-    """Return, with all their columns, the rows that no rule rejects. Only the measures needed for that are taken."""
+    """Return, with all their columns, the rows that no rule rejects. Only the measures needed for that are taken.
+
+    Each row is judged alone, whatever its id, as in ``quality_report``. An empty table gives no rows.
+    """
     measured, measures = _measured(docs, ())
     order = estimate_rules(docs, rules, sample_documents)
     return measured.where(~_any_rejects([rules[estimate.rule] for estimate in order], measures)).select("doc.*")
