@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from millrace.llm.documents import text_or_empty
 
 # A task works on about this much text at a time, or on one longer document.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 # Any odd number with well-mixed bits serves as the base of the window hash.
 _BASE = 0x9E3779B97F4A7C15
@@ -68,7 +68,7 @@ class Memo:
 
     LONGEST_KEY = 48
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int = 600_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int = 340_000):
         self.compute = compute
         self.capacity = capacity
         self.known: dict[bytes, object] = {}

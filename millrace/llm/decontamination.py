@@ -71,7 +71,7 @@ def contamination_report(
             F.min("item_id").alias("item_id"),
         )
     )
-    report = lookup_join(docs.select("doc_id"), evidence, "doc_id", nulls_match=True)
+    report = lookup_join(docs.select("doc_id"), store(evidence, "evidence"), "doc_id", nulls_match=True)
     report = report.select("doc_id", F.isnotnull("n_verbatim").alias("contaminated"), *evidence.columns[1:])
     return report.fillna(0, ["n_verbatim", "n_templated"])
 

@@ -15,18 +15,24 @@ BROADCAST_ENTRIES = 500_000
 # A key with fewer rows than this is not worth spreading, however small the partitions are.
 LEAST_SHARE = 256
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step runs: release its shuffles when it ends, and hand long texts to Python in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared scratch space, and have Spark release the shuffles that led to them."""
+    """Compute rows as a step of their own, write them to the shared scratch space, and return them as stored."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def sample_of(rows: DataFrame, size: int) -> DataFrame:

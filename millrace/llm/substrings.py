@@ -11,7 +11,6 @@ rule out a window that repeats. Of equal walks, such as copies of a document, on
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
@@ -140,12 +139,15 @@ def _minimizer_runs(window: int, batch: pa.RecordBatch) -> dict:
 
 
 def _stretches(window: int, batch: pa.RecordBatch) -> dict:
-    found = []
+    found = {"doc_id": [], "start": [], "stop": [], "text": []}
     for doc in batch.to_pylist():
         words = doc["text"].split()
         for span in doc["spans"]:
-            found.append((doc["doc_id"], span["start"], words[span["start"] : span["stop"] + window - 1]))
-    return _described(found)
+            found["doc_id"].append(doc["doc_id"])
+            found["start"].append(span["start"])
+            found["stop"].append(span["stop"] + window - 1)
+            found["text"].append(b" ".join(words[span["start"] : span["stop"] + window - 1]))
+    return found | {"digest": list(map(_digest, found["text"]))}
 
 
 def _visits(window: int, batch: pa.RecordBatch) -> dict:
@@ -166,22 +168,19 @@ def _visits(window: int, batch: pa.RecordBatch) -> dict:
 
 
 def _paths(window: int, batch: pa.RecordBatch) -> dict:
-    def pieces(walk: dict) -> Iterator[tuple[int, int, list[bytes]]]:
+    found = {"doc_id": [], "start": [], "stop": [], "digest": []}
+    for walk in batch.to_pylist():
         words = walk["text"].split()
         for first, last in pairwise(sorted({0, *(walk["cuts"] or ()), len(words) - window + 1})):
-            yield walk["doc_id"], walk["start"] + first, words[first : last + window - 1]
+            found["doc_id"].append(walk["doc_id"])
+            found["start"].append(walk["start"] + first)
+            found["stop"].append(walk["start"] + last + window - 1)
+            found["digest"].append(_digest(b" ".join(words[first : last + window - 1])))
+    return found
 
-    return _described(piece for walk in batch.to_pylist() for piece in pieces(walk))
 
-
-def _described(spans: Iterable[tuple[int, int, list[bytes]]]) -> dict:
-    columns = {"doc_id": [], "start": [], "stop": [], "text": []}
-    for doc_id, start, words in spans:
-        columns["doc_id"].append(doc_id)
-        columns["start"].append(start)
-        columns["stop"].append(start + len(words))
-        columns["text"].append(b" ".join(words))
-    return columns | {"digest": [blake2b(text, digest_size=16).digest() for text in columns["text"]]}
+def _digest(words: bytes) -> bytes:
+    return blake2b(words, digest_size=16).digest()
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
