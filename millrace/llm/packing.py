@@ -1,7 +1,8 @@
 """Packing of tokenized documents into training sequences by minimum bin slack.
 
-Documents are cut only where they overflow a sequence. The plan is made from the histogram of piece lengths, which
-has at most one entry per token of a sequence, so it takes the same small effort for a corpus of any size.
+Documents are first cut only where they overflow a sequence. The plan is made from the histogram of piece lengths,
+which has at most one entry per token of a sequence, so it takes the same small effort for a corpus of any size.
+Pieces for which even the best filling leaves much slack are laid end to end instead, and cut where a sequence ends.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
+# The share of a sequence that may stay empty for the sake of keeping its pieces whole.
+MOST_SLACK = 0.01
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
@@ -53,26 +57,27 @@ def cut_pieces(
     return map_texts(utf8_texts(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with ``doc_id``, ``start`` and ``length``.
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_slack: float = MOST_SLACK) -> DataFrame:
+    """Add ``sequence_id`` and ``offset``, both gapless from 0, to the pieces of ``cut_pieces``.
+
+    No sequence but the last has more than the share ``most_slack`` empty. A piece that cannot be placed whole within
+    that bound may come back as two; with ``most_slack=1`` none does.
 
-    Every row is placed once, repeated rows and null ids included. Pieces of equal length take their turns in an
-    order that is hashed from their coordinates, so neighbouring documents are scattered. Other columns are carried
-    along, except that the two new ones replace their namesakes. An empty table gives no rows.
+    Every token is placed once, those of repeated rows and null ids included. Pieces of equal length take their turns
+    in an order that is hashed from their coordinates, so neighbouring documents are scattered. Other columns are
+    carried along, except that the two new ones replace their namesakes. An empty table gives no rows.
     """
+    if not 0 <= most_slack <= 1:
+        raise ValueError("The slack must lie between 0 and 1")
     piece = F.struct("*").alias("piece")
     pieces = pieces.drop("sequence_id", "offset").select(piece, F.monotonically_increasing_id().alias("row"))
     pieces = store(pieces, "pieces")
     items = pieces.select("row", "piece.length", F.xxhash64("piece.doc_id", "piece.start").alias("lot"))
 
-    runs = list(_runs(minimum_slack_plan(histogram(items, "length"), capacity)))
-    dealt = deal(items, "length", ["lot", "row"], runs, "first_sequence long, first_offset long, per_sequence long")
-    places = dealt.selectExpr(
-        "row",
-        "first_sequence + turn div per_sequence AS sequence_id",
-        "first_offset + turn % per_sequence * length AS offset",
-    )
-    return pieces.join(broadcast_if_small(store(places, "places")), "row").select("piece.*", "sequence_id", "offset")
+    runs = list(_runs(minimum_slack_plan(histogram(items, "length"), capacity), capacity, most_slack))
+    dealt = deal(items, "length", ["lot", "row"], runs, "origin long, pitch long, per_filling long")
+    places = dealt.selectExpr("row", "origin + turn div per_filling * pitch + turn % per_filling * length AS place")
+    return _cut_at_sequence_ends(pieces.join(broadcast_if_small(store(places, "places")), "row"), capacity)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -132,14 +137,32 @@ def closest_subset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _runs(plan: list[tuple[Counter, int]]) -> Iterator[tuple]:
-    first_sequence = 0
-    for filling, repeats in plan:
-        offset = 0
+def _runs(plan: list[tuple[Counter, int]], capacity: int, most_slack: float) -> Iterator[tuple]:
+    """Lay the fillings along all sequences end to end: the tight ones a sequence each, then the loose without gaps."""
+
+    def is_loose(filling: Counter) -> bool:
+        return capacity - sum(filling.elements()) > most_slack * capacity
+
+    used = 0
+    for filling, repeats in sorted(plan, key=lambda entry: is_loose(entry[0])):
+        origin, pitch = used, sum(filling.elements()) if is_loose(filling) else capacity
         for length, count in sorted(filling.items(), reverse=True):
-            yield length, count * repeats, first_sequence, offset, count
-            offset += length * count
-        first_sequence += repeats
+            yield length, count * repeats, origin, pitch, count
+            origin += length * count
+        used += pitch * repeats
+
+
+def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """Return the part of each ``piece`` in every sequence that it reaches from its ``place`` along all sequences."""
+    reached = F.expr(f"sequence(place div {capacity}, (place + piece.length - 1) div {capacity})")
+    piece, place, opening = F.col("piece"), F.col("place"), F.col("sequence_id") * capacity
+    skipped = F.greatest(opening - place, F.lit(0))
+    length = F.least(piece["length"], opening + capacity - place) - skipped
+    ids = F.substring(piece["ids"], (4 * skipped + 1).cast("int"), (4 * length).cast("int"))
+    part = piece.withField("start", piece["start"] + skipped).withField("length", length).withField("ids", ids)
+    parts = placed.withColumn("sequence_id", F.explode(reached))
+    parts = parts.select(part.alias("part"), "sequence_id", (place + skipped - opening).alias("offset"))
+    return parts.select("part.*", "sequence_id", "offset")
 
 
 class _CachingEncoder:

@@ -93,5 +93,6 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(read_table(spark, folder, "documents"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_pieces(cut_pieces(read_table(spark, folder, "documents"))).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

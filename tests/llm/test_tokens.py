@@ -1,4 +1,5 @@
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -115,6 +116,29 @@ def test_packed_sequences_round_trip_on_odd_rows(spark):
     assert found == Counter((i, at, len(ids), ids[at : at + 64]) for i, ids in whole for at in range(0, len(ids), 64))
 
 
+@pytest.mark.parametrize("n_words", [[1099] * 60, [699] * 40 + [1499] * 9 + [1023] * 4 + [3200] * 3])
+def test_lengths_that_do_not_combine_are_cut_rather_than_padded(spark, n_words):
+    rng = random.Random(0)
+    rows = list(enumerate(" ".join(rng.choices(["the", "and", "for", "with"], k=count)) for count in n_words))
+    packed = pack_pieces(cut_pieces(documents(spark, rows)).selectExpr("*", "7 AS place", "8 AS part"))
+    sequences = sorted(assemble_sequences(packed).collect())
+    assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
+    assert {row.n_tokens for row in sequences[:-1]} == {2048}
+
+    ids = defaultdict(list)
+    for piece in sorted(packed.collect()):
+        assert (piece.start, piece.place, piece.part) == (len(ids[piece.doc_id]), 7, 8)
+        ids[piece.doc_id] += struct.unpack_from(f"<{piece.length}I", sequences[piece.sequence_id].ids, 4 * piece.offset)
+    assert ids == {doc_id: [*library(BYTES)(text), 1] for doc_id, text in rows}
+    assert rows_of(packed.where("doc_tokens = 1024"), "length") == [(1024,)] * n_words.count(1023)
+
+
+def test_pieces_stay_whole_if_any_slack_is_allowed(spark):
+    pieces = cut_pieces(documents(spark, enumerate(["the" + " the" * 1098] * 3)))
+    places = rows_of(pack_pieces(pieces, most_slack=1), "sequence_id", "offset", "length")
+    assert places == [(0, 0, 1100), (1, 0, 1100), (2, 0, 1100)]
+
+
 def test_the_packing_report_covers_every_id_with_little_padding(spark, sample_dir):
     rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     ids = {doc_id: [*library(BYTES)(text), 1] for doc_id, text in rows}
