@@ -8,6 +8,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -86,6 +87,42 @@ class Memo:
         return results
 
 
+class FlatMemo:
+    """Remembers short binary results for short byte strings in flat arrays, so that a hit takes no Python call.
+
+    A string may lie in either slot of a pair, and a new one takes that with fewer hits. Strings are compared in full.
+    """
+
+    KEY_BYTES, VALUE_BYTES = 24, 41
+
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], pairs: int = 330_000):
+        self.compute = compute
+        self.keys = np.zeros((2 * pairs, self.KEY_BYTES // 8), np.uint64)
+        self.values = np.zeros((2 * pairs, self.VALUE_BYTES), np.uint8)
+        self.hits = np.zeros(2 * pairs, np.uint32)
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        rows, short = _as_rows(strings, self.KEY_BYTES)
+        keys, hashes = rows.view(np.uint64), np.zeros(len(rows), np.uint64)
+        for part in keys.T:
+            hashes = (hashes ^ hashes >> 32 ^ part) * _BASE
+        slots = ((hashes >> 32) * len(self.keys) >> 32).view(np.int64)
+        here, beside = ((self.keys.take(slots ^ way, 0) == keys).all(1) for way in (0, 1))
+        hit = short & (here | beside)
+        slots ^= np.where(hit, beside, self.hits[slots ^ 1] < self.hits[slots])
+        found, missed = np.flatnonzero(hit), np.flatnonzero(~hit)
+        self.hits[slots[found]] += 1
+        known = _from_rows(self.values.take(slots[found], 0))
+        new = pa.array(list(self.compute(strings.take(missed).to_numpy(zero_copy_only=False).tolist())), known.type)
+
+        values, fits = _as_rows(new, self.VALUE_BYTES)
+        keepable = np.flatnonzero(fits & short[missed])
+        taken, winners = np.unique(slots[missed[keepable]], return_index=True)
+        kept = keepable[winners]
+        self.keys[taken], self.values[taken], self.hits[taken] = keys[missed[kept]], values[kept], 1
+        return pa.concat_arrays([known, new]).take(np.where(hit, np.cumsum(hit), len(known) + np.cumsum(~hit)) - 1)
+
+
 class Words:
     """The words of several texts, end to end.
 
@@ -150,3 +187,19 @@ def run_starts(*columns: Sequence) -> np.ndarray:
     begins = np.ones(len(columns[0]), bool)
     begins[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.flatnonzero(begins)
+
+
+def _as_rows(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each string as a row of its bytes, zeros and lastly its length plus one; and whether it fits the row."""
+    data, bounds = flat_bytes(strings)
+    lengths = np.minimum(np.diff(bounds), width).astype(np.uint8)
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[bounds[:-1]]
+    rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths + 1
+    return rows, lengths < width
+
+
+def _from_rows(rows: np.ndarray) -> pa.Array:
+    lengths = rows[:, -1] - 1
+    data = rows[np.arange(rows.shape[1], dtype=np.uint8) < lengths[:, None]]
+    return cut_bytes(data, np.pad(np.cumsum(lengths, dtype=np.int64), (1, 0)))

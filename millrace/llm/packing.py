@@ -8,6 +8,7 @@ Pieces for which even the best filling leaves much slack are laid end to end ins
 from __future__ import annotations
 
 import struct
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import Memo, cut_bytes, flat_bytes, map_texts, per_worker, utf8_texts
+from millrace.llm.batches import FlatMemo, cut_bytes, flat_bytes, map_texts, per_worker, utf8_texts
 from millrace.llm.placement import deal, histogram
 from millrace.llm.steps import broadcast_if_small, store
 from millrace.llm.tokenizer import load_encoder, read_model, split_pretokens
@@ -169,10 +170,10 @@ class _CachingEncoder:
     def __init__(self, model: bytes):
         encoder = load_encoder(model)
         self.prefix = encoder.prefix
-        self.cache = Memo(lambda pretokens: (struct.pack(f"<{len(ids)}I", *ids) for ids in encoder.encode(pretokens)))
+        self.cache = FlatMemo(lambda pretokens: (array("I", ids).tobytes() for ids in encoder.encode(pretokens)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of the texts end to end, and each text's bounds in them."""
         pretokens, codes, bounds = split_pretokens(texts, self.prefix)
-        data, offsets = flat_bytes(pa.array(self.cache(pretokens), pa.large_binary()).take(codes))
-        return data.view("<u4"), offsets[bounds] // 4
+        data, offsets = flat_bytes(self.cache(pretokens).take(codes))
+        return data.view(np.uint32).astype("<u4", copy=False), offsets[bounds] // 4

@@ -7,6 +7,7 @@ of its pre-tokens in order. A tokenizer for which that does not hold is refused
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -33,6 +34,13 @@ _BOUND = re.compile("[^\\s▁][ ▁\n]|\n[A-Za-z]|[A-Za-z][.,]")
 
 _PRETOKENS_PER_CALL = 4096
 
+# A word of Latin, Greek or Cyrillic letters, which a byte-level tokenizer never splits before it merges.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+")
+
+# Byte-level tokens spell a printable byte as itself, and the others, in order, as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 
 class PieceEncoder:
     """A SentencePiece model that leaves text as it is, apart from a space in front."""
@@ -75,11 +83,11 @@ class ByteEncoder:
         """Return the ids of each pre-token."""
         merge = self.tokenizer.model.tokenize
         for value in pretokens:
-            if value.removeprefix(b" ").isalpha():
-                # A plain word needs no splitting, and its bytes stand for themselves except that a space is "Ġ".
-                yield [token.id for token in merge(value.decode().replace(" ", "Ġ"))]
+            text = value.decode(errors="replace")
+            if _PLAIN_WORD.fullmatch(text):
+                yield [token.id for token in merge(codecs.charmap_decode(value, "strict", _BYTE_LETTERS)[0])]
             else:
-                yield self.tokenizer.encode(value.decode(errors="replace"), add_special_tokens=False).ids
+                yield self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 Encoder = PieceEncoder | ByteEncoder

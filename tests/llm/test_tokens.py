@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from millrace.llm import queries
-from millrace.llm.batches import Memo
+from millrace.llm.batches import FlatMemo, Memo
 from millrace.llm.documents import read_table
 from millrace.llm.packing import assemble_sequences, closest_subset, cut_pieces, minimum_slack_plan, pack_pieces
 from millrace.llm.token_counts import count_tokens
@@ -51,6 +51,11 @@ def test_pretokens_encode_like_whole_texts(file, texts):
         assert [token for code in codes[start:stop] for token in ids[code]] == library(file)(text)
 
 
+def test_words_of_every_two_byte_character_encode_like_the_library():
+    words = [form.format(chr(code)) for code in range(0x800) for form in ("{0}", " {0}", " r{0}s", "{0}{0}e", "и{0}α")]
+    assert list(encoder(BYTES).encode([word.encode() for word in words])) == list(map(library(BYTES), words))
+
+
 def test_a_tokenizer_that_normalizes_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         encoder("word_bpe_49k.json")
@@ -63,6 +68,22 @@ def test_the_cache_stays_bounded_and_right():
         assert len(memo.known) <= 3
 
 
+@given(calls=st.lists(st.lists(st.builds(bytes.ljust, st.binary(max_size=2), st.integers(0, 45), st.just(b"\0")))))
+@settings(deadline=None)
+def test_the_flat_cache_is_right_for_any_length_and_when_slots_clash(calls):
+    for pairs, repeats in product((1, 1000), (1, 2)):
+        memo = FlatMemo(lambda keys: (key * repeats for key in keys), pairs)
+        for keys in calls * 2:
+            assert memo(pa.array(keys, pa.binary())).to_pylist() == [key * repeats for key in keys]
+
+
+def test_the_flat_cache_computes_a_short_key_once():
+    asked = []
+    memo, keys = FlatMemo(lambda keys: asked.extend(keys) or keys), [b"", b"a", b"a\0", b"x" * 23, b"x" * 24]
+    assert memo(pa.array(keys)) == memo(pa.array(keys))
+    assert asked == [*keys, b"x" * 24]
+
+
 @pytest.mark.parametrize("file, table_slots", [(PIECES, 1 << 18), (PIECES, 7), (BYTES, 1000)])
 def test_counts_equal_the_library_on_odd_rows(spark, file, table_slots):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)]), (None, "no id"), (4, "one")]
