@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import tokens
 from millrace.operators.joins import lookup_join, salted_join
 from millrace.operators.ranking import latest_per_key, top_per_group
-from millrace.operators.reshape import compute_once, stack
+from millrace.operators.reshape import compute_once, list_elements, stack
 from millrace.sources.stored import StoredTable
 from millrace.sources.workspace import materialize
 
@@ -20,6 +20,12 @@ K1, B = 1.2, 0.75
 # Queries with up to this many terms in all are simply scored in full, with the terms pushed into the Parquet scan.
 FEW_TERMS = 200
 
+# A document and a query with up to this many matchable terms meet on combinations of terms. Longer ones would have
+# too many combinations, and meet term by term. Both ways are exact.
+SHORT_DOCUMENT, SHORT_QUERY = 8, 50
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 class SearchIndex:
     """An index stored at ``path``.
@@ -80,8 +86,7 @@ class SearchIndex:
         """
         documents = self.documents() if where is None else self.documents().where(where)
 
-        def best(hits: DataFrame) -> DataFrame:
-            scores = hits.groupBy("query_text", *self.keys).agg(F.sum("gain").alias("score"))
+        def best(scores: DataFrame) -> DataFrame:
             if where is not None or per:
                 scores = scores.join(documents.select(*self.keys, *per), self.keys)
             order = [F.round("score", 9).desc(), *self.keys]
@@ -91,7 +96,7 @@ class SearchIndex:
         first_terms = [row.term for row in terms.take(FEW_TERMS + 1)]
         if len(first_terms) <= FEW_TERMS:
             postings = self.postings().where(F.col("term").isin(first_terms))
-            results = best(self._gains(postings.join(self._weighted(terms, postings), "term")))
+            results = best(self._scores(self._gains(postings.join(self._weighted(terms, postings), "term"))))
         else:
             results = self._search_many(terms, best)
         return lookup_join(results, documents, self.keys, "inner")
@@ -121,26 +126,83 @@ class SearchIndex:
             *(F.when(run == 0, F.col(name)).alias(name) for name in attributes),
         ).sortWithinPartitions("term")
 
-    def _search_many(self, terms: DataFrame, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Score only the documents that can make a query's results.
+    def _search_many(self, terms: DataFrame, best: Step) -> DataFrame:
+        """Score only the documents that can make a query's results."""
+        terms = materialize(self._weighted(terms, self.postings()), "terms")
+        matches = materialize(self._matches(terms), "matches")
+        short_document, short_query = F.size("hits") <= SHORT_DOCUMENT, F.size("terms") <= SHORT_QUERY
+
+        def search(queries: DataFrame) -> DataFrame:
+            queries = materialize(queries, "queries")
+            found = [self._by_combinations(queries.where(short_query), matches.where(short_document), best)]
+            for asking, among in (
+                (queries.where(short_query), matches.where(~short_document)),
+                (queries.where(~short_query), matches),
+            ):
+                if not (asking.isEmpty() or among.isEmpty()):
+                    found.append(self._by_rare_terms(asking, among, best))
+            return best(stack(found).groupBy("query_text", *self.keys).agg(F.max("score").alias("score")))
+
+        return _once_per_term_set(terms, search)
+
+    def _matches(self, terms: DataFrame) -> DataFrame:
+        """Return the documents that hold any of the weighted terms, with their ``hits`` (term, gain) by term."""
+        asked = terms.select("term", "idf").distinct()
+        hits = self._gains(salted_join(self.postings().dropna(subset=self.keys), asked, "term", self.keys[0]))
+        hits = hits.repartition(*self.keys).groupBy(*self.keys, "term").agg(F.sum("gain").alias("gain"))
+        return hits.groupBy(*self.keys).agg(F.sort_array(F.collect_list(F.struct("term", "gain"))).alias("hits"))
+
+    def _by_combinations(self, queries: DataFrame, matches: DataFrame, best: Step) -> DataFrame:
+        """Give each query the leading documents for every combination of its terms, scored by that combination.
+
+        A document can only make a query's results if it leads for the very terms that the two share, and its score
+        for those is both its greatest and its full one. Leaders are ranked once for all queries, so a query meets
+        no more documents when its terms become more frequent.
+        """
+
+        def with_and_without(combinations: Column, hit: Column) -> Column:
+            def extended(other: Column) -> Column:
+                shared = F.concat_ws(" ", other.shared, hit.term)
+                return F.struct(shared.alias("shared"), (other.score + hit.gain).alias("score"))
+
+            return F.concat(combinations, F.transform(combinations, extended))
+
+        no_terms = F.lit(None).cast("string").alias("shared")
+        combinations = F.aggregate("hits", F.array(F.struct(no_terms, F.lit(0.0).alias("score"))), with_and_without)
+        scores = matches.select(*self.keys, F.inline(combinations).alias("query_text", "score"))
+        leaders = best(scores.where(F.isnotnull("query_text"))).withColumnRenamed("query_text", "shared")
+        leaders = materialize(leaders.drop("result_rank"), "leaders")
+
+        # A query's combinations grow by one term at a time, and only for as long as some document holds them.
+        held = leaders.select("shared").distinct()
+        longest = matches.agg(F.max(F.size("hits"))).first()[0] or 0
+        by_size = [_with_one_more_term(queries.select("*", no_terms))]
+        while len(by_size) < longest:
+            by_size.append(_with_one_more_term(lookup_join(by_size[-1], held, "shared", "left_semi")))
+        return lookup_join(stack(by_size), leaders, "shared", "inner").select("query_text", *self.keys, "score")
+
+    def _by_rare_terms(self, queries: DataFrame, matches: DataFrame, best: Step) -> DataFrame:
+        """Score the documents that hold one of a query's rare terms, or that lead for its common ones.
 
         A document with none of a query's rare terms scores by the common ones alone, so it only has a chance if
         it leads for those. Queries with the same common terms share that one pass over the long posting lists.
         """
-        postings = self.postings()
-        is_rare = F.col("doc_count") <= F.sqrt(self._corpus().documents)
+        hits = list_elements(matches, "hits", self.keys)
+        rarity = hits.groupBy("term").agg((F.count("*") <= matches.count() ** 0.5).alias("is_rare"))
+        terms = materialize(lookup_join(_term_rows(queries), rarity, "term", "inner"), "terms")
+        is_rare = F.col("is_rare")
 
-        def search_common(terms: DataFrame) -> DataFrame:
-            return best(self._gains(salted_join(postings, terms, "term", self.keys[0])))
+        def search_common(queries: DataFrame) -> DataFrame:
+            return best(self._scores(salted_join(hits, _term_rows(queries), "term", self.keys[0])))
 
-        def search_candidates(terms: DataFrame) -> DataFrame:
-            leaders = _once_per_term_set(terms.where(~is_rare), search_common)
-            with_rare_term = terms.where(is_rare).join(postings, "term")
-            candidates = stack(found.select("query_text", *self.keys) for found in (leaders, with_rare_term))
-            wanted = candidates.distinct().join(terms, "query_text")
-            return best(self._gains(postings.join(wanted, ["term", *self.keys])))
+        leaders = _once_per_term_set(terms.where(~is_rare), search_common)
+        with_rare_term = terms.where(is_rare).join(hits, "term")
+        candidates = stack(found.select("query_text", *self.keys) for found in (leaders, with_rare_term))
+        wanted = candidates.distinct().join(terms, "query_text")
+        return self._scores(hits.join(wanted, ["term", *self.keys]))
 
-        return _once_per_term_set(materialize(self._weighted(terms, postings), "terms"), search_candidates)
+    def _scores(self, hits: DataFrame) -> DataFrame:
+        return hits.groupBy("query_text", *self.keys).agg(F.sum("gain").alias("score"))
 
     def _weighted(self, terms: DataFrame, postings: DataFrame) -> DataFrame:
         weights = postings.groupBy("term").agg(F.count("*").alias("doc_count")).withColumn("idf", self._idf())
@@ -160,10 +222,23 @@ class SearchIndex:
         return F.log(1 + (self._corpus().documents - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5))
 
 
-def _once_per_term_set(terms: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Search each distinct set of terms once, and give its results to every query that has that set."""
-    all_terms = F.collect_list("term").over(Window.partitionBy("query_text"))
-    terms = terms.withColumn("term_set", F.array_join(F.sort_array(all_terms), " "))
-    results = search(terms.drop("query_text").withColumnRenamed("term_set", "query_text").distinct())
+def _once_per_term_set(terms: DataFrame, search: Step) -> DataFrame:
+    """Search each distinct set of ``terms`` once, and give its results to every query that has that set."""
+    queries = terms.groupBy("query_text").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    queries = queries.withColumn("term_set", F.array_join("terms", " "))
+    results = search(queries.select(F.col("term_set").alias("query_text"), "terms").distinct())
     results = results.withColumnRenamed("query_text", "term_set")
-    return lookup_join(terms.select("query_text", "term_set").distinct(), results, "term_set", "inner").drop("term_set")
+    return lookup_join(queries.drop("terms"), results, "term_set", "inner").drop("term_set")
+
+
+def _term_rows(queries: DataFrame) -> DataFrame:
+    return queries.select("query_text", F.explode("terms").alias("term"))
+
+
+def _with_one_more_term(queries: DataFrame) -> DataFrame:
+    """Extend ``shared`` by each of the sorted ``terms`` in turn, leaving only the later ones to follow."""
+    return queries.select("*", F.posexplode("terms").alias("at", "term")).select(
+        "query_text",
+        F.concat_ws(" ", "shared", "term").alias("shared"),
+        F.slice("terms", F.col("at") + 2, F.size("terms")).alias("terms"),
+    )

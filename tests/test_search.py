@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from millrace.operators import search
 from millrace.operators.embedding import fit_word_vectors, load_embedder
 from millrace.operators.neighbours import VectorIndex
+from millrace.operators.ranking import top_per_group
 from millrace.plans.notes import keyword_search, semantic_search
+from millrace.plans.revenue.directory import contact_directory_search
+from millrace.plans.revenue.sql import CONTACT_DIRECTORY_SEARCH
 from millrace.sources.literals import literal_rows
 from millrace.sources.raw import read_raw
-from tests.support import for_each, rows_of, source_of
+from tests.support import assert_matches_sql, duckdb_over, for_each, rows_of, source_of, write_tables
 
 
 def asking(spark, *texts):
@@ -48,6 +51,46 @@ def test_the_shortcut_for_many_queries_changes_no_result(spark, data_dir, monkey
     assert results(few_terms=-1) == results(few_terms=100_000)
 
 
+def test_a_question_does_not_meet_everyone_who_shares_a_name(spark, tmp_path, monkeypatch):
+    # The people are made up for the test. Forty of them share each first name, and forty each last name.
+    names = [(f"first{key % 60}", f"last{(key % 60 + key // 60) % 60}") for key in range(2400)]
+    people = [{"first_name": first, "last_name": last, "email": "desk@shop.example"} for first, last in names]
+    accounts = [{"account_id": f"A{key}", "contacts": [person]} for key, person in enumerate(people)]
+    questions = [{"input_query": f"Who is {first} {last}?"} for first, last in names]
+    folder = write_tables(tmp_path, {"crm_accounts": accounts, "agent_runs": questions})
+    ranked = []
+
+    def count_and_rank(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(search, "top_per_group", count_and_rank)
+    assert_matches_sql(contact_directory_search(spark, folder), duckdb_over(folder), CONTACT_DIRECTORY_SEARCH)
+    assert 0 < sum(ranked) < 10 * (len(people) + len(questions))
+
+
+@pytest.mark.parametrize("limits", [{}, {"where": "key % 4 > 0", "per": ["shelf"]}])
+def test_short_and_long_texts_rank_together_as_if_scored_in_full(spark, out_dir, monkeypatch, limits):
+    random = np.random.default_rng(0)
+    words, weights = [f"w{place}" for place in range(80)], 1 / np.arange(1, 81)
+
+    def texts(count):
+        sizes = random.integers(2 * search.SHORT_DOCUMENT, size=count)
+        return [" ".join(random.choice(words, size, p=weights / weights.sum())) for size in sizes]
+
+    documents = [(key % 290, ("a", "b", None)[key % 290 % 3], text) for key, text in enumerate(texts(300))]
+    index = search.SearchIndex(spark, out_dir, ["key"])
+    index.rebuild(literal_rows(spark, documents, "key int, shelf string, text string"))
+    queries = asking(spark, *texts(60), " ".join(words), "unheard of", None)
+
+    def results(few_terms):
+        monkeypatch.setattr(search, "FEW_TERMS", few_terms)
+        found = index.search(queries, 3, **limits).withColumn("score", F.round("score", 9))
+        return rows_of(found, *sorted(found.columns))
+
+    assert results(few_terms=-1) == results(few_terms=100_000) != []
+
+
 def unit_vectors(count, seed):
     random = np.random.default_rng(seed)
     vectors = np.eye(8)[random.integers(8, size=count)] + 0.3 * random.standard_normal((count, 8))
